@@ -107,6 +107,7 @@ class ModelSpec:
         estimator: 'chained' ends a cohort's curve after its first period without revenue; 'direct' goes on.
         recruiting_only: Keep only segments that still recruit, that is, have a cohort young enough for the
             earliest period that can be learned. If false, every segment with a usable cohort is kept.
+        shift_late_bills: Close the gaps in each row's payments first, so that slow collection is not taken for churn.
         age_column: Input column with each row's age in periods. By default ages come from the vintages.
     """
 
@@ -114,6 +115,7 @@ class ModelSpec:
     multipliers: tuple[float, ...] = (10, 100, 1000)
     estimator: str = "chained"
     recruiting_only: bool = True
+    shift_late_bills: bool = False
     age_column: str | None = None
 
     def __post_init__(self) -> None:

@@ -80,8 +80,13 @@ def period_start(joined: Column, period: Column, cadence: Cadence) -> Column:
 
 
 def period_on(day: Column, joined: Column, cadence: Cadence) -> Column:
-    """The billing period that `day` falls in, which is how many periods have begun. Below 1 before joining."""
+    """The billing period that `day` falls in; below 1 before joining."""
     if cadence.name == "month":
         months = (F.year(day) - F.year(joined)) * 12 + F.month(day) - F.month(joined)
         return months + (F.add_months(joined, months) <= day).cast("int")
     return F.floor(F.datediff(day, joined) / _PERIOD_DAYS[cadence.name]).cast("int") + 1
+
+
+def periods_begun(day: Column, joined: Column, cadence: Cadence) -> Column:
+    """How many periods of the first year have begun by `day`."""
+    return F.greatest(F.least(period_on(day, joined, cadence), F.lit(cadence.horizon)), F.lit(0))

@@ -1,4 +1,4 @@
-"""Expressions over a subscriber's payment columns."""
+"""Expressions over a subscriber's payments."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortcast.config import Cadence
-from cohortcast.functions.curves import pack
+from cohortcast.functions.curves import array_of
 
 
 def total_paid(cadence: Cadence) -> Column:
@@ -19,10 +19,18 @@ def known_periods(cadence: Cadence) -> Column:
     return F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in cadence.payment_columns))
 
 
-def payment_history(cadence: Cadence) -> Column:
-    """One character per period, for pattern matching: '+' paid, '0' nothing, '-' refunded and '?' unknown."""
-    signs = F.transform(
-        pack(cadence.payment_columns),
-        lambda amount: F.when(amount.isNull(), "?").when(amount == 0, "0").when(amount > 0, "+").otherwise("-"),
-    )
-    return F.concat_ws("", signs)
+def shifted_payments(cadence: Cadence, periods: Column | None = None) -> Column:
+    """The row's payments other than null and 0, in order, followed by zeros; only of the first `periods` if given."""
+    payments = array_of("coalesce({0}, 0D)", cadence.payment_columns)
+    collected = F.array_remove(payments if periods is None else F.slice(payments, 1, periods), 0.0)
+    return F.slice(F.concat(collected, F.array_repeat(F.lit(0.0), cadence.horizon)), 1, cadence.horizon)
+
+
+def first_unknown_period(payments: Column | str) -> Column:
+    """The period of the first null in an array of payments, or one past its end."""
+    return F.array_position(F.array_append(F.transform(payments, F.isnull), True), True).cast("int")
+
+
+def first_missed_period(payments: Column | str) -> Column:
+    """The period of the first 0 in an array of payments, or one past its end."""
+    return F.array_position(F.array_append(payments, 0.0), 0.0).cast("int")

@@ -15,7 +15,7 @@ from cohortcast.functions.keys import all_known
 from cohortcast.operators.actuals import observed_rates
 from cohortcast.operators.ledger import PLAN_KEYS, life_table
 from cohortcast.operators.models import model_levels
-from cohortcast.operators.relational import by_period
+from cohortcast.operators.periods import by_period
 
 OPERATOR_KEYS = ("country", "network_operator")
 DECAY_RANGE = (0.0, 5.0)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import WEEKLY
+from cohortcast.functions.curves import pack
 from cohortcast.functions.keys import all_known
-from cohortcast.functions.payments import payment_history
+from cohortcast.functions.payments import first_unknown_period
 
 # State 0 is paying. After this many missed weeks a subscriber has lapsed, and further ones are not counted.
 LAPSED = 4
@@ -21,13 +22,13 @@ def state_moves(weekly_subscribers: DataFrame) -> DataFrame:
     A history, up to its first unknown payment, becomes the bits of one integer with the last week lowest. A few bit
     operations then count its moves, so rows are never expanded into weeks.
     """
-    digits = F.translate(F.substring_index(payment_history(WEEKLY), "?", 1), "+-", "10")
     paid = F.col("paid")
     rows = (
         weekly_subscribers.where(all_known(["country", WEEKLY.first_payment]))
-        .withColumn("digits", digits)
-        .withColumn("paid", F.conv("digits", 2, 10).cast("long"))
-        .withColumn("missed", F.expr("shiftleft(1L, length(digits)) - 1 - paid"))
+        .withColumn("payments", pack(WEEKLY.payment_columns))
+        .withColumn("weeks", first_unknown_period("payments") - 1)
+        .withColumn("paid", F.expr("aggregate(slice(payments, 1, weeks), 0L, (bits, x) -> bits * 2 + int(x > 0))"))
+        .withColumn("missed", F.expr("shiftleft(1L, weeks) - 1 - paid"))
     )
     # streaks[k] marks the weeks that end a run of more than k missed weeks.
     streaks = [F.col("missed")]

@@ -15,8 +15,9 @@ from cohortcast.config import COHORT_KEYS
 from cohortcast.functions.curves import or_zero, ratio_or_zero, running_totals
 from cohortcast.functions.keys import all_known
 from cohortcast.operators.forecasting import Forecast
+from cohortcast.operators.periods import Blocks
 from cohortcast.operators.relational import at_each_depth, for_each, join_null_safe, stack
-from cohortcast.operators.reports import cohort_curves, segment_value
+from cohortcast.operators.reports import cohort_blocks, segment_value
 from cohortcast.runtime import materialize
 
 # Report levels group by the first 5, 4, 3 and 2 of these, and are named after their last key.
@@ -93,8 +94,9 @@ def top_advertisers(weekly_value: DataFrame, places: int = 3) -> DataFrame:
 def payback_periods(forecast: Forecast, costs: DataFrame, prices: Sequence[float]) -> DataFrame:
     """Per cohort and price paid for a subscriber: the first period by which net earnings cover it, if any does."""
     keys = [*forecast.scope, *COHORT_KEYS]
-    earnings = F.transform(running_totals("predictions"), lambda total: total * F.col("payout") / F.col("volume"))
-    cohorts = cohort_curves(forecast).join(segment_value(forecast, costs), keys).withColumn("earnings", earnings)
+    earnings = F.transform(running_totals("prediction"), lambda total: total * F.col("payout") / F.col("volume"))
+    curves = Blocks(forecast.cadence.horizon).to_curves(cohort_blocks(forecast), keys, "prediction")
+    cohorts = curves.join(segment_value(forecast, costs), keys).withColumn("earnings", earnings)
     is_covered = F.transform("earnings", lambda earned: earned >= F.col("price") - _PRICE_TOLERANCE)
     priced = for_each(cohorts, "price", prices).withColumn("reached", F.array_position(is_covered, True).cast("int"))
     return priced.select(

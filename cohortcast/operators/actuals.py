@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.config import Cadence
-from cohortcast.functions.curves import array_of, or_zero, pack, running_totals
+from cohortcast.functions.curves import or_zero, pack
 from cohortcast.functions.keys import all_known
-from cohortcast.operators.relational import by_period
+from cohortcast.operators.periods import Blocks, by_period
 
 
 def cohort_triangle(
     subscribers: DataFrame, cadence: Cadence, segment: Sequence[str] = ("country", "network_operator")
 ) -> DataFrame:
     """Per segment, vintage and observed period: payers, revenue, and the value per subscriber so far."""
-    keys, payments = [*segment, cadence.vintage_column], cadence.payment_columns
-    cohorts = (
-        subscribers.where(all_known(segment))
-        .groupBy(*keys)
+    keys, blocks = [*segment, cadence.vintage_column], Blocks(cadence.horizon)
+    totals = (
+        blocks.split(subscribers.where(all_known(segment)).withColumn("payments", pack(cadence.payment_columns)))
+        .groupBy(*keys, "block")
         .agg(
-            array_of("count({0})", payments).alias("observed"),
-            array_of("count_if({0} > 0)", payments).alias("payers"),
-            array_of("sum({0})", payments).alias("revenue"),
+            blocks.of_curves("count(get(payments, {0}))").alias("observed"),
+            blocks.of_curves("count_if(get(payments, {0}) > 0)").alias("payers"),
+            blocks.of_curves("sum(get(payments, {0}))").alias("revenue"),
         )
-        .withColumn("means", F.zip_with("revenue", "observed", F.try_divide))
     )
-    curves = {name: name for name in ("observed", "payers", "revenue")}
-    points = by_period(cohorts, keys, **curves, mean_amount="means", value_to_date=running_totals("means"))
-    return points.where("observed > 0")
+    return (
+        blocks.to_points(totals.repartition(*keys), keys, ["observed", "payers", "revenue"])
+        .where("observed > 0")
+        .withColumn("mean_amount", F.col("revenue") / F.col("observed"))
+        .withColumn("value_to_date", F.sum("mean_amount").over(Window.partitionBy(*keys).orderBy("period")))
+    )
 
 
 def observed_rates(subscribers: DataFrame, cadence: Cadence, keys: Sequence[str]) -> DataFrame:
@@ -38,14 +40,18 @@ def observed_rates(subscribers: DataFrame, cadence: Cadence, keys: Sequence[str]
 
     `observed` counts them, `paid` and `first_paid` sum the two payments, and `rate` is their ratio (null if undefined).
     """
-    first, later = cadence.first_payment, cadence.payment_columns[1:]
-    paired = f"if({first} IS NULL, NULL, {{0}})"
-    totals = subscribers.groupBy(*keys).agg(
-        array_of(f"count({paired})", later).alias("observed"),
-        array_of(f"sum({paired})", later).alias("paid"),
-        array_of(f"sum(if({{0}} IS NULL, NULL, {first}))", later).alias("first_paid"),
+    first, blocks = cadence.first_payment, Blocks(cadence.horizon - 1)
+    later = F.when(F.col(first).isNotNull(), pack(cadence.payment_columns[1:]))
+    totals = (
+        blocks.split(subscribers.withColumn("later", later))
+        .groupBy(*keys, "block")
+        .agg(
+            blocks.of_curves("count(get(later, {0}))").alias("observed"),
+            blocks.of_curves("sum(get(later, {0}))").alias("paid"),
+            blocks.of_curves(f"sum(if(get(later, {{0}}) IS NULL, NULL, {first}))").alias("first_paid"),
+        )
     )
-    points = by_period(totals, keys, first_period=2, observed="observed", paid="paid", first_paid="first_paid")
+    points = blocks.to_points(totals, keys, ["observed", "paid", "first_paid"], first=2)
     return points.withColumn("rate", F.try_divide("paid", "first_paid"))
 
 

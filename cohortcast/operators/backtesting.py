@@ -7,48 +7,49 @@ folds run in one plan with `as_of` in every key, so more folds do not mean more
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import DEFAULT_SPEC, ESTIMATORS, LEVELS, SEGMENT_KEYS, Cadence, ModelSpec
-from cohortcast.functions.calendar import SCORING_DAYS, first_scoring_day, period_on, week_key
+from cohortcast.functions.calendar import SCORING_DAYS, first_scoring_day, period_on, periods_begun, week_key
 from cohortcast.functions.curves import array_of, pack
-from cohortcast.operators.extracts import known_as_of, shift_late_bills
+from cohortcast.functions.payments import shifted_payments
 from cohortcast.operators.forecasting import Forecast, ScoringSet
 from cohortcast.operators.models import reweighted
-from cohortcast.operators.relational import by_period, for_each, stack
-from cohortcast.operators.training import aged_cells, cell_means, cell_totals, fit_curves, train_curves
-from cohortcast.runtime import materialize
+from cohortcast.operators.periods import by_period
+from cohortcast.operators.relational import for_each, stack
+from cohortcast.operators.training import aged_cells, cell_means, cell_totals, fit_curves
+from cohortcast.runtime import materialize, run_all
 
 FOLD = ("as_of",)
 
 
-def fold_cells(
-    subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """Every fold's aged cells.
-
-    Rows of a cell that had begun equally many periods at each of the days are cut alike. They are summed once, and
-    the sums are cut per fold.
-    """
-    joined = F.col("joined_date")
-    begun = [F.greatest(F.least(period_on(F.lit(day), joined, cadence), F.lit(cadence.horizon)), F.lit(0)) for day in days]
-    rows = subscribers.where(joined <= max(days)).withColumn("begun_by_fold", F.array(*begun))
-    totals = (
-        cell_totals(rows, cadence, spec, ["begun_by_fold"])
+def _fold_totals(subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec) -> DataFrame:
+    joined, as_of = F.col("joined_date"), F.col("as_of")
+    subscribers = subscribers.where(joined <= max(days))
+    if spec.shift_late_bills:
+        # Shifting must follow the cut, or payments from a fold's future would move into its past.
+        rows = for_each(subscribers, "as_of", days).where(joined <= as_of)
+        return cell_totals(rows, cadence, spec, FOLD, shifted_payments(cadence, periods_begun(as_of, joined, cadence)))
+    # Rows that had begun equally many periods at each of the days are cut alike: sum them once, then cut the sums.
+    begun = F.array(*(periods_begun(F.lit(day), joined, cadence) for day in days))
+    known = F.greatest(F.col("begun") - F.col("block"), F.lit(0))
+    return (
+        cell_totals(subscribers.withColumn("begun_by_fold", begun), cadence, spec, ["begun_by_fold"])
         .select("*", F.posexplode_outer("begun_by_fold").alias("fold", "begun"))
         .where("begun > 0")
-        .withColumns(
-            {
-                "as_of": F.get(F.lit(list(days)), "fold"),
-                "paid": F.slice("paid", 1, "begun"),
-                "observed": F.slice("observed", 1, "begun"),
-            }
-        )
+        .withColumn("as_of", F.get(F.lit(list(days)), "fold"))
+        .withColumns({sums: F.slice(sums, 1, known) for sums in ("paid", "observed")})
     )
+
+
+def fold_cells(
+    subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Every fold's aged cells, from the payments that were known on its day."""
+    totals = _fold_totals(subscribers, cadence, days, spec)
     return aged_cells(cell_means(totals, cadence, spec, FOLD), cadence, spec, FOLD)
 
 
@@ -71,6 +72,28 @@ def fold_rows(subscribers: DataFrame, days: Sequence[date]) -> DataFrame:
     return for_each(in_reach, "as_of", days).where(F.datediff("as_of", joined).between(0, SCORING_DAYS - 1))
 
 
+def fold_scoring(
+    subscribers: DataFrame, cadence: Cadence, days: Sequence[date], grain: Sequence[str] = SEGMENT_KEYS
+) -> ScoringSet:
+    return ScoringSet(fold_rows(subscribers, days), cadence, grain, FOLD)
+
+
+def prepare_folds(
+    subscribers: DataFrame,
+    cadence: Cadence,
+    days: Sequence[date],
+    grain: Sequence[str] = SEGMENT_KEYS,
+    spec: ModelSpec = DEFAULT_SPEC,
+) -> tuple[ScoringSet, DataFrame]:
+    """The folds' scoring set and their models, computed side by side."""
+    scoring, models = run_all(
+        subscribers.sparkSession,
+        lambda: fold_scoring(subscribers, cadence, days, grain),
+        lambda: fold_models(subscribers, cadence, days, spec),
+    )
+    return scoring, models
+
+
 def fold_sizes(subscribers: DataFrame, cadence: Cadence, days: Sequence[date]) -> DataFrame:
     """For planning a backtest: how much each fold would train on and score, also if that is nothing."""
     joined, as_of = F.col("joined_date"), F.col("as_of")
@@ -115,8 +138,8 @@ def forecast_accuracy(
     subscribers: DataFrame, priors: DataFrame | None, cadence: Cadence, days: Sequence[date]
 ) -> DataFrame:
     """Per fold, country and period: the forecasts against what the same rows later paid."""
-    scoring = ScoringSet(fold_rows(subscribers, days), cadence, scope=FOLD)
-    forecast = Forecast(scoring, fold_models(subscribers, cadence, days), priors)
+    scoring, models = prepare_folds(subscribers, cadence, days)
+    forecast = Forecast(scoring, models, priors)
     compared = _later_payments(forecast.attach(scoring.rows), cadence, ["as_of", "country", "units", "curve"])
     return compared.groupBy("as_of", "country", "period").agg(
         F.count("*").alias("compared"),
@@ -158,13 +181,15 @@ def compare_estimators(
     subscribers: DataFrame, priors: DataFrame | None, cadence: Cadence, days: Sequence[date]
 ) -> DataFrame:
     """Per fold, the error of the 'chained' and 'direct' estimators and of training on shifted 'late_bill' payments."""
-    cells = fold_cells(subscribers, cadence, days)
-    models = {name: fit_curves(cells, cadence, replace(DEFAULT_SPEC, estimator=name), FOLD) for name in ESTIMATORS}
-    # Shifting must follow the cut, or payments from a fold's future would move into its past.
-    known = known_as_of(for_each(subscribers, "as_of", days), cadence, F.col("as_of"))
-    models["late_bill"] = train_curves(shift_late_bills(known, cadence), cadence, scope=FOLD)
-    tagged = materialize(stack(model.select(F.lit(name).alias("estimator"), "*") for name, model in models.items()))
-    scoring = ScoringSet(fold_rows(subscribers, days), cadence, scope=FOLD)
+    scoring, cells, late_bill = run_all(
+        subscribers.sparkSession,
+        lambda: fold_scoring(subscribers, cadence, days),
+        lambda: fold_cells(subscribers, cadence, days),
+        lambda: fold_models(subscribers, cadence, days, ModelSpec(shift_late_bills=True)),
+    )
+    models = {name: fit_curves(cells, cadence, ModelSpec(estimator=name), FOLD) for name in ESTIMATORS}
+    models["late_bill"] = late_bill
+    tagged = materialize(stack(model.withColumn("estimator", F.lit(name)) for name, model in models.items()))
     return (
         _buckets(scoring, tagged, priors, "estimator", list(models))
         .groupBy("as_of", "estimator")
@@ -184,9 +209,9 @@ def rank_weight_bases(
 
     Rates do not depend on the base, so the folds are trained once and only their weights are scaled.
     """
-    unweighted = fold_models(subscribers, cadence, days, replace(DEFAULT_SPEC, multipliers=(1,) * len(LEVELS)))
+    spec = ModelSpec(multipliers=(1,) * len(LEVELS))
+    scoring, unweighted = prepare_folds(subscribers, cadence, days, spec=spec)
     models = reweighted(for_each(unweighted, "base", bases), F.pow("base", "depth"))
-    scoring = ScoringSet(fold_rows(subscribers, days), cadence, scope=FOLD)
     errors = _buckets(scoring, models, priors, "base", bases).groupBy("base").agg(_weighted_error())
     candidates = subscribers.sparkSession.tvf.explode(F.lit(list(bases))).toDF("base").join(errors, "base", "left")
     # The list has one entry per candidate. Errors that differ only by the order of summing must tie.

@@ -17,7 +17,6 @@ from cohortcast.functions.curves import label_period, or_zero
 from cohortcast.functions.keys import all_known
 from cohortcast.operators.actuals import observed_rates
 from cohortcast.operators.relational import Lookup
-from cohortcast.runtime import materialize
 
 TEXT_KEYS = COHORT_KEYS[1:]
 CURVE = ("cadence", *COHORT_KEYS)

@@ -9,7 +9,8 @@ from cohortcast.config import DEFAULT_SPEC, Cadence, ModelSpec
 from cohortcast.functions.curves import curve_total, or_zero, ratio_or_zero
 from cohortcast.operators.forecasting import blend_sources, match_sources, segment_keys
 from cohortcast.operators.models import model_levels
-from cohortcast.operators.relational import by_period, join_null_safe
+from cohortcast.operators.periods import by_period
+from cohortcast.operators.relational import join_null_safe
 from cohortcast.operators.training import chain_end, eligible_survival, training_cells
 
 

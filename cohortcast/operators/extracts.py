@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import schemas
@@ -12,7 +12,8 @@ from cohortcast.config import Cadence
 from cohortcast.functions.calendar import first_scoring_day, period_on, period_start, whole_weeks
 from cohortcast.functions.curves import array_of, pack, running_totals
 from cohortcast.functions.keys import all_known
-from cohortcast.operators.relational import by_period
+from cohortcast.functions.payments import shifted_payments
+from cohortcast.operators.periods import by_period
 
 
 def _replace_payments(frame: DataFrame, columns: list[str], cadence: Cadence, template: str) -> DataFrame:
@@ -24,7 +25,7 @@ def _replace_payments(frame: DataFrame, columns: list[str], cadence: Cadence, te
     return frame.selectExpr(*(payments.get(column, f"`{column}`") for column in columns))
 
 
-def known_as_of(subscribers: DataFrame, cadence: Cadence, as_of: date | Column) -> DataFrame:
+def known_as_of(subscribers: DataFrame, cadence: Cadence, as_of: date) -> DataFrame:
     """The subscribers who had joined by `as_of`, with null for the periods that had not begun by then."""
     joined = subscribers.where(F.col("joined_date") <= as_of)
     begun = joined.withColumn("_begun", period_on(F.lit(as_of), F.col("joined_date"), cadence))
@@ -51,9 +52,8 @@ def require_identity(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
 
 def shift_late_bills(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
     """Close the gaps in each row: payments other than null and 0 move forward in order, and the rest becomes 0."""
-    collected = F.array_remove(array_of("coalesce({0}, 0D)", cadence.payment_columns), 0.0)
-    packed = subscribers.withColumn("_collected", collected)
-    return _replace_payments(packed, subscribers.columns, cadence, "coalesce(get(_collected, {index}), 0D)")
+    shifted = subscribers.withColumn("_shifted", shifted_payments(cadence))
+    return _replace_payments(shifted, subscribers.columns, cadence, "get(_shifted, {index})")
 
 
 def with_age_in_weeks(subscribers: DataFrame, today: date, name: str = "age") -> DataFrame:

@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import SEGMENT_KEYS, Cadence
-from cohortcast.functions.curves import array_of, curve_total, or_zero, ratio_or_zero, scaled, unpack
+from cohortcast.functions.curves import array_of, curve_total, or_zero, ratio_or_zero
 from cohortcast.operators.models import model_levels, model_scope
+from cohortcast.operators.periods import Blocks
 from cohortcast.operators.quality import repeated_ids
 from cohortcast.operators.relational import Lookup, for_each
 from cohortcast.runtime import materialize
 
+# For `selectExpr` on rows with a curve: 1 plus the sum of the final rates.
+FINAL_LIFETIME = "if(units * curve[0] = 0, 1D, try_divide(curve_total, curve[0])) AS lifetime"
+
 
 def segment_keys(model: DataFrame, *others: str) -> list[str]:
     """The columns that decide a subscriber's blend under this model, plus any `others` that are not among them."""
@@ -65,10 +69,12 @@ def blended_curve() -> Column:
     return F.array_prepend(F.zip_with("weighted_rate", "weight", ratio_or_zero), 1.0)
 
 
-def final_rates(amounts: Column | str, cadence: Cadence) -> Column:
-    """The later periods of a forecast as shares of its first; all 0 if that is 0."""
-    first = F.get(amounts, 0)
-    return F.transform(F.slice(amounts, 2, cadence.horizon - 1), lambda amount: ratio_or_zero(amount, first))
+def final_rates(cadence: Cadence) -> list[str]:
+    """For `selectExpr` on rows with a curve: each later period's forecast as a share of the first, or 0 if that is 0."""
+    return [
+        f"if(units * curve[0] = 0, 0D, try_divide(curve[{index}], curve[0])) AS {name}"
+        for index, name in enumerate(cadence.final_rate_columns, start=1)
+    ]
 
 
 def score_rows(subscribers: DataFrame, model: DataFrame, priors: DataFrame | None, cadence: Cadence) -> DataFrame:
@@ -156,11 +162,17 @@ class Forecast:
 
     def _pool(self) -> DataFrame:
         repeats = self._segments.join_to(self.scoring.groups.where(F.col("pooled_id").isNotNull()), "inner")
-        later = "coalesce(try_divide(sum(first_amount * weighted_rate[{0}]), sum(row_count * weight[{0}])), 0D)"
-        pooled = repeats.groupBy(*self.scope, "pooled_id").agg(
-            (F.sum("first_amount") / F.sum("row_count")).alias("first"),
-            array_of(later, range(self.cadence.horizon - 1)).alias("later"),
+        keys, blocks = [*self.scope, "pooled_id"], Blocks(self.cadence.horizon - 1)
+        later = "try_divide(sum(first_amount * get(weighted_rate, {0})), sum(row_count * get(weight, {0})))"
+        sums = (
+            blocks.split(repeats)
+            .groupBy(*keys, "block")
+            .agg(
+                (F.sum("first_amount") / F.sum("row_count")).alias("first"),
+                blocks.of_curves(f"coalesce({later}, 0D)").alias("later"),
+            )
         )
+        pooled = blocks.to_curves(sums, keys, "later")
         return self._with_curve(pooled, F.array_prepend("later", F.col("first"))).drop("first", "later")
 
     def attach(self, frame: DataFrame) -> DataFrame:
@@ -173,31 +185,24 @@ class Forecast:
         """The scoring set's groups with their curves, and `value`: their forecasts summed over rows and periods."""
         return self.attach(self.scoring.groups).withColumn("value", F.col("units") * F.col("curve_total"))
 
-    def subscribers(self) -> DataFrame:
-        """One row per id: `amounts` of all periods, final `rates` of the later ones, `value` and `lifetime`."""
+    def _ids(self) -> DataFrame:
         columns = [*self.scope, "tracking_id", "units", "curve", "curve_total"]
         single = self._segments.join_to(self.scoring.rows.where(F.col("pooled_id").isNull()), "inner")
         pooled = self._pooled.table.withColumns({"tracking_id": F.col("pooled_id"), "units": F.lit(1.0)})
-        pays = F.col("units") * F.col("curve")[0] != 0
-        return (
-            single.select(*columns)
-            .unionByName(pooled.select(*columns))
-            .withColumn("amounts", scaled("curve", F.col("units")))
-            .select(
-                *self.scope,
-                "tracking_id",
-                "amounts",
-                final_rates("amounts", self.cadence).alias("rates"),
-                (F.col("units") * F.col("curve_total")).alias("value"),
-                F.when(pays, F.col("curve_total") / F.col("curve")[0]).otherwise(1.0).alias("lifetime"),
-            )
-        )
+        return single.select(*columns).unionByName(pooled.select(*columns))
 
-    def wide(self) -> DataFrame:
-        """One row per id, with a column for the amount and the final rate of each period."""
-        return self.subscribers().selectExpr(
+    def summary(self) -> DataFrame:
+        """One row per id: its first two payments, its first-year `forecast_value` and its `lifetime`."""
+        return self._ids().selectExpr(
             *self.scope,
             "tracking_id",
-            *unpack("amounts", self.cadence.payment_columns),
-            *unpack("rates", self.cadence.final_rate_columns),
+            "units * curve[0] AS first_amount",
+            "units * curve[1] AS second_amount",
+            "units * curve_total AS forecast_value",
+            FINAL_LIFETIME,
         )
+
+    def wide(self) -> DataFrame:
+        """One row per id, with a column for the amount and the final rate of each period."""
+        amounts = [f"units * curve[{index}] AS {name}" for index, name in enumerate(self.cadence.payment_columns)]
+        return self._ids().selectExpr(*self.scope, "tracking_id", *amounts, *final_rates(self.cadence))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import DAILY, DEFAULT_SPEC, Cadence, ModelSpec
-from cohortcast.functions.calendar import period_on, vintage_key, whole_weeks
+from cohortcast.functions.calendar import period_on, periods_begun, vintage_key, whole_weeks
 from cohortcast.functions.curves import fill_periods, or_zero, unpack
 from cohortcast.operators.relational import at_each_depth
 from cohortcast.operators.training import aged_cells, fit_curves
@@ -113,7 +113,7 @@ def period_payments(subscriptions: DataFrame, charges: DataFrame, cadence: Caden
 
 def _amounts_known_by(payments: str, cadence: Cadence, as_of: date) -> Column:
     """The entries as an amount per period: 0 where nothing was charged, null for periods that begin after `as_of`."""
-    begun = F.greatest(F.least(period_on(F.lit(as_of), F.col("joined_date"), cadence), F.lit(cadence.horizon)), F.lit(0))
+    begun = periods_begun(F.lit(as_of), F.col("joined_date"), cadence)
     amounts = fill_periods(payments, cadence.periods, ["amount"])["amount"]
     return F.concat(F.slice(amounts, 1, begun), F.array_repeat(F.lit(None), cadence.horizon - begun))
 

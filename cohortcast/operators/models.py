@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.config import DEFAULT_SPEC, Cadence, ModelSpec
 from cohortcast.functions.curves import lifetime, scaled, unpack
-from cohortcast.operators.relational import by_period
-
-
-def model_scope(model: DataFrame) -> list[str]:
-    """The columns that tell several models in one frame apart: those before `depth`."""
-    return model.columns[: model.columns.index("depth")]
+from cohortcast.operators.periods import by_period
 
 
 def model_levels(model: DataFrame) -> list[str]:
@@ -21,6 +16,12 @@ def model_levels(model: DataFrame) -> list[str]:
     return columns[columns.index("depth") + 1 : columns.index("rates")]
 
 
+def model_scope(model: DataFrame) -> list[str]:
+    """Any further columns, which tell several models in one frame apart."""
+    own = {"depth", *model_levels(model), "rates", "weights"}
+    return [column for column in model.columns if column not in own]
+
+
 def depth_multiplier(spec: ModelSpec) -> Column:
     """The weight of one subscriber at the row's depth."""
     return F.element_at(F.lit([float(multiplier) for multiplier in spec.multipliers]), F.col("depth"))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import SEGMENT_KEYS, Cadence
 from cohortcast.functions.calendar import sunday_on_or_after, vintage_age, vintage_key
-from cohortcast.functions.curves import or_zero
+from cohortcast.functions.curves import or_zero, pack
 from cohortcast.functions.keys import all_known
-from cohortcast.functions.payments import payment_history
+from cohortcast.functions.payments import first_missed_period, first_unknown_period
 from cohortcast.operators.relational import Lookup
 from cohortcast.runtime import materialize
 
@@ -76,19 +76,24 @@ def make_ids_unique(subscribers: DataFrame) -> IdCleanup:
 def quality_profile(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
     """Per vintage, how many rows have each defect that would distort training or reports."""
     vintage, first = cadence.vintage_column, F.col(cadence.first_payment)
-    history = F.col("history")
+
+    def largest_from(period: Column) -> Column:
+        return F.array_max(F.slice("payments", period, cadence.horizon))
+
     defects = {
         "null_key_rows": ~all_known([*SEGMENT_KEYS, "periodicity"]),
         "null_first_rows": first.isNull(),
         "zero_first_rows": first == 0,
-        "gap_rows": history.rlike(r"\?[^?]"),
-        "resumed_rows": history.like("%0%+%"),
-        "refund_rows": history.contains("-"),
+        "gap_rows": largest_from(first_unknown_period("payments")).isNotNull(),
+        "resumed_rows": largest_from(first_missed_period("payments")) > 0,
+        "refund_rows": F.array_min("payments") < 0,
     }
     counts = (
-        subscribers.withColumn("history", payment_history(cadence))
+        subscribers.withColumn("payments", pack(cadence.payment_columns))
+        .groupBy(vintage, *(test.alias(name) for name, test in defects.items()))
+        .count()
         .groupBy(vintage)
-        .agg(F.count("*").alias("row_count"), *(F.count_if(test).alias(name) for name, test in defects.items()))
+        .agg(F.sum("count").alias("row_count"), *(F.expr(f"sum(if({name}, count, 0)) AS {name}") for name in defects))
     )
     repeats = (
         _versions(subscribers, repeated_ids(subscribers, [vintage]))

@@ -47,20 +47,6 @@ def at_each_depth(frame: DataFrame, levels: Sequence[str], keep_null_keys: bool
     return repeated.withColumns({key: F.expr(f"if(depth > {index}, `{key}`, NULL)") for index, key in enumerate(levels)})
 
 
-def by_period(frame: DataFrame, keys: Sequence[str], first_period: int = 1, **curves: Column | str) -> DataFrame:
-    """Turn equally long arrays into one row per `period`, with `keys` and a column for each array."""
-    arrays = [(F.col(curve) if isinstance(curve, str) else curve).alias(f"_{name}") for name, curve in curves.items()]
-    leader, *others = curves
-    # The outer form keeps the optimizer from adding a filter on the array, which would compute it a second time.
-    rows = frame.select(*keys, *arrays).select("*", F.posexplode_outer(f"_{leader}").alias("_index", leader))
-    return rows.selectExpr(
-        *(f"`{key}`" for key in keys),
-        f"_index + {first_period} AS period",
-        leader,
-        *(f"_{name}[_index] AS {name}" for name in others),
-    )
-
-
 def _bytes_of(column: StructField) -> str:
     """SQL for the space that a value takes in a row, for text, fixed-width values and arrays of the latter."""
     if isinstance(column.dataType, StringType):

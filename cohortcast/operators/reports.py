@@ -8,24 +8,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import CATALOG_KEYS, COHORT_KEYS, DEFAULT_MODEL_NAME, SEGMENT_KEYS, Cadence
-from cohortcast.functions.calendar import month_key, period_on, period_start
-from cohortcast.functions.curves import (
-    array_of,
-    final_rate_label,
-    lifetime,
-    or_zero,
-    pack,
-    running_totals,
-    unpack,
-)
+from cohortcast.functions.calendar import month_key, period_start, periods_begun
+from cohortcast.functions.curves import final_rate_label, or_zero, pack, running_totals
 from cohortcast.functions.keys import all_known
-from cohortcast.operators.forecasting import Forecast, final_rates
+from cohortcast.operators.forecasting import FINAL_LIFETIME, Forecast, final_rates
 from cohortcast.operators.payouts import with_payout
-from cohortcast.operators.relational import by_period
+from cohortcast.operators.periods import Blocks, by_period
 from cohortcast.runtime import materialize
 
 # The grain that a scoring set needs for `revenue_outlook`.
@@ -34,13 +26,10 @@ OUTLOOK_GRAIN = (*SEGMENT_KEYS, "joined_date")
 
 def curve_catalog(forecast: Forecast) -> DataFrame:
     """One curve per vintage, segment and product: the final rates and lifetime of its smallest tracking id."""
-    cadence, keys = forecast.cadence, [*forecast.scope, *CATALOG_KEYS]
+    keys = [*forecast.scope, *CATALOG_KEYS]
     smallest = F.min_by(F.struct("tracking_id", "pooled_id", "units"), "tracking_id").alias("chosen")
     chosen = materialize(forecast.scoring.rows.groupBy(*keys).agg(smallest).select(*keys, "chosen.*"))
-    no_rates = F.array_repeat(F.lit(0.0), cadence.horizon - 1)
-    rates = F.when(F.col("units") == 0, no_rates).otherwise(final_rates("curve", cadence))
-    curves = forecast.attach(chosen).withColumn("rates", rates).withColumn("lifetime", lifetime("rates"))
-    return curves.selectExpr(*keys, "tracking_id", *unpack("rates", cadence.final_rate_columns), "lifetime")
+    return forecast.attach(chosen).selectExpr(*keys, "tracking_id", *final_rates(forecast.cadence), FINAL_LIFETIME)
 
 
 def published_curves(catalog: DataFrame, cadence: Cadence) -> DataFrame:
@@ -60,20 +49,20 @@ def published_curves(catalog: DataFrame, cadence: Cadence) -> DataFrame:
     return points.select(*COHORT_KEYS, final_rate_label(F.col("period")).alias("period_label"), "rates", "lifetime")
 
 
-def _by_cohort(forecast: Forecast, *measures: Column) -> DataFrame:
-    return forecast.groups().where(all_known(COHORT_KEYS)).groupBy(*forecast.scope, *COHORT_KEYS).agg(*measures)
-
-
-def cohort_curves(forecast: Forecast) -> DataFrame:
-    """Per cohort, the array `predictions` of its forecast revenue in each period."""
-    periods = range(forecast.cadence.horizon)
-    return _by_cohort(forecast, array_of("sum(units * curve[{0}])", periods).alias("predictions"))
+def cohort_blocks(forecast: Forecast) -> DataFrame:
+    """Per cohort and `block` of periods, the array of its forecast revenue (`prediction`)."""
+    blocks = Blocks(forecast.cadence.horizon)
+    return (
+        blocks.split(forecast.groups().where(all_known(COHORT_KEYS)))
+        .groupBy(*forecast.scope, *COHORT_KEYS, "block")
+        .agg(blocks.of_curves("sum(units * get(curve, {0}))").alias("prediction"))
+    )
 
 
-def period_totals(curves: DataFrame, model_version: str = DEFAULT_MODEL_NAME) -> DataFrame:
-    """`cohort_curves` as one row per cohort and period."""
-    keys = curves.drop("predictions").columns
-    points = by_period(curves, keys, prediction="predictions")
+def period_totals(forecast: Forecast, model_version: str = DEFAULT_MODEL_NAME) -> DataFrame:
+    """The forecast revenue per cohort and period. The sums are computed once, and each use only expands them."""
+    keys = [*forecast.scope, *COHORT_KEYS]
+    points = Blocks(forecast.cadence.horizon).to_points(materialize(cohort_blocks(forecast)), keys, ["prediction"])
     return points.select(*keys, "period", F.lit(model_version).alias("model_version"), "prediction")
 
 
@@ -81,7 +70,8 @@ def segment_value(forecast: Forecast, costs: DataFrame | None, model_version: st
     """Per cohort: first-year revenue (`amount`), distinct subscribers (`volume`) and `payout` (0 without costs)."""
     # Rows that are not pooled have an id of their own, so only the pooled ids need a distinct count.
     volume = or_zero(F.sum(F.when(F.col("pooled_id").isNull(), F.col("row_count")))) + F.count_distinct("pooled_id")
-    cohorts = _by_cohort(forecast, F.sum("value").alias("amount"), volume.alias("volume"))
+    keyed = forecast.groups().where(all_known(COHORT_KEYS))
+    cohorts = keyed.groupBy(*forecast.scope, *COHORT_KEYS).agg(F.sum("value").alias("amount"), volume.alias("volume"))
     priced = cohorts.withColumn("payout", F.lit(0.0)) if costs is None else with_payout(cohorts, costs)
     version = F.lit(model_version).alias("model_version")
     return priced.select(*forecast.scope, *COHORT_KEYS, "amount", version, "volume", "payout")
@@ -112,7 +102,7 @@ def value_reconciliation(forecast: Forecast) -> DataFrame:
 def revenue_outlook(forecast: Forecast, costs: DataFrame, after: date) -> DataFrame:
     """Per country and calendar month: the billing periods that begin after a day, and their gross and net forecast."""
     cadence, joined = forecast.cadence, F.col("joined_date")
-    next_period = F.greatest(period_on(F.lit(after), joined, cadence), F.lit(0)) + 1
+    next_period = periods_begun(F.lit(after), joined, cadence) + 1
     running = with_payout(forecast.groups().where(next_period <= cadence.horizon), costs)
     due = running.withColumn("period", F.explode(F.sequence(next_period, F.lit(cadence.horizon))))
     revenue = F.col("units") * F.element_at("curve", F.col("period"))

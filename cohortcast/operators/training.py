@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from cohortcast.config import DEFAULT_SPEC, Cadence, ModelSpec
 from cohortcast.functions.calendar import vintage_age
-from cohortcast.functions.curves import array_of, fill_periods, or_zero
+from cohortcast.functions.curves import fill_periods, or_zero, pack
+from cohortcast.functions.payments import first_missed_period, shifted_payments
 from cohortcast.operators.models import depth_multiplier
-from cohortcast.operators.relational import at_each_depth, by_period
+from cohortcast.operators.periods import Blocks, by_period
+from cohortcast.operators.relational import at_each_depth
 from cohortcast.runtime import materialize
 
 
@@ -43,17 +45,29 @@ def training_cells(
 
 
 def cell_totals(
-    subscribers: DataFrame, cadence: Cadence, spec: ModelSpec = DEFAULT_SPEC, scope: Sequence[str] = ()
+    subscribers: DataFrame,
+    cadence: Cadence,
+    spec: ModelSpec = DEFAULT_SPEC,
+    scope: Sequence[str] = (),
+    payments: Column | None = None,
 ) -> DataFrame:
-    """Per finest cell, null keys included: each period's sum (`paid`) and count (`observed`) of known payments.
+    """Per finest cell, null keys included, and `block` of periods: the sums (`paid`) and counts (`observed`).
 
     Everything else in training follows from these totals. They add up across batches, so this works on a stream too.
+    `payments` is an array to use in place of the payment columns.
     """
+    if payments is None:
+        payments = shifted_payments(cadence) if spec.shift_late_bills else pack(cadence.payment_columns)
     ages = [F.min(spec.age_column).cast("long").alias("age")] if spec.age_column else []
-    return subscribers.groupBy(*scope, *spec.levels, F.col(cadence.vintage_column).alias("vintage")).agg(
-        array_of("sum({0})", cadence.payment_columns).alias("paid"),
-        array_of("count({0})", cadence.payment_columns).alias("observed"),
-        *ages,
+    blocks = Blocks(cadence.horizon)
+    return (
+        blocks.split(subscribers.withColumn("payments", payments))
+        .groupBy(*scope, *spec.levels, F.col(cadence.vintage_column).alias("vintage"), "block")
+        .agg(
+            blocks.of_curves("sum(get(payments, {0}))").alias("paid"),
+            blocks.of_curves("count(get(payments, {0}))").alias("observed"),
+            *ages,
+        )
     )
 
 
@@ -62,16 +76,17 @@ def cell_means(
 ) -> DataFrame:
     """Per cell of every depth: `subscribers` with a known first payment, and the `means` of each period."""
     ages = [F.min("age").alias("age")] if spec.age_column else []
-    periods = range(cadence.horizon)
-    return (
+    blocks, cell = Blocks(cadence.horizon), [*scope, "depth", *spec.levels, "vintage"]
+    means = (
         at_each_depth(totals.where(F.col("vintage").isNotNull()), spec.levels)
-        .groupBy(*scope, "depth", *spec.levels, "vintage")
+        .groupBy(*cell, "block")
         .agg(
-            F.expr("sum(observed[0])").alias("subscribers"),
-            array_of("try_divide(sum(get(paid, {0})), sum(get(observed, {0})))", periods).alias("means"),
+            F.expr("sum(get(observed, 0))").alias("subscribers"),
+            blocks.of_blocks("try_divide(sum(get(paid, {0})), sum(get(observed, {0})))").alias("means"),
             *ages,
         )
     )
+    return blocks.to_curves(means, cell, "means")
 
 
 def aged_cells(
@@ -118,8 +133,7 @@ def first_eligible_period(age: Column, cadence: Cadence) -> Column:
 
 def chain_end(cadence: Cadence) -> Column:
     """The last period at which a cell's chained survival is defined: its first later period without revenue."""
-    later_means = F.transform(F.slice("means", 2, cadence.horizon - 1), or_zero)
-    return F.array_position(F.array_append(later_means, 0.0), 0.0) + 1
+    return first_missed_period(F.transform(F.slice("means", 2, cadence.horizon - 1), or_zero)) + 1
 
 
 def eligible_survival(cells: DataFrame, cadence: Cadence, estimator: str, keys: Sequence[str]) -> DataFrame:

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from cohortcast import schemas
 from cohortcast.config import COHORT_KEYS, DEFAULT_MODEL_NAME, Cadence
 from cohortcast.functions.calendar import fold_days, week_of
-from cohortcast.operators.backtesting import FOLD, fold_models, fold_rows, of_fold
-from cohortcast.operators.forecasting import Forecast, ScoringSet
+from cohortcast.operators.backtesting import of_fold, prepare_folds
+from cohortcast.operators.forecasting import Forecast
 from cohortcast.operators.relational import stack
-from cohortcast.operators.reports import cohort_curves, period_totals
+from cohortcast.operators.reports import period_totals
 from cohortcast.plans.modelling import ForecastOutputs
 from cohortcast.plans.refresh import RunInputs
-from cohortcast.runtime import materialize, run_all, run_each
+from cohortcast.runtime import run_each
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.stored import StoredTable
 
@@ -48,16 +48,12 @@ def backtest(
         if not missing:
             return
         subscribers = schemas.conform(inputs.subscribers[cadence], schemas.training_extract(cadence))
-        scoring, models = run_all(
-            spark,
-            lambda: ScoringSet(fold_rows(subscribers, missing), cadence, COHORT_KEYS, FOLD),
-            lambda: fold_models(subscribers, cadence, missing),
-        )
-        curves = materialize(cohort_curves(Forecast(scoring, models, inputs.priors.get(cadence))))
+        scoring, models = prepare_folds(subscribers, cadence, missing, COHORT_KEYS)
+        predictions = period_totals(Forecast(scoring, models, inputs.priors.get(cadence)), model_name)
 
         def store_fold(day: date) -> None:
             store.save(of_fold(models, day), cadence, week_of(day))
-            totals(day, cadence).replace(period_totals(of_fold(curves, day), model_name))
+            totals(day, cadence).replace(of_fold(predictions, day))
 
         run_each(spark, store_fold, missing)
 

@@ -45,7 +45,7 @@ class ForecastOutputs:
         run_all(
             self._spark,
             lambda: self.write_curves(forecast),
-            lambda: self.period_totals.replace(reports.period_totals(reports.cohort_curves(forecast), model_version)),
+            lambda: self.period_totals.replace(reports.period_totals(forecast, model_version)),
             lambda: self.segment_value.replace(reports.segment_value(forecast, costs, model_version)),
         )
 
@@ -99,7 +99,7 @@ def predict(
 
 
 def score_files(
-    lines: DataFrame, output: str, models: ModelStore, priors: Mapping[Cadence, DataFrame]
+    lines: DataFrame, output: str, models: ModelStore, priors: Mapping[Cadence, DataFrame], run_week: int | None = None
 ) -> dict[Cadence, Forecast]:
     """Validate raw staged files and forecast each accepted one on its own, with the stored model of its cadence.
 
@@ -112,7 +112,7 @@ def score_files(
     accepted = Lookup(refused.select("file_name"), ["file_name"]).join_to(parsed, "left_anti")
 
     def score(cadence: Cadence) -> Forecast:
-        model = models.load(cadence)
+        model = models.load(cadence, run_week)
         rows = staged_lines.typed_subscribers(accepted, cadence)
         forecast = Forecast(ScoringSet(rows, cadence, segment_keys(model), ["file_name"]), model, priors.get(cadence))
         ForecastOutputs(spark, output, cadence).forecast.replace(forecast.wide())

@@ -13,7 +13,7 @@ from cohortcast.functions.calendar import fold_days, last_sunday
 from cohortcast.operators.forecasting import Forecast, ScoringSet
 from cohortcast.operators.relational import stack
 from cohortcast.operators.training import train_curves
-from cohortcast.runtime import materialize, run_all, run_each
+from cohortcast.runtime import materialize, run_all, run_each, tune
 from cohortcast.sources.warehouse import Warehouse
 
 RUN_DATE = date(2021, 3, 17)
@@ -26,6 +26,16 @@ BACKTEST_WEEKS = 15
 BACKTEST_DAYS = fold_days(BACKTEST_TOP_DAY, BACKTEST_WEEKS)
 
 
+def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Where every report starts: the input tables, on a session that has been tuned for them."""
+    return Warehouse(tune(spark), data_dir)
+
+
+def leading(frame: DataFrame, *columns: str) -> DataFrame:
+    """The same frame with `columns` moved to the front."""
+    return frame.select(*columns, *frame.drop(*columns).columns)
+
+
 def with_cadence(frames: Mapping[Cadence, DataFrame]) -> DataFrame:
     """Stack the cadences' results under a leading `cadence` column."""
     return stack(frame.select(F.lit(cadence.name).alias("cadence"), "*") for cadence, frame in frames.items())

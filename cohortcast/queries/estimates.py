@@ -18,10 +18,9 @@ from cohortcast.learning.payment_states import project_states
 from cohortcast.operators import sketches
 from cohortcast.operators.ledger import subscription_terms
 from cohortcast.operators.training import train_curves
-from cohortcast.queries.common import DATA_END, both_cadences
+from cohortcast.queries.common import DATA_END, both_cadences, open_warehouse
 from cohortcast.runtime import fresh_folder
 from cohortcast.sources.stored import StoredTable
-from cohortcast.sources.warehouse import Warehouse
 
 # Those who joined before these days train the models, and later subscribers are scored.
 RISK_TRAINED_BEFORE = date(2020, 10, 1)
@@ -31,49 +30,49 @@ VALUE_TRAINED_BEFORE = date(2020, 1, 1)
 def approx_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct weekly subscribers at every report level, from stored sketches of the finest groups."""
     keys = [*LEVELS, WEEKLY.vintage_column]
-    summaries = sketches.volume_summaries(Warehouse(spark, data_dir).subscribers(WEEKLY), keys)
+    summaries = sketches.volume_summaries(open_warehouse(spark, data_dir).subscribers(WEEKLY), keys)
     return sketches.roll_up_volumes(StoredTable(spark, fresh_folder(spark, "volumes")).replace(summaries), keys)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of actual first-year revenue per subscriber, by country and operator."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return both_cadences(spark, lambda cadence: sketches.value_quantiles(warehouse.subscribers(cadence), cadence))
 
 
 def approx_rolling_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's distinct paying subscribers over the four weeks up to every Sunday."""
-    return sketches.rolling_payers(Warehouse(spark, data_dir).charges())
+    return sketches.rolling_payers(open_warehouse(spark, data_dir).charges())
 
 
 def lifetime_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's actual first-year lifetime with a resampled 90% interval."""
-    return bootstrap.lifetime_intervals(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
+    return bootstrap.lifetime_intervals(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
 
 
 def monotone_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly model's noisy rates smoothed into curves that never rise."""
-    return curve_fits.monotone_curves(train_curves(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY))
+    return curve_fits.monotone_curves(train_curves(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY))
 
 
 def fit_decay_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A power-law decay fitted to each operator's weekly revenue, and the lifetime it gives over two years."""
-    return curve_fits.fit_decay(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
+    return curve_fits.fit_decay(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
 
 
 def fit_beta_geometric(spark: SparkSession, data_dir: str) -> DataFrame:
     """A beta-geometric model of weekly cancellation per country and plan, and how long subscriptions last by it."""
-    return curve_fits.fit_beta_geometric(subscription_terms(Warehouse(spark, data_dir).subscriptions(), DATA_END))
+    return curve_fits.fit_beta_geometric(subscription_terms(open_warehouse(spark, data_dir).subscriptions(), DATA_END))
 
 
 def vintage_period_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly vintage's quality apart from the decay over periods, and its completed first-year value."""
-    return curve_fits.vintage_period_factors(Warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
+    return curve_fits.vintage_period_factors(open_warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
 
 
 def payment_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's paying and lapsed shares over two years, from how subscribers move between the two."""
-    return project_states(Warehouse(spark, data_dir).subscribers(WEEKLY))
+    return project_states(open_warehouse(spark, data_dir).subscribers(WEEKLY))
 
 
 def _stored(spark: SparkSession, model: PipelineModel) -> PipelineModel:
@@ -84,7 +83,7 @@ def _stored(spark: SparkSession, model: PipelineModel) -> PipelineModel:
 
 def learn_lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later subscribers' risk of paying nothing in weeks five to eight, by a stored model of the earlier ones."""
-    rows = early_signals.with_lapse(Warehouse(spark, data_dir).subscribers(WEEKLY))
+    rows = early_signals.with_lapse(open_warehouse(spark, data_dir).subscribers(WEEKLY))
     trains = F.col("joined_date") < RISK_TRAINED_BEFORE
     model = _stored(spark, early_signals.fit_lapse_risk(rows.where(trains)))
     scored = early_signals.score_lapse_risk(model, rows.where(~trains))
@@ -93,7 +92,7 @@ def learn_lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_first_year_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later subscribers' first-year revenue by a stored model of the earlier ones, beside a one-number baseline."""
-    rows = early_signals.with_first_year_value(Warehouse(spark, data_dir).subscribers(WEEKLY))
+    rows = early_signals.with_first_year_value(open_warehouse(spark, data_dir).subscribers(WEEKLY))
     trains = F.col("joined_date") < VALUE_TRAINED_BEFORE
     model = _stored(spark, early_signals.fit_first_year_value(rows.where(trains)))
     baseline = or_zero(WEEKLY.first_payment) * early_signals.value_per_first_payment(rows.where(trains))
@@ -103,15 +102,15 @@ def learn_first_year_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_cancellation_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How country, advertiser and plan each change the rate of cancelling, other things being equal."""
-    return cancellation_hazard(subscription_terms(Warehouse(spark, data_dir).subscriptions(), DATA_END))
+    return cancellation_hazard(subscription_terms(open_warehouse(spark, data_dir).subscriptions(), DATA_END))
 
 
 def learn_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five families of segments with similar monthly revenue curves."""
-    return cluster_curves(Warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
+    return cluster_curves(open_warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
 
 
 def learn_hierarchical_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly curves with 90% credible bands that lean on operator, country and prior as far as the data warrant."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return credible_curves(warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY), WEEKLY)

@@ -11,14 +11,13 @@ from cohortcast.functions.calendar import first_scoring_day, week_of
 from cohortcast.functions.payments import known_periods, total_paid
 from cohortcast.operators import extracts, quality
 from cohortcast.plans import staging
-from cohortcast.queries.common import AS_OF, RUN_DATE, both_cadences
+from cohortcast.queries.common import AS_OF, RUN_DATE, both_cadences, open_warehouse
 from cohortcast.runtime import fresh_folder
-from cohortcast.sources.warehouse import Warehouse
 
 
 def extract_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage both training extracts as known on the as-of day, and summarize each row as read back."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "extracts")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "extracts")
 
     def stage(cadence: Cadence) -> DataFrame:
         staged = staging.Extracts(spark, folder, cadence).stage_training(warehouse.subscribers(cadence), AS_OF)
@@ -37,7 +36,7 @@ def extract_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_scoring_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the subscribers of the last four whole weeks before the run date, and return them as read back."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "extracts")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "extracts")
 
     def stage(cadence: Cadence) -> DataFrame:
         staged = staging.Extracts(spark, folder, cadence).stage_scoring(warehouse.subscribers(cadence), RUN_DATE)
@@ -56,41 +55,41 @@ def extract_scoring_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_staged_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import raw extract lines into typed tables and a quarantine, and show what became of each line."""
-    return staging.import_lines(Warehouse(spark, data_dir).extract_lines(), fresh_folder(spark, "import"))
+    return staging.import_lines(open_warehouse(spark, data_dir).extract_lines(), fresh_folder(spark, "import"))
 
 
 def staged_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each staged file whether it may be used. The stored verdicts also quote the offending lines."""
-    verdicts = staging.check_files(Warehouse(spark, data_dir).extract_lines(), fresh_folder(spark, "file-check"))
+    verdicts = staging.check_files(open_warehouse(spark, data_dir).extract_lines(), fresh_folder(spark, "file-check"))
     return verdicts.drop("offending_line", "offending_text", "reason")
 
 
 def late_bill_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekly subscriber's payments moved forward, so that missed weeks leave no gaps."""
-    shifted = extracts.shift_late_bills(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
+    shifted = extracts.shift_late_bills(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
     return shifted.selectExpr("tracking_id", WEEKLY.vintage_column, *WEEKLY.payment_columns)
 
 
 def payments_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly subscribers as one row per billing period, with revenue to date."""
-    return extracts.payments_long(Warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
+    return extracts.payments_long(open_warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
 
 
 def vintage_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vintage that each join date should have, against the one that was stored."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return both_cadences(spark, lambda cadence: quality.vintage_audit(warehouse.subscribers(cadence), cadence))
 
 
 def extract_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vintage, the defects that would distort training or reports."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return both_cadences(spark, lambda cadence: quality.quality_profile(warehouse.subscribers(cadence), cadence))
 
 
 def repeated_id_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store subscribers with unique ids and a quarantine of conflicting rows, and list the repeated ids."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "unique-ids")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "unique-ids")
     return both_cadences(
         spark, lambda cadence: staging.quarantine_repeated_ids(warehouse.subscribers(cadence), folder, cadence)
     )

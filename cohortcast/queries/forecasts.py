@@ -9,7 +9,7 @@ from cohortcast.operators import acquisition, diagnostics, reports
 from cohortcast.operators.payouts import payout_coverage
 from cohortcast.operators.training import train_curves
 from cohortcast.plans.modelling import ForecastOutputs, predict, score_files, train, write_acquisition_report
-from cohortcast.queries.common import DATA_END, both_cadences, forecast_everyone, with_cadence
+from cohortcast.queries.common import DATA_END, both_cadences, forecast_everyone, leading, open_warehouse, with_cadence
 from cohortcast.runtime import fresh_folder, materialize, run_each
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ ACQUISITION_PRICES = (2, 5, 10)
 
 
 def _train_and_predict(spark: SparkSession, data_dir: str, cadence: Cadence) -> DataFrame:
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "forecast")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "forecast")
     subscribers = warehouse.subscribers(cadence)
     train(subscribers, f"{folder}/models", cadence)
     return predict(subscribers, folder, f"{folder}/models", cadence, priors=warehouse.priors(cadence)).wide()
@@ -41,25 +41,18 @@ def forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the subscribers of the raw files that pass validation, with models trained on the subscriber tables."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "file-scores")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "file-scores")
     store = ModelStore(spark, f"{folder}/models")
     run_each(spark, lambda cadence: train(warehouse.subscribers(cadence), store.folder, cadence), SERVED_CADENCES)
     priors = {cadence: warehouse.priors(cadence) for cadence in SERVED_CADENCES}
     forecasts = score_files(warehouse.extract_lines(), folder, store, priors)
-    return with_cadence({cadence: forecast.subscribers() for cadence, forecast in forecasts.items()}).selectExpr(
-        "file_name",
-        "tracking_id",
-        "cadence",
-        "amounts[0] AS first_amount",
-        "amounts[1] AS second_amount",
-        "value AS forecast_value",
-        "lifetime",
-    )
+    scores = with_cadence({cadence: forecast.summary() for cadence, forecast in forecasts.items()})
+    return leading(scores, "file_name", "tracking_id")
 
 
 def curve_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one curve per vintage, segment and product, and show its second and last rate and its lifetime."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "catalog")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "catalog")
 
     def write(cadence: Cadence) -> DataFrame:
         catalog = reports.curve_catalog(forecast_everyone(warehouse, cadence, SEGMENT_KEYS))
@@ -72,7 +65,7 @@ def curve_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog and, from it, long curves with a running lifetime for the serving tables."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "curves")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "curves")
 
     def write(cadence: Cadence) -> DataFrame:
         return ForecastOutputs(spark, folder, cadence).write_curves(forecast_everyone(warehouse, cadence, SEGMENT_KEYS))
@@ -82,10 +75,10 @@ def published_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the forecast revenue per cohort and billing period."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "period-totals")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "period-totals")
 
     def write(cadence: Cadence) -> DataFrame:
-        totals = reports.period_totals(materialize(reports.cohort_curves(forecast_everyone(warehouse, cadence))))
+        totals = reports.period_totals(forecast_everyone(warehouse, cadence))
         ForecastOutputs(spark, folder, cadence).period_totals.replace(totals)
         return totals
 
@@ -94,7 +87,7 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write first-year revenue, subscribers and revenue share per cohort, and return the report as read back."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "segment-value")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "segment-value")
 
     def write(cadence: Cadence) -> DataFrame:
         return ForecastOutputs(spark, folder, cadence).segment_value.replace(_segment_value(warehouse, cadence))
@@ -104,13 +97,13 @@ def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vintage, the forecast value that reports lose to null keys or count twice through repeated ids."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return both_cadences(spark, lambda cadence: reports.value_reconciliation(forecast_everyone(warehouse, cadence)))
 
 
 def revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue still expected from existing subscribers, by country and calendar month."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
 
     def outlook(cadence: Cadence) -> DataFrame:
         forecast = forecast_everyone(warehouse, cadence, reports.OUTLOOK_GRAIN)
@@ -121,7 +114,7 @@ def revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the prior and each trained level contribute to each segment's weekly forecast."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     subscribers = warehouse.subscribers(WEEKLY)
     model = materialize(train_curves(subscribers, WEEKLY))
     return diagnostics.forecast_attribution(subscribers, model, warehouse.priors(WEEKLY), WEEKLY)
@@ -129,29 +122,29 @@ def forecast_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payout_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue share that each subscriber segment gets, and how coarse a tier of the costs supplied it."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return payout_coverage(map(warehouse.subscribers, SERVED_CADENCES), warehouse.costs())
 
 
 def acquisition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write lifetime value and the ceilings per billed subscriber and per sign-up, at four nested levels."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "acquisition")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "acquisition")
     return write_acquisition_report(_segment_value(warehouse, WEEKLY), warehouse.signups(), folder)
 
 
 def top_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's three best operator and advertiser pairs per country, with their previous ceiling."""
-    return acquisition.top_advertisers(_segment_value(Warehouse(spark, data_dir), WEEKLY))
+    return acquisition.top_advertisers(_segment_value(open_warehouse(spark, data_dir), WEEKLY))
 
 
 def payback_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks that each cohort needs to earn back a given price per subscriber."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     payback = acquisition.payback_periods(forecast_everyone(warehouse, WEEKLY), warehouse.costs(), ACQUISITION_PRICES)
     return payback.withColumnRenamed("vintage", WEEKLY.vintage_column)
 
 
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed subscribers against sign-ups per week and segment."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return acquisition.signup_conversion(warehouse.subscribers(WEEKLY), warehouse.signups())

@@ -9,9 +9,8 @@ from cohortcast.config import WEEKLY
 from cohortcast.operators import ledger
 from cohortcast.operators.models import model_points
 from cohortcast.plans.accounts import AccountBook
-from cohortcast.queries.common import AS_OF, DATA_END
+from cohortcast.queries.common import AS_OF, DATA_END, open_warehouse
 from cohortcast.runtime import fresh_folder
-from cohortcast.sources.warehouse import Warehouse
 
 # The plans that a weekly extract holds; daily charges are summed to weeks.
 WEEKLY_PLANS = ("WEEK", "DAY")
@@ -20,23 +19,23 @@ WEEKLY_PLANS = ("WEEK", "DAY")
 def ledger_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the charges quarter by quarter into each subscriber's revenue to date, and return that table."""
     book = AccountBook(spark, fresh_folder(spark, "accounts"))
-    book.merge_quarters(Warehouse(spark, data_dir).charges())
+    book.merge_quarters(open_warehouse(spark, data_dir).charges())
     return book.read()
 
 
 def ledger_weekly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly training extract built from the ledger's weekly and daily plans, as known on the as-of day."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     plans = warehouse.subscriptions().where(F.col("periodicity").isin(*WEEKLY_PLANS))
     return ledger.ledger_extract(plans, warehouse.charges(), WEEKLY, AS_OF)
 
 
 def train_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """365-day curves for daily subscriptions, trained straight from the ledger."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return model_points(ledger.train_daily_curves(warehouse.subscriptions(), warehouse.charges(), DATA_END))
 
 
 def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of subscriptions not yet cancelled after each week, allowing for those still running."""
-    return ledger.life_table(ledger.subscription_terms(Warehouse(spark, data_dir).subscriptions(), DATA_END))
+    return ledger.life_table(ledger.subscription_terms(open_warehouse(spark, data_dir).subscriptions(), DATA_END))

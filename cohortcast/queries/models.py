@@ -8,14 +8,13 @@ from cohortcast.config import DEFAULT_SPEC, MONTHLY, WEEKLY, Cadence, ModelSpec
 from cohortcast.functions.calendar import week_of
 from cohortcast.operators import actuals, diagnostics, models
 from cohortcast.operators.backtesting import fold_models, of_fold
-from cohortcast.operators.extracts import shift_late_bills, with_age_in_weeks
+from cohortcast.operators.extracts import with_age_in_weeks
 from cohortcast.operators.training import train_curves
 from cohortcast.plans.modelling import train
-from cohortcast.queries.common import AS_OF, BACKTEST_TOP_DAY, RUN_DATE
+from cohortcast.queries.common import AS_OF, BACKTEST_TOP_DAY, RUN_DATE, open_warehouse
 from cohortcast.runtime import fresh_folder, materialize, run_each
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.stored import StoredTable
-from cohortcast.sources.warehouse import Warehouse
 
 PRODUCT_LEVELS = ModelSpec(levels=("country", "pid", "advertiser_id"), multipliers=(1, 2, 3))
 
@@ -27,51 +26,52 @@ def _train_and_store(subscribers: DataFrame, cadence: Cadence, spec: ModelSpec =
 
 def train_weekly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store 52-week curves by country, operator and advertiser."""
-    return _train_and_store(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
+    return _train_and_store(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
 
 
 def train_monthly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store 12-month curves by country, operator and advertiser."""
-    return _train_and_store(Warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
+    return _train_and_store(open_warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
 
 
 def train_direct_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly curves by the direct estimator, in which one empty week does not end a cohort's curve."""
-    return _train_and_store(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY, ModelSpec(estimator="direct"))
+    return _train_and_store(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY, ModelSpec(estimator="direct"))
 
 
 def train_late_bill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly curves after moving late payments forward, so that slow collection does not look like churn."""
-    return _train_and_store(shift_late_bills(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY), WEEKLY)
+    subscribers = open_warehouse(spark, data_dir).subscribers(WEEKLY)
+    return _train_and_store(subscribers, WEEKLY, ModelSpec(shift_late_bills=True))
 
 
 def train_supplied_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly curves by each row's true age at the run date, keeping segments that no longer recruit."""
-    aged = with_age_in_weeks(Warehouse(spark, data_dir).subscribers(WEEKLY), RUN_DATE)
+    aged = with_age_in_weeks(open_warehouse(spark, data_dir).subscribers(WEEKLY), RUN_DATE)
     return _train_and_store(aged, WEEKLY, ModelSpec(age_column="age", recruiting_only=False))
 
 
 def train_custom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly curves by country, product and advertiser account, with weights that grow linearly with depth."""
-    return _train_and_store(Warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY, PRODUCT_LEVELS)
+    return _train_and_store(open_warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY, PRODUCT_LEVELS)
 
 
 def model_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the monthly model with a column per period and a folder per level, and return it as read back."""
-    model = train_curves(Warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
+    model = train_curves(open_warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
     export = StoredTable(spark, fresh_folder(spark, "model-export"), partition_by=["level_name"])
     return export.replace(models.model_columns(model, MONTHLY))
 
 
 def damp_small_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly model with less weight on segments that are small within their country."""
-    return models.damp_small_segments(materialize(train_curves(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)))
+    return models.damp_small_segments(materialize(train_curves(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)))
 
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly models of two runs four weeks apart, and show how each segment's curve moved."""
     days = [BACKTEST_TOP_DAY, AS_OF]
-    trained = fold_models(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY, days)
+    trained = fold_models(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY, days)
     store = ModelStore(spark, fresh_folder(spark, "models"))
     run_each(spark, lambda day: store.save(of_fold(trained, day), WEEKLY, week_of(day)), days)
     return models.model_drift(*(store.load(WEEKLY, week_of(day)) for day in days))
@@ -79,20 +79,20 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each weekly segment, and whether the model keeps it."""
-    return diagnostics.model_support(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
+    return diagnostics.model_support(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly cohort's retention from period to period, and its survival by both estimators."""
-    return diagnostics.cohort_retention(Warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
+    return diagnostics.cohort_retention(open_warehouse(spark, data_dir).subscribers(MONTHLY), MONTHLY)
 
 
 def cohort_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each operator's weekly cohorts have brought, period by period."""
-    return actuals.cohort_triangle(Warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
+    return actuals.cohort_triangle(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
 
 
 def refit_region_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experts' weekly curves against observed revenue, with a proposal for new priors."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return actuals.refit_priors(warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY), WEEKLY)

@@ -74,7 +74,7 @@ WITH seen AS (
     SELECT region, period, count(payment + first_payment) AS pairs,
            sum(payment) FILTER (first_payment IS NOT NULL)
                / nullif(sum(first_payment) FILTER (payment IS NOT NULL), 0) AS observed_rate
-    FROM ({sql.payments(_WEEKLY)}) WHERE region IS NOT NULL GROUP BY ALL)
+    FROM ({sql.payments(_WEEKLY)}) WHERE region IS NOT NULL AND period >= 2 GROUP BY ALL)
 SELECT region, period, coalesce(pairs, 0) AS observed, observed_rate, rate AS prior_rate, weight AS prior_weight,
        CASE WHEN rate + weight IS NULL THEN observed_rate
             WHEN observed_rate IS NULL THEN if(weight = 0, NULL, rate)

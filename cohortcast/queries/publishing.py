@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from cohortcast.config import Cadence
 from cohortcast.operators import deliveries
 from cohortcast.plans.serving import CostTable, CurveTables, LatestCurves, delivery_days
-from cohortcast.queries.common import both_cadences
+from cohortcast.queries.common import both_cadences, open_warehouse
 from cohortcast.runtime import fresh_folder
-from cohortcast.sources.warehouse import Warehouse
 
 # Loads before this day are merged in bulk, and later ones day by day.
 DAILY_MERGES_FROM = date(2021, 3, 1)
@@ -20,7 +19,7 @@ DAILY_MERGES_FROM = date(2021, 3, 1)
 
 def publish_curve_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each cadence's last two loads in turn, and return the current tables, which hold only the newest."""
-    loads, folder = Warehouse(spark, data_dir).curve_loads(), fresh_folder(spark, "serving")
+    loads, folder = open_warehouse(spark, data_dir).curve_loads(), fresh_folder(spark, "serving")
 
     def publish(cadence: Cadence) -> DataFrame:
         tables, lines = CurveTables(spark, folder, cadence), deliveries.of_cadence(loads, cadence)
@@ -33,7 +32,7 @@ def publish_curve_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_curve_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all earlier loads and then the newest, and return the histories: every value ever published, once."""
-    loads, folder = Warehouse(spark, data_dir).curve_loads(), fresh_folder(spark, "serving")
+    loads, folder = open_warehouse(spark, data_dir).curve_loads(), fresh_folder(spark, "serving")
 
     def archive(cadence: Cadence) -> DataFrame:
         tables, lines = CurveTables(spark, folder, cadence), deliveries.of_cadence(loads, cadence)
@@ -47,7 +46,7 @@ def archive_curve_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads into a table in which each point's last line wins, and return it."""
-    loads, table = Warehouse(spark, data_dir).curve_loads(), LatestCurves(spark, fresh_folder(spark, "serving"))
+    loads, table = open_warehouse(spark, data_dir).curve_loads(), LatestCurves(spark, fresh_folder(spark, "serving"))
     loaded_on = F.col("loaded_on")
     table.merge(loads.where(loaded_on < DAILY_MERGES_FROM))
     for day in delivery_days(loads.where(loaded_on >= DAILY_MERGES_FROM), "loaded_on"):
@@ -57,7 +56,7 @@ def curve_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cost_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the deliveries of revenue shares one by one, and return the cost table, which has no row twice."""
-    costs, table = Warehouse(spark, data_dir).costs(), CostTable(spark, fresh_folder(spark, "serving"))
+    costs, table = open_warehouse(spark, data_dir).costs(), CostTable(spark, fresh_folder(spark, "serving"))
     for day in delivery_days(costs, "delivered_on"):
         table.load(costs.where(F.col("delivered_on") == day))
     return table.read()
@@ -65,27 +64,27 @@ def load_cost_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, the curves that are repeated, incomplete or inconsistent."""
-    return deliveries.check_loads(Warehouse(spark, data_dir).curve_loads())
+    return deliveries.check_loads(open_warehouse(spark, data_dir).curve_loads())
 
 
 def curve_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each published curve changed from one load to the next."""
-    return deliveries.curve_revisions(Warehouse(spark, data_dir).curve_loads())
+    return deliveries.curve_revisions(open_warehouse(spark, data_dir).curve_loads())
 
 
 def curve_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dated history that tells which value of each point was being served on any day."""
-    return deliveries.validity_intervals(Warehouse(spark, data_dir).curve_loads())
+    return deliveries.validity_intervals(open_warehouse(spark, data_dir).curve_loads())
 
 
 def latest_carrier_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network operator's newest published curve, for comparing the operators of a country."""
-    return deliveries.latest_operator_curves(Warehouse(spark, data_dir).curve_loads())
+    return deliveries.latest_operator_curves(open_warehouse(spark, data_dir).curve_loads())
 
 
 def published_curve_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates first published for each cohort against the revenue that it then brought."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     loads = warehouse.curve_loads()
     return both_cadences(
         spark, lambda cadence: deliveries.first_publication_accuracy(loads, warehouse.subscribers(cadence), cadence)
@@ -94,7 +93,7 @@ def published_curve_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_at_join_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber valued by the curve that had been published for the segment on the day of joining."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     loads = warehouse.curve_loads()
     return both_cadences(
         spark, lambda cadence: deliveries.value_at_join_day(loads, warehouse.subscribers(cadence), cadence)

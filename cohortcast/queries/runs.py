@@ -19,22 +19,19 @@ from cohortcast.queries.common import (
     BACKTEST_WEEKS,
     RUN_DATE,
     both_cadences,
+    leading,
+    open_warehouse,
     with_cadence,
 )
 from cohortcast.runtime import fresh_folder, run_all, run_each
-from cohortcast.sources.warehouse import Warehouse
 
 YEAR_OF_FOLDS = fold_days(AS_OF, weeks=51)
 WEIGHT_BASES = (1, 2, 5, 10, 20, 100)
 
 
-def _fold_first(frame: DataFrame) -> DataFrame:
-    return frame.select("as_of", *frame.drop("as_of").columns)
-
-
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole weekly job into an empty folder, and return the segment values that it wrote."""
-    run = refresh(RunInputs.from_warehouse(Warehouse(spark, data_dir)), RUN_DATE, fresh_folder(spark, "refresh"))
+    run = refresh(RunInputs.from_warehouse(open_warehouse(spark, data_dir)), RUN_DATE, fresh_folder(spark, "refresh"))
     values = with_cadence({cadence: run.outputs(cadence).segment_value.read() for cadence in SERVED_CADENCES})
     run_week = F.lit(run.run_week).cast("long").alias("run_week")
     return values.select("cadence", *COHORT_KEYS, run_week, "amount", "model_version", "volume", "payout")
@@ -45,7 +42,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tables start out as the past deliveries left them.
     """
-    warehouse, output = Warehouse(spark, data_dir), fresh_folder(spark, "refresh")
+    warehouse, output = open_warehouse(spark, data_dir), fresh_folder(spark, "refresh")
     inputs, loads = RunInputs.from_warehouse(warehouse, with_costs=False), warehouse.curve_loads()
     tables = {cadence: CurveTables(spark, serving_folder(output), cadence) for cadence in SERVED_CADENCES}
 
@@ -69,40 +66,40 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and forecast at four past as-of days, and return the period totals that each fold wrote."""
-    inputs = RunInputs.from_warehouse(Warehouse(spark, data_dir), with_costs=False)
+    inputs = RunInputs.from_warehouse(open_warehouse(spark, data_dir), with_costs=False)
     return backtest(inputs, BACKTEST_TOP_DAY, BACKTEST_WEEKS, fresh_folder(spark, "backtest"))
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of backtest folds, with how much each would train on and score."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
 
     def sizes(cadence: Cadence) -> DataFrame:
         return backtesting.fold_sizes(warehouse.subscribers(cadence), cadence, YEAR_OF_FOLDS)
 
-    return _fold_first(both_cadences(spark, sizes))
+    return leading(both_cadences(spark, sizes), "as_of")
 
 
 def backtest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's forecasts against what the same subscribers later paid, by country and period."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
 
     def accuracy(cadence: Cadence) -> DataFrame:
         subscribers, priors = warehouse.subscribers(cadence), warehouse.priors(cadence)
         return backtesting.forecast_accuracy(subscribers, priors, cadence, BACKTEST_DAYS)
 
-    return _fold_first(both_cadences(spark, accuracy))
+    return leading(both_cadences(spark, accuracy), "as_of")
 
 
 def estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly backtest error of the chained, direct and late-bill ways of training."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     subscribers, priors = warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY)
     return backtesting.compare_estimators(subscribers, priors, WEEKLY, BACKTEST_DAYS)
 
 
 def level_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly deeper levels should count in the blend, ranked by weekly backtest error."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     subscribers, priors = warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY)
     return backtesting.rank_weight_bases(subscribers, priors, WEEKLY, BACKTEST_DAYS, WEIGHT_BASES)

@@ -10,6 +10,7 @@ from cohortcast import schemas
 from cohortcast.config import MONTHLY, WEEKLY
 from cohortcast.operators.models import model_points
 from cohortcast.plans.modelling import train
+from cohortcast.queries.common import open_warehouse
 from cohortcast.runtime import fresh_folder
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ def _backfill_charges(warehouse: Warehouse, make_job: Callable[[DataFrame, str],
 
 def stream_subscriber_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score weekly subscribers as they arrive, against the stored model and the priors."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "stream")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "stream")
     subscribers = warehouse.subscribers(WEEKLY)
     model = train(subscribers, f"{folder}/models", WEEKLY)
     inbox = Inbox(spark, f"{folder}/inbox", schemas.scoring_extract(WEEKLY))
@@ -39,29 +40,29 @@ def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "stream")
     inbox = Inbox(spark, f"{folder}/inbox", schemas.training_extract(MONTHLY))
     job = ModelUpdates(inbox.stream(), folder, MONTHLY, ModelStore(spark, f"{folder}/models"))
-    return model_points(backfill(job, {inbox: (Warehouse(spark, data_dir).subscribers(MONTHLY), "joined_date")}))
+    return model_points(backfill(job, {inbox: (open_warehouse(spark, data_dir).subscribers(MONTHLY), "joined_date")}))
 
 
 def stream_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual revenue per cohort and period, from charges that come late and more than once."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     subscriptions = warehouse.subscriptions()
     return _backfill_charges(warehouse, lambda charges, folder: CohortRevenue(charges, folder, subscriptions))
 
 
 def stream_operator_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's daily collection rate, with charges reported over a week late set aside."""
-    return _backfill_charges(Warehouse(spark, data_dir), OperatorBilling)
+    return _backfill_charges(open_warehouse(spark, data_dir), OperatorBilling)
 
 
 def stream_payment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's unbroken spells of paying, which tell lapses from late bills."""
-    return _backfill_charges(Warehouse(spark, data_dir), PaymentSpells)
+    return _backfill_charges(open_warehouse(spark, data_dir), PaymentSpells)
 
 
 def stream_initial_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of sign-ups and charges to find each subscriber's first payment."""
-    warehouse, folder = Warehouse(spark, data_dir), fresh_folder(spark, "stream")
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "stream")
     signups = Inbox(spark, f"{folder}/signup-inbox", schemas.SUBSCRIPTIONS)
     charges = Inbox(spark, f"{folder}/charge-inbox", schemas.CHARGES)
     history = {signups: (warehouse.subscriptions(), "joined_at"), charges: (warehouse.charges(), "received_at")}

@@ -17,23 +17,42 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
-SESSION_SETTINGS = {
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Plans over 52 period columns generate many classes, and the jobs use the same ones again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs generate many classes, and use the same ones again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# Settings that bear on speed and memory, but never on results.
+TUNING = {
+    # The JVM never compiles methods above 8000 bytes, which a stage over 52 period columns can reach. With this limit
+    # Spark runs such a stage as small methods instead, several times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state must not be bounded by executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Their results are the same on any other session."""
-    builder = SparkSession.builder.appName("cohortcast").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session for these jobs."""
+    builder = SparkSession.builder.appName("cohortcast").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply `TUNING` to a running session, except for the settings that its owner has made."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

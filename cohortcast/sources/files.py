@@ -11,7 +11,22 @@ from pyspark.sql.types import StructField, StructType
 from cohortcast import schemas
 from cohortcast.operators.relational import Lookup
 from cohortcast.runtime import materialize
+from cohortcast.sources.filesystem import Folder
 from cohortcast.sources.formats import delimited
+from cohortcast.sources.stored import StoredTable
+
+
+def read_input(
+    spark: SparkSession, source: str, schema: StructType, separator: str = ";", keep: Iterable[str] = ()
+) -> DataFrame:
+    """Any input, held to `schema`: 'table:NAME' from the catalog, a table that a job here stored, Parquet or text."""
+    if source.startswith("table:"):
+        return schemas.conform(spark.table(source.removeprefix("table:")), schema, keep)
+    if stored := StoredTable.find(spark, source):
+        return schemas.conform(stored.read(), schema, keep)
+    if any(name.endswith(".parquet") for name in [source.rstrip("/"), *Folder(spark, source).names()]):
+        return schemas.conform(spark.read.parquet(source), schema, keep)
+    return read_delimited(spark, source, schema, separator, keep)
 
 
 def read_delimited(

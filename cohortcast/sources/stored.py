@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.runtime import materialize
@@ -28,10 +29,12 @@ _VERSION = "version="
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its columns, its data folders and the batches that went into it."""
+    """The state of a table: its layout, its data folders and the batches that went into it."""
 
     number: int = 0
     schema: dict | None = None
+    file_format: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
 
@@ -59,6 +62,12 @@ class StoredTable:
         self._partition_by = list(partition_by)
         self._schema = schema
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
+        """The table at `path` in the layout that it was written in, or None if there is none."""
+        head = cls(spark, path)._head()
+        return cls(spark, path, FileFormat(**head.file_format), head.partition_by) if head.number else None
+
     @property
     def path(self) -> str:
         return self._folder.path
@@ -158,9 +167,11 @@ class StoredTable:
     def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        if not folders:
+            return self._spark.range(1).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)).limit(0)
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self._format.reader(self._spark).schema(schema)
-        if paths and self._partition_by:
+        if self._partition_by:
             reader = reader.option("basePath", self.path)
         return reader.load(paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
@@ -168,8 +179,14 @@ class StoredTable:
         last = max((int(name.removeprefix(_VERSION)) for name in self._versions()), default=0)
         written = [f"{_VERSION}{last + 1}"]
         self._format.writer(rows).partitionBy(*self._partition_by).save(f"{self.path}/{written[0]}")
-        for key in self._partition_by:
-            written = [f"{up}/{name}" for up in written for name in self._folder.names(up) if name.startswith(f"{key}=")]
-        batches = head.batches if batch is None else [*head.batches, batch]
-        commit = Commit(head.number + 1, rows.schema.jsonValue(), [*kept, *written], batches)
+        for _ in self._partition_by:
+            written = [f"{parent}/{name}" for parent in written for name in self._folder.names(parent) if "=" in name]
+        commit = Commit(
+            number=head.number + 1,
+            schema=rows.schema.jsonValue(),
+            file_format=asdict(self._format),
+            partition_by=self._partition_by,
+            folders=[*kept, *written],
+            batches=head.batches if batch is None else [*head.batches, batch],
+        )
         self._folder.write_record(f"{_COMMITS}/{commit.number:08d}.json", asdict(commit))
