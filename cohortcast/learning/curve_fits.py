@@ -103,10 +103,13 @@ def fit_beta_geometric(terms: DataFrame, weeks_ahead: int = 104) -> DataFrame:
     log_range = np.log(SHAPE_RANGE)
 
     def fit(key: tuple, weeks: pd.DataFrame) -> pd.DataFrame:
-        at_risk, cancelled = weeks["at_risk"].to_numpy(), weeks["cancelled"].to_numpy()
-        elapsed, cancellations = weeks["week_no"].to_numpy() - 1.0, cancelled.sum()
+        at_risk, cancelled = weeks.sort_values("week_no")[["at_risk", "cancelled"]].to_numpy().T
+        elapsed, cancellations = np.arange(len(weeks)), cancelled.sum()
         if cancellations == 0:
             return pd.DataFrame()
+        # A running subscription has not yet survived its last week, so that week says nothing about it.
+        survived = np.append(at_risk[1:], 0)
+        decided = survived + cancelled
 
         def best_at(betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """For a given beta, the best alpha expects as many cancellations as were seen; found by bisection."""
@@ -114,15 +117,15 @@ def fit_beta_geometric(terms: DataFrame, weeks_ahead: int = 104) -> DataFrame:
             low, high = (np.full((len(betas), 1), bound) for bound in SHAPE_RANGE)
             for _ in range(32):
                 alphas = np.sqrt(low * high)
-                too_few = ((alphas / (alphas + staying)) @ at_risk < cancellations)[:, None]
+                too_few = ((alphas / (alphas + staying)) @ decided < cancellations)[:, None]
                 low, high = np.where(too_few, alphas, low), np.where(too_few, high, alphas)
             chances = alphas / (alphas + staying)
-            return alphas[:, 0], np.log(chances) @ cancelled + np.log1p(-chances) @ (at_risk - cancelled)
+            return alphas[:, 0], np.log(chances) @ cancelled + np.log1p(-chances) @ survived
 
         beta = np.clip(np.exp(_minimize(lambda logs: -best_at(np.exp(logs))[1], *log_range)), *SHAPE_RANGE)
         (alpha,), (log_likelihood,) = best_at(np.array([beta]))
         survival = np.cumprod(1 - alpha / (alpha + beta + np.arange(weeks_ahead - 1)))
-        return pd.DataFrame([(*key, at_risk.max(), cancellations, alpha, beta, log_likelihood, 1 + survival.sum())])
+        return pd.DataFrame([(*key, at_risk[0], cancellations, alpha, beta, log_likelihood, 1 + survival.sum())])
 
     return life_table(terms).drop("survival").groupBy(*PLAN_KEYS).applyInPandas(fit, schema)
 

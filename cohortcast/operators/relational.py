@@ -16,6 +16,9 @@ BROADCAST_SETTING = "spark.cohortcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 # Beyond that size, keys with at least this share of the rows are salted. There are at most 1 / share of them.
 HOT_KEY_SHARE = 0.005
+MAX_SALTS = 4096
+
+_EXACT_TYPES = (StringType, IntegralType, DateType)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -78,13 +81,15 @@ class Lookup:
         """Join `rows` with this table: left, inner, left_semi or left_anti."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Salts are hashed to tasks, so it takes several per task to load them evenly.
+        salts = min(16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
         is_hot = self._is_hot(rows)
         # A retried task must send each row where it went before, so the salt is neither random nor made of sums.
-        exact = [column.name for column in rows.schema if isinstance(column.dataType, (StringType, IntegralType, DateType))]
+        exact = [column.name for column in rows.schema if isinstance(column.dataType, _EXACT_TYPES)]
         salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(salts))
         salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        last_salt = F.when(is_hot, salts - 1).otherwise(0)
+        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return join_null_safe(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def _is_hot(self, rows: DataFrame) -> Column:

@@ -7,48 +7,38 @@ from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.operators.ledger import account_statement, account_totals, combine_accounts, distinct_charges
-from cohortcast.runtime import materialize
 from cohortcast.sources.stored import StoredTable
 
 
 class AccountBook:
-    """A table of totals per tracking id, with an index of the charges that went into it.
+    """Totals per tracking id, kept by way of a journal of the charges that have been counted.
 
-    A copy of a charge can come in any later batch. Copies share their `received_at`, the time of the first report, so
-    the index is partitioned by its quarter, and a batch is compared only with the quarters that it has charges of.
+    A batch's unseen charges are first added to the journal and then posted from there to the accounts, so a stop at any
+    point loses nothing. A copy of a charge can come in any later batch. Copies share their `received_at`, so the
+    journal is partitioned by its quarter, and a batch is compared only with the quarters that it has charges of.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = account_totals(spark.createDataFrame([], schemas.CHARGES)).schema
         self._accounts = StoredTable(spark, f"{folder}/accounts", schema=columns)
-        self._counted = StoredTable(spark, f"{folder}/counted_charges", partition_by=["quarter"])
-
-    def holds(self, batch: str) -> bool:
-        return self._counted.holds(batch)
+        self._journal = StoredTable(spark, f"{folder}/journal", partition_by=["quarter"])
 
     def merge(self, charges: DataFrame, batch: str) -> None:
-        """Merge a named batch; a batch that was merged before changes nothing.
-
-        The accounts are committed first and the index second. After a stop between the two, the same batch has to be
-        offered again before any other.
-        """
-        if self.holds(batch):
-            return
-        if self._accounts.commits() > self._counted.commits() and not self._accounts.holds(batch):
-            raise RuntimeError(f"the batch before {batch!r} was interrupted and has to be merged again first")
-        quarter = F.year("received_at") * 10 + F.quarter("received_at")
-        tracked = charges.where(F.col("tracking_id").isNotNull()).withColumn("quarter", quarter)
-        unseen = distinct_charges(tracked, "tracking_id", "quarter")
-        if self._counted.exists():
-            unseen = unseen.join(self._counted.read(self._counted.partitions_of(tracked)), "charge_id", "left_anti")
-        unseen = materialize(unseen)
-        self._accounts.merge(account_totals(unseen), combine_accounts, batch)
-        self._counted.append(unseen.select("charge_id", "quarter"), batch)
+        """Merge a named batch. Offering a batch again, under any name, changes nothing."""
+        if not self._journal.holds(batch):
+            quarter = F.year("received_at") * 10 + F.quarter("received_at")
+            tracked = charges.where(F.col("tracking_id").isNotNull()).withColumn("quarter", quarter)
+            unseen = distinct_charges(tracked, "tracking_id", "quarter")
+            if self._journal.exists():
+                unseen = unseen.join(self._journal.read(self._journal.partitions_of(tracked)), "charge_id", "left_anti")
+            self._journal.append(unseen, batch)
+        for unposted in self._journal.batches()[len(self._accounts.batches()) :]:
+            self._accounts.merge(account_totals(self._journal.read_batch(unposted)), combine_accounts, unposted)
 
     def merge_quarters(self, charges: DataFrame) -> None:
         """Merge charges as one batch per calendar quarter of receipt, in order.
 
-        A batch is named by its quarter and size, so a quarter that has grown since the last call is merged again, and
+        A batch is named by its quarter and extent, so a quarter that has grown since the last call is merged again, and
         adds just its new charges.
         """
         received = F.col("received_at")
@@ -56,7 +46,7 @@ class AccountBook:
         spans = quarters.agg(F.count("*"), F.min(received), F.max(received))
         for year, quarter, rows, first, last in sorted(spans.collect()):
             within = f"received_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-            self.merge(charges.where(within), f"{year}-Q{quarter}, {rows} rows")
+            self.merge(charges.where(within), f"{year}-Q{quarter}: {rows} rows from {first} to {last}")
 
     def read(self) -> DataFrame:
         return account_statement(self._accounts.read())

@@ -29,14 +29,14 @@ _VERSION = "version="
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its layout, its data folders and the batches that went into it."""
+    """The state of a table: its layout, its data folders, and the version that each named batch wrote."""
 
     number: int = 0
     schema: dict | None = None
     file_format: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    batches: dict[str, str] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -79,6 +79,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self.commits() > 0
 
+    def batches(self) -> list[str]:
+        """The names of the committed batches, oldest first."""
+        return list(self._head().batches)
+
     def holds(self, batch: str) -> bool:
         """Whether a change with this batch name has been committed."""
         return batch in self._head().batches
@@ -106,6 +110,12 @@ class StoredTable:
         schema = StructType.fromJson(head.schema) if head.schema else self._schema
         return self._load(self._within(head.folders, partitions), schema)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that a named batch appended, in a table that is only appended to."""
+        head = self._head()
+        folders = [folder for folder in head.folders if folder.partition("/")[0] == head.batches[batch]]
+        return self._load(folders, StructType.fromJson(head.schema))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, in their order, and return them as read back."""
         self._commit(self._head(), rows, kept=[], batch=None)
@@ -177,8 +187,9 @@ class StoredTable:
 
     def _commit(self, head: Commit, rows: DataFrame, kept: list[str], batch: str | None) -> None:
         last = max((int(name.removeprefix(_VERSION)) for name in self._versions()), default=0)
-        written = [f"{_VERSION}{last + 1}"]
-        self._format.writer(rows).partitionBy(*self._partition_by).save(f"{self.path}/{written[0]}")
+        version = f"{_VERSION}{last + 1}"
+        self._format.writer(rows).partitionBy(*self._partition_by).save(f"{self.path}/{version}")
+        written = [version]
         for _ in self._partition_by:
             written = [f"{parent}/{name}" for parent in written for name in self._folder.names(parent) if "=" in name]
         commit = Commit(
@@ -187,6 +198,6 @@ class StoredTable:
             file_format=asdict(self._format),
             partition_by=self._partition_by,
             folders=[*kept, *written],
-            batches=head.batches if batch is None else [*head.batches, batch],
+            batches=head.batches if batch is None else {**head.batches, batch: version},
         )
         self._folder.write_record(f"{_COMMITS}/{commit.number:08d}.json", asdict(commit))

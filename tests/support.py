@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortcast import schemas
 from cohortcast.config import WEEKLY, Cadence
+from cohortcast.sources.filesystem import Folder
 
 ATTRIBUTES = {
     "region": "R1",
@@ -104,3 +108,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert left.equals(right), f"the values of {name} differ"
+
+
+class Stop(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Expect the block to stop after writing the files of the table whose path ends so, just before it commits them."""
+    write_record = Folder.write_record
+
+    def stop_or_write(folder: Folder, name: str, record: dict) -> None:
+        if folder.path.endswith(table):
+            raise Stop(f"stopped before committing {table}")
+        write_record(folder, name, record)
+
+    with patch.object(Folder, "write_record", stop_or_write), pytest.raises(Exception, match="stopped before committing"):
+        yield
