@@ -30,7 +30,8 @@ def fill_periods(entries: str, periods: range, values: Sequence[str]) -> Column:
     """Complete an array of (period, *values) entries with zeros for the periods it lacks, in order of period."""
     missing = F.array_except(F.sequence(F.lit(periods[0]), F.lit(periods[-1])), f"{entries}.period")
     zeros = [F.lit(0.0).alias(value) for value in values]
-    return F.sort_array(F.concat(entries, F.transform(missing, lambda period: F.struct(period.alias("period"), *zeros))))
+    fillers = F.transform(missing, lambda period: F.struct(period.alias("period"), *zeros))
+    return F.sort_array(F.concat(entries, fillers))
 
 
 def or_zero(value: Column | str) -> Column:

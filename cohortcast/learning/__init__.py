@@ -1,6 +1,6 @@
 """Statistical models of retention, cancellation and value, beyond the blended cohort curves.
 
-Spark reduces the subscribers to sufficient statistics. NumPy then sees only batches, or groups that the calendar bounds.
+Spark reduces the subscribers to sufficient statistics. NumPy sees only batches, or groups that the calendar bounds.
 """
 
 import sys

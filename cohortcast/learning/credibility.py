@@ -69,7 +69,8 @@ def _segment_evidence(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
         .where("mean_first > 0")
         .join(regions, "country", "left")
     )
-    residuals = F.expr("(paid_squares - 2 * own_rate * products + pow(own_rate, 2) * first_squares) / pow(mean_first, 2)")
+    squares = F.expr("paid_squares - 2 * own_rate * products + pow(own_rate, 2) * first_squares")
+    residuals = squares / F.col("mean_first") ** 2
     nodes = segments.select(*SEGMENT_KEYS, "period", "observed", "own_rate")
     noisy = _with_variance(nodes, segments.withColumn("excess", residuals), "noise", _UNKNOWN_NOISE)
     return noisy.withColumn("variance", F.col("noise") / F.col("observed")).drop("noise")

@@ -81,7 +81,10 @@ def top_advertisers(weekly_value: DataFrame, places: int = 3) -> DataFrame:
     over_weeks = Window.partitionBy("country", *pair).orderBy("joined_week")
     # Ceilings that differ only by the order in which they were summed must tie.
     ranking = Window.partitionBy("joined_week", "country").orderBy(F.round("maxcpa", 9).desc(), F.desc("volume"), *pair)
-    previous = {"previous_week": F.lag("joined_week").over(over_weeks), "previous_maxcpa": F.lag("maxcpa").over(over_weeks)}
+    previous = {
+        "previous_week": F.lag("joined_week").over(over_weeks),
+        "previous_maxcpa": F.lag("maxcpa").over(over_weeks),
+    }
     return (
         value_levels(weekly_value)["advertiser"]
         .withColumns(previous)
@@ -110,7 +113,8 @@ def payback_periods(forecast: Forecast, costs: DataFrame, prices: Sequence[float
 def signup_conversion(weekly_subscribers: DataFrame, signups: DataFrame) -> DataFrame:
     """Billed subscribers against sign-ups per week and segment, with a `status` where the two sources disagree."""
     keys = list(REPORT_KEYS[:-1])
-    volumes = weekly_subscribers.where(all_known(keys)).groupBy(*keys).agg(F.count_distinct("tracking_id").alias("volume"))
+    billed = weekly_subscribers.where(all_known(keys))
+    volumes = billed.groupBy(*keys).agg(F.count_distinct("tracking_id").alias("volume"))
     both = volumes.join(_signup_totals(signups.where(all_known(keys)), keys), keys, "full").fillna(0, ["volume"])
     volume, joins = F.col("volume"), F.col("joins")
     status = (

@@ -103,6 +103,7 @@ def fold_sizes(subscribers: DataFrame, cadence: Cadence, days: Sequence[date]) -
         array_of("count({0})", cadence.payment_columns).alias("observed"),
     )
     begun = F.slice("observed", 1, period_on(as_of, joined, cadence))
+    known = F.aggregate(begun, F.lit(0).cast("long"), lambda total, count: total + count)
     training = (
         for_each(join_days, "as_of", days)
         .where(joined <= as_of)
@@ -110,7 +111,7 @@ def fold_sizes(subscribers: DataFrame, cadence: Cadence, days: Sequence[date]) -
         .agg(
             F.sum("rows").alias("training_rows"),
             F.max("vintage").alias("newest_vintage"),
-            F.sum(F.aggregate(begun, F.lit(0).cast("long"), lambda total, count: total + count)).alias("known_payments"),
+            F.sum(known).alias("known_payments"),
         )
     )
     scoring = (

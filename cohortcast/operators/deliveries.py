@@ -189,7 +189,8 @@ def value_at_join_day(loads: DataFrame, subscribers: DataFrame, cadence: Cadence
         .groupBy(*TEXT_KEYS)
         .agg(F.collect_list(F.struct("loaded_on", "curve_vintage", "lifetime")).alias("timeline"))
     )
-    rows = subscribers.select("tracking_id", "joined_date", *TEXT_KEYS, or_zero(cadence.first_payment).alias("first_amount"))
+    first_amount = or_zero(cadence.first_payment).alias("first_amount")
+    rows = subscribers.select("tracking_id", "joined_date", *TEXT_KEYS, first_amount)
     served = F.array_max(F.filter("timeline", lambda entry: entry["loaded_on"] <= F.col("joined_date")))
     value = (F.col("first_amount") * F.col("served.lifetime")).alias("expected_value")
     matched = Lookup(timelines, TEXT_KEYS).join_to(rows).withColumn("served", served)

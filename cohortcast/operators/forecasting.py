@@ -70,7 +70,7 @@ def blended_curve() -> Column:
 
 
 def final_rates(cadence: Cadence) -> list[str]:
-    """For `selectExpr` on rows with a curve: each later period's forecast as a share of the first, or 0 if that is 0."""
+    """For `selectExpr` on rows with a curve: each later forecast as a share of the first, or 0 if that is 0."""
     return [
         f"if(units * curve[0] = 0, 0D, try_divide(curve[{index}], curve[0])) AS {name}"
         for index, name in enumerate(cadence.final_rate_columns, start=1)

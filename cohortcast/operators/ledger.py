@@ -27,14 +27,20 @@ def is_payment() -> Column:
     return F.col("amount") > 0
 
 
+def tracked_charges(charges: DataFrame) -> DataFrame:
+    """The charges with a tracking id, known or not, reduced to the columns that accounts are made of."""
+    tracked = charges.where(F.col("tracking_id").isNotNull())
+    return tracked.select("charge_id", "tracking_id", "charged_at", "received_at", "amount")
+
+
 def distinct_charges(charges: DataFrame, *columns: str) -> DataFrame:
     """Each charge once, with its time, amount and the given columns. Rows that share a charge id are exact copies."""
     return charges.select("charge_id", "charged_at", "amount", *columns).distinct()
 
 
 def account_totals(charges: DataFrame) -> DataFrame:
-    """Per tracking id, the totals of distinct charges, in a form that `combine_accounts` can add up."""
-    single = charges.where(F.col("tracking_id").isNotNull()).select(
+    """Per tracking id, the totals of distinct tracked charges, in a form that `combine_accounts` can add up."""
+    single = charges.select(
         "tracking_id",
         F.lit(1).alias("attempts"),
         F.when(is_payment(), 1).otherwise(0).alias("payments"),
@@ -92,7 +98,7 @@ def unite_spells(spells: DataFrame, max_gap: timedelta) -> DataFrame:
 
 
 def period_payments(subscriptions: DataFrame, charges: DataFrame, cadence: Cadence) -> DataFrame:
-    """The subscriptions that ever paid, with `joined_date` and `payments`: a (period, amount) entry per charged period."""
+    """The subscriptions that ever paid, with `joined_date` and `payments`: a (period, amount) per charged period."""
     days = (
         distinct_charges(charges.where(F.col("amount") != 0), "tracking_id")
         .groupBy("tracking_id", F.to_date("charged_at").alias("charged_on"))
@@ -180,7 +186,7 @@ def subscription_terms(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 
 def life_table(terms: DataFrame, keys: Sequence[str] = PLAN_KEYS) -> DataFrame:
-    """Per group and `week_no`, without gaps: subscriptions `at_risk`, those `cancelled`, and Kaplan-Meier `survival`."""
+    """Per group and `week_no`, without gaps: those `at_risk`, those `cancelled`, and Kaplan-Meier `survival`."""
     endings = terms.groupBy(*keys, "last_week").agg(
         F.count("*").alias("ended"), F.count_if("is_cancelled").alias("cancelled")
     )

@@ -5,20 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cohortcast.runtime import materialize
 
 # A lookup is copied to every executor only if it was measured to be at most this large.
 BROADCAST_SETTING = "spark.cohortcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
-# Beyond that size, keys with at least this share of the rows are salted. There are at most 1 / share of them.
-HOT_KEY_SHARE = 0.005
-MAX_SALTS = 4096
-
-_EXACT_TYPES = (StringType, IntegralType, DateType)
+# Beyond that size, only the keys with at least this share of the rows are broadcast: 1 / share of them at most.
+HOT_KEY_SHARE = 0.001
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,7 +44,8 @@ def at_each_depth(frame: DataFrame, levels: Sequence[str], keep_null_keys: bool
         stops = " ".join(f"WHEN `{key}` IS NULL THEN {index}" for index, key in enumerate(levels))
         deepest = f"CASE {stops} ELSE {deepest} END"
     repeated = for_each(frame, "depth", range(top, len(levels) + 1)).where(f"depth <= {deepest}")
-    return repeated.withColumns({key: F.expr(f"if(depth > {index}, `{key}`, NULL)") for index, key in enumerate(levels)})
+    used_keys = {key: F.expr(f"if(depth > {index}, `{key}`, NULL)") for index, key in enumerate(levels)}
+    return repeated.withColumns(used_keys)
 
 
 def _bytes_of(column: StructField) -> str:
@@ -65,35 +63,33 @@ class Lookup:
     """A table with at most one row per key, for joining to rows of which any one key may hold a large share.
 
     The table is computed once and measured. If it is small it is broadcast, and the other side is not shuffled at
-    all. If not, the rows of frequent keys are spread over all tasks, and only their lookup rows are repeated.
-    Null is a key value like any other.
+    all. If not, the rows are split: those of the few hot keys stay where they are and get just these keys' part of the
+    table broadcast, and only the evenly spread rest is shuffled. Null is a key value like any other.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self.keys = list(keys)
         size = self.table.selectExpr(f"sum({' + '.join(map(_bytes_of, table.schema))})").first()[0] or 0
-        settings = table.sparkSession.conf
-        allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self.is_small = allowed and size <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` with this table: left, inner, left_semi or left_anti."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        # Salts are hashed to tasks, so it takes several per task to load them evenly.
-        salts = min(16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-        is_hot = self._is_hot(rows)
-        # A retried task must send each row where it went before, so the salt is neither random nor made of sums.
-        exact = [column.name for column in rows.schema if isinstance(column.dataType, _EXACT_TYPES)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(salts))
-        salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return join_null_safe(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")
-
-    def _is_hot(self, rows: DataFrame) -> Column:
-        """A condition that holds for every frequent key of `rows`, found in one pass with bounded memory."""
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
-        frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        return F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in frequent)})") if frequent else F.lit(False)
+        hot_hashes = _frequent_values(rows, key_hash)
+        # The hint keeps Spark from broadcasting the table after all, on an estimate that is too low.
+        whole = self.table.hint("merge")
+        if not hot_hashes:
+            return join_null_safe(rows, whole, self.keys, how)
+        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
+        hot = join_null_safe(rows.where(is_hot), F.broadcast(self.table.where(is_hot)), self.keys, how)
+        return hot.unionByName(join_null_safe(rows.where(~is_hot), whole, self.keys, how))
+
+
+def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
+    """The values that hold at least `HOT_KEY_SHARE` of the rows, from one pass with a sketch of bounded size."""
+    most = int(1 / HOT_KEY_SHARE)
+    total, top = rows.selectExpr("count(*)", f"approx_top_k({expression}, {most}, {10 * most})").first()
+    return [value for value, count in top if count > max(total * HOT_KEY_SHARE, 1)]

@@ -1,4 +1,4 @@
-"""Keeping each subscriber's revenue to date current from batches of charges."""
+"""Counting each charge once across batches, and keeping each subscriber's revenue to date current."""
 
 from __future__ import annotations
 
@@ -6,47 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import schemas
-from cohortcast.operators.ledger import account_statement, account_totals, combine_accounts, distinct_charges
+from cohortcast.functions.calendar import month_key
+from cohortcast.operators.ledger import account_statement, account_totals, combine_accounts, tracked_charges
+from cohortcast.operators.relational import Lookup
 from cohortcast.sources.stored import StoredTable
 
 
-class AccountBook:
-    """Totals per tracking id, kept by way of a journal of the charges that have been counted.
+class ChargeJournal:
+    """Every charge that has been counted, once.
 
-    A batch's unseen charges are first added to the journal and then posted from there to the accounts, so a stop at any
-    point loses nothing. A copy of a charge can come in any later batch. Copies share their `received_at`, so the
-    journal is partitioned by its quarter, and a batch is compared only with the quarters that it has charges of.
+    A copy of a charge can come any time later. Copies share their `received_at`, so the journal is partitioned by its
+    month, and a batch is compared only with the ids of the months that it has charges of.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, f"{folder}/journal", partition_by=["received_month"])
+
+    def admit(self, charges: DataFrame, batch: str) -> DataFrame:
+        """Record and return a batch's unseen charges. Offering a batch again returns the same charges again."""
+        if not self.table.holds(batch):
+            unseen = charges.distinct().withColumn("received_month", month_key(F.col("received_at")))
+            if self.table.exists():
+                # Looking the journal up in the batch spares it a shuffle whenever the batch is small.
+                offered = Lookup(unseen, ["charge_id"])
+                known = self.table.read(self.table.partitions_of(offered.table)).select("charge_id")
+                unseen = offered.table.join(offered.join_to(known, "left_semi"), "charge_id", "left_anti")
+            self.table.append(unseen, batch)
+        return self.admitted(batch)
+
+    def admitted(self, batch: str) -> DataFrame:
+        return self.table.read_batch(batch).drop("received_month")
+
+
+class AccountBook:
+    """Totals per tracking id. Charges enter the journal first and are posted from there, so a stop loses nothing."""
+
     def __init__(self, spark: SparkSession, folder: str):
         columns = account_totals(spark.createDataFrame([], schemas.CHARGES)).schema
         self._accounts = StoredTable(spark, f"{folder}/accounts", schema=columns)
-        self._journal = StoredTable(spark, f"{folder}/journal", partition_by=["quarter"])
+        self._journal = ChargeJournal(spark, folder)
 
     def merge(self, charges: DataFrame, batch: str) -> None:
         """Merge a named batch. Offering a batch again, under any name, changes nothing."""
-        if not self._journal.holds(batch):
-            quarter = F.year("received_at") * 10 + F.quarter("received_at")
-            tracked = charges.where(F.col("tracking_id").isNotNull()).withColumn("quarter", quarter)
-            unseen = distinct_charges(tracked, "tracking_id", "quarter")
-            if self._journal.exists():
-                unseen = unseen.join(self._journal.read(self._journal.partitions_of(tracked)), "charge_id", "left_anti")
-            self._journal.append(unseen, batch)
-        for unposted in self._journal.batches()[len(self._accounts.batches()) :]:
-            self._accounts.merge(account_totals(self._journal.read_batch(unposted)), combine_accounts, unposted)
+        self._journal.admit(tracked_charges(charges), batch)
+        for unposted in self._journal.table.batches()[len(self._accounts.batches()) :]:
+            self._accounts.merge(account_totals(self._journal.admitted(unposted)), combine_accounts, unposted)
 
     def merge_quarters(self, charges: DataFrame) -> None:
         """Merge charges as one batch per calendar quarter of receipt, in order.
 
-        A batch is named by its quarter and extent, so a quarter that has grown since the last call is merged again, and
-        adds just its new charges.
+        A batch is named by its quarter and a checksum of its ids. A quarter that has changed since the last call is
+        therefore merged again, and adds just its new charges.
         """
         received = F.col("received_at")
-        quarters = charges.groupBy(F.year(received), F.quarter(received))
-        spans = quarters.agg(F.count("*"), F.min(received), F.max(received))
-        for year, quarter, rows, first, last in sorted(spans.collect()):
+        checksum = F.sum(F.xxhash64("charge_id").cast("decimal(38, 0)"))
+        spans = charges.groupBy(F.year(received), F.quarter(received)).agg(F.min(received), F.max(received), checksum)
+        for year, quarter, first, last, ids in sorted(spans.collect()):
             within = f"received_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-            self.merge(charges.where(within), f"{year}-Q{quarter}: {rows} rows from {first} to {last}")
+            self.merge(charges.where(within), f"{year}-Q{quarter} ({ids})")
 
     def read(self) -> DataFrame:
         return account_statement(self._accounts.read())

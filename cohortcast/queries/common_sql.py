@@ -58,7 +58,8 @@ def period_start(cadence: Cadence, period: str = "period") -> str:
 
 def known_as_of(cadence: Cadence, day: date) -> str:
     return f"""
-    SELECT * REPLACE ([if({period_start(cadence, "t")} <= DATE '{day}', paid, NULL) FOR paid, t IN payments] AS payments)
+    SELECT * REPLACE (
+        [if({period_start(cadence, "t")} <= DATE '{day}', paid, NULL) FOR paid, t IN payments] AS payments)
     FROM ({subscribers(cadence)}) WHERE joined_date <= DATE '{day}'"""
 
 

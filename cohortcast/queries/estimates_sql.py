@@ -6,7 +6,8 @@ from cohortcast.queries.models_sql import TRAIN_WEEKLY_MODEL
 # The min-max formula of isotonic regression, over the weighted means of all spans around a period.
 MONOTONE_CURVES = f"""
 WITH summed AS (
-    SELECT *, row_number() OVER earlier AS place, sum(weight * rate) OVER earlier AS mass, sum(weight) OVER earlier AS size
+    SELECT *, row_number() OVER earlier AS place, sum(weight * rate) OVER earlier AS mass,
+           sum(weight) OVER earlier AS size
     FROM ({TRAIN_WEEKLY_MODEL}) WHERE weight > 0 WINDOW earlier AS (PARTITION BY depth, {SEGMENT} ORDER BY period)),
 listed AS (
     SELECT *, list_prepend(0, list(mass) OVER curve) AS masses, list_prepend(0, list(size) OVER curve) AS sizes

@@ -135,7 +135,8 @@ _CASCADE = ",".join(
 _LEVELS_WITH_SIGNUPS = " UNION ALL BY NAME ".join(
     f"""
     SELECT '{level}' AS report_level, * FROM by_{level}
-    LEFT JOIN (SELECT {keys}, sum(coalesce(joins, 0))::BIGINT AS joins FROM signup_counts GROUP BY ALL) USING ({keys})"""
+    LEFT JOIN (SELECT {keys}, sum(coalesce(joins, 0))::BIGINT AS joins FROM signup_counts GROUP BY ALL)
+    USING ({keys})"""
     for level, keys in _REPORT_LEVELS.items()
 )
 

@@ -17,7 +17,8 @@ FROM {DISTINCT_CHARGES} WHERE tracking_id IS NOT NULL GROUP BY tracking_id"""
 
 _WEEK_SUMS = ", ".join(
     f"""if(joined_date + {7 * (week - 1)} > DATE '{AS_OF}', NULL,
-           coalesce(sum(amount) FILTER (floor((charged_at::DATE - joined_date) / 7) = {week - 1}), 0)) AS week{week:02d}"""
+           coalesce(sum(amount) FILTER (floor((charged_at::DATE - joined_date) / 7) = {week - 1}), 0))
+        AS week{week:02d}"""
     for week in WEEKLY.periods
 )
 

@@ -65,7 +65,8 @@ def model_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damp_small_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly model with less weight on segments that are small within their country."""
-    return models.damp_small_segments(materialize(train_curves(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)))
+    model = train_curves(open_warehouse(spark, data_dir).subscribers(WEEKLY), WEEKLY)
+    return models.damp_small_segments(materialize(model))
 
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:

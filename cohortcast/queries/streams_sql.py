@@ -37,7 +37,8 @@ GROUP BY network_operator, charged_on"""
 
 STREAM_PAYMENT_SPELLS = f"""
 WITH gaps AS (
-    SELECT *, charged_at > lag(charged_at) OVER (PARTITION BY tracking_id ORDER BY charged_at) + INTERVAL 840 HOUR AS opens
+    SELECT *, charged_at > lag(charged_at) OVER (PARTITION BY tracking_id ORDER BY charged_at)
+                           + INTERVAL 840 HOUR AS opens
     FROM {DISTINCT_CHARGES} WHERE amount > 0 AND tracking_id IS NOT NULL),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY tracking_id ORDER BY charged_at) AS spell FROM gaps)
 SELECT tracking_id, min(charged_at)::DATE AS first_paid_on, max(charged_at)::DATE AS last_paid_on,

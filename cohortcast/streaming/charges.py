@@ -1,12 +1,13 @@
 """Jobs on the stream of charge attempts.
 
-Charges and their copies can arrive months late and must still count exactly once, so there is no watermark. The
-stream's state is one key per charge id, spread evenly and kept on disk by RocksDB. Results are merged into tables that
-are partitioned by time, of which a batch rewrites only the parts that it touches.
+Charges and their copies can arrive months late and must still count exactly once. A watermark would drop them, and
+without one Spark's state would grow on the executors for ever. These jobs therefore remember the past in tables that
+are partitioned by time: a batch reads and rewrites only the partitions that it touches.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 from cohortcast.config import LEVELS, WEEKLY
 from cohortcast.functions.calendar import month_key, period_on, week_key
 from cohortcast.functions.curves import or_zero
-from cohortcast.operators.ledger import is_payment, paying_days, unite_spells
+from cohortcast.operators.ledger import is_payment, paying_days, tracked_charges, unite_spells
 from cohortcast.operators.relational import Lookup
+from cohortcast.plans.accounts import ChargeJournal
+from cohortcast.runtime import materialize
 from cohortcast.sources.stored import StoredTable
 from cohortcast.streaming.job import StreamJob
 
 
 def _tracked_payments(charges: DataFrame) -> DataFrame:
-    payments = charges.where(is_payment() & F.col("tracking_id").isNotNull())
-    return payments.select("tracking_id", "charge_id", "charged_at", "amount")
+    return tracked_charges(charges).where(is_payment())
 
 
 def _collection_figures(counts: Column) -> list[Column]:
@@ -45,20 +47,35 @@ def _add_up(table: StoredTable, figures: DataFrame, keys: Sequence[str], batch:
     table.merge(summed(figures), summed, batch)
 
 
-class CohortRevenue(StreamJob):
+class ChargeJob(StreamJob):
+    """A job that is handed each charge once, however often and however late it arrives."""
+
+    def __init__(self, charges: DataFrame, folder: str):
+        super().__init__(charges, folder)
+        self._journal = ChargeJournal(self.spark, folder)
+
+    def update(self, rows: DataFrame, batch: str) -> None:
+        self.post(self._journal.admit(rows, batch), batch)
+
+    @abstractmethod
+    def post(self, rows: DataFrame, batch: str) -> None:
+        """Apply a batch's unseen charges to the stored tables."""
+
+
+class CohortRevenue(ChargeJob):
     """Attempts, payments and revenue per weekly cohort and period of its first year.
 
     Charges that match no subscription go to `quarantine`.
     """
 
     def __init__(self, charges: DataFrame, folder: str, subscriptions: DataFrame):
-        super().__init__(charges.dropDuplicates(["charge_id"]), folder)
+        super().__init__(charges, folder)
         joined = F.to_date("joined_at").alias("joined_date")
         self._cohorts = subscriptions.select("tracking_id", joined, "country", "network_operator")
         self.totals = StoredTable(self.spark, f"{folder}/totals", partition_by=["joined_year"])
         self.quarantine = StoredTable(self.spark, f"{folder}/quarantine")
 
-    def update(self, rows: DataFrame, batch: str) -> None:
+    def post(self, rows: DataFrame, batch: str) -> None:
         charged = self._cohorts.join(rows.select("tracking_id").distinct(), "tracking_id", "left_semi")
         cohorts = Lookup(charged, ["tracking_id"])
         self.quarantine.append(cohorts.join_to(rows, "left_anti"), batch)
@@ -79,19 +96,19 @@ class CohortRevenue(StreamJob):
         return self.totals.read().drop("joined_year")
 
 
-class OperatorBilling(StreamJob):
+class OperatorBilling(ChargeJob):
     """Each operator's daily collection rate. Charges reported more than `grace` after they were made go to `late`.
 
     Lateness is judged by the charge's own two timestamps, so a backfill gives the same figures as the live stream.
     """
 
     def __init__(self, charges: DataFrame, folder: str, grace: timedelta = timedelta(days=7)):
-        super().__init__(charges.dropDuplicates(["charge_id"]), folder)
+        super().__init__(charges, folder)
         self._grace = grace
         self.days = StoredTable(self.spark, f"{folder}/days", partition_by=["charged_year"])
         self.late = StoredTable(self.spark, f"{folder}/late")
 
-    def update(self, rows: DataFrame, batch: str) -> None:
+    def post(self, rows: DataFrame, batch: str) -> None:
         is_late = F.col("received_at") > F.col("charged_at") + F.lit(self._grace)
         self.late.append(rows.where(is_late), batch)
         figures = rows.select(
@@ -111,17 +128,17 @@ class OperatorBilling(StreamJob):
         )
 
 
-class PaymentSpells(StreamJob):
+class PaymentSpells(ChargeJob):
     """Each id's spells of payments that lie at most `max_gap` apart. A late payment can unite two stored spells."""
 
     def __init__(self, charges: DataFrame, folder: str, max_gap: timedelta = timedelta(days=35)):
         if max_gap < timedelta(days=1):
             raise ValueError("payments are first summed by day, so the gap must be at least one day")
-        super().__init__(_tracked_payments(charges).dropDuplicates(["charge_id"]), folder)
+        super().__init__(_tracked_payments(charges), folder)
         self._max_gap = max_gap
         self.spells = StoredTable(self.spark, f"{folder}/spells", partition_by=["last_paid_month"])
 
-    def update(self, rows: DataFrame, batch: str) -> None:
+    def post(self, rows: DataFrame, batch: str) -> None:
         def by_month(spells: DataFrame) -> DataFrame:
             return spells.withColumn("last_paid_month", month_key(F.col("last_paid_at")))
 
@@ -146,8 +163,7 @@ class PaymentSpells(StreamJob):
 class InitialBilling(StreamJob):
     """Each subscription's first payment within `window` of joining, whichever of the two streams is ahead.
 
-    A stream-stream join without a watermark would hold both streams in executor state for ever. Instead `arrivals`
-    keeps them on storage by month, and each batch is matched only with the months that its window reaches.
+    `arrivals` keeps both streams by month, and each batch is matched only with the months that its window reaches.
     """
 
     def __init__(
@@ -162,6 +178,7 @@ class InitialBilling(StreamJob):
         self.initial_payments = StoredTable(self.spark, f"{folder}/initial_payments", partition_by=["joined_month"])
 
     def update(self, rows: DataFrame, batch: str) -> None:
+        rows = materialize(rows.distinct())
         happened, window = F.coalesce("joined_at", "charged_at"), F.lit(self._window)
         self.arrivals.append(rows.withColumn("month", month_key(happened)), batch)
         months = F.array(*map(month_key, (happened - window, happened, happened + window)))

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohortcast.functions.curves import or_zero
-from cohortcast.runtime import materialize
 from cohortcast.sources.filesystem import Folder
 
 
@@ -60,12 +59,8 @@ class StreamJob(ABC):
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self) -> DataStreamWriter:
-        def apply(rows: DataFrame, batch_id: int) -> None:
-            # Stateful operators must run exactly once per batch, however often, if at all, `update` reads the rows.
-            self.update(materialize(rows), str(batch_id))
-
         writer = self._stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", self._checkpoint)
-        return writer.foreachBatch(apply)
+        return writer.foreachBatch(lambda rows, batch_id: self.update(rows, str(batch_id)))
 
 
 def backfill(job: StreamJob, history: Mapping[Inbox, tuple[DataFrame, str]], steps: int = 3) -> DataFrame:

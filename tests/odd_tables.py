@@ -19,6 +19,7 @@ from tests.support import arrow_table, subscriber
 
 LAST_DAY = date(2021, 3, 19)
 AMOUNTS = [2.0, 2.0, 2.0, 2.0, 1.0, 4.0, 0.0, 0.0, -2.0, None]
+PAYOUTS = [0.5, 0.25, 0.0, None]
 VALUES = {
     "region": ["R1", "R1", "R1", "NA", "no prior", None],
     "country": ["AA", "AA", "AA", "AA", "BB", "", None],
@@ -51,7 +52,8 @@ def _subscribers(rng: random.Random, cadence: Cadence) -> Iterator[dict]:
 def _priors(rng: random.Random, cadence: Cadence) -> Iterator[dict]:
     for region in ("R1", "NA", "no subscribers"):
         rates = {name: rng.choice([0.5, 0.3, 0.1, None]) for name in cadence.rate_columns}
-        yield {"region": region, **rates, **{name: rng.choice([50.0, 900.0, 0.0, None]) for name in cadence.weight_columns}}
+        weights = {name: rng.choice([50.0, 900.0, 0.0, None]) for name in cadence.weight_columns}
+        yield {"region": region, **rates, **weights}
 
 
 def _curve_lines(rng: random.Random) -> Iterator[dict]:
@@ -63,7 +65,8 @@ def _curve_lines(rng: random.Random) -> Iterator[dict]:
                 rate, drift = rng.choice([0.5, 0.5, 0.25]), rng.choice([0, 0, 0, 0.1])
                 for period in range(1, rng.choice([3, cadence.horizon, cadence.horizon]) + 1):
                     point = {"rates": rate if period > 1 else 1.0, "lifetime": 1 + (period - 1) * rate + drift}
-                    yield {"loaded_on": day, "cadence": cadence.name, "period_label": f"rate{period:02d}final", **curve, **point}
+                    label = f"rate{period:02d}final"
+                    yield {"loaded_on": day, "cadence": cadence.name, "period_label": label, **curve, **point}
 
 
 def _subscriptions(rng: random.Random) -> Iterator[dict]:
@@ -95,12 +98,14 @@ def _extract_lines(rng: random.Random) -> Iterator[dict]:
     good = [f"{n % 7};R1;{rng.choice(['AA', 'BB', ''])};o1;1;x;1;WEEK;2;202110;{n % 3}.0" for n in range(20)]
     good.append('007;NA;AA; o2 ;+1;"say ""hi""; a,b";-1;"";;202110;')
     # Deliberately corrupted lines.
-    bad = ["", "a;b", good[0] + ";", good[0][1:], good[0] + " ", good[0].replace(";x;", ';x"y;'), good[0].replace(";x;", ';"x;')]
+    misquoted = [good[0].replace(";x;", field) for field in (';x"y;', ';"x;')]
+    bad = ["", "a;b", good[0] + ";", good[0][1:], good[0] + " ", *misquoted]
+    dated = [f"{day};{good[0]}" for day in ("", "2020-02-29", "2021-02-29", "2021-2-3")]
     files = {
         "weekly": [f"{fields};joined_week;week01", *good],
         "weekly again": [f"{fields};joined_week;week01".upper(), *good[:5]],
         "monthly": [f'month13;{fields};"joined_month";month01;channel', *(f"1.5;{line};web" for line in good)],
-        "dated": [f"joined_date;{fields};joined_week;week01", *(f"{day};{good[0]}" for day in ("", "2020-02-29", "2021-02-29", "2021-2-3"))],
+        "dated": [f"joined_date;{fields};joined_week;week01", *dated],
         "corrupt": [f"{fields};joined_week;week01", good[0], *bad, f"{fields};joined_week;week01"],
         "header only": [f"{fields};joined_month;month01"],
         "no payment": [f"{fields};joined_week;week02", *good[:2]],
@@ -114,7 +119,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
     rng = random.Random(seed)
     subscriptions = list(_subscriptions(rng))
     costs = [
-        {**_attributes(rng), "delivered_on": date(2021, rng.choice([1, 2]), 1), "payout": rng.choice([0.5, 0.25, 0.0, None])}
+        {**_attributes(rng), "delivered_on": date(2021, rng.choice([1, 2]), 1), "payout": rng.choice(PAYOUTS)}
         for _ in range(30)
     ]
     signups = [

@@ -124,5 +124,5 @@ def stopping_before(table: str) -> Iterator[None]:
             raise Stop(f"stopped before committing {table}")
         write_record(folder, name, record)
 
-    with patch.object(Folder, "write_record", stop_or_write), pytest.raises(Exception, match="stopped before committing"):
+    with patch.object(Folder, "write_record", stop_or_write), pytest.raises(Exception, match="stopped before"):
         yield

@@ -7,7 +7,11 @@ from cohortcast.plans.accounts import AccountBook
 from tests.support import charge, frame, rows_of, stopping_before
 
 FIRST = [charge(1, "a", "2021-02-01", 2.0), charge(2, "a", "2021-02-08", 0.0)]
-LATE_AND_COPIED = [charge(3, "a", "2021-01-01", 5.0, received="2021-04-01"), FIRST[0], charge(4, "b", "2021-04-02", None)]
+LATE_AND_COPIED = [
+    charge(3, "a", "2021-01-01", 5.0, received="2021-04-01"),
+    FIRST[0],
+    charge(4, "b", "2021-04-02", None),
+]
 EXPECTED = [("a", 3, 2, 7.0, date(2021, 1, 1), date(2021, 2, 1), 5.0), ("b", 1, 0, 0.0, None, None, None)]
 
 

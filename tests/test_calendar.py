@@ -29,7 +29,12 @@ def test_vintages_use_the_iso_year(spark):
 
 @pytest.mark.parametrize(
     ("cadence", "vintage", "newest", "age"),
-    [(WEEKLY, 202053, 202101, 0), (WEEKLY, 202052, 202101, 1), (MONTHLY, 202011, 202102, 3), (DAILY, 20200228, 20200301, 2)],
+    [
+        (WEEKLY, 202053, 202101, 0),
+        (WEEKLY, 202052, 202101, 1),
+        (MONTHLY, 202011, 202102, 3),
+        (DAILY, 20200228, 20200301, 2),
+    ],
 )
 def test_vintage_age(spark, cadence, vintage, newest, age):
     assert spark.range(1).select(calendar.vintage_age(F.lit(vintage), F.lit(newest), cadence)).first()[0] == age

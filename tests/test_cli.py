@@ -36,14 +36,16 @@ def test_the_steps_of_a_run_chain_through_their_files(spark, folder, odd_tables)
 def test_raw_files_are_imported_and_scored(spark, tmp_path, odd_tables):
     files = tmp_path / "files"
     files.mkdir()
-    (files / "good.csv").write_text(";".join(schemas.scoring_extract(MONTHLY).names) + "\na;202103;R1;AA;o1;1;x;1;MONTH;2;2\n")
+    header = ";".join(schemas.scoring_extract(MONTHLY).names)
+    (files / "good.csv").write_text(f"{header}\na;202103;R1;AA;o1;1;x;1;MONTH;2;2\n")
     # An error message made up for this test.
     (files / "failed.csv").write_text("Code: 1. No data today\n")
     for name in ("week", "month"):
         run(f"train {odd_tables}/{name}ly_subscribers.parquet {tmp_path}/models {name} --levels country pid")
     run(f"import-files {files} {tmp_path}/imported")
     run(f"score-files {files} {tmp_path}/scored {tmp_path}/models")
-    assert rows_of(StoredTable(spark, f"{tmp_path}/imported/verdicts").read(), "verdict") == [("accepted",), ("source_error",)]
+    verdicts = StoredTable(spark, f"{tmp_path}/imported/verdicts").read()
+    assert rows_of(verdicts, "verdict") == [("accepted",), ("source_error",)]
     assert rows_of(StoredTable(spark, f"{tmp_path}/scored/refused").read(), "verdict") == [("source_error",)]
     forecast = ForecastOutputs(spark, f"{tmp_path}/scored", MONTHLY).forecast.read()
     assert rows_of(forecast, "tracking_id", "month01") == [("a", 2.0)]

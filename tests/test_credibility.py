@@ -78,7 +78,8 @@ def test_odd_tables_give_finite_bands_for_unique_segments(spark, odd_tables):
 def test_learned_weights_predict_held_out_subscribers_better_than_fixed_ones(spark, sample_tables):
     warehouse, is_held_out = Warehouse(spark, sample_tables), F.xxhash64("tracking_id") > 0
     rows, priors = warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY)
-    learned = credible_curves(rows.where(~is_held_out), priors, WEEKLY).select(*LEVELS, "period", F.col("rate").alias("learned"))
+    curves = credible_curves(rows.where(~is_held_out), priors, WEEKLY)
+    learned = curves.select(*LEVELS, "period", F.col("rate").alias("learned"))
     model = train_curves(rows.where(~is_held_out), WEEKLY, ModelSpec(estimator="direct", recruiting_only=False))
     actual = observed_rates(rows.where(is_held_out), WEEKLY, SEGMENT_KEYS).join(learned, [*LEVELS, "period"])
     both = blend_sources(match_sources(actual, materialize(model), priors, WEEKLY), WEEKLY)

@@ -66,7 +66,8 @@ def test_volume_rollup(spark, tables):
 
 def test_rolling_payers(spark, tables):
     exact = """
-        SELECT network_operator, as_of, count(*) AS payments, sum(amount) AS revenue, count(DISTINCT tracking_id) AS payers
+        SELECT network_operator, as_of, count(*) AS payments, sum(amount) AS revenue,
+               count(DISTINCT tracking_id) AS payers
         FROM (SELECT *, charged_at::DATE + unnest(range(28))::INT AS as_of FROM (SELECT DISTINCT * FROM ledger_charges))
         WHERE amount > 0 AND tracking_id IS NOT NULL AND isodow(as_of) = 7 GROUP BY ALL"""
     estimated = estimates.approx_rolling_payers(spark, tables).toArrow()
@@ -118,9 +119,11 @@ def test_no_point_of_a_grid_beats_the_fitted_decay(spark, tables):
 
 
 def test_no_point_of_a_grid_beats_the_fitted_beta_geometric(spark, tables):
-    terms = table(tables, f"FROM ({SUBSCRIPTION_TERMS}) QUALIFY bool_or(is_cancelled) OVER (PARTITION BY country, periodicity)")
+    has_cancellation = "bool_or(is_cancelled) OVER (PARTITION BY country, periodicity)"
+    terms = table(tables, f"FROM ({SUBSCRIPTION_TERMS}) QUALIFY {has_cancellation}")
+    fitted = result(estimates.fit_beta_geometric, spark, tables)
     alphas, betas = np.meshgrid(*[np.geomspace(0.01, 100, 81)] * 2)
-    for fit, group in matched_groups(result(estimates.fit_beta_geometric, spark, tables), terms, ["country", "periodicity"]):
+    for fit, group in matched_groups(fitted, terms, ["country", "periodicity"]):
         alpha, beta = np.append(alphas, fit.alpha)[:, None], np.append(betas, fit.beta)[:, None]
         weeks = np.arange(1, 120)
         survival = np.insert(np.cumprod((beta + weeks - 1) / (alpha + beta + weeks - 1), axis=1), 0, 1, axis=1)
@@ -218,14 +221,16 @@ def test_lapse_risk_beats_looking_at_the_last_payment(spark, sample_tables):
 
 def test_first_year_value_beats_a_multiple_of_the_first_payment(spark, sample_tables):
     scored = result(estimates.learn_first_year_value, spark, sample_tables)
-    learned, baseline = (np.linalg.norm(scored[name] - scored.actual_value) for name in ("predicted_value", "baseline_value"))
+    learned = np.linalg.norm(scored.predicted_value - scored.actual_value)
+    baseline = np.linalg.norm(scored.baseline_value - scored.actual_value)
     assert learned < 0.9 * baseline
 
 
 @pytest.mark.parametrize("training_rows", [0, 3])
 def test_early_signals_score_strangers_even_after_poor_training(spark, training_rows):
     known = subscribers(spark, WEEKLY, [subscriber(WEEKLY, "a", "2019-01-01", [1] * 52)] * training_rows)
-    strangers = subscribers(spark, WEEKLY, [{"tracking_id": "all null"}, subscriber(WEEKLY, "b", "2021-01-01", [9], country="ZZ")])
+    unseen = subscriber(WEEKLY, "b", "2021-01-01", [9], country="ZZ")
+    strangers = subscribers(spark, WEEKLY, [{"tracking_id": "all null"}, unseen])
     risks = score_lapse_risk(fit_lapse_risk(with_lapse(known)), strangers)
     values = score_first_year_value(fit_first_year_value(with_first_year_value(known)), strangers)
     assert [0 <= risk <= 1 for (risk,) in rows_of(risks, "risk")] == [True, True]

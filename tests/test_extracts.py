@@ -12,7 +12,7 @@ from cohortcast.sources.files import read_input, read_raw_lines
 from cohortcast.sources.stored import StoredTable
 from tests.support import assert_same_rows, frame, rows_of, subscriber, subscribers
 
-HEADER = "tracking_id;joined_month;region;country;network_operator;pid;advertiser;advertiser_id;periodicity;price_point;month01"
+HEADER = ";".join(schemas.scoring_extract(MONTHLY).names)
 LINE = "007;202101;NA;AA;o1;1;x;2;MONTH;1.5;3.0"
 
 
@@ -22,7 +22,8 @@ def lines_of(spark, *texts):
 
 
 def test_any_text_survives_staging(spark, folder):
-    texts = [None, "", "NA", "null", " a ", '"', '""', 'a"b;c', "a\nb", "a\r\nb", "\\", "#x", "é", "Зурвекс", "007", "1e3"]
+    texts = [None, "", "NA", "null", " a ", '"', '""', 'a"b;c', "a\nb", "a\r\nb", "\\", "#x", "é", "Зурвекс"]
+    texts += ["007", "1e3"]
     rows = [subscriber(MONTHLY, text or "id", "2020-01-31", [0.1, None, -1e-7], advertiser=text) for text in texts]
     source, extracts = subscribers(spark, MONTHLY, rows), Extracts(spark, folder, MONTHLY)
     assert_same_rows(extracts.stage_training(source, date(2021, 1, 1)), source)
@@ -103,7 +104,7 @@ def test_text_inputs_bind_by_name_and_fail_on_a_wrong_type(spark, tmp_path):
 
 
 def test_each_id_ends_up_once_in_the_clean_table_or_whole_in_quarantine(spark, folder):
-    single, copied, disputed = (subscriber(MONTHLY, name, "2021-01-01", [1]) for name in ("single", "copied", "disputed"))
+    single, copied, disputed = (subscriber(MONTHLY, name, "2021-01-01", [1]) for name in "abc")
     rows = [single, copied, copied, disputed, disputed, {**disputed, "month12": 1}]
     quarantine_repeated_ids(subscribers(spark, MONTHLY, rows), folder, MONTHLY)
     assert_same_rows(StoredTable(spark, f"{folder}/month/clean").read(), subscribers(spark, MONTHLY, rows[:2]))

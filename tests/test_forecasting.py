@@ -41,7 +41,8 @@ def forecast(forecast_of):
 
 
 def test_every_matching_source_is_blended(forecast):
-    rates = {row.tracking_id: [row[name] for name in MONTHLY.final_rate_columns[:3]] for row in forecast.wide().collect()}
+    columns = MONTHLY.final_rate_columns[:3]
+    rates = {row.tracking_id: [row[name] for name in columns] for row in forecast.wide().collect()}
     assert rates == {
         "p1": pytest.approx(ALL_SOURCES),
         "p2": pytest.approx(ALL_SOURCES),
@@ -81,7 +82,8 @@ def test_curves_are_written_in_order_with_a_running_lifetime(spark, folder, fore
 def test_a_cohort_whose_smallest_id_paid_nothing_is_not_published(forecast_of):
     catalog = reports.curve_catalog(forecast_of([*SCORING, subscriber(MONTHLY, "p0", "2021-05-05", [0])]))
     assert ("p0", 1) in rows_of(catalog, "tracking_id", "lifetime")
-    assert set(rows_of(reports.published_curves(catalog, MONTHLY), "country", "advertiser")) == {("AA", "z"), ("BB", "x")}
+    published = reports.published_curves(catalog, MONTHLY)
+    assert set(rows_of(published, "country", "advertiser")) == {("AA", "z"), ("BB", "x")}
 
 
 def test_rows_of_one_id_are_pooled_by_weight_and_each_carry_the_result(forecast_of):
@@ -119,7 +121,8 @@ def test_acquisition_levels_average_payouts_and_resum_signups(spark):
         f"vintage long, {keys}, amount double, volume long, payout double",
     )
     signups = spark.createDataFrame(
-        [(*cohort, "o1", "x", 20), (*cohort, "o1", "y", 0), (*cohort, "o3", "x", 30)], f"joined_week long, {keys}, joins long"
+        [(*cohort, "o1", "x", 20), (*cohort, "o1", "y", 0), (*cohort, "o3", "x", 30)],
+        f"joined_week long, {keys}, joins long",
     )
     report = acquisition_report(value, signups).where("report_level != 'periodicity'")
     assert rows_of(report, "network_operator", "advertiser", "payout", "joins", "bltv", "maxcpa", "jltv", "maxcpo") == [

@@ -27,5 +27,5 @@ def test_report_matches_its_sql(spark, name, tables):
 
 
 @pytest.mark.parametrize("name", ["segment_value", "score_staged_files", "value_at_join_day", "repeated_id_quarantine"])
-def test_salted_joins_give_the_same_report(spark, name, odd_tables, large_lookups):
+def test_lookups_too_large_to_broadcast_give_the_same_report(spark, name, odd_tables, large_lookups):
     check(spark, name, odd_tables)

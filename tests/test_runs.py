@@ -26,7 +26,10 @@ AS_OF = date(2021, 5, 9)
 def inputs(spark):
     weekly = [subscriber(WEEKLY, "old", "2021-04-19", [2, 1, 1]), subscriber(WEEKLY, "new", "2021-05-04", [4])]
     return RunInputs(
-        subscribers={WEEKLY: subscribers(spark, WEEKLY, weekly), MONTHLY: subscribers(spark, MONTHLY, TRAINING + SCORING)},
+        subscribers={
+            WEEKLY: subscribers(spark, WEEKLY, weekly),
+            MONTHLY: subscribers(spark, MONTHLY, TRAINING + SCORING),
+        },
         priors={MONTHLY: frame(spark, schemas.priors(MONTHLY), PRIORS)},
         costs=frame(spark, schemas.COSTS, COSTS * 2),
     )
@@ -80,4 +83,5 @@ def test_nothing_after_its_day_reaches_a_fold(spark, sample_tables, shift):
     rows, day = Warehouse(spark, sample_tables).subscribers(MONTHLY), date(2020, 10, 30)
     spec = ModelSpec(shift_late_bills=shift)
     among_others = of_fold(fold_models(rows, MONTHLY, [date(2021, 3, 14), day], spec), day)
-    assert_same_rows(model_points(among_others), model_points(train_curves(known_as_of(rows, MONTHLY, day), MONTHLY, spec)))
+    on_that_day = train_curves(known_as_of(rows, MONTHLY, day), MONTHLY, spec)
+    assert_same_rows(model_points(among_others), model_points(on_that_day))

@@ -11,7 +11,7 @@ from cohortcast.config import WEEKLY
 from cohortcast.operators.extracts import recent_joiners
 from cohortcast.operators.relational import Lookup, join_null_safe
 from cohortcast.operators.training import cell_totals
-from cohortcast.runtime import shared_folder, tune
+from cohortcast.runtime import materialize, shared_folder, tune
 from cohortcast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
@@ -29,19 +29,16 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(lopsided, large_lookups, how):
+def test_a_join_split_by_hot_keys_equals_a_plain_one(lopsided, large_lookups, how):
     rows, table = lopsided
     assert_same_rows(Lookup(table, ["key"]).join_to(rows, how), join_null_safe(rows, table, ["key"], how))
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(30_000, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    joined = Lookup(rows.distinct().withColumn("value", F.lit(1)), ["key"]).join_to(rows, "inner")
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot"))
-    assert max(row.hot for row in per_task.collect()) < 5_000
+def test_a_hot_key_is_not_gathered_in_one_task(lopsided, large_lookups):
+    rows, table = lopsided
+    joined = materialize(Lookup(table, ["key"]).join_to(rows, "inner"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("key")).alias("hot"))
+    assert max(row.hot for row in per_task.collect()) == 10_000 / 40
 
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):

@@ -48,7 +48,10 @@ def test_the_last_line_loaded_wins_in_whatever_order_loads_are_merged(spark, fol
         table.merge(load(3, {1: 0.5}))
     table.merge(load(3, {1: 0.5}))
     table.merge(load(2, {1: 0.6}))
-    assert rows_of(table.read(), "vintage", "rates", "loaded_on") == [(1, 0.5, date(2021, 1, 3)), (2, 0.4, date(2021, 1, 1))]
+    assert rows_of(table.read(), "vintage", "rates", "loaded_on") == [
+        (1, 0.5, date(2021, 1, 3)),
+        (2, 0.4, date(2021, 1, 1)),
+    ]
 
 
 def test_reloading_costs_changes_nothing(spark, folder):

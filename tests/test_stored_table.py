@@ -7,7 +7,7 @@ from tests.support import rows_of, stopping_before
 
 
 def numbers(spark, *values):
-    return spark.range(1).select(F.explode(F.lit(list(values))).alias("value")).withColumn("ten", F.expr("value div 10"))
+    return spark.tvf.explode(F.lit(list(values))).selectExpr("col AS value", "col div 10 AS ten")
 
 
 def values_of(table, partitions=None):

@@ -106,7 +106,8 @@ def test_initial_billing_matches_whichever_side_comes_first(spark, folder, inbox
 
 def test_the_model_follows_the_rows_seen_so_far(spark, folder, inbox):
     def check(job, rows):
-        assert_same_rows(model_points(job.result()), model_points(train_curves(subscribers(spark, MONTHLY, rows), MONTHLY)))
+        retrained = train_curves(subscribers(spark, MONTHLY, rows), MONTHLY)
+        assert_same_rows(model_points(job.result()), model_points(retrained))
 
     stream, deliver = inbox(schemas.training_extract(MONTHLY))
     store = ModelStore(spark, f"{folder}/models")
