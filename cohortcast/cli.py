@@ -43,6 +43,9 @@ from cohortcast.runtime import build_session
 from cohortcast.sources.files import read_input, read_raw_lines
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.warehouse import Warehouse
+from cohortcast.streaming.charges import CohortRevenue, InitialBilling, OperatorBilling, PaymentSpells
+from cohortcast.streaming.job import Inbox, StreamJob
+from cohortcast.streaming.subscribers import ModelUpdates, SubscriberScores
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -146,6 +149,54 @@ def _merge_charges(spark: SparkSession, args: argparse.Namespace) -> None:
     AccountBook(spark, args.output).merge_quarters(read_input(spark, args.input, schemas.CHARGES))
 
 
+def _keep_current(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+def _charges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Inbox(spark, args.inbox, schemas.CHARGES).stream()
+
+
+def _stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score arriving subscribers with a stored model."""
+    subscribers = Inbox(spark, args.inbox, schemas.scoring_extract(args.cadence)).stream()
+    model = ModelStore(spark, args.model_folder, args.model_name).load(args.cadence, args.run_week)
+    priors = _priors(spark, args.priors, args.cadence)
+    _keep_current(SubscriberScores(subscribers, args.output, args.cadence, model, priors), args)
+
+
+def _stream_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a stored model current with arriving subscribers."""
+    subscribers = Inbox(spark, args.inbox, schemas.training_extract(args.cadence)).stream()
+    store = ModelStore(spark, args.model_folder, args.model_name)
+    _keep_current(ModelUpdates(subscribers, args.output, args.cadence, store), args)
+
+
+def _stream_revenue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep revenue per cohort and period current with arriving charges."""
+    subscriptions = read_input(spark, args.subscriptions, schemas.SUBSCRIPTIONS)
+    _keep_current(CohortRevenue(_charges(spark, args), args.output, subscriptions), args)
+
+
+def _stream_billing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each operator's daily collection rate current with arriving charges."""
+    _keep_current(OperatorBilling(_charges(spark, args), args.output), args)
+
+
+def _stream_spells(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each subscriber's spells of paying current with arriving charges."""
+    _keep_current(PaymentSpells(_charges(spark, args), args.output), args)
+
+
+def _stream_first_payments(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Match arriving sign-ups and charges to find each first payment."""
+    signups = Inbox(spark, args.signup_inbox, schemas.SUBSCRIPTIONS).stream()
+    _keep_current(InitialBilling(signups, _charges(spark, args), args.output), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a ready-made report to a new Parquet folder."""
     reports()[args.name](spark, args.tables).write.parquet(args.output)
@@ -164,6 +215,9 @@ _ARGUMENTS = {
     "files": {"help": "a folder or pattern of raw extract files"},
     "forecasts": {"help": "the output folder of predict"},
     "signups": {"help": "sign-up counts; as text, separated by commas"},
+    "inbox": {"help": "the folder in which Parquet files arrive"},
+    "signup_inbox": {"help": "the folder in which Parquet files of sign-ups arrive"},
+    "subscriptions": {"help": "the ledger's subscriptions"},
     "model_folder": {"help": "where models are stored"},
     "model_version": {"help": "the stored model's name, which also labels the reports"},
     "cadence": {"type": _cadence, "help": "day, week or month"},
@@ -183,6 +237,7 @@ _ARGUMENTS = {
     "--priors": {"help": "regional curves; without them there is no regional source"},
     "--weekly-priors": {"help": "regional curves for weekly files"},
     "--monthly-priors": {"help": "regional curves for monthly files"},
+    "--every": {"help": "keep running with a batch per interval, such as '15 minutes'; by default catch up and stop"},
     "--costs": {"help": "revenue shares; as text, separated by commas"},
 }
 
@@ -204,6 +259,12 @@ _COMMANDS = {
     "import-files": (_import_files, "files output"),
     "score-files": (_score_files, "files output model_folder --model-name --run-week --weekly-priors --monthly-priors"),
     "merge-charges": (_merge_charges, "input output"),
+    "stream-scores": (_stream_scores, "inbox output model_folder cadence --model-name --run-week --priors --every"),
+    "stream-model": (_stream_model, "inbox output model_folder cadence --model-name --every"),
+    "stream-revenue": (_stream_revenue, "inbox subscriptions output --every"),
+    "stream-billing": (_stream_billing, "inbox output --every"),
+    "stream-spells": (_stream_spells, "inbox output --every"),
+    "stream-first-payments": (_stream_first_payments, "inbox signup_inbox output --every"),
     "report": (_report, "name tables output"),
 }
 

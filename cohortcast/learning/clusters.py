@@ -12,6 +12,19 @@ from cohortcast.functions.curves import array_of, curve_total, lifetime
 from cohortcast.functions.keys import all_known
 from cohortcast.runtime import materialize
 
+_STARTS = 5
+
+
+def _with_clusters(curves: DataFrame, families: int, seed: int) -> DataFrame:
+    """Add `cluster`. Now and then k-means leaves a family empty; then it is started again from other centres."""
+    if curves.isEmpty():
+        return curves.withColumn("cluster", F.lit(0))
+    for start in range(_STARTS):
+        model = KMeans(k=families, seed=seed + start, predictionCol="cluster").fit(curves)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    return model.transform(curves)
+
 
 def cluster_curves(subscribers: DataFrame, cadence: Cadence, families: int = 5, seed: int = 0) -> DataFrame:
     """Group segments by k-means on their completed first-year curves. Every segment counts once, whatever its size.
@@ -26,10 +39,7 @@ def cluster_curves(subscribers: DataFrame, cadence: Cadence, families: int = 5,
         .agg(F.count("*").alias("subscribers"), curve.alias("curve"))
         .withColumn("features", array_to_vector(F.col("curve")))
     )
-    if curves.isEmpty():
-        assigned = curves.withColumn("cluster", F.lit(0))
-    else:
-        assigned = KMeans(k=families, seed=seed, predictionCol="cluster").fit(curves).transform(curves)
+    assigned = _with_clusters(curves, families, seed)
     # One row per family.
     centres = assigned.groupBy("cluster").agg(array_of("avg(curve[{0}])", range(len(later))).alias("centre"))
     squares = F.zip_with("curve", "centre", lambda rate, mean: (rate - mean) * (rate - mean))

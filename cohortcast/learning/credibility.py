@@ -9,17 +9,20 @@ data as far as its siblings really differ, compared with its noise.
 
 from __future__ import annotations
 
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import LEVELS, SEGMENT_KEYS, Cadence
-from cohortcast.functions.curves import curve_total, or_zero, scaled
+from cohortcast.functions.curves import curve_total, fill_periods, or_zero, pack, scaled, unpack
 from cohortcast.functions.keys import all_known
 from cohortcast.operators.actuals import observed_rates, prior_points
+from cohortcast.operators.backtesting import fold_errors, prepare_folds
+from cohortcast.operators.extracts import known_as_of
 from cohortcast.operators.relational import for_each, join_null_safe, stack
-from cohortcast.runtime import materialize
+from cohortcast.runtime import materialize, run_all, run_each
 
 SOURCES = ("prior", *SEGMENT_KEYS)
 
@@ -158,3 +161,39 @@ def credible_curves(subscribers: DataFrame, priors: DataFrame, cadence: Cadence,
         )
         for depth, level in enumerate(beliefs)
     )
+
+
+def learned_model(curves: DataFrame, cadence: Cadence) -> tuple[DataFrame, DataFrame]:
+    """`credible_curves` as a model and priors, which forecasts and reports can use in place of the trained ones.
+
+    A blended rate is a weighted mean of the own rates above it. With the region's curve as a prior of weight 1, and
+    each segment's share as its weight, the ordinary blend gives exactly the learned rate, and an unknown advertiser
+    gets its operator's.
+    """
+    own_share = F.element_at(pack(f"{level}_share" for level in SEGMENT_KEYS), F.col("depth") + 1)
+    is_region = F.col("depth") == 0
+    rate = F.when(is_region, F.col("rate")).otherwise(F.col("own_rate"))
+    weight = F.when(is_region, 1.0).otherwise(own_share / (F.col("prior_share") + F.col("region_share")))
+    packed = materialize(
+        curves.groupBy("depth", *SEGMENT_KEYS)
+        .agg(F.collect_list(F.struct("period", rate.alias("rate"), weight.alias("weight"))).alias("points"))
+        .withColumn("points", fill_periods("points", cadence.later_periods, ["rate", "weight"]))
+        .selectExpr("depth", *SEGMENT_KEYS, "points.rate AS rates", "points.weight AS weights")
+    )
+    wide = [*unpack("rates", cadence.rate_columns), *unpack("weights", cadence.weight_columns)]
+    return packed.where(~is_region).drop("region"), packed.where(is_region).selectExpr("region", *wide)
+
+
+def compare_weightings(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, as_of: date) -> DataFrame:
+    """The backtest error as of a past day of the 'fixed' level weights and of the 'learned' curves."""
+    (scoring, fixed), learned = run_all(
+        subscribers.sparkSession,
+        lambda: prepare_folds(subscribers, cadence, [as_of]),
+        lambda: learned_model(credible_curves(known_as_of(subscribers, cadence, as_of), priors, cadence), cadence),
+    )
+    candidates = {"fixed": (fixed, priors), "learned": learned}
+
+    def errors(name: str) -> DataFrame:
+        return fold_errors(scoring, *candidates[name], "weighting", [name])
+
+    return stack(run_each(subscribers.sparkSession, errors, candidates))

@@ -31,6 +31,8 @@ _PATTERN_SCALE = 4.0
 # Ridge penalties: the larger, the more subscribers a segment needs before it gets an effect of its own.
 _RISK_PENALTY = 40.0
 _VALUE_PENALTY = 150.0
+# Further passes only refine the effects of rare segments, and no longer change the error on new subscribers.
+_PASSES = 30
 
 
 def _features() -> dict[str, Column]:
@@ -55,7 +57,7 @@ def _fit(
     examples = materialize(examples.unionByName(anchors, allowMissingColumns=True))
     subscribers = examples.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression.setParams(weightCol="count", standardization=False, regParam=penalty / subscribers, tol=1e-5)
+    regression.setParams(weightCol="count", standardization=False, regParam=penalty / subscribers, maxIter=_PASSES)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 

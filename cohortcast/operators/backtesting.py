@@ -178,6 +178,22 @@ def _weighted_error() -> Column:
     return F.try_divide(error, F.sum(F.abs("actual"))).alias("weighted_error")
 
 
+def fold_errors(
+    scoring: ScoringSet, models: DataFrame, priors: DataFrame | None, variant: str, variants: Sequence[object]
+) -> DataFrame:
+    """Per fold and model variant: its buckets, their summed forecasts and payments, and the weighted error."""
+    return (
+        _buckets(scoring, models, priors, variant, variants)
+        .groupBy(*FOLD, variant)
+        .agg(
+            F.count("*").alias("buckets"),
+            F.sum("predicted").alias("predicted"),
+            F.sum("actual").alias("actual"),
+            _weighted_error(),
+        )
+    )
+
+
 def compare_estimators(
     subscribers: DataFrame, priors: DataFrame | None, cadence: Cadence, days: Sequence[date]
 ) -> DataFrame:
@@ -191,16 +207,7 @@ def compare_estimators(
     models = {name: fit_curves(cells, cadence, ModelSpec(estimator=name), FOLD) for name in ESTIMATORS}
     models["late_bill"] = late_bill
     tagged = materialize(stack(model.withColumn("estimator", F.lit(name)) for name, model in models.items()))
-    return (
-        _buckets(scoring, tagged, priors, "estimator", list(models))
-        .groupBy("as_of", "estimator")
-        .agg(
-            F.count("*").alias("buckets"),
-            F.sum("predicted").alias("predicted"),
-            F.sum("actual").alias("actual"),
-            _weighted_error(),
-        )
-    )
+    return fold_errors(scoring, tagged, priors, "estimator", list(models))
 
 
 def rank_weight_bases(

@@ -117,6 +117,16 @@ def period_payments(subscriptions: DataFrame, charges: DataFrame, cadence: Caden
     return joined.join(paid.where("has_paid").drop("has_paid"), "tracking_id")
 
 
+def first_payments(subscriptions: DataFrame, charges: DataFrame, cadence: Cadence) -> DataFrame:
+    """The subscriptions that ever paid, in the layout of a scoring extract."""
+    columns = {
+        cadence.vintage_column: vintage_key(F.col("joined_date"), cadence),
+        cadence.first_payment: or_zero(F.map_from_entries("payments")[1]),
+    }
+    paid = period_payments(subscriptions, charges, cadence).withColumns(columns)
+    return paid.select(*schemas.scoring_extract(cadence).names)
+
+
 def _amounts_known_by(payments: str, cadence: Cadence, as_of: date) -> Column:
     """The entries as an amount per period: 0 where nothing was charged, null for periods that begin after `as_of`."""
     begun = periods_begun(F.lit(as_of), F.col("joined_date"), cadence)
@@ -165,7 +175,8 @@ def train_daily_curves(
     )
     means = F.transform(_amounts_known_by("payments", DAILY, as_of), lambda amount: amount / F.col("subscribers"))
     vintage = vintage_key(F.col("joined_date"), DAILY)
-    cells = totals.select("depth", *spec.levels, vintage.alias("vintage"), "subscribers", means.alias("means"))
+    observed = F.when(F.col("joined_date") <= as_of, F.col("subscribers")).otherwise(0).alias("subscribers")
+    cells = totals.select("depth", *spec.levels, vintage.alias("vintage"), observed, means.alias("means"))
     return fit_curves(aged_cells(cells, DAILY, spec), DAILY, spec)
 
 

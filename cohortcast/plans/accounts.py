@@ -25,12 +25,13 @@ class ChargeJournal:
     def admit(self, charges: DataFrame, batch: str) -> DataFrame:
         """Record and return a batch's unseen charges. Offering a batch again returns the same charges again."""
         if not self.table.holds(batch):
-            unseen = charges.distinct().withColumn("received_month", month_key(F.col("received_at")))
-            if self.table.exists():
+            dated = charges.withColumn("received_month", month_key(F.col("received_at")))
+            unseen = dated.distinct()
+            if months := self.table.partitions_of(dated):
                 # Looking the journal up in the batch spares it a shuffle whenever the batch is small.
                 offered = Lookup(unseen, ["charge_id"])
-                known = self.table.read(self.table.partitions_of(offered.table)).select("charge_id")
-                unseen = offered.table.join(offered.join_to(known, "left_semi"), "charge_id", "left_anti")
+                copies = offered.join_to(self.table.read(months).select("charge_id"), "left_semi")
+                unseen = offered.table.join(copies, "charge_id", "left_anti")
             self.table.append(unseen, batch)
         return self.admitted(batch)
 
@@ -42,7 +43,7 @@ class AccountBook:
     """Totals per tracking id. Charges enter the journal first and are posted from there, so a stop loses nothing."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        columns = account_totals(spark.createDataFrame([], schemas.CHARGES)).schema
+        columns = account_totals(schemas.no_rows(spark, schemas.CHARGES)).schema
         self._accounts = StoredTable(spark, f"{folder}/accounts", schema=columns)
         self._journal = ChargeJournal(spark, folder)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from cohortcast.config import LEVELS, MONTHLY, WEEKLY, Cadence
+from cohortcast.config import DAILY, LEVELS, MONTHLY, WEEKLY, Cadence
 
 SEGMENT = "country, network_operator, advertiser"
 TEXT_KEYS = f"region, {SEGMENT}, periodicity"
@@ -144,11 +144,11 @@ def sources(rows: str, curves: str, cadence: Cadence) -> str:
         FROM scored JOIN curves USING ({", ".join(LEVELS[:depth])}) WHERE depth = {depth}"""
         for depth, level in enumerate(LEVELS, start=1)
     )
-    return f"""
-    WITH scored AS ({rows}), curves AS ({curves})
+    regional = f"""
+    UNION ALL
     SELECT scored.*, 'region' AS source, period, coalesce(rate, 0) AS rate, coalesce(weight, 0) AS weight
-    FROM scored JOIN ({priors(cadence)}) USING (region)
-    UNION ALL {trained}"""
+    FROM scored JOIN ({priors(cadence)}) USING (region)"""
+    return f"WITH scored AS ({rows}), curves AS ({curves}) {trained} {'' if cadence == DAILY else regional}"
 
 
 def forecast(rows: str, curves: str, cadence: Cadence, key: str = "tracking_id") -> str:

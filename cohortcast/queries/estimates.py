@@ -12,13 +12,13 @@ from cohortcast.config import LEVELS, MONTHLY, WEEKLY
 from cohortcast.functions.curves import or_zero
 from cohortcast.learning import bootstrap, curve_fits, early_signals
 from cohortcast.learning.clusters import cluster_curves
-from cohortcast.learning.credibility import credible_curves
+from cohortcast.learning.credibility import compare_weightings, credible_curves
 from cohortcast.learning.hazard import cancellation_hazard
 from cohortcast.learning.payment_states import project_states
 from cohortcast.operators import sketches
 from cohortcast.operators.ledger import subscription_terms
 from cohortcast.operators.training import train_curves
-from cohortcast.queries.common import DATA_END, both_cadences, open_warehouse
+from cohortcast.queries.common import BACKTEST_DAYS, DATA_END, both_cadences, open_warehouse
 from cohortcast.runtime import fresh_folder
 from cohortcast.sources.stored import StoredTable
 
@@ -114,3 +114,9 @@ def learn_hierarchical_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly curves with 90% credible bands that lean on operator, country and prior as far as the data warrant."""
     warehouse = open_warehouse(spark, data_dir)
     return credible_curves(warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY), WEEKLY)
+
+
+def learned_weight_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the hierarchical curves forecast better than the fixed weights, on the fold with the most actuals."""
+    warehouse = open_warehouse(spark, data_dir)
+    return compare_weightings(warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY), WEEKLY, min(BACKTEST_DAYS))

@@ -18,25 +18,21 @@ from cohortcast.sources.warehouse import Warehouse
 ACQUISITION_PRICES = (2, 5, 10)
 
 
-def _train_and_predict(spark: SparkSession, data_dir: str, cadence: Cadence) -> DataFrame:
-    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "forecast")
-    subscribers = warehouse.subscribers(cadence)
-    train(subscribers, f"{folder}/models", cadence)
-    return predict(subscribers, folder, f"{folder}/models", cadence, priors=warehouse.priors(cadence)).wide()
-
-
 def _segment_value(warehouse: Warehouse, cadence: Cadence) -> DataFrame:
     return reports.segment_value(forecast_everyone(warehouse, cadence), warehouse.costs())
 
 
 def forecast_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and write each weekly subscriber's 52 payments and rates, from the stored model and the priors."""
-    return _train_and_predict(spark, data_dir, WEEKLY)
+    """Each weekly subscriber's 52 forecast payments and their rates, from the weekly model and the priors."""
+    return forecast_everyone(open_warehouse(spark, data_dir), WEEKLY, SEGMENT_KEYS).wide()
 
 
 def forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and write each monthly subscriber's 12 payments and rates, from the stored model and the priors."""
-    return _train_and_predict(spark, data_dir, MONTHLY)
+    warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "forecast")
+    subscribers = warehouse.subscribers(MONTHLY)
+    train(subscribers, f"{folder}/models", MONTHLY)
+    return predict(subscribers, folder, f"{folder}/models", MONTHLY, priors=warehouse.priors(MONTHLY)).wide()
 
 
 def score_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.config import WEEKLY
-from cohortcast.operators import ledger
+from cohortcast.config import COHORT_KEYS, DAILY, WEEKLY
+from cohortcast.operators import ledger, reports
+from cohortcast.operators.forecasting import Forecast, ScoringSet
 from cohortcast.operators.models import model_points
 from cohortcast.plans.accounts import AccountBook
 from cohortcast.queries.common import AS_OF, DATA_END, open_warehouse
-from cohortcast.runtime import fresh_folder
+from cohortcast.runtime import fresh_folder, materialize, run_all
 
 # The plans that a weekly extract holds; daily charges are summed to weeks.
 WEEKLY_PLANS = ("WEEK", "DAY")
@@ -36,6 +37,18 @@ def train_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_points(ledger.train_daily_curves(warehouse.subscriptions(), warehouse.charges(), DATA_END))
 
 
+def daily_segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-year revenue, subscribers and revenue share of daily subscriptions, per day of joining and segment."""
+    warehouse = open_warehouse(spark, data_dir)
+    plans, charges = warehouse.subscriptions().where(F.col("periodicity") == "DAY"), warehouse.charges()
+    scoring, model = run_all(
+        spark,
+        lambda: ScoringSet(materialize(ledger.first_payments(plans, charges, DAILY)), DAILY, COHORT_KEYS),
+        lambda: materialize(ledger.train_daily_curves(plans, charges, DATA_END)),
+    )
+    return reports.segment_value(Forecast(scoring, model), warehouse.costs())
+
+
 def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of subscriptions not yet cancelled after each week, allowing for those still running."""
     return ledger.life_table(ledger.subscription_terms(open_warehouse(spark, data_dir).subscriptions(), DATA_END))

@@ -3,7 +3,8 @@
 from cohortcast.config import DAILY, WEEKLY
 from cohortcast.queries import common_sql as sql
 from cohortcast.queries.common import AS_OF, DATA_END
-from cohortcast.queries.common_sql import ATTRIBUTES, SEGMENT
+from cohortcast.queries.common_sql import ATTRIBUTES, COHORT, TEXT_KEYS
+from cohortcast.queries.forecasts_sql import segment_value
 
 DISTINCT_CHARGES = "(SELECT DISTINCT * FROM ledger_charges)"
 _AMOUNTS = f"(SELECT * EXCLUDE (network_operator) FROM {DISTINCT_CHARGES})"
@@ -30,15 +31,19 @@ GROUP BY tracking_id, joined_date, {ATTRIBUTES} HAVING max(amount) > 0"""
 
 _DAILY_SUBSCRIBERS = f"""
 WITH days AS (
-    SELECT tracking_id, {SEGMENT}, joined_at::DATE AS vintage, joined_at::DATE + unnest(range(365))::INT AS day
+    SELECT tracking_id, {TEXT_KEYS}, joined_at::DATE AS vintage, joined_at::DATE + unnest(range(365))::INT AS day
     FROM ledger_subscriptions
     WHERE periodicity = 'DAY' AND tracking_id IN (SELECT tracking_id FROM ledger_charges WHERE amount > 0)),
 charged AS (SELECT tracking_id, charged_at::DATE AS day, sum(amount) AS amount FROM {_AMOUNTS} GROUP BY ALL)
-SELECT {SEGMENT}, vintage, list(if(day > DATE '{DATA_END}', NULL, coalesce(amount, 0)) ORDER BY day) AS payments
-FROM days LEFT JOIN charged USING (tracking_id, day) GROUP BY tracking_id, {SEGMENT}, vintage"""
+SELECT tracking_id, {COHORT}, list(if(day > DATE '{DATA_END}', NULL, coalesce(amount, 0)) ORDER BY day) AS payments
+FROM days LEFT JOIN charged USING (tracking_id, day) GROUP BY tracking_id, {COHORT}"""
 
 TRAIN_DAILY_MODEL = sql.model(_DAILY_SUBSCRIBERS, DAILY)
 
+DAILY_SEGMENT_VALUE = f"""
+SELECT * REPLACE (strftime(vintage, '%Y%m%d')::BIGINT AS vintage)
+FROM ({segment_value(sql.carried(_DAILY_SUBSCRIBERS, TRAIN_DAILY_MODEL, DAILY))})"""
+
 SUBSCRIPTION_TERMS = f"""
 SELECT *, coalesce(cancelled_at::DATE <= DATE '{DATA_END}', false) AS is_cancelled,
        if(is_cancelled, cancelled_at::DATE, DATE '{DATA_END}') - joined_at::DATE + 1 AS days,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -95,6 +96,11 @@ def priors(cadence: Cadence) -> StructType:
     return _schema(region=TEXT, **_numbers(cadence.rate_columns + cadence.weight_columns))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, unlike one made from an empty Python list."""
+    return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+
+
 def _conversion(name: str, found: DataType, wanted: DataType) -> str | None:
     """SQL that reads column `name` as the wanted type, or None if that could change its meaning."""
     if found == wanted:

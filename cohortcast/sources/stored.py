@@ -16,16 +16,27 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.runtime import materialize
+from cohortcast.schemas import no_rows
 from cohortcast.sources.filesystem import Folder
 from cohortcast.sources.formats import PARQUET, FileFormat
 
 _COMMITS = "_commits"
 _VERSION = "version="
 
+# The values of a table's partition columns, as text.
+Partition = tuple[str, ...]
+
+
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> Partition:
+    return tuple(part.partition("=")[2] for part in folder.split("/")[1:])
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -38,6 +49,12 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, str] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Iterable[tuple] | None) -> list[str]:
+        if partitions is None:
+            return self.folders
+        wanted = {tuple(map(str, values)) for values in partitions}
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
 
 class StoredTable:
     """A table in a folder, with one writer at a time.
@@ -93,27 +110,29 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Versions that hold no current rows. They can be expired while nothing is writing."""
-        used = {folder.partition("/")[0] for folder in self._head().folders}
+        used = {_version_of(folder) for folder in self._head().folders}
         return [f"{self.path}/{name}" for name in self._versions() if name not in used]
 
-    def partitions(self) -> set[tuple[str, ...]]:
-        """The partitions that hold rows, with their values as text."""
-        return {tuple(part.partition("=")[2] for part in folder.split("/")[1:]) for folder in self._head().folders}
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return {_partition_of(folder) for folder in self._head().folders}
 
-    def partitions_of(self, rows: DataFrame) -> list[tuple]:
-        """The partitions that `rows` fall in."""
-        return [tuple(row) for row in rows.select(*self._partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """Those of the table's partitions that `rows` fall in."""
+        if not (stored := self.partitions()):
+            return stored
+        return stored & {tuple(map(str, row)) for row in rows.select(*self._partition_by).distinct().collect()}
 
     def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
         """The current rows; if `partitions` is given, other partitions are not even listed."""
         head = self._head()
         schema = StructType.fromJson(head.schema) if head.schema else self._schema
-        return self._load(self._within(head.folders, partitions), schema)
+        return self._load(head.folders_of(partitions), schema)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that a named batch appended, in a table that is only appended to."""
         head = self._head()
-        folders = [folder for folder in head.folders if folder.partition("/")[0] == head.batches[batch]]
+        folders = [folder for folder in head.folders if _version_of(folder) == head.batches[batch]]
         return self._load(folders, StructType.fromJson(head.schema))
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -153,7 +172,7 @@ class StoredTable:
         if partitions is None and self._partition_by and head.folders:
             changes = materialize(changes)
             partitions = self.partitions_of(changes)
-        touched = self._within(head.folders, partitions)
+        touched = head.folders_of(partitions)
         merged = combine(self._load(touched, changes.schema).unionByName(changes))
         self._commit(head, self._clustered(merged), sorted(set(head.folders) - set(touched)), batch)
 
@@ -164,12 +183,6 @@ class StoredTable:
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if name.startswith(_VERSION)]
 
-    def _within(self, folders: list[str], partitions: Iterable[tuple] | None) -> list[str]:
-        if partitions is None:
-            return folders
-        wanted = {"/".join(f"{key}={value}" for key, value in zip(self._partition_by, row)) for row in partitions}
-        return [folder for folder in folders if folder.partition("/")[2] in wanted]
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits large partitions over tasks and packs small ones."""
         return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
@@ -178,7 +191,7 @@ class StoredTable:
         if schema is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
         if not folders:
-            return self._spark.range(1).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)).limit(0)
+            return no_rows(self._spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self._format.reader(self._spark).schema(schema)
         if self._partition_by:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from cohortcast import schemas
 from cohortcast.config import Cadence
+from cohortcast.sources.filesystem import Folder
+
+log = logging.getLogger(__name__)
 
 _TABLE_PREFIX = {"day": "daily", "week": "weekly", "month": "monthly"}
 
@@ -31,8 +35,12 @@ class Warehouse:
         return self._read(f"{_TABLE_PREFIX[cadence.name]}_subscribers", schemas.training_extract(cadence))
 
     def priors(self, cadence: Cadence) -> DataFrame:
-        """The experts' curve and weights per region."""
-        return self._read(f"{_TABLE_PREFIX[cadence.name]}_priors", schemas.priors(cadence))
+        """The experts' curve and weights per region. Priors are optional: without the table there are no rows."""
+        table, schema = f"{_TABLE_PREFIX[cadence.name]}_priors", schemas.priors(cadence)
+        if f"{table}.parquet" in Folder(self.spark, self.folder).names():
+            return self._read(table, schema)
+        log.warning("%s has no %s, so forecasts have no regional source", self.folder, table)
+        return schemas.no_rows(self.spark, schema)
 
     def costs(self) -> DataFrame:
         """Observed revenue shares, with the day of their delivery."""

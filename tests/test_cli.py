@@ -5,6 +5,7 @@ from cohortcast.cli import main
 from cohortcast.config import MONTHLY
 from cohortcast.plans.modelling import ForecastOutputs
 from cohortcast.sources.stored import StoredTable
+from cohortcast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows_of
 
 
@@ -56,3 +57,11 @@ def test_a_report_never_overwrites_a_folder(spark, folder, odd_tables):
     assert spark.read.parquet(f"{folder}/report").count() == 10
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         run(f"report curve_load_check {odd_tables} {folder}/report")
+
+
+def test_a_stream_command_catches_up_and_stops(spark, folder, odd_tables):
+    charges = Warehouse(spark, odd_tables).charges()
+    charges.write.parquet(f"{folder}/inbox")
+    run(f"stream-billing {folder}/inbox {folder}/billing")
+    counted = StoredTable.find(spark, f"{folder}/billing/days").read().selectExpr("sum(attempts + late_charges)")
+    assert counted.first()[0] == charges.distinct().count()

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import LEVELS, MONTHLY, SEGMENT_KEYS, WEEKLY, ModelSpec
-from cohortcast.learning.credibility import SOURCES, credible_curves
+from cohortcast.learning.credibility import SOURCES, credible_curves, learned_model
 from cohortcast.operators.actuals import observed_rates
 from cohortcast.operators.forecasting import blend_sources, blended_curve, match_sources
 from cohortcast.operators.training import train_curves
+from cohortcast.queries.estimates import learned_weight_backtest
 from cohortcast.runtime import materialize
 from cohortcast.sources.warehouse import Warehouse
-from tests.support import frame, subscriber, subscribers
+from tests.support import assert_same_rows, frame, subscriber, subscribers
 
 SHARES = [f"{source}_share" for source in SOURCES]
 
@@ -87,3 +88,18 @@ def test_learned_weights_predict_held_out_subscribers_better_than_fixed_ones(spa
     errors = [F.sum(F.abs(rate * F.col("first_paid") - F.col("paid"))) for rate in (F.col("learned"), fixed)]
     learned_error, fixed_error = both.agg(*errors).first()
     assert learned_error < 0.95 * fixed_error
+
+
+def test_the_ordinary_blend_of_the_learned_model_gives_the_learned_rates(spark, sample_tables):
+    warehouse = Warehouse(spark, sample_tables)
+    curves = credible_curves(warehouse.subscribers(MONTHLY), warehouse.priors(MONTHLY), MONTHLY)
+    points = curves.select(*SEGMENT_KEYS, "period", "rate")
+    blends = blend_sources(match_sources(points, *learned_model(curves, MONTHLY), MONTHLY), MONTHLY)
+    blended = F.element_at(blended_curve(), F.col("period"))
+    assert_same_rows(blends.select(*SEGMENT_KEYS, "period", blended.alias("rate")), points)
+
+
+def test_learned_curves_win_the_backtest(spark, sample_tables):
+    fixed, learned = learned_weight_backtest(spark, sample_tables).orderBy("weighting").collect()
+    assert (learned.buckets, learned.actual) == (fixed.buckets, fixed.actual)
+    assert learned.weighted_error < fixed.weighted_error

@@ -13,6 +13,7 @@ from cohortcast.operators.forecasting import Forecast, ScoringSet
 from cohortcast.operators.quality import RepeatedIdError
 from cohortcast.plans.modelling import ForecastOutputs, predict, train
 from cohortcast.sources.model_store import ModelStore
+from cohortcast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of, subscriber, subscribers
 from tests.worked_example import COSTS, PRIORS, SCORING, TRAINING
 
@@ -133,3 +134,9 @@ def test_acquisition_levels_average_payouts_and_resum_signups(spark):
         pytest.approx(("o2", None, 0.9, None, 20, 18, 0, 0)),
         pytest.approx(("o2", "x", 0.9, None, 20, 18, 0, 0)),
     ]
+
+
+def test_a_warehouse_without_priors_gives_forecasts_without_a_regional_source(spark, folder, models):
+    scoring = ScoringSet(subscribers(spark, MONTHLY, SCORING), MONTHLY)
+    result = Forecast(scoring, models.load(MONTHLY), Warehouse(spark, folder).priors(MONTHLY))
+    assert ("p4", 1) in rows_of(result.summary(), "tracking_id", "lifetime")
