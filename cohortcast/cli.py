@@ -25,6 +25,7 @@ from cohortcast.config import (
     ModelSpec,
 )
 from cohortcast.functions.calendar import last_sunday
+from cohortcast.operators.models import model_levels
 from cohortcast.plans.accounts import AccountBook
 from cohortcast.plans.backtest import backtest
 from cohortcast.plans.modelling import (
@@ -90,8 +91,9 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast subscribers with a stored model; write the forecast, catalog, curves, totals and segment values."""
+    levels = model_levels(ModelStore(spark, args.model_folder, args.model_version).load(args.cadence, args.run_week))
     forecast = predict(
-        read_input(spark, args.input, schemas.scoring_extract(args.cadence)),
+        read_input(spark, args.input, schemas.scoring_extract(args.cadence), keep=levels),
         args.output,
         args.model_folder,
         args.cadence,

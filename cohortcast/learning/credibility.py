@@ -30,22 +30,27 @@ SOURCES = ("prior", *SEGMENT_KEYS)
 _NEIGHBOURS = 3
 # Without two cohorts of one segment to compare, a subscriber is taken to be as unpredictable as a coin toss.
 _UNKNOWN_NOISE = 0.25
+# Without two siblings to compare, rates are taken to differ from their parent by about 0.05.
+_UNKNOWN_SPREAD = 0.05**2
 # No variance is taken to be exactly 0, which would claim certainty.
 _SMALLEST_VARIANCE = 1e-5
 
 
-def _with_variance(nodes: DataFrame, moments: DataFrame, name: str, unknown: float = 0.0) -> DataFrame:
+def _with_variance(nodes: DataFrame, moments: DataFrame, name: str, unknown: float = _UNKNOWN_SPREAD) -> DataFrame:
     """Add a variance per period: the summed `excess` of the moments over their summed `capacity`."""
     sums = [F.sum(column).alias(column) for column in ("excess", "capacity")]
     nearby = for_each(moments.groupBy("period").agg(*sums), "offset", range(-_NEIGHBOURS, _NEIGHBOURS + 1))
     pooled = nearby.groupBy((F.col("period") + F.col("offset")).alias("period")).agg(*sums)
     variance = F.greatest(F.coalesce(F.try_divide("excess", "capacity"), F.lit(unknown)), F.lit(_SMALLEST_VARIANCE))
     # One row per period.
-    return materialize(nodes.join(F.broadcast(pooled.select("period", variance.alias(name))), "period"))
+    return materialize(nodes.join(F.broadcast(pooled), "period", "left").select(*nodes.columns, variance.alias(name)))
 
 
 def _segment_evidence(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
-    """Per finest segment and period: its `own_rate` and that rate's `variance`, judged by how its cohorts scatter."""
+    """Per finest segment and period: its `own_rate` and, from how its cohorts scatter, that rate's `variance`.
+
+    Both are null where the segment has no evidence.
+    """
     vintage = cadence.vintage_column
     rows = subscribers.where(all_known(["country"]))
     # A country that changed region belongs, with all its history, to the region of its newest subscribers.
@@ -58,31 +63,31 @@ def _segment_evidence(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
     )
     segments = materialize(
         observed_rates(rows, cadence, [*LEVELS, vintage])
-        .where("observed > 0")
         .groupBy(*LEVELS, "period")
         .agg(
             F.expr("sum(observed) AS observed"),
-            F.expr("count(*) - 1 AS capacity"),
-            F.expr("sum(first_paid) / sum(observed) AS mean_first"),
-            F.expr("try_divide(sum(paid), sum(first_paid)) AS own_rate"),
-            F.expr("sum(paid * paid / observed) AS paid_squares"),
-            F.expr("sum(paid * first_paid / observed) AS products"),
-            F.expr("sum(first_paid * first_paid / observed) AS first_squares"),
+            F.expr("count(paid) - 1 AS capacity"),
+            F.expr("try_divide(sum(first_paid), sum(observed)) AS mean_first"),
+            F.expr("try_divide(sum(paid), greatest(sum(first_paid), 0)) AS own_rate"),
+            F.expr("sum(try_divide(paid * paid, observed)) AS paid_squares"),
+            F.expr("sum(try_divide(paid * first_paid, observed)) AS products"),
+            F.expr("sum(try_divide(first_paid * first_paid, observed)) AS first_squares"),
         )
-        .where("mean_first > 0")
         .join(regions, "country", "left")
     )
     squares = F.expr("paid_squares - 2 * own_rate * products + pow(own_rate, 2) * first_squares")
     residuals = squares / F.col("mean_first") ** 2
     nodes = segments.select(*SEGMENT_KEYS, "period", "observed", "own_rate")
-    noisy = _with_variance(nodes, segments.withColumn("excess", residuals), "noise", _UNKNOWN_NOISE)
-    return noisy.withColumn("variance", F.col("noise") / F.col("observed")).drop("noise")
+    has_evidence = F.col("own_rate").isNotNull()
+    noisy = _with_variance(nodes, segments.where(has_evidence).withColumn("excess", residuals), "noise", _UNKNOWN_NOISE)
+    return noisy.withColumn("variance", F.when(has_evidence, F.try_divide("noise", "observed"))).drop("noise")
 
 
 def _with_sibling_spread(nodes: DataFrame, parent: list[str]) -> DataFrame:
     """Add `spread`: how much more siblings differ than their noise explains (DerSimonian-Laird)."""
     scatter = "sum(own_rate * own_rate / variance) - pow(sum(own_rate / variance), 2) / sum(1 / variance)"
-    moments = nodes.groupBy(*parent).agg(
+    siblings = nodes.where(F.col("variance").isNotNull())
+    moments = siblings.groupBy(*parent).agg(
         F.expr(f"{scatter} - (count(*) - 1) AS excess"),
         F.expr("if(count(*) > 1, sum(1 / variance) - sum(pow(variance, -2)) / sum(1 / variance), 0D) AS capacity"),
     )
@@ -107,33 +112,35 @@ def _anchor_regions(regions: DataFrame, priors: DataFrame, cadence: Cadence) ->
         .join(prior_points(priors, cadence), ["region", "period"], "left")
         .selectExpr(
             *regions.columns,
-            "coalesce(prior_rate, overall) AS parent_rate",
-            "if(prior_rate IS NULL, doubt, 0D) AS parent_variance",
+            "coalesce(prior_rate, overall, 0D) AS parent_rate",
+            f"if(prior_rate IS NULL, coalesce(doubt, {_UNKNOWN_NOISE}D), 0D) AS parent_variance",
             "if(prior_rate IS NULL, array(0D), array(1D)) AS parent_shares",
         )
     )
-    moments = anchored.selectExpr("period", "pow(own_rate - parent_rate, 2) - variance AS excess", "1D AS capacity")
+    seen = anchored.where(F.col("variance").isNotNull())
+    moments = seen.selectExpr("period", "pow(own_rate - parent_rate, 2) - variance AS excess", "1D AS capacity")
     return _with_variance(anchored, moments, "spread")
 
 
 def _posterior(nodes: DataFrame) -> DataFrame:
-    """Blend each node's own rate with the belief about its parent."""
-    trust = F.col("spread") / (F.col("spread") + F.col("variance"))
+    """Blend each node's own rate with the belief about its parent. Without evidence, only its band widens."""
+    trust = or_zero(F.col("spread") / (F.col("spread") + F.col("variance")))
+    has_parent = curve_total("parent_shares") > 0
     return nodes.withColumn("inherited", scaled("parent_shares", 1 - trust)).withColumns(
         {
-            "rate": trust * F.col("own_rate") + (1 - trust) * F.col("parent_rate"),
-            "rate_variance": trust * F.col("variance") + (1 - trust) ** 2 * F.col("parent_variance"),
-            "shares": F.array_append("inherited", 1 - curve_total("inherited")),
+            "rate": trust * or_zero("own_rate") + (1 - trust) * F.col("parent_rate"),
+            "rate_variance": (1 - trust) * F.col("spread") + (1 - trust) ** 2 * F.col("parent_variance"),
+            "shares": F.array_append("inherited", F.when(has_parent, trust).otherwise(1.0)),
         }
     )
 
 
 def credible_curves(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, coverage: float = 0.9) -> DataFrame:
-    """Per region (depth 0), country, operator and advertiser, and each period observed there from 2 on.
+    """Per region (depth 0), country, operator and advertiser, and each period from 2 on.
 
-    Columns: `observed` rows, the `own_rate` they show, the blended `rate` between `lower_bound` and `upper_bound`, and
-    the share of that rate that comes from each source; the shares add up to 1. Rows with a null operator or advertiser
-    inform the levels above it.
+    Columns: `observed` rows, the `own_rate` they show if any, the blended `rate` between `lower_bound` and
+    `upper_bound`, and the share of that rate that comes from each source; the shares add up to 1. Rows with a null
+    operator or advertiser inform the levels above it.
     """
     parents = {depth: [*SEGMENT_KEYS[:depth], "period"] for depth in range(1, len(SEGMENT_KEYS))}
     evidence, nodes = _segment_evidence(subscribers, cadence), {}
@@ -172,7 +179,7 @@ def learned_model(curves: DataFrame, cadence: Cadence) -> tuple[DataFrame, DataF
     """
     own_share = F.element_at(pack(f"{level}_share" for level in SEGMENT_KEYS), F.col("depth") + 1)
     is_region = F.col("depth") == 0
-    rate = F.when(is_region, F.col("rate")).otherwise(F.col("own_rate"))
+    rate = F.when(is_region, F.col("rate")).otherwise(or_zero("own_rate"))
     weight = F.when(is_region, 1.0).otherwise(own_share / (F.col("prior_share") + F.col("region_share")))
     packed = materialize(
         curves.groupBy("depth", *SEGMENT_KEYS)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.config import SEGMENT_KEYS, Cadence
 from cohortcast.functions.curves import array_of, curve_total, or_zero, ratio_or_zero
+from cohortcast.functions.keys import all_known
 from cohortcast.operators.models import model_levels, model_scope
 from cohortcast.operators.periods import Blocks
 from cohortcast.operators.quality import repeated_ids
@@ -115,7 +116,7 @@ class ScoringSet:
     ):
         self.cadence, self.scope = cadence, list(scope)
         first_amount = or_zero(cadence.first_payment)
-        is_pooled = F.col("id_rows").isNotNull()
+        is_pooled = all_known(["id_rows", "tracking_id"])
         self.rows = (
             repeated_ids(subscribers, scope)
             .join_to(subscribers)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import DAILY, DEFAULT_SPEC, Cadence, ModelSpec
-from cohortcast.functions.calendar import period_on, periods_begun, vintage_key, whole_weeks
+from cohortcast.functions.calendar import month_key, period_on, periods_begun, vintage_key, whole_weeks
 from cohortcast.functions.curves import fill_periods, or_zero, unpack
 from cohortcast.operators.relational import at_each_depth
 from cohortcast.operators.training import aged_cells, fit_curves
@@ -47,6 +47,7 @@ def account_totals(charges: DataFrame) -> DataFrame:
         or_zero("amount").alias("net_amount"),
         F.when(is_payment(), F.struct("charged_at", "charge_id", "amount")).alias("first_payment"),
         F.when(is_payment(), F.col("charged_at")).alias("last_paid_at"),
+        month_key(F.col("received_at")).alias("last_active_month"),
     )
     return combine_accounts(single)
 
@@ -55,7 +56,7 @@ def combine_accounts(totals: DataFrame) -> DataFrame:
     return totals.groupBy("tracking_id").agg(
         *(F.sum(name).alias(name) for name in ("attempts", "payments", "net_amount")),
         F.min("first_payment").alias("first_payment"),
-        F.max("last_paid_at").alias("last_paid_at"),
+        *(F.max(name).alias(name) for name in ("last_paid_at", "last_active_month")),
     )
 
 

@@ -17,8 +17,8 @@ from cohortcast.operators.relational import Lookup
 from cohortcast.runtime import materialize
 
 
-class RepeatedIdError(ValueError):
-    """A subscriber id occurs in more than one row where ids have to be unique."""
+class RepeatedKeyError(ValueError):
+    """A value occurs in more than one row where it has to be unique."""
 
 
 def repeated_ids(subscribers: DataFrame, scope: Sequence[str] = ()) -> Lookup:
@@ -30,9 +30,9 @@ def repeated_ids(subscribers: DataFrame, scope: Sequence[str] = ()) -> Lookup:
     return Lookup(subscribers.groupBy(*keys).agg(F.count("*").alias("id_rows")).where("id_rows > 1"), keys)
 
 
-def require_unique_ids(subscribers: DataFrame) -> None:
-    if example := repeated_ids(subscribers).table.first():
-        raise RepeatedIdError(f"tracking_id {example.tracking_id!r} has {example.id_rows} rows")
+def require_unique(rows: DataFrame, key: str) -> None:
+    if example := rows.groupBy(key).count().where("count > 1").first():
+        raise RepeatedKeyError(f"{key} {example[key]!r} has {example['count']} rows")
 
 
 def _versions(subscribers: DataFrame, repeated: Lookup) -> DataFrame:

@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.config import CATALOG_KEYS, COHORT_KEYS, DEFAULT_MODEL_NAME, SEGMENT_KEYS, Cadence
+from cohortcast.config import CATALOG_KEYS, COHORT_KEYS, DEFAULT_MODEL_NAME, LEVELS, SEGMENT_KEYS, Cadence
 from cohortcast.functions.calendar import month_key, period_start, periods_begun
 from cohortcast.functions.curves import final_rate_label, or_zero, pack, running_totals
 from cohortcast.functions.keys import all_known
 from cohortcast.operators.forecasting import FINAL_LIFETIME, Forecast, final_rates
 from cohortcast.operators.payouts import with_payout
 from cohortcast.operators.periods import Blocks, by_period
+from cohortcast.operators.relational import Lookup
 from cohortcast.runtime import materialize
 
 # The grain that a scoring set needs for `revenue_outlook`.
@@ -66,13 +67,19 @@ def period_totals(forecast: Forecast, model_version: str = DEFAULT_MODEL_NAME) -
     return points.select(*keys, "period", F.lit(model_version).alias("model_version"), "prediction")
 
 
+def _payouts(forecast: Forecast, costs: DataFrame) -> Lookup:
+    """The payout of each scored segment."""
+    segments = forecast.scoring.groups.select(*LEVELS).distinct()
+    return Lookup(with_payout(segments, costs).select(*LEVELS, "payout"), LEVELS)
+
+
 def segment_value(forecast: Forecast, costs: DataFrame | None, model_version: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Per cohort: first-year revenue (`amount`), distinct subscribers (`volume`) and `payout` (0 without costs)."""
     # Rows that are not pooled have an id of their own, so only the pooled ids need a distinct count.
     volume = or_zero(F.sum(F.when(F.col("pooled_id").isNull(), F.col("row_count")))) + F.count_distinct("pooled_id")
     keyed = forecast.groups().where(all_known(COHORT_KEYS))
     cohorts = keyed.groupBy(*forecast.scope, *COHORT_KEYS).agg(F.sum("value").alias("amount"), volume.alias("volume"))
-    priced = cohorts.withColumn("payout", F.lit(0.0)) if costs is None else with_payout(cohorts, costs)
+    priced = cohorts.withColumn("payout", F.lit(0.0)) if costs is None else _payouts(forecast, costs).join_to(cohorts)
     version = F.lit(model_version).alias("model_version")
     return priced.select(*forecast.scope, *COHORT_KEYS, "amount", version, "volume", "payout")
 
@@ -103,7 +110,7 @@ def revenue_outlook(forecast: Forecast, costs: DataFrame, after: date) -> DataFr
     """Per country and calendar month: the billing periods that begin after a day, and their gross and net forecast."""
     cadence, joined = forecast.cadence, F.col("joined_date")
     next_period = periods_begun(F.lit(after), joined, cadence) + 1
-    running = with_payout(forecast.groups().where(next_period <= cadence.horizon), costs)
+    running = _payouts(forecast, costs).join_to(forecast.groups().where(next_period <= cadence.horizon))
     due = running.withColumn("period", F.explode(F.sequence(next_period, F.lit(cadence.horizon))))
     revenue = F.col("units") * F.element_at("curve", F.col("period"))
     month = month_key(period_start(joined, F.col("period"), cadence)).alias("calendar_month")

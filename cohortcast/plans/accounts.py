@@ -40,18 +40,24 @@ class ChargeJournal:
 
 
 class AccountBook:
-    """Totals per tracking id. Charges enter the journal first and are posted from there, so a stop loses nothing."""
+    """Totals per tracking id. Charges enter the journal first and are posted from there, so a stop loses nothing.
+
+    Accounts are partitioned by the month of their last activity. Those of subscribers who have left, in time the great
+    majority, settle in partitions that batches no longer rewrite.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = account_totals(schemas.no_rows(spark, schemas.CHARGES)).schema
-        self._accounts = StoredTable(spark, f"{folder}/accounts", schema=columns)
+        self._accounts = StoredTable(spark, f"{folder}/accounts", partition_by=["last_active_month"], schema=columns)
         self._journal = ChargeJournal(spark, folder)
 
     def merge(self, charges: DataFrame, batch: str) -> None:
         """Merge a named batch. Offering a batch again, under any name, changes nothing."""
         self._journal.admit(tracked_charges(charges), batch)
         for unposted in self._journal.table.batches()[len(self._accounts.batches()) :]:
-            self._accounts.merge(account_totals(self._journal.admitted(unposted)), combine_accounts, unposted)
+            changes = account_totals(self._journal.admitted(unposted))
+            touched = self._accounts.partitions_of(self._accounts.read().join(changes, "tracking_id", "left_semi"))
+            self._accounts.merge(changes, combine_accounts, unposted, touched)
 
     def merge_quarters(self, charges: DataFrame) -> None:
         """Merge charges as one batch per calendar quarter of receipt, in order.

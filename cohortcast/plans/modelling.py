@@ -12,9 +12,10 @@ from cohortcast import schemas
 from cohortcast.config import COHORT_KEYS, DEFAULT_MODEL_NAME, DEFAULT_SPEC, SERVED_CADENCES, Cadence, ModelSpec
 from cohortcast.operators import reports, staged_lines
 from cohortcast.operators.acquisition import acquisition_report
+from cohortcast.operators.extracts import require_identity
 from cohortcast.operators.forecasting import Forecast, ScoringSet, segment_keys
 from cohortcast.operators.models import model_levels
-from cohortcast.operators.quality import require_unique_ids
+from cohortcast.operators.quality import require_unique
 from cohortcast.operators.relational import Lookup
 from cohortcast.operators.training import train_curves
 from cohortcast.runtime import materialize, run_all, run_each
@@ -88,11 +89,13 @@ def predict(
     """
     spark = subscribers.sparkSession
     model = ModelStore(spark, model_folder, model_version).load(cadence, run_week)
-    checked = schemas.conform(subscribers, schemas.scoring_extract(cadence), keep=model_levels(model))
+    typed = schemas.conform(subscribers, schemas.scoring_extract(cadence), keep=model_levels(model))
+    checked = require_identity(typed, cadence)
     if priors is not None:
         priors = schemas.conform(priors, schemas.priors(cadence))
+        require_unique(priors, "region")
     if not pool_repeated_ids:
-        require_unique_ids(checked)
+        require_unique(checked, "tracking_id")
     forecast = Forecast(ScoringSet(checked, cadence, segment_keys(model, *COHORT_KEYS)), model, priors)
     ForecastOutputs(spark, output, cadence).forecast.replace(forecast.wide())
     return forecast

@@ -19,14 +19,20 @@ from cohortcast.sources.stored import StoredTable
 def read_input(
     spark: SparkSession, source: str, schema: StructType, separator: str = ";", keep: Iterable[str] = ()
 ) -> DataFrame:
-    """Any input, held to `schema`: 'table:NAME' from the catalog, a table that a job here stored, Parquet or text."""
+    """Any input, held to `schema`: 'table:NAME' from the catalog, a table that a job here stored, Parquet or text.
+
+    NaN, which other tools write for a missing number, is read as null; it would otherwise spread through every sum.
+    """
     if source.startswith("table:"):
-        return schemas.conform(spark.table(source.removeprefix("table:")), schema, keep)
-    if stored := StoredTable.find(spark, source):
-        return schemas.conform(stored.read(), schema, keep)
-    if any(name.endswith(".parquet") for name in [source.rstrip("/"), *Folder(spark, source).names()]):
-        return schemas.conform(spark.read.parquet(source), schema, keep)
-    return read_delimited(spark, source, schema, separator, keep)
+        rows = spark.table(source.removeprefix("table:"))
+    elif stored := StoredTable.find(spark, source):
+        rows = stored.read()
+    elif any(name.endswith(".parquet") for name in [source.rstrip("/"), *Folder(spark, source).names()]):
+        rows = spark.read.parquet(source)
+    else:
+        rows = read_delimited(spark, source, schema, separator, keep)
+    numbers = [column.name for column in schema if column.dataType == schemas.NUMBER]
+    return schemas.conform(rows, schema, keep).withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in numbers})
 
 
 def read_delimited(

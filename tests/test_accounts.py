@@ -4,6 +4,7 @@ import pytest
 
 from cohortcast import schemas
 from cohortcast.plans.accounts import AccountBook
+from cohortcast.sources.stored import StoredTable
 from tests.support import charge, frame, rows_of, stopping_before
 
 FIRST = [charge(1, "a", "2021-02-01", 2.0), charge(2, "a", "2021-02-08", 0.0)]
@@ -43,3 +44,12 @@ def test_an_interrupted_batch_does_not_have_to_be_the_next_one_offered(spark, fo
     book = AccountBook(spark, folder)
     book.merge_quarters(frame(spark, schemas.CHARGES, FIRST + LATE_AND_COPIED))
     assert rows_of(book.read()) == EXPECTED
+
+
+def test_dormant_accounts_are_not_rewritten(spark, folder):
+    charges = [charge(9, "left", "2020-01-05", 1.0), *FIRST, *LATE_AND_COPIED[:1]]
+    AccountBook(spark, folder).merge_quarters(frame(spark, schemas.CHARGES, charges))
+    assert StoredTable.find(spark, f"{folder}/accounts").data_folders() == [
+        f"{folder}/accounts/version=1/last_active_month=202001",
+        f"{folder}/accounts/version=3/last_active_month=202104",
+    ]

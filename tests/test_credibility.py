@@ -16,6 +16,7 @@ from cohortcast.queries.estimates import learned_weight_backtest
 from cohortcast.runtime import materialize
 from cohortcast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, subscriber, subscribers
+from tests.worked_example import PRIORS, TRAINING
 
 SHARES = [f"{source}_share" for source in SOURCES]
 
@@ -76,6 +77,18 @@ def test_odd_tables_give_finite_bands_for_unique_segments(spark, odd_tables):
     assert ((fitted.lower_bound < fitted.rate) & (fitted.rate < fitted.upper_bound)).all()
 
 
+def test_a_new_advertiser_gets_its_operators_whole_curve_with_a_wider_band(spark):
+    rows = [*TRAINING, subscriber(MONTHLY, "new", "2021-05-05", [10], advertiser="new")]
+    curves = credible_curves(subscribers(spark, MONTHLY, rows), frame(spark, schemas.priors(MONTHLY), PRIORS), MONTHLY)
+    new, operator = (
+        curves.where(which).orderBy("period").toPandas()
+        for which in ("advertiser = 'new'", "depth = 2 AND network_operator = 'o1'")
+    )
+    assert list(new.period) == list(MONTHLY.later_periods)
+    assert list(new.rate) == list(operator.rate)
+    assert (new.upper_bound > operator.upper_bound).all()
+
+
 def test_learned_weights_predict_held_out_subscribers_better_than_fixed_ones(spark, sample_tables):
     warehouse, is_held_out = Warehouse(spark, sample_tables), F.xxhash64("tracking_id") > 0
     rows, priors = warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY)

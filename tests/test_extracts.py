@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import MONTHLY
@@ -10,7 +11,7 @@ from cohortcast.operators.extracts import known_as_of, shift_late_bills
 from cohortcast.plans.staging import Extracts, check_files, import_lines, quarantine_repeated_ids
 from cohortcast.sources.files import read_input, read_raw_lines
 from cohortcast.sources.stored import StoredTable
-from tests.support import assert_same_rows, frame, rows_of, subscriber, subscribers
+from tests.support import assert_same_rows, charge, frame, rows_of, subscriber, subscribers
 
 HEADER = ";".join(schemas.scoring_extract(MONTHLY).names)
 LINE = "007;202101;NA;AA;o1;1;x;2;MONTH;1.5;3.0"
@@ -103,6 +104,20 @@ def test_text_inputs_bind_by_name_and_fail_on_a_wrong_type(spark, tmp_path):
         read_input(spark, str(tmp_path / "good.csv"), schemas.SIGNUP_COUNTS, ",")
 
 
+def test_catalog_inputs_are_widened_and_read_nan_as_null(spark):
+    costs = "SELECT 'o1' AS network_operator, NULL AS advertiser, 'AA' AS Country, float('NaN') AS payout"
+    spark.sql(costs).createOrReplaceTempView("delivered_costs")
+    read = read_input(spark, "table:delivered_costs", schemas.COSTS)
+    assert read.schema.simpleString() == schemas.COSTS.simpleString()
+    assert rows_of(read) == [("o1", None, "AA", None)]
+
+
+def test_zoned_timestamps_are_read_as_utc(spark):
+    charges = frame(spark, schemas.CHARGES, [charge(1, "a", "2021-01-01 03:00", 1.0)])
+    zoned = charges.withColumn("charged_at", F.expr("TIMESTAMP '2021-01-01 04:00:00+01:00'"))
+    assert_same_rows(schemas.conform(zoned, schemas.CHARGES), charges)
+
+
 def test_each_id_ends_up_once_in_the_clean_table_or_whole_in_quarantine(spark, folder):
     single, copied, disputed = (subscriber(MONTHLY, name, "2021-01-01", [1]) for name in "abc")
     rows = [single, copied, copied, disputed, disputed, {**disputed, "month12": 1}]

@@ -10,7 +10,7 @@ from cohortcast.config import COHORT_KEYS, MONTHLY
 from cohortcast.operators import reports
 from cohortcast.operators.acquisition import acquisition_report
 from cohortcast.operators.forecasting import Forecast, ScoringSet
-from cohortcast.operators.quality import RepeatedIdError
+from cohortcast.operators.quality import RepeatedKeyError
 from cohortcast.plans.modelling import ForecastOutputs, predict, train
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.warehouse import Warehouse
@@ -110,10 +110,18 @@ def test_predict_needs_no_priors_and_writes_what_it_returns(spark, folder, model
 
 def test_predict_can_refuse_repeated_ids(spark, folder, models):
     rows = subscribers(spark, MONTHLY, [*SCORING, SCORING[3]])
-    with pytest.raises(RepeatedIdError, match="'p4' has 2 rows"):
+    with pytest.raises(RepeatedKeyError, match="'p4' has 2 rows"):
         predict(rows, folder, models.folder, MONTHLY, pool_repeated_ids=False)
 
 
+def test_predict_refuses_two_priors_for_a_region_and_subscribers_without_an_id(spark, folder, models):
+    rows, twice = subscribers(spark, MONTHLY, SCORING), frame(spark, schemas.priors(MONTHLY), PRIORS * 2)
+    with pytest.raises(RepeatedKeyError, match="region 'R1' has 2 rows"):
+        predict(rows, folder, models.folder, MONTHLY, priors=twice)
+    with pytest.raises(Exception, match="a subscriber lacks one of"):
+        predict(rows.replace("p1", None), folder, models.folder, MONTHLY)
+
+
 def test_acquisition_levels_average_payouts_and_resum_signups(spark):
     cohort = (202101, "AA", "WEEK")
     keys = "country string, periodicity string, network_operator string, advertiser string"
