@@ -118,11 +118,11 @@ def period_payments(subscriptions: DataFrame, charges: DataFrame, cadence: Caden
     return joined.join(paid.where("has_paid").drop("has_paid"), "tracking_id")
 
 
-def first_payments(subscriptions: DataFrame, charges: DataFrame, cadence: Cadence) -> DataFrame:
-    """The subscriptions that ever paid, in the layout of a scoring extract."""
+def first_payments(subscriptions: DataFrame, charges: DataFrame, cadence: Cadence, as_of: date) -> DataFrame:
+    """The subscriptions that ever paid, as a scoring extract. The payment is null for those joining after `as_of`."""
     columns = {
         cadence.vintage_column: vintage_key(F.col("joined_date"), cadence),
-        cadence.first_payment: or_zero(F.map_from_entries("payments")[1]),
+        cadence.first_payment: F.when(F.col("joined_date") <= as_of, or_zero(F.map_from_entries("payments")[1])),
     }
     paid = period_payments(subscriptions, charges, cadence).withColumns(columns)
     return paid.select(*schemas.scoring_extract(cadence).names)

@@ -43,7 +43,7 @@ def daily_segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     plans, charges = warehouse.subscriptions().where(F.col("periodicity") == "DAY"), warehouse.charges()
     scoring, model = run_all(
         spark,
-        lambda: ScoringSet(materialize(ledger.first_payments(plans, charges, DAILY)), DAILY, COHORT_KEYS),
+        lambda: ScoringSet(materialize(ledger.first_payments(plans, charges, DAILY, DATA_END)), DAILY, COHORT_KEYS),
         lambda: materialize(ledger.train_daily_curves(plans, charges, DATA_END)),
     )
     return reports.segment_value(Forecast(scoring, model), warehouse.costs())

@@ -176,6 +176,18 @@ class StoredTable:
         merged = combine(self._load(touched, changes.schema).unionByName(changes))
         self._commit(head, self._clustered(merged), sorted(set(head.folders) - set(touched)), batch)
 
+    def seal(self) -> None:
+        """Fold the many small folders of the named batches into one version, and forget the names.
+
+        Call this only when none of those batches can be offered again. Rows sealed before stay where they are.
+        """
+        head = self._head()
+        if head.batches:
+            versions = set(head.batches.values())
+            recent = [folder for folder in head.folders if _version_of(folder) in versions]
+            rows = self._load(recent, StructType.fromJson(head.schema)).hint("rebalance", *self._partition_by)
+            self._commit(Commit(head.number), rows, sorted(set(head.folders) - set(recent)), batch=None)
+
     def _head(self) -> Commit:
         records = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
         return Commit(**self._folder.read_record(f"{_COMMITS}/{records[-1]}")) if records else Commit()

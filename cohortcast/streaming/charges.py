@@ -21,7 +21,7 @@ from cohortcast.operators.ledger import is_payment, paying_days, tracked_charges
 from cohortcast.operators.relational import Lookup
 from cohortcast.plans.accounts import ChargeJournal
 from cohortcast.runtime import materialize
-from cohortcast.sources.stored import StoredTable
+from cohortcast.sources.stored import Partition, StoredTable
 from cohortcast.streaming.job import StreamJob
 
 
@@ -53,6 +53,7 @@ class ChargeJob(StreamJob):
     def __init__(self, charges: DataFrame, folder: str):
         super().__init__(charges, folder)
         self._journal = ChargeJournal(self.spark, folder)
+        self._tables.append(self._journal.table)
 
     def update(self, rows: DataFrame, batch: str) -> None:
         self.post(self._journal.admit(rows, batch), batch)
@@ -72,8 +73,8 @@ class CohortRevenue(ChargeJob):
         super().__init__(charges, folder)
         joined = F.to_date("joined_at").alias("joined_date")
         self._cohorts = subscriptions.select("tracking_id", joined, "country", "network_operator")
-        self.totals = StoredTable(self.spark, f"{folder}/totals", partition_by=["joined_year"])
-        self.quarantine = StoredTable(self.spark, f"{folder}/quarantine")
+        self.totals = self._table("totals", "joined_year")
+        self.quarantine = self._table("quarantine")
 
     def post(self, rows: DataFrame, batch: str) -> None:
         charged = self._cohorts.join(rows.select("tracking_id").distinct(), "tracking_id", "left_semi")
@@ -105,8 +106,8 @@ class OperatorBilling(ChargeJob):
     def __init__(self, charges: DataFrame, folder: str, grace: timedelta = timedelta(days=7)):
         super().__init__(charges, folder)
         self._grace = grace
-        self.days = StoredTable(self.spark, f"{folder}/days", partition_by=["charged_year"])
-        self.late = StoredTable(self.spark, f"{folder}/late")
+        self.days = self._table("days", "charged_year")
+        self.late = self._table("late")
 
     def post(self, rows: DataFrame, batch: str) -> None:
         is_late = F.col("received_at") > F.col("charged_at") + F.lit(self._grace)
@@ -136,7 +137,7 @@ class PaymentSpells(ChargeJob):
             raise ValueError("payments are first summed by day, so the gap must be at least one day")
         super().__init__(_tracked_payments(charges), folder)
         self._max_gap = max_gap
-        self.spells = StoredTable(self.spark, f"{folder}/spells", partition_by=["last_paid_month"])
+        self.spells = self._table("spells", "last_paid_month")
 
     def post(self, rows: DataFrame, batch: str) -> None:
         def by_month(spells: DataFrame) -> DataFrame:
@@ -145,10 +146,18 @@ class PaymentSpells(ChargeJob):
         def united(spells: DataFrame) -> DataFrame:
             return by_month(unite_spells(spells, self._max_gap))
 
-        # Spells that ended more than the gap before the batch's first payment cannot change.
-        reach = rows.agg(month_key(F.min("charged_at") - F.lit(self._max_gap))).first()[0]
-        open_months = [month for month in self.spells.partitions() if reach is not None and int(month[0]) >= reach]
-        self.spells.merge(by_month(paying_days(rows)), united, batch, open_months)
+        days = materialize(by_month(paying_days(rows)))
+        self.spells.merge(days, united, batch, self._months_within_reach(days))
+
+    def _months_within_reach(self, days: DataFrame) -> set[Partition]:
+        """The partitions with a spell that can change: one that ended at most the gap before its id's new payments."""
+        reach = F.min("first_paid_at") - F.lit(self._max_gap)
+        stored = self.spells.partitions()
+        if not stored or (earliest := days.agg(month_key(reach)).first()[0]) is None:
+            return set()
+        recent = self.spells.read(month for month in stored if int(month[0]) >= earliest)
+        ids = days.groupBy("tracking_id").agg(reach.alias("reach"))
+        return self.spells.partitions_of(recent.join(ids, "tracking_id").where("last_paid_at >= reach"))
 
     def result(self) -> DataFrame:
         return self.spells.read().select(
@@ -174,8 +183,8 @@ class InitialBilling(StreamJob):
         signups = subscriptions.select("tracking_id", "joined_at", *LEVELS)
         super().__init__(signups.unionByName(_tracked_payments(charges), allowMissingColumns=True), folder)
         self._window = window
-        self.arrivals = StoredTable(self.spark, f"{folder}/arrivals", partition_by=["month"])
-        self.initial_payments = StoredTable(self.spark, f"{folder}/initial_payments", partition_by=["joined_month"])
+        self.arrivals = self._table("arrivals", "month")
+        self.initial_payments = self._table("initial_payments", "joined_month")
 
     def update(self, rows: DataFrame, batch: str) -> None:
         rows = materialize(rows.distinct())
@@ -183,7 +192,9 @@ class InitialBilling(StreamJob):
         self.arrivals.append(rows.withColumn("month", month_key(happened)), batch)
         months = F.array(*map(month_key, (happened - window, happened, happened + window)))
         nearby = self.arrivals.read(self.arrivals.partitions_of(rows.select(F.explode(months).alias("month"))))
-        matches = self._match(signups=rows, payments=nearby).unionByName(self._match(signups=nearby, payments=rows))
+        payers = _tracked_payments(rows).select("tracking_id").distinct()
+        charged = nearby.where(F.col("joined_at").isNotNull()).join(payers, "tracking_id", "left_semi")
+        matches = self._match(signups=rows, payments=nearby).unionByName(self._match(signups=charged, payments=rows))
         self.initial_payments.merge(self._earliest(matches), self._earliest, batch)
 
     def _match(self, signups: DataFrame, payments: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortcast.functions.curves import or_zero
 from cohortcast.sources.filesystem import Folder
+from cohortcast.sources.stored import StoredTable
 
 
 class Inbox:
@@ -33,14 +34,21 @@ class StreamJob(ABC):
     """A stream that updates tables in `folder`, which also holds its checkpoint.
 
     Spark may offer a batch twice after a stop. Each table records the batches it holds in the same commit as their
-    rows, so nothing is lost or doubled.
+    rows, so nothing is lost or doubled. Every `seal_every` batches the tables are sealed, which keeps their files large
+    and their records short.
     """
 
     output_mode = "append"
+    seal_every = 100
 
     def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
-        self._stream, self._checkpoint = stream, f"{folder}/checkpoint"
+        self._stream, self._folder = stream, folder
+        self._tables: list[StoredTable] = []
+
+    def _table(self, name: str, *partition_by: str) -> StoredTable:
+        self._tables.append(StoredTable(self.spark, f"{self._folder}/{name}", partition_by=partition_by))
+        return self._tables[-1]
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: str) -> None:
@@ -59,8 +67,27 @@ class StreamJob(ABC):
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self) -> DataStreamWriter:
-        writer = self._stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", self._checkpoint)
-        return writer.foreachBatch(lambda rows, batch_id: self.update(rows, str(batch_id)))
+        writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply)
+        return writer.option("checkpointLocation", f"{self._folder}/checkpoint")
+
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        batch = str(batch_id)
+        if batch_id % self.seal_every == 0:
+            # Spark will not offer the earlier batches again, but it may be offering this one for the second time.
+            for table in self._tables:
+                if not table.holds(batch):
+                    table.seal()
+        self.update(rows, batch)
+
+
+def _in_spans(rows: DataFrame, arrival: str, steps: int) -> list[DataFrame]:
+    """The rows cut into equal spans of their time of arrival; any without a time come first."""
+    first, last = rows.agg(F.to_date(F.min(arrival)), F.to_date(F.max(arrival))).first()
+    if first is None:
+        return [rows]
+    cuts = [first + (last - first) * step / steps for step in range(1, steps)]
+    before = [F.lit(False), *((F.col(arrival) < cut) | F.isnull(arrival) for cut in cuts), F.lit(True)]
+    return [rows.where(~earlier & until) for earlier, until in pairwise(before)]
 
 
 def backfill(job: StreamJob, history: Mapping[Inbox, tuple[DataFrame, str]], steps: int = 3) -> DataFrame:
@@ -69,13 +96,10 @@ def backfill(job: StreamJob, history: Mapping[Inbox, tuple[DataFrame, str]], ste
     Each inbox is given with its table and the column that tells when a row arrived. The tables are delivered unchanged,
     in `steps` equal spans of time. After each span the job resumes from its checkpoint, catches up and stops.
     """
-    deliveries = []
-    for inbox, (rows, arrival) in history.items():
-        day = F.unix_date(F.to_date(arrival))
-        first, last = rows.agg(or_zero(F.min(day)), or_zero(F.max(day))).first()
-        deliveries.append((inbox, rows, or_zero(F.floor((day - first) * steps / (last - first + 1)))))
-    for step in range(steps):
-        for inbox, rows, step_of_row in deliveries:
-            inbox.deliver(rows.where(step_of_row == step))
+    spans = [_in_spans(rows, arrival, steps) for rows, arrival in history.values()]
+    for deliveries in zip_longest(*spans):
+        for inbox, rows in zip(history, deliveries):
+            if rows is not None:
+                inbox.deliver(rows)
         job.catch_up()
     return job.result()

@@ -8,7 +8,6 @@ from cohortcast.config import DEFAULT_SPEC, Cadence, ModelSpec
 from cohortcast.operators.forecasting import score_rows, segment_keys
 from cohortcast.operators.training import aged_cells, cell_means, cell_totals, fit_curves
 from cohortcast.sources.model_store import ModelStore
-from cohortcast.sources.stored import StoredTable
 from cohortcast.streaming.job import StreamJob
 
 
@@ -21,7 +20,7 @@ class SubscriberScores(StreamJob):
         needed = ["tracking_id", cadence.vintage_column, cadence.first_payment, *segment_keys(model)]
         super().__init__(subscribers.select(*needed), folder)
         self._cadence, self._model, self._priors = cadence, model, priors
-        self.scores = StoredTable(self.spark, f"{folder}/scores")
+        self.scores = self._table("scores")
 
     def update(self, rows: DataFrame, batch: str) -> None:
         self.scores.append(score_rows(rows, self._model, self._priors, self._cadence), batch)

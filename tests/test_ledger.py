@@ -2,7 +2,7 @@ from datetime import date
 
 from cohortcast import schemas
 from cohortcast.config import DAILY, WEEKLY
-from cohortcast.operators.ledger import ledger_extract, train_daily_curves
+from cohortcast.operators.ledger import first_payments, ledger_extract, train_daily_curves
 from cohortcast.operators.models import model_points
 from cohortcast.operators.training import train_curves
 from tests.support import assert_same_rows, charge, frame, rows_of, subscription
@@ -40,3 +40,9 @@ def test_training_from_the_ledger_equals_training_on_its_wide_daily_extract(spar
 def test_those_who_join_after_the_last_known_day_carry_no_weight(spark):
     ledger = frame(spark, schemas.SUBSCRIPTIONS, SUBSCRIPTIONS), frame(spark, schemas.CHARGES, CHARGES)
     assert set(rows_of(model_points(train_daily_curves(*ledger, date(2020, 12, 31))), "rate", "weight")) == {(0, 0)}
+
+
+def test_the_first_payment_is_unknown_for_those_who_join_after_the_last_known_day(spark):
+    ledger = frame(spark, schemas.SUBSCRIPTIONS, SUBSCRIPTIONS[:2]), frame(spark, schemas.CHARGES, CHARGES)
+    scoring = first_payments(*ledger, DAILY, date(2021, 1, 1))
+    assert rows_of(scoring, "joined_day", "day01") == [(20210101, 2.0), (20210102, None)]

@@ -51,6 +51,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert values_of(table, [(2,), (9,)]) == [21]
 
 
+def test_sealing_folds_the_named_batches_and_nothing_else(spark, table):
+    for value in (2, 3):
+        table.append(numbers(spark, value), batch=str(value))
+    table.seal()
+    assert (values_of(table), table.batches()) == ([1, 2, 3, 11], [])
+    assert table.unused_folders() == [f"{table.path}/version={number}" for number in (2, 3)]
+
+
 def test_a_table_can_be_found_without_knowing_its_layout(spark, folder):
     StoredTable(spark, folder, COMMA_TEXT, partition_by=["ten"]).replace(numbers(spark, 7, 17))
     assert rows_of(StoredTable.find(spark, folder).read()) == [(7, 0), (17, 1)]

@@ -73,17 +73,34 @@ def test_a_batch_that_is_offered_again_after_its_commit_changes_nothing(spark, f
     assert rows_of(job.result(), "attempts", "revenue") == [(1, 2.0)]
 
 
+def test_sealing_between_batches_loses_and_doubles_nothing(spark, folder, inbox):
+    class SealedOften(OperatorBilling):
+        seal_every = 2
+
+    stream, deliver = inbox(schemas.CHARGES)
+    charges = [charge(number, "a", "2021-03-01", 1.0, received="2021-03-10") for number in range(3)]
+    for one in charges[:2]:
+        deliver(one)
+        SealedOften(stream, folder).catch_up()
+    deliver(*charges)
+    job = stop_and_resume(lambda: SealedOften(stream, folder), "late")
+    assert rows_of(job.result(), "late_charges") == [(3,)]
+    assert rows_of(job.late.read(), "charge_id") == [(0,), (1,), (2,)]
+    assert (job.late.batches(), len(job.late.data_folders())) == (["2"], 2)
+
+
 def test_a_late_payment_unites_two_spells_and_leaves_old_ones_unwritten(spark, folder, inbox):
     stream, deliver = inbox(schemas.CHARGES)
     deliver(*(charge(at, "a", day, 1.0) for at, day in enumerate(["2020-06-01", "2021-01-01", "2021-03-12"])))
     first_run = PaymentSpells(stream, folder)
     first_run.catch_up()
     assert first_run.result().count() == 3
-    deliver(charge(9, "a", "2021-02-05", 4.0))
+    deliver(charge(9, "a", "2021-02-05", 4.0), charge(8, "very late", "2020-01-01", 1.0))
     job = stop_and_resume(lambda: PaymentSpells(stream, folder), "spells")
     assert rows_of(job.result()) == [
         ("a", date(2020, 6, 1), date(2020, 6, 1), 1, 1.0),
         ("a", date(2021, 1, 1), date(2021, 3, 12), 3, 6.0),
+        ("very late", date(2020, 1, 1), date(2020, 1, 1), 1, 1.0),
     ]
     assert f"{folder}/spells/version=1/last_paid_month=202006" in job.spells.data_folders()
 
