@@ -27,22 +27,23 @@ FOLD = ("as_of",)
 
 
 def _fold_totals(subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec) -> DataFrame:
-    joined, as_of = F.col("joined_date"), F.col("as_of")
-    subscribers = subscribers.where(joined <= max(days))
-    if spec.shift_late_bills:
-        # Shifting must follow the cut, or payments from a fold's future would move into its past.
-        rows = for_each(subscribers, "as_of", days).where(joined <= as_of)
-        return cell_totals(rows, cadence, spec, FOLD, shifted_payments(cadence, periods_begun(as_of, joined, cadence)))
-    # Rows that had begun equally many periods at each of the days are cut alike: sum them once, then cut the sums.
+    """Cell totals per fold. Rows that had begun equally many periods at each of the days are summed together, once."""
+    joined = F.col("joined_date")
     begun = F.array(*(periods_begun(F.lit(day), joined, cadence) for day in days))
+    rows = subscribers.where(joined <= max(days)).withColumn("begun_by_fold", begun)
+
+    def per_fold(totals: DataFrame) -> DataFrame:
+        folds = totals.select("*", F.posexplode_outer("begun_by_fold").alias("fold", "begun"))
+        return folds.where("begun > 0").withColumn("as_of", F.get(F.lit(list(days)), "fold"))
+
+    if spec.shift_late_bills:
+        # Here the rows themselves must be cut first, or payments from a fold's future would shift into its past.
+        cuts = rows.withColumn("cut", F.explode_outer(F.array_remove(F.array_distinct("begun_by_fold"), 0)))
+        totals = cell_totals(cuts, cadence, spec, ["begun_by_fold", "cut"], shifted_payments(cadence, F.col("cut")))
+        return per_fold(totals).where("begun = cut")
     known = F.greatest(F.col("begun") - F.col("block"), F.lit(0))
-    return (
-        cell_totals(subscribers.withColumn("begun_by_fold", begun), cadence, spec, ["begun_by_fold"])
-        .select("*", F.posexplode_outer("begun_by_fold").alias("fold", "begun"))
-        .where("begun > 0")
-        .withColumn("as_of", F.get(F.lit(list(days)), "fold"))
-        .withColumns({sums: F.slice(sums, 1, known) for sums in ("paid", "observed")})
-    )
+    totals = per_fold(cell_totals(rows, cadence, spec, ["begun_by_fold"]))
+    return totals.withColumns({sums: F.slice(sums, 1, known) for sums in ("paid", "observed")})
 
 
 def fold_cells(

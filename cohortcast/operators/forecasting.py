@@ -104,6 +104,7 @@ class ScoringSet:
     Args:
         grain: The finest keys that reports will group by; they must include the region and the model's levels.
         scope: Columns that separate independent sets, such as backtest folds. Ids pool only within a set.
+        keep_rows: Whether `rows` will be read again. If marking them takes a shuffle, they are then computed only once.
 
     Attributes:
         rows: The subscribers with `first_amount` (null read as 0), `pooled_id` (null unless the id repeats) and
@@ -112,14 +113,19 @@ class ScoringSet:
     """
 
     def __init__(
-        self, subscribers: DataFrame, cadence: Cadence, grain: Sequence[str] = SEGMENT_KEYS, scope: Sequence[str] = ()
+        self,
+        subscribers: DataFrame,
+        cadence: Cadence,
+        grain: Sequence[str] = SEGMENT_KEYS,
+        scope: Sequence[str] = (),
+        keep_rows: bool = False,
     ):
         self.cadence, self.scope = cadence, list(scope)
         first_amount = or_zero(cadence.first_payment)
         is_pooled = all_known(["id_rows", "tracking_id"])
+        repeated = repeated_ids(subscribers, scope)
         self.rows = (
-            repeated_ids(subscribers, scope)
-            .join_to(subscribers)
+            repeated.join_to(subscribers)
             .withColumnRenamed(cadence.vintage_column, "vintage")
             .withColumns(
                 {
@@ -130,6 +136,8 @@ class ScoringSet:
             )
             .drop("id_rows")
         )
+        if keep_rows and not repeated.is_small:
+            self.rows = materialize(self.rows)
         self.groups = materialize(
             self.rows.groupBy(*scope, *grain, "pooled_id").agg(
                 F.count("*").alias("row_count"),

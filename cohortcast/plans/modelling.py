@@ -96,7 +96,8 @@ def predict(
         require_unique(priors, "region")
     if not pool_repeated_ids:
         require_unique(checked, "tracking_id")
-    forecast = Forecast(ScoringSet(checked, cadence, segment_keys(model, *COHORT_KEYS)), model, priors)
+    scoring = ScoringSet(checked, cadence, segment_keys(model, *COHORT_KEYS), keep_rows=True)
+    forecast = Forecast(scoring, model, priors)
     ForecastOutputs(spark, output, cadence).forecast.replace(forecast.wide())
     return forecast
 

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from cohortcast.cli import reports
+from cohortcast.runtime import run_all
 from tests.support import assert_same_rows, connect
 
 REPORTS = reports()
@@ -22,10 +23,16 @@ def check(spark, name, tables):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_sql(spark, name, tables):
-    check(spark, name, tables)
+def test_report_matches_its_sql(spark, name, sample_tables, odd_tables):
+    run_all(
+        spark,
+        lambda: check(spark, name, sample_tables),
+        lambda: check(spark, name, odd_tables),
+    )
 
 
-@pytest.mark.parametrize("name", ["segment_value", "score_staged_files", "value_at_join_day", "repeated_id_quarantine"])
+@pytest.mark.parametrize(
+    "name", ["segment_value", "forecast_monthly", "score_staged_files", "value_at_join_day", "repeated_id_quarantine"]
+)
 def test_lookups_too_large_to_broadcast_give_the_same_report(spark, name, odd_tables, large_lookups):
     check(spark, name, odd_tables)
