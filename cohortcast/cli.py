@@ -17,6 +17,7 @@ from cohortcast import schemas
 from cohortcast.config import (
     CADENCES,
     DEFAULT_MODEL_NAME,
+    DEFAULT_SPEC,
     ESTIMATORS,
     LEVELS,
     SERVED_CADENCES,
@@ -33,6 +34,7 @@ from cohortcast.plans.modelling import (
     predict,
     score_files,
     train,
+    train_learned,
     training_columns,
     write_acquisition_report,
 )
@@ -89,6 +91,14 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     train(subscribers, args.model_folder, args.cadence, args.model_name, args.run_week, spec)
 
 
+def _train_learned(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train curves whose blend weights are learned from the data, and store them with their own priors."""
+    subscribers = read_input(spark, args.input, training_columns(args.cadence, DEFAULT_SPEC), keep=["region"])
+    store = ModelStore(spark, args.model_folder, args.model_version)
+    train_learned(subscribers, _priors(spark, args.priors, args.cadence), store, args.cadence, args.run_week)
+    print(f"predict with --priors {store.priors(args.cadence, args.run_week).path}")
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast subscribers with a stored model; write the forecast, catalog, curves, totals and segment values."""
     levels = model_levels(ModelStore(spark, args.model_folder, args.model_version).load(args.cadence, args.run_week))
@@ -250,6 +260,7 @@ _COMMANDS = {
         "input model_folder cadence --model-name --run-week --levels --multipliers --estimator --age-column "
         "--shift-late-bills --keep-all-segments",
     ),
+    "train-learned": (_train_learned, "input model_folder cadence model_version --run-week --priors"),
     "predict": (
         _predict,
         "input output model_folder cadence model_version --run-week --priors --costs --reject-repeated-ids",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortcast import schemas
 from cohortcast.config import COHORT_KEYS, DEFAULT_MODEL_NAME, DEFAULT_SPEC, SERVED_CADENCES, Cadence, ModelSpec
+from cohortcast.learning.credibility import credible_curves, learned_model
 from cohortcast.operators import reports, staged_lines
 from cohortcast.operators.acquisition import acquisition_report
 from cohortcast.operators.extracts import require_identity
@@ -72,6 +73,17 @@ def train(
     return store.save(train_curves(checked, cadence, spec), cadence, run_week)
 
 
+def train_learned(
+    subscribers: DataFrame, priors: DataFrame | None, store: ModelStore, cadence: Cadence, run_week: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Store a model whose weights are learned from the data, and the priors to `predict` with. Returns both."""
+    checked = schemas.conform(subscribers, training_columns(cadence, DEFAULT_SPEC), keep=["region"])
+    experts = schemas.no_rows(store.spark, schemas.priors(cadence)) if priors is None else priors
+    model, regional = learned_model(credible_curves(checked, experts, cadence), cadence)
+    regional = store.priors(cadence, run_week).replace(regional)
+    return store.save(model, cadence, run_week), regional
+
+
 def predict(
     subscribers: DataFrame,
     output: str,

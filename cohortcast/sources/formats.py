@@ -30,7 +30,7 @@ def delimited(separator: str, compression: str = "none") -> FileFormat:
             **layout,
             "mode": "FAILFAST",
             "enforceSchema": "false",
-            # Line breaks may stand inside quotes. Each file is then read by one task, as one task wrote it.
+            # Line breaks may stand inside quotes. A file can then not be split, so the writer keeps files small.
             "multiLine": "true",
             "lineSep": "\n",
             # An empty field is null in any case. Naming a non-character here keeps "" as empty text.
@@ -39,6 +39,7 @@ def delimited(separator: str, compression: str = "none") -> FileFormat:
         write_options={
             **layout,
             "compression": compression,
+            "maxRecordsPerFile": "1000000",
             "lineSep": "\n",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",

@@ -21,9 +21,15 @@ class ModelStore:
     folder: str
     name: str = DEFAULT_MODEL_NAME
 
+    def _path(self, cadence: Cadence, run_week: int | None) -> str:
+        return f"{self.folder}/{self.name}/{run_week or 'current'}/{cadence.name}"
+
     def _table(self, cadence: Cadence, run_week: int | None) -> StoredTable:
-        path = f"{self.folder}/{self.name}/{run_week or 'current'}/{cadence.name}"
-        return StoredTable(self.spark, path, partition_by=["depth"])
+        return StoredTable(self.spark, self._path(cadence, run_week), partition_by=["depth"])
+
+    def priors(self, cadence: Cadence, run_week: int | None = None) -> StoredTable:
+        """The regional curves that go with a model of learned weights, beside it in `<cadence>-priors`."""
+        return StoredTable(self.spark, f"{self._path(cadence, run_week)}-priors")
 
     def save(self, model: DataFrame, cadence: Cadence, run_week: int | None = None) -> DataFrame:
         """Store a model in one step, and return it as read back."""

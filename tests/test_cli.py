@@ -65,3 +65,14 @@ def test_a_stream_command_catches_up_and_stops(spark, folder, odd_tables):
     run(f"stream-billing {folder}/inbox {folder}/billing")
     counted = StoredTable.find(spark, f"{folder}/billing/days").read().selectExpr("sum(attempts + late_charges)")
     assert counted.first()[0] == charges.distinct().count()
+
+
+def test_a_model_with_learned_weights_forecasts_like_any_other(spark, folder, sample_tables, capsys):
+    source = f"{sample_tables}/monthly_subscribers.parquet"
+    run(f"train-learned {source} {folder}/models month learned")
+    with_priors = capsys.readouterr().out.removeprefix("predict with")
+    run(f"predict {source} {folder} {folder}/models month learned {with_priors}")
+    forecast = ForecastOutputs(spark, folder, MONTHLY).forecast.read()
+    actual = spark.read.parquet(source).where("month01 + month02 IS NOT NULL")
+    predicted, paid = (rows.selectExpr("sum(month02) / sum(month01)").first()[0] for rows in (forecast, actual))
+    assert predicted == pytest.approx(paid, rel=0.05)
