@@ -8,7 +8,7 @@ with one pass over the aggregated advertisers per step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,10 @@ from cohortcast.operators.relational import join_null_safe, stack
 from cohortcast.runtime import materialize
 
 SHARED_FACTORS = ("country", "periodicity")
-MAX_SHARED_EFFECTS = 1000
+# The shared effects are one vector that travels with every task, like the coefficients of an MLlib model.
+MAX_SHARED_EFFECTS = 200_000
+# Up to this many, their curvature is summed as a matrix. Beyond it, each step takes several passes instead.
+MAX_DENSE_EFFECTS = 1000
 _MAX_STEPS = 100
 _TOLERANCE = 1e-4
 _EFFECTS = "factor string, factor_value string, subscriptions bigint, cancelled bigint"
@@ -40,26 +43,69 @@ def _advertiser_effects(advertisers: pd.DataFrame, shared: np.ndarray) -> tuple[
     return effects, owners, slots, unadjusted * np.exp(effects[owners])
 
 
-def _newton_sums(advertisers: DataFrame, shared: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Over all advertisers: their part of the objective, expected cancellations per shared slot, and the curvature."""
-    size = len(shared)
+def _sum_over(advertisers: DataFrame, terms_of: Callable[[pd.DataFrame], np.ndarray], length: int) -> np.ndarray:
+    """The sum of one vector per batch of advertisers, added up by Spark."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            effects, owners, slots, expected = _advertiser_effects(batch, shared)
-            by_slot, curvature = np.zeros((len(batch), size)), np.zeros((size, size))
-            np.add.at(by_slot, (owners[:, None], slots), expected[:, None])
-            np.add.at(curvature, (slots[:, :, None], slots[:, None, :]), expected[:, None, None])
-            curvature -= by_slot.T @ (by_slot / (by_slot[:, :1] + 1))
-            objective = batch["cancelled"].to_numpy() @ effects - expected.sum() - effects @ effects / 2
-            terms = np.concatenate([[objective], by_slot.sum(axis=0), curvature.ravel()])
+        for terms in map(terms_of, batches):
             yield pd.DataFrame({"position": np.flatnonzero(terms), "term": terms[terms != 0]})
 
-    sums = np.zeros(1 + size + size * size)
-    terms = advertisers.mapInPandas(partial_sums, "position bigint, term double")
-    for position, total in terms.groupBy("position").sum("term").collect():
+    sums = np.zeros(length)
+    partials = advertisers.mapInPandas(partial_sums, "position bigint, term double")
+    for position, total in partials.groupBy("position").sum("term").collect():
         sums[position] = total
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+    return sums
+
+
+def _per_slot(slots: np.ndarray, per_cell: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(slots.ravel(), np.repeat(per_cell, slots.shape[1]), size)
+
+
+def _newton_sums(advertisers: DataFrame, shared: np.ndarray) -> tuple[float, np.ndarray, np.ndarray | None]:
+    """The advertisers' part of the objective, the cancellations expected per slot and, if small, the curvature."""
+    size = len(shared)
+    is_dense = size <= MAX_DENSE_EFFECTS
+
+    def terms_of(batch: pd.DataFrame) -> np.ndarray:
+        effects, owners, slots, expected = _advertiser_effects(batch, shared)
+        objective = batch["cancelled"].to_numpy() @ effects - expected.sum() - effects @ effects / 2
+        terms = np.append(objective, _per_slot(slots, expected, size))
+        if not is_dense:
+            return terms
+        by_slot, curvature = np.zeros((len(batch), size)), np.zeros((size, size))
+        np.add.at(by_slot, (owners[:, None], slots), expected[:, None])
+        np.add.at(curvature, (slots[:, :, None], slots[:, None, :]), expected[:, None, None])
+        return np.append(terms, curvature - by_slot.T @ (by_slot / (by_slot[:, :1] + 1)))
+
+    sums = _sum_over(advertisers, terms_of, 1 + size + is_dense * size * size)
+    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size) if is_dense else None
+
+
+def _curvature_times(advertisers: DataFrame, shared: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    def terms_of(batch: pd.DataFrame) -> np.ndarray:
+        _, owners, slots, expected = _advertiser_effects(batch, shared)
+        shifts = direction[slots].sum(axis=1)
+        absorbed = np.bincount(owners, expected * shifts) / (np.bincount(owners, expected) + 1)
+        return _per_slot(slots, expected * (shifts - absorbed[owners]), len(shared))
+
+    return _sum_over(advertisers, terms_of, len(shared))
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve `times(x) = target` without the matrix, preconditioned by an estimate of its diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    for _ in range(_MAX_STEPS):
+        if error <= first_error * _TOLERANCE**2:
+            break
+        product = times(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return solution
 
 
 def _fit_shared(advertisers: DataFrame, cancelled: np.ndarray, days: int) -> np.ndarray:
@@ -69,13 +115,21 @@ def _fit_shared(advertisers: DataFrame, cancelled: np.ndarray, days: int) -> np.
         return np.where(penalized, 0, -np.inf)
     shared, step = np.where(penalized, 0, np.log(cancelled[0] / days)), np.zeros(len(cancelled))
     best = -np.inf
+
+    def penalized_curvature_times(direction: np.ndarray) -> np.ndarray:
+        return _curvature_times(advertisers, shared, direction) + penalized * direction
+
     for _ in range(_MAX_STEPS):
         trial = shared + step
         objective, expected, curvature = _newton_sums(advertisers, trial)
         objective += cancelled @ trial - trial[penalized] @ trial[penalized] / 2
         if objective >= best:
             shared, best = trial, objective
-            step = np.linalg.solve(curvature + np.diag(penalized), cancelled - expected - penalized * shared)
+            slope = cancelled - expected - penalized * shared
+            if curvature is None:
+                step = _conjugate_gradients(penalized_curvature_times, slope, expected + penalized)
+            else:
+                step = np.linalg.solve(curvature + np.diag(penalized), slope)
         else:
             step /= 2
         if np.abs(step).max() < _TOLERANCE:

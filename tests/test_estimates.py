@@ -189,6 +189,12 @@ def test_cancellation_hazard_equals_a_dense_newton_fit(spark, tables):
     np.testing.assert_array_equal(fitted[["subscriptions", "cancelled"]].T, [x.sum(axis=0), terms.is_cancelled @ x])
 
 
+def test_the_hazard_is_the_same_without_a_dense_curvature(spark, odd_tables, monkeypatch):
+    dense = rows_of(estimates.learn_cancellation_hazard(spark, odd_tables))
+    monkeypatch.setattr("cohortcast.learning.hazard.MAX_DENSE_EFFECTS", 0)
+    assert rows_of(estimates.learn_cancellation_hazard(spark, odd_tables)) == [pytest.approx(row) for row in dense]
+
+
 def test_without_a_cancellation_the_hazard_is_zero(spark):
     terms = subscription_terms(frame(spark, schemas.SUBSCRIPTIONS, [subscription("a", "2021-01-01")]), date(2021, 2, 1))
     multipliers = dict(rows_of(cancellation_hazard(terms), "factor", "multiplier"))
