@@ -21,6 +21,13 @@ class Folder:
     def _locate(self, name: str) -> Any:
         return self._to_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with its file system."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
+
     def create(self) -> None:
         self._files.mkdirs(self._locate(""))
 
