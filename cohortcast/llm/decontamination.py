@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.relational import join_spread
+from cohortcast.llm.relational import join_spread, sieved
 from cohortcast.llm.workspace import stored
 
 # English words that are read as numbers.
@@ -44,8 +44,6 @@ _TOKEN = r"[0-9]+(?:[.,:/][0-9]+)*|[\p{L}\p{M}\p{N}]+"
 # A token is held as the hash of its lower-case form, with its kind in the two lowest bits.
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _KIND_BITS = 3
-# The Bloom filter of benchmark windows has at most this many 64-bit words, however large the benchmark.
-_SIEVE_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -84,7 +82,7 @@ def find_occurrences(
     """
     items = _item_windows(benchmark, rule)
     windows = _windows(documents, F.col(key), text, rule)
-    keyed = windows.withColumn("window", _window_key(rule)).join(F.broadcast(_sieve(items)), _passes_sieve(), "left_semi")
+    keyed = sieved(windows.withColumn("window", _window_key(rule)), items, ["window"])
     suspects = stored(keyed.select("id", "start", "window", _window_tokens(rule).alias("tokens")), "suspect-windows")
     matches = join_spread(suspects, items, ["window"], ["id"])
 
@@ -201,23 +199,6 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     return stored(windows, "benchmark-windows")
 
 
-def _sieve_bits() -> tuple[Column, Column]:
-    """The word of the Bloom filter that a window falls in, and its three bits there."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {shift}) & 63))" for shift in (40, 46, 52))
-    return F.pmod("window", F.lit(_SIEVE_WORDS)), F.expr(bits)
-
-
-def _sieve(items: DataFrame) -> DataFrame:
-    """A Bloom filter that lets every benchmark window through, and spares nearly all others the shuffle."""
-    word, bits = _sieve_bits()
-    return items.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
-
-
-def _passes_sieve() -> Column:
-    word, bits = _sieve_bits()
-    return (F.col("sieve_word") == word) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
-
-
 def _judged(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Align the tokens of each occurrence with the item's, and measure how much matches and how consistently."""
     ours, theirs = F.transform("tokens", _value), F.transform("item_tokens", _value)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortcast.llm.relational import join_spread
+from cohortcast.llm.relational import join_spread, sieved
 from cohortcast.llm.texts import SPACE_CLASS
 from cohortcast.llm.workspace import Workspace, settings, stored
 from cohortcast.sources.stored import StoredTable
@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+_LOCATION = ["file", "position"]
 # Every run of white space but a lone space, which is by far the most common and needs no replacing.
 _UNEVEN_SPACE = rf"[{SPACE_CLASS}](?:[{SPACE_CLASS}]+|(?<! ))"
 
@@ -132,7 +133,7 @@ class ExactDedupStream:
             marked = work.table(marked)
             originals = work.table(self._fetched(witnesses).select("digest", "hits", F.col("text").alias("original")))
             hits = self._fetched(marked.where("hits > 1").drop("hits"))
-            compared = join_spread(hits, originals, ["digest"], ["file", "position"], "left", counts="hits")
+            compared = join_spread(hits, originals, ["digest"], _LOCATION, "left", counts="hits")
             checked = compared.select("id", "digest", F.nullif("text", "original").alias("variant"))
             firsts = marked.where("hits IS NULL").selectExpr("id", "digest", "CAST(NULL AS STRING) AS variant")
             self._sightings.append(firsts.unionByName(checked), batch=str(batch))
@@ -143,4 +144,5 @@ class ExactDedupStream:
         if not names:
             return locations.withColumn("text", F.lit(""))
         contents = self._located(locations.sparkSession.read.schema(self._schema).parquet(*(row[0] for row in names)))
-        return locations.join(contents.drop("id"), ["file", "position"]).withColumn("text", normalized(F.col("text")))
+        wanted = sieved(contents.drop("id"), locations, _LOCATION)
+        return locations.hint("merge").join(wanted, _LOCATION).withColumn("text", normalized(F.col("text")))

@@ -123,7 +123,8 @@ class LineIndex:
         return [*levels, arriving] if arriving else levels
 
     def _without(self, rows: DataFrame, losses: DataFrame) -> DataFrame:
-        rows = rows.join(losses, "id", "left").withColumn("lines", self._lines())
+        # The losses grow with the batch, and their files are far smaller than they are, so they are never broadcast.
+        rows = rows.join(losses.hint("merge"), "id", "left").withColumn("lines", self._lines())
         kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("lost", self._hash(line)), F.lit(False)))
         return unpacked(
             rows.withColumn("kept", F.when(F.isnull("lost"), F.col("lines")).otherwise(kept)),
