@@ -121,12 +121,16 @@ class _PathTree:
         return self.gain[path] > 0 and not is_loose and not (path.tag in BOXES and path.depth == 1 and path.elements == 1)
 
     def smoothed(self, total: Callable[[TagPath], float]) -> dict[TagPath, float]:
-        """Each path's ratio of `total` to the root of its blocks, pooled up the tree and handed back down."""
+        """Each path's ratio, pooled up the tree and handed back down.
+
+        The ratio sets `total` against how many blocks and parents it is scattered over, as reader comments are. Taking
+        a root of that number lets a long article of short paragraphs still outweigh one long notice.
+        """
         pooled = dict.fromkeys(self._paths, 0.0)
         link_lists = {path for path in self._paths if 2 * path.link_chars > path.chars and path.tag not in HEADINGS}
         for path in reversed(self._paths[1:]):
             if path.blocks and path not in link_lists:
-                pooled[path] += self.gain[path] * total(path) / path.blocks**0.25
+                pooled[path] += self.gain[path] * total(path) / (path.blocks * max(path.parent.elements, 1)) ** 0.25
             pooled[path.parent] += self._leak(path) * pooled[path]
         smooth = dict(pooled)
         for path in self._paths[1:]:
