@@ -34,7 +34,7 @@ FURNITURE_WORDS = frozenset(
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article content entry intro lead main para paragraph post quote standfirst story".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -184,7 +184,7 @@ class Page:
             self._open_tags[self._stack.pop().tag] -= 1
 
     def _step(self, parent: TagPath, tag: str, traits: Traits) -> TagPath:
-        is_single = tag in BOXES and not traits.name and parent.depth < _LAYOUT_DEPTH
+        is_single = tag in BOXES and tag != "section" and not traits.name and parent.depth < _LAYOUT_DEPTH
         key = (parent, tag, traits, len(self.paths) if is_single else 0)
         if key not in self._known:
             self._known[key] = TagPath(tag, traits, parent, parent.depth + (tag in BOXES))

@@ -23,14 +23,14 @@ from cohortcast.llm.html_blocks import BOXES, FURNITURE, HEADINGS, Page, TagPath
 PUNCTUATION = re.compile("[.,;:!?…،؛؟।。、，；：！？]")
 
 # How much more text counts inside an article element, inside a box named like an article, and beside the headline.
-_ARTICLE_GAIN, _NAME_GAIN, _HEADLINE_GAIN = 20.0, 3.0, 4.0
+_GAINS = {"element": 20.0, "name": 3.0, "headline": 4.0}
 # The share of a ratio that is passed out of a box to its surroundings.
 _BOX_LEAK = 0.1
 # The headline may stand this many blocks before the article's first.
 _HEADLINE_REACH = 3
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.4) -> DataFrame:
     """Add each page's `main_text` as `text`, replacing a column of that name. Nothing is shuffled.
 
     Null, empty and contentless pages get an empty text. Every row is treated on its own, whatever its other columns
@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
     return pages.withColumn("text", F.arrow_udf(extract, "string")(F.col(html).cast("binary")))
 
 
-def main_text(html: str, threshold: float = 0.3) -> str:
+def main_text(html: str, threshold: float = 0.4) -> str:
     """The blocks whose paths score at least `threshold` times the page's best, joined by line feeds in page order.
 
     Character references are decoded, and white space within a block becomes one space.
@@ -84,41 +84,38 @@ class _PathTree:
             if path.tag in ("h1", "main") or path in self._landmarks:
                 self._landmarks.update((path, path.parent))
 
-        headed = {path.parent for path in paths if path.tag == "h1" and not path.link_chars}
+        self._headed = {path.parent for path in paths if path.tag == "h1" and not path.link_chars} - {root}
+        self._signs: dict[TagPath, frozenset[str]] = {root: frozenset()}
         self.gain = {root: 1.0}
-        self._in_article: set[TagPath] = set()
-        named: set[TagPath] = set()
         for path in paths[1:]:
-            gain = 0.0 if self._is_furniture(path) else self.gain[path.parent]
-            if path.parent in self._in_article or path.tag == "article":
-                gain *= 1.0 if path.parent in self._in_article else _ARTICLE_GAIN
-                self._in_article.add(path)
-            if path.parent in named or path.tag == "main" or path.traits.is_article:
-                gain *= 1.0 if path.parent in named else _NAME_GAIN
-                named.add(path)
-            is_first_headed = path in headed and gain < _ARTICLE_GAIN * _NAME_GAIN * _HEADLINE_GAIN
-            self.gain[path] = gain * _HEADLINE_GAIN if is_first_headed else gain
+            is_named = path.tag == "main" or path.traits.is_article
+            own = {"element": path.tag == "article", "name": is_named, "headline": path in self._headed}
+            signs = self._signs[path] = self._signs[path.parent].union(filter(own.get, own))
+            counts = self.gain[path.parent] and not self._is_furniture(path)
+            self.gain[path] = math.prod(map(_GAINS.get, signs)) if counts else 0.0
+
+        # Some sites write every paragraph as a box of its own that holds nothing but text.
+        bare = [path.parent for path in paths if path.tag == "#text" and self._chars[path] == self._chars[path.parent]]
+        plain = [box for box in bare if box.depth > 1 and not box.traits.name]
+        siblings = Counter(box.parent for box in plain)
+        self._paragraph_boxes = {box for box in plain if siblings[box.parent] > 2}
 
     def _is_furniture(self, path: TagPath) -> bool:
         """Whether a path is marked as furniture, and is not just a wrapper around the article or its headline."""
         if path.tag not in FURNITURE and not path.traits.is_furniture:
             return False
-        if path in self._landmarks and path.parent in self._in_article:
+        if path in self._landmarks and "element" in self._signs[path.parent]:
             return False
         holds_most = 2 * self._chars[path] > self._chars[self._paths[0]]
         if path.tag == "form":
             return not (holds_most and (path in self._landmarks or not self._landmarks and self._chars[path] > 500))
         return path.tag in FURNITURE or not (holds_most and path in self._landmarks)
 
-    def _leak(self, path: TagPath) -> float:
+    def _is_open(self, path: TagPath) -> bool:
         """Boxes hold their ratios in, unless they are parts of an article or repeat like paragraphs."""
-        is_open = path.tag not in BOXES or path.parent in self._in_article or path.elements > 2
-        return 1.0 if is_open else _BOX_LEAK
-
-    def _inherits(self, path: TagPath) -> bool:
-        """Furniture, the page's top boxes and loose text in a box gain nothing from their surroundings."""
-        is_loose = path.tag == "#text" and path.parent.tag in ("div", "section", "center")
-        return self.gain[path] > 0 and not is_loose and not (path.tag in BOXES and path.depth == 1 and path.elements == 1)
+        if path.tag not in BOXES or "element" in self._signs[path.parent] or path in self._paragraph_boxes:
+            return True
+        return path.elements > 2 or (path.parent in self._headed and not path.traits.name)
 
     def smoothed(self, total: Callable[[TagPath], float]) -> dict[TagPath, float]:
         """Each path's ratio, pooled up the tree and handed back down.
@@ -128,14 +125,23 @@ class _PathTree:
         """
         pooled = dict.fromkeys(self._paths, 0.0)
         link_lists = {path for path in self._paths if 2 * path.link_chars > path.chars and path.tag not in HEADINGS}
+        paragraphs: Counter[TagPath] = Counter()
         for path in reversed(self._paths[1:]):
             if path.blocks and path not in link_lists:
                 pooled[path] += self.gain[path] * total(path) / (path.blocks * max(path.parent.elements, 1)) ** 0.25
-            pooled[path.parent] += self._leak(path) * pooled[path]
+            pooled[path.parent] += pooled[path] if self._is_open(path) else _BOX_LEAK * pooled[path]
+            paragraphs[path.parent] += pooled[path] if path.tag == "p" else paragraphs[path]
         smooth = dict(pooled)
         for path in self._paths[1:]:
-            if self._inherits(path):
-                smooth[path] = max(pooled[path], smooth[path.parent])
-            elif path.tag == "#text" and self.gain[path]:
-                smooth[path] = pooled[path.parent]
+            box = path.parent
+            if path.tag == "#text" and _is_plain(box) and paragraphs[box.parent] > pooled[box]:
+                # Loose text in a box among real paragraphs is an insert, and has to stand on its own.
+                smooth[path] = pooled[box]
+            elif self.gain[path] and not (_is_plain(path) and path.depth == 1 and path.elements == 1):
+                smooth[path] = max(pooled[path], smooth[box])
         return smooth | dict.fromkeys(link_lists, 0.0)
+
+
+def _is_plain(path: TagPath) -> bool:
+    """Whether a path ends in a box that nothing marks as part of an article."""
+    return path.tag in ("div", "section", "center") and not path.traits.is_article

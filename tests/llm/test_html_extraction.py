@@ -31,6 +31,11 @@ LAYOUTS = {
         {f"<article><p>{COMMENT}</p></article>" * 30}<form><label>Name</label></form></section></article>""",
     "unnamed comments": f"""<div class="x1"><h1>Flood</h1>{BODY}</div>
         <div class="x2">{f'<div class="x3"><b>Reader</b><p>{COMMENT}</p></div>' * 5}</div>""",
+    "boxes as paragraphs": f"""<div class="a1">{NOTICE}</div>
+        <div class="b2">{"".join(f"<div>{block}</div>" for block in ARTICLE.splitlines())}</div>""",
+    "unnamed parts": f"""<div class="a1"><h1>Flood</h1><div>{BODY.removesuffix("<p>End.</p>")}</div>
+        <div><p>End.</p></div></div><div class="b2"><p>{NOTICE}</p></div>""",
+    "no boxes": f'<div class="a1"><p>{NOTICE}</p></div>{MENU.replace("ul", "ol")}<h1>Flood</h1>{BODY}',
     "form around all": f"<form><div>{MENU}</div><div><h1>Flood</h1>{BODY}</div></form>",
     "clutter inside": f"""<article><h1>Flood</h1><div class="ad-slot"><p>{NOTICE}</p></div><script>x="<p>no</p>"</script>
         {BODY}<p hidden>{NOTICE}</p><button>Share</button><!-- <p>{NOTICE}</p> --><div>{MENU}</div></article>""",
