@@ -61,7 +61,8 @@ class AdditiveModel:
 
     def probability(self, values: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of features."""
-        return _sigmoid(sum((term.table.take(term.cells(values)) for term in self.terms), np.full(len(values), self.intercept)))
+        parts = (term.table.take(term.cells(values)) for term in self.terms)
+        return _sigmoid(sum(parts, np.full(len(values), self.intercept)))
 
     def to_record(self) -> dict:
         """The model as plain values, for JSON."""
@@ -70,7 +71,7 @@ class AdditiveModel:
 
     @classmethod
     def from_record(cls, record: dict) -> AdditiveModel:
-        terms = (Term(tuple(own), tuple(map(np.array, edges)), np.array(table)) for own, edges, table in record["terms"])
+        terms = (Term(tuple(own), tuple(map(np.array, cuts)), np.array(table)) for own, cuts, table in record["terms"])
         return cls(record["intercept"], tuple(terms))
 
     @classmethod

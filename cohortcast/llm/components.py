@@ -20,7 +20,9 @@ from cohortcast.llm.texts import scramble
 from cohortcast.llm.workspace import Workspace
 
 
-def connected_components(links: DataFrame, work: Workspace, links_per_task: int = 1_000_000, seed: int = 0) -> DataFrame:
+def connected_components(
+    links: DataFrame, work: Workspace, links_per_task: int = 1_000_000, seed: int = 0
+) -> DataFrame:
     """Each `node` in the `left` or `right` column of a stored table, with one node that names its `component`."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

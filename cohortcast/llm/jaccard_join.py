@@ -41,7 +41,8 @@ def similar_pairs(
         join = _Join(documents, similarity, key, text, work)
         links = join.all_links()
         for side, other in (("left", "right"), ("right", "left")):
-            links = join_spread(links, join.classes.selectExpr(f"node AS {side}", f"class_id AS {side}_id"), [side], [other])
+            names = join.classes.selectExpr(f"node AS {side}", f"class_id AS {side}_id")
+            links = join_spread(links, names, [side], [other])
         named = links.selectExpr(
             "least(left_id, right_id) AS left_class", "greatest(left_id, right_id) AS right_class", "overlap", "jaccard"
         )
@@ -91,9 +92,9 @@ class _Join:
     def __init__(self, documents: DataFrame, similarity: Similarity, key: str, text: str, work: Workspace):
         self._work = work
         self._top, self._bottom = similarity.ratio.as_integer_ratio()
-        texts = documents.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+        texts = documents.select(F.col(key).cast("long"), F.xxhash64(text), text).toDF("id", "version", "text")
 
-        profiles = work.table(texts.select("id", "version", profile("text", similarity).alias("set")).select("id", "version", "set.*"))
+        profiles = work.table(texts.withColumn("set", profile("text", similarity)).select("id", "version", "set.*"))
         classes = profiles.where("id IS NOT NULL AND size > 0").groupBy("digest", "size", "least_shared").agg(
             F.min(F.struct("id", "version")).alias("first"), F.count("*").alias("copies"), F.first("head").alias("head")
         )
@@ -105,7 +106,7 @@ class _Join:
         work.discard(classes)
 
         once = texts.join(suspects, ["id", "version"]).dropDuplicates(["id", "version"])
-        sets = work.table(once.select("node", "size", fragmented("text", similarity).alias("set")).select("node", "size", "set.*"))
+        sets = work.table(once.withColumn("set", fragmented("text", similarity)).select("node", "size", "set.*"))
         self._segments = sets.select("node", "size", F.posexplode("segments").alias("fragment", "shingles"))
         self._sketches = sets.select("node", "size", "sketch")
         self._prefixes = work.table(self._rarest_shingles())
@@ -234,7 +235,7 @@ class _Join:
         )
         summed = partial.groupBy("left", "right", "total_size").agg(F.sum("overlap").alias("overlap"))
         links = summed.where(self._reaches_threshold(F.col("overlap"), F.col("total_size")))
-        return self._work.table(links.selectExpr("left", "right", "overlap", "overlap / (total_size - overlap) AS jaccard"))
+        return self._work.table(links.selectExpr("*", "overlap / (total_size - overlap) AS jaccard").drop("total_size"))
 
 
 def _distance() -> Column:

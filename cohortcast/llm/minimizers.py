@@ -33,7 +33,8 @@ class Anchoring:
     def __init__(self, window: int, anchor: int):
         self._window, self._anchor = window, anchor
         self._powers = np.cumprod(np.full(_STEP + window, _BASE, np.uint64))
-        self._inverse_powers = np.cumprod(np.full(_STEP + window, pow(_BASE, -1, 1 << 64), np.uint64)) * np.uint64(_BASE)
+        inverse = pow(_BASE, -1, 1 << 64)
+        self._inverse_powers = np.cumprod(np.full(_STEP + window, inverse, np.uint64)) * np.uint64(_BASE)
         self._places = np.arange(_STEP + window, dtype=np.uint64)
 
     def pieces(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[Pieces]:

@@ -88,8 +88,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = score_quality(documents, model).withColumn("held_out", held_out)
+    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

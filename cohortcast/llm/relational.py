@@ -45,7 +45,8 @@ def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
     sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(sieve), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -51,7 +51,8 @@ class RunLengthIndex:
         shift[by_symbol] = bounds_of((self._last_rows - self._first_rows + 1)[by_symbol])[:-1]
         shift -= self._first_rows
         earlier, later = by_symbol[:-1], by_symbol[1:]
-        above[later] = below[earlier] = self._common(self._last_samples[earlier] - 1, self._first_samples[later] - 1, limit)
+        neighbours = self._last_samples[earlier] - 1, self._first_samples[later] - 1
+        above[later] = below[earlier] = self._common(*neighbours, limit)
 
         longest_first = np.argsort(-self._lengths)
         still_walking = np.searchsorted(-self._lengths[longest_first], -np.arange(self._lengths.max()))

@@ -25,7 +25,7 @@ def shard_of(key: Column, shards: Shards) -> Column:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else dict(shards)
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("there must be at least one shard, and every weight must be positive and finite")
-    listed = ", ".join(f"struct({int(shard)} AS shard, {float(weight)}D AS weight)" for shard, weight in weights.items())
+    listed = ", ".join(f"struct({shard:d} AS shard, {float(weight)}D AS weight)" for shard, weight in weights.items())
     key_hash = F.xxhash64(key.cast("string"))
 
     def draw(entry: Column) -> Column:

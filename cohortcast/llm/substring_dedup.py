@@ -103,7 +103,8 @@ def _routes(texts: DataFrame, window: int, anchor: int, crowd: int | None, work:
         routed = routed.withColumn("owner", F.when(F.col("pieces") <= crowd, F.col("owner")))
 
     in_text = Window.partitionBy(*_NAME).orderBy("first")
-    continues = (F.col("owner") == F.lag("owner").over(in_text)) & (F.col("first") < F.lag("last").over(in_text) + window)
+    is_near = F.col("first") < F.lag("last").over(in_text) + window
+    continues = is_near & (F.col("owner") == F.lag("owner").over(in_text))
     # Repeated rows share a name, so their pieces overlap, and must not become regions of their own.
     overlaps = F.col("first") <= F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     numbered = routed.withColumn("opens", ~F.coalesce(continues | overlaps, F.lit(False)))
@@ -124,7 +125,8 @@ def _pieces(texts: DataFrame, window: int, anchor: int) -> DataFrame:
             while some := list(islice(steps, 16)):
                 found = Pieces(*map(np.concatenate, zip(*some)))
                 numbers = {name: getattr(found, name).astype(np.int32) for name in ("first", "last", "places")}
-                yield pa.record_batch({**{name: batch[name].take(found.text) for name in _NAME}, "anchor": found.anchor, **numbers})
+                names = {name: batch[name].take(found.text) for name in _NAME}
+                yield pa.record_batch({**names, "anchor": found.anchor, **numbers})
 
     return texts.mapInArrow(cut, "high long, low long, anchor long, first int, last int, places int")
 

@@ -20,6 +20,7 @@ _CLASSES = {
     "newline": "\n",
 }
 _CLASS_NAMES = (*_CLASSES, "symbol", "non_ascii")
+_LETTERS = [_CLASS_NAMES.index(name) for name in ("lower", "upper", "non_ascii")]
 _CLASS_OF = np.where(np.arange(256) < 128, _CLASS_NAMES.index("symbol"), _CLASS_NAMES.index("non_ascii")).astype("u1")
 for _name, _members in _CLASSES.items():
     _CLASS_OF[list(_members.encode())] = _CLASS_NAMES.index(_name)
@@ -72,7 +73,7 @@ def _measure(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         "words_per_line": hashes.sizes / (counts["newline"] + 1),
         "short_words": per_word((lengths == 2) | (lengths == 3)),
         "long_words": per_word(lengths >= 20),
-        "lettered_words": per_word(np.isin(first, [_CLASS_NAMES.index(name) for name in ("lower", "upper", "non_ascii")])),
+        "lettered_words": per_word(np.isin(first, _LETTERS)),
         "sentence_ends": per_word(last == _CLASS_NAMES.index("stop")),
         "symbol_ends": per_word(last == _CLASS_NAMES.index("symbol")),
         "doubled_words": per_word(is_doubled[:-1]),

@@ -134,7 +134,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     named = responses.selectExpr("payload_digest", "record_id AS refers_to_record", "record_id AS named").distinct()
     meant = wanted.join(earliest, "payload_digest").join(named, ["payload_digest", "refers_to_record"], "left")
 
-    contents = responses.select("payload_digest", "record_id", F.struct("record_id", "capture_id", *restored).alias("of"))
+    content = F.struct("record_id", "capture_id", *restored)
+    contents = responses.select("payload_digest", "record_id", content.alias("of"))
     originals = meant.withColumn("record_id", F.coalesce("named", "earliest")).join(contents, contents.columns[:2])
     reference = ["payload_digest", "refers_to_record"]
     originals = stored(originals.groupBy(*reference, "revisits").agg(F.first("of").alias("of")), "archive-originals")

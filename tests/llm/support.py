@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = ("row", "id", "key", "count", "hash", "lines", "high", "version", "window", "identity", "draw", "_part")
+CLASHING_NAMES = "row id key count hash lines high version window identity draw _part _word".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -> DataFrame:

@@ -14,7 +14,8 @@ def test_planted_documents_go_and_clean_ones_reach_the_shards(spark, sample_tabl
     clean, other = " ".join(text.split(" ")[::-1]), " ".join(text.split(" ")[::2])
     planted = {-4: clean, -3: edited(clean, 3, 0), -2: f"{other}\n{item}", -1: text.upper().replace(" ", "!! ")}
     corpus = read_table(spark, sample_tables, "documents")
-    added = spark.createDataFrame([(key, own, "en", "planted", len(own)) for key, own in planted.items()], corpus.schema)
+    rows = [(key, own, "en", "planted", len(own)) for key, own in planted.items()]
+    added = spark.createDataFrame(rows, corpus.schema)
     corpus.union(added).write.parquet(f"{tmp_path}/documents.parquet")
     for name in ("labels.parquet", "benchmark.parquet"):
         (tmp_path / name).symlink_to(Path(sample_tables, name))

@@ -8,14 +8,15 @@ from cohortcast.llm.html_extraction import extract_main_text, main_text
 from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.support import rows_of
 
-FIRST = "The river rose overnight, and by morning the lower town was cut off. Boats, few as they were, went out at once."
-SECOND = "Nobody was hurt, the mayor said, but the bridge will stay shut. Engineers, who came at noon, want to see it dry."
+FIRST = "The river rose overnight, and by morning the lower town was cut off. Boats, few as they were, went out."
+SECOND = "Nobody was hurt, the mayor said, but the bridge will stay shut. Engineers, who came at noon, want it dry."
 THIRD = "Schools open again on Monday, if the rain holds off. Until then, the hall serves soup, bread and tea to all."
 BODY = f"<p>{FIRST}</p><h2>Damage</h2><p>{SECOND}</p><ul><li>One mill<li>Two barns</ul><p>{THIRD}</p><p>End.</p>"
 ARTICLE = "\n".join(["Flood", FIRST, "Damage", SECOND, "One mill", "Two barns", THIRD, "End."])
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News, views, and more.</a></ul>'
 NOTICE = "We use cookies, as everyone does. By reading on, you agree."
 COMMENT = "I was there, and I must say, it was worse than this. Truly, much worse, whatever they say."
+SCRAPS = [*"<>/&;=\"' a.", "<p>", "</p>", "<div", "<li>", "<td>", "<!--", "<script>", "<a href>"]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Paper</h1></header><nav>{MENU}</nav><main><article><header><h1>Flood</h1></header>
@@ -24,7 +25,8 @@ LAYOUTS = {
         <div class="page has-sidebar"><div class="post"><h1>Flood</h1><div class="text">{BODY}</div></div>
         <div class="sidebar"><p>{COMMENT}</p></div></div>""",
     "meaningless names": f"""<div class="a1">{MENU}</div><div class="b2"><p>{NOTICE}</p></div>
-        <div class="c3"><h1>Flood</h1>{BODY}<div class="d4">Buy boots, now.</div></div><div class="e5">{NOTICE}</div>""",
+        <div class="c3"><h1>Flood</h1>{BODY}<div class="d4">Buy boots, now.</div></div>
+        <div class="e5">{NOTICE}</div>""",
     "no names": f"<div>{MENU}</div><div><h1>Flood</h1>{BODY}</div><div><p>{NOTICE}</p></div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{BODY}<td><p>{NOTICE}</table>",
     "longer comments": f"""<article><h1>Flood</h1>{BODY}<section id="comments">
@@ -37,7 +39,8 @@ LAYOUTS = {
         <div><p>End.</p></div></div><div class="b2"><p>{NOTICE}</p></div>""",
     "no boxes": f'<div class="a1"><p>{NOTICE}</p></div>{MENU.replace("ul", "ol")}<h1>Flood</h1>{BODY}',
     "form around all": f"<form><div>{MENU}</div><div><h1>Flood</h1>{BODY}</div></form>",
-    "clutter inside": f"""<article><h1>Flood</h1><div class="ad-slot"><p>{NOTICE}</p></div><script>x="<p>no</p>"</script>
+    "clutter inside": f"""<article><h1>Flood</h1><div class="ad-slot"><p>{NOTICE}</p></div>
+        <script>x="<p>no</p>"</script>
         {BODY}<p hidden>{NOTICE}</p><button>Share</button><!-- <p>{NOTICE}</p> --><div>{MENU}</div></article>""",
 }
 
@@ -57,7 +60,7 @@ def test_a_one_word_article_beats_a_longer_notice():
     assert main_text(f"<div>{NOTICE}</div><article><h1>Hi</h1><p>Hi</p></article>") == "Hi\nHi"
 
 
-@given(st.lists(st.sampled_from([*"<>/&;=\"' a.", "<p>", "</p>", "<div", "<li>", "<td>", "<!--", "<script>", "<a href>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in main_text("".join(pieces)).split("\n"))
 

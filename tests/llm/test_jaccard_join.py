@@ -70,7 +70,7 @@ def test_no_link_between_different_sets_is_lost_when_crowds_are_cut_into_blocks(
 
 def test_one_row_of_each_group_stays_whatever_the_keys_and_columns(spark):
     nine, ten = "a b c d e f g h i", "a b c d e f g h i j"
-    rows = [(2, ten), (1, nine), (1, nine), (None, nine), (None, nine), (2, "other words"), (3, None), (4, None), (5, "")]
+    rows = [(2, ten), (1, nine), (1, nine), (None, nine), (None, nine), (2, "other"), (3, None), (4, None), (5, "")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)), Similarity(1, 0.9))
     assert rows_of(kept, "doc_id", "text") == [*rows[3:5], (1, nine), *rows[5:]]
     assert_clashing_columns_survive(kept)

@@ -14,7 +14,7 @@ from tests.llm.support import (
 )
 from tests.support import rows_of, stopping_before
 
-LINES = ["A shared line", " a SHARED line\r", "É shared line", "é shared line", "É SHARED LINE", "ten  chars", "nine char"]
+LINES = ["A same line", " a SAME line\r", "É same line", "é same line", "É SAME LINE", "ten  chars", "nine char"]
 
 
 def brute_force(rows):
@@ -34,7 +34,8 @@ def brute_force(rows):
 def test_lines_stay_only_in_their_first_document(spark):
     rng, long_text = random.Random(1), "\n".join(prose(seed, 4) for seed in range(5000))
     rows = [(key, "\n".join(rng.choices([*LINES, "", "😀" * 9, prose(key % 30, 3)], k=4))) for key in range(-20, 100)]
-    rows += [*rows[:2], rows[50], (200, None), (201, ""), (None, LINES[0]), (202, long_text), (203, f"new\n{long_text}")]
+    rows += [*rows[:2], rows[50], (200, None), (201, ""), (None, LINES[0])]
+    rows += [(202, long_text), (203, f"new\n{long_text}")]
     cleaned = drop_repeated_lines(with_clashing_columns(documents(spark, rows)))
     found = rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped")
     assert sorted(found, key=str) == sorted(brute_force(rows), key=str)
@@ -45,7 +46,8 @@ def test_lines_stay_only_in_their_first_document(spark):
 def test_runs_are_merged_level_by_level_and_survive_stops(spark, folder):
     def add(number):
         batch = documents(spark, [(10 - number, f"the common line\nline number {number}\nline number {number - 1}")])
-        return rows_of(LineIndex(spark, f"{folder}/index", LineLayout(runs_per_level=2)).add(str(number), batch), "text")
+        index = LineIndex(spark, f"{folder}/index", LineLayout(runs_per_level=2))
+        return rows_of(index.add(str(number), batch), "text")
 
     add(0)
     with stopping_before("index"):

@@ -29,7 +29,7 @@ def test_epochs_come_first_and_the_rest_is_drawn_by_quality_alike_in_every_run(s
 
 
 def test_odd_sizes_qualities_and_ties_have_a_place(spark):
-    rows = [(1, "s", 10, 1.0), (1, "s", 10, 1.0), (2, "s", 10, None), (3, "s", 10, float("nan")), (None, "s", None, 0.0)]
+    rows = [*[(1, "s", 10, 1.0)] * 2, (2, "s", 10, None), (3, "s", 10, float("nan")), (None, "s", None, 0.0)]
     planned = plan_mix(documents(spark, rows, SIZED), Mix((1,), share=0.5))
     assert rows_of(planned.where("size > 0"), "doc_id", "copies") == [(1, 1), (1, 1), (2, 0), (3, 0)]
 

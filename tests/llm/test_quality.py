@@ -28,7 +28,7 @@ def test_features_are_those_of_each_whole_text_on_its_own():
     together = measure(pa.array(texts))
     np.testing.assert_array_equal(together, [measure(pa.array([text], pa.string()))[0] for text in texts])
     found = dict(zip(FEATURES, together[1]))
-    expected = {"digit_bytes": 4 / 14, "words_per_line": 2.5, "doubled_words": 0.2, "symbol_ends": 0.2, "word_length": 2}
+    expected = dict(digit_bytes=4 / 14, words_per_line=2.5, doubled_words=0.2, symbol_ends=0.2, word_length=2)
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 

@@ -47,7 +47,8 @@ def test_quality_is_predicted_on_held_out_documents(spark, sample_tables):
 def test_page_texts_are_the_articles(spark, sample_tables):
     articles = r"""
     SELECT page_id, array_to_string([
-        trim(regexp_replace(block, '\s+', ' ', 'g')) FOR block IN string_split_regex(article, '<[^>]*>') IF trim(block) > ''
+        trim(regexp_replace(block, '\s+', ' ', 'g'))
+        FOR block IN string_split_regex(article, '<[^>]*>') IF trim(block) > ''
     ], chr(10))
     FROM (SELECT page_id, regexp_extract(html, '(?s)<article>(.*)</article>', 1) AS article FROM pages)
     WHERE NOT contains(article, '&')"""

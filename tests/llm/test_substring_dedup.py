@@ -55,7 +55,8 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, length, crowd):
     texts = [f"{prose(seed, 30)} {passage[rng.randrange(99) :]} {prose(-seed - 99, 30)}" for seed in range(10, 40)]
     texts += [edited(prose(3, 600), 12, seed) for seed in range(6)]
     texts += [f"1{exact[:length]}1", f"2{exact[:length]}2", exact[300:][: length - 1], exact[300:][: length - 1]]
-    texts += ["z" * length, "y" * (length + 1), "abc " * 20_000, "abc " * 300, prose(4, 30_000) + prose(4, 60), None, ""]
+    texts += ["z" * length, "y" * (length + 1), "abc " * 20_000, "abc " * 300]
+    texts += [prose(4, 30_000) + prose(4, 60), None, ""]
     texts += [f"{mark}{prose(5, 50)}{mark}" for mark in "éè©"]
     rows = [*enumerate(texts), (None, prose(6, 60)), (None, prose(7, 60)), (7, prose(8, 700)), (7, prose(8, 700))]
     seen, expected = windows_of([(text or "").encode() for _, text in rows], length), []

@@ -26,7 +26,8 @@ def members_of(folder):
 
 def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path):
     rows = [(5, "http://a.example/", DECEPTIVE), (2, "http://b.example/ ü\r\n", DECEPTIVE), (None, None, DECEPTIVE)]
-    rows += [(7, None, None), (8, "u", ""), (9, "u", "twice"), (9, "u", "twice"), *((n, "u", "hot") for n in range(10, 400))]
+    rows += [(7, None, None), (8, "u", ""), (9, "u", "twice"), (9, "u", "twice")]
+    rows += [(key, "u", "hot") for key in range(10, 400)]
     write_archives(with_clashing_columns(documents(spark, rows, PAGES)), f"{tmp_path}/warc")
     records = resolve_revisits(read_archives(spark, f"{tmp_path}/warc"))
     originals = {5: "2", None: "2", 8: "7", **dict.fromkeys(range(11, 400), "10")}
