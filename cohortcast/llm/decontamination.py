@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.relational import join_spread, sieved
+from cohortcast.llm.relational import join_spread, packed, sieved, sieved_out, unpacked
 from cohortcast.llm.workspace import stored
 
 # English words that are read as numbers.
@@ -124,12 +124,14 @@ def decontaminate(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The documents that `flag_contamination` finds clean, unchanged."""
+    """The documents that `flag_contamination` finds clean, unchanged. Hardly any but the leaks are shuffled."""
     leaks = _leaks(documents, benchmark, rule, key, text)
-    return documents.join(leaks, _identity(documents[key], documents[text]) == leaks["identity"], "left_anti")
+    rows = packed(documents, identity=_identity(key, text))
+    cleared = sieved(rows, leaks, ["identity"]).join(leaks, "identity", "left_anti")
+    return unpacked(sieved_out(rows, leaks, ["identity"]).unionByName(cleared))
 
 
-def _identity(key: str | Column, text: str | Column) -> Column:
+def _identity(key: str, text: str) -> Column:
     """Tells rows apart even where keys are null or repeated."""
     return F.named_struct(F.lit("key"), key, F.lit("text"), F.xxhash64(text))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
-from cohortcast.llm.relational import join_spread, packed, unpacked
+from cohortcast.llm.relational import join_spread, packed, sieved, sieved_out, unpacked
 from cohortcast.llm.shingle_sets import SKETCH_WORDS, Similarity, fragmented, profile
 from cohortcast.llm.workspace import Workspace, stored
 from cohortcast.operators.relational import stack
@@ -27,6 +27,8 @@ _CROWD = 8
 # A task compares at most about this many nodes of a crowd with as many others.
 _BLOCK = 2048
 _PROBES_PER_NODE = 2
+# A key and a hash of the text tell rows apart even where keys repeat.
+_ROW = ["id", "version"]
 
 
 def similar_pairs(
@@ -68,11 +70,14 @@ def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row, with the smallest key, of each of the `similarity_components`, unchanged. Rows without a key stay."""
-    found = _components(documents, similarity, key, text)
+    found = _components(documents, similarity, key, text).where("id IS NOT NULL")
+    verdicts = found.groupBy(*_ROW).agg(F.expr("bool_and(id = component_id) AS stays"), F.count("*").alias("rows"))
+    affected = stored(verdicts.where("NOT stays OR rows > 1"), "near-duplicates")
     rows = packed(documents, id=F.col(key).cast("long"), version=F.xxhash64(text))
-    kept = rows.where("id IS NOT NULL").join(found.where("id != component_id"), ["id", "version"], "left_anti")
-    first = F.row_number().over(Window.partitionBy("id", "version").orderBy(F.to_json(F.col("row").dropFields(f"`{text}`"))))
-    return unpacked(kept.withColumn("copy", first).where("copy = 1")).union(documents.where(F.isnull(key)))
+    doubtful = sieved(rows, affected, _ROW).join(affected.hint("merge"), _ROW, "left").where("stays IS NOT FALSE")
+    copy = F.row_number().over(Window.partitionBy(*_ROW).orderBy(F.to_json("row")))
+    single = doubtful.withColumn("copy", copy).where("copy = 1")
+    return unpacked(sieved_out(rows, affected, _ROW)).union(unpacked(single))
 
 
 def _components(documents: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:

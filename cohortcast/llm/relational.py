@@ -41,12 +41,21 @@ def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     This is a blocked Bloom filter. With tens of millions of keys it lets more and more other rows through.
     """
+    return rows.join(*_sieve(table, keys), "left_semi")
+
+
+def sieved_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `sieved` leaves. None of them has its keys in the table."""
+    return rows.join(*_sieve(table, keys), "left_anti")
+
+
+def _sieve(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which a row passes one."""
     hashed = _key_hash(keys)
     word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
     sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return F.broadcast(sieve), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
 
 
 def _key_hash(keys: Sequence[str]) -> str:
