@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +31,10 @@ _VERSION = "version="
 Partition = tuple[str, ...]
 
 
+def _record_name(number: int) -> str:
+    return f"{_COMMITS}/{number:08d}.json"
+
+
 def _version_of(folder: str) -> str:
     return folder.partition("/")[0]
 
@@ -78,6 +83,7 @@ class StoredTable:
         self._format = file_format
         self._partition_by = list(partition_by)
         self._schema = schema
+        self._last_seen = Commit()
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
@@ -189,8 +195,25 @@ class StoredTable:
             self._commit(Commit(head.number), rows, sorted(set(head.folders) - set(recent)), batch=None)
 
     def _head(self) -> Commit:
-        records = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        return Commit(**self._folder.read_record(f"{_COMMITS}/{records[-1]}")) if records else Commit()
+        """The newest commit. The records are listed once; after that it is enough to look for the next number."""
+        head = self._last_seen
+        if head.number and self._folder.holds(_record_name(head.number)):
+            number = head.number
+            while self._folder.holds(_record_name(number + 1)):
+                number += 1
+        else:
+            records = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
+            number = int(records[-1].removesuffix(".json")) if records else 0
+        if number != head.number:
+            head = self._last_seen = Commit(**self._folder.read_record(_record_name(number))) if number else Commit()
+        return head
+
+    def _free_version(self, head: Commit, kept: list[str]) -> str:
+        """A version after all that are in use, and after any that a stopped job left behind."""
+        names = (*kept, *head.folders, *head.batches.values())
+        used = (int(_version_of(name).removeprefix(_VERSION)) for name in names)
+        versions = (f"{_VERSION}{number}" for number in count(max([head.number, *used]) + 1))
+        return next(version for version in versions if not self._folder.holds(version))
 
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if name.startswith(_VERSION)]
@@ -211,8 +234,7 @@ class StoredTable:
         return reader.load(paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _commit(self, head: Commit, rows: DataFrame, kept: list[str], batch: str | None) -> None:
-        last = max((int(name.removeprefix(_VERSION)) for name in self._versions()), default=0)
-        version = f"{_VERSION}{last + 1}"
+        version = self._free_version(head, kept)
         self._format.writer(rows).partitionBy(*self._partition_by).save(f"{self.path}/{version}")
         written = [version]
         for _ in self._partition_by:
@@ -225,4 +247,5 @@ class StoredTable:
             folders=[*kept, *written],
             batches=head.batches if batch is None else {**head.batches, batch: version},
         )
-        self._folder.write_record(f"{_COMMITS}/{commit.number:08d}.json", asdict(commit))
+        self._folder.write_record(_record_name(commit.number), asdict(commit))
+        self._last_seen = commit

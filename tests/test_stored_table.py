@@ -1,6 +1,10 @@
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from cohortcast.sources.filesystem import Folder
 from cohortcast.sources.formats import COMMA_TEXT
 from cohortcast.sources.stored import StoredTable
 from tests.support import rows_of, stopping_before
@@ -73,3 +77,21 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, table):
     with pytest.raises(FileExistsError):
         table.merge(numbers(spark, 9), overtaken)
     assert values_of(table) == [1, 8, 11]
+
+
+def test_other_writers_commits_are_found_without_listing_the_past(spark, table):
+    other = StoredTable(spark, table.path, partition_by=["ten"])
+    other.append(numbers(spark, 2))
+    with patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listings:
+        other.append(numbers(spark, 3))
+        assert values_of(table) == [1, 2, 3, 11]
+    assert [call.args[1:] for call in listings.call_args_list] == [("version=3",)]
+
+
+def test_the_newest_commit_is_found_after_older_ones_were_expired(spark, table):
+    other = StoredTable(spark, table.path, partition_by=["ten"])
+    for value in (2, 3):
+        other.append(numbers(spark, value))
+    for record in sorted(Path(table.path, "_commits").glob("*.json"))[:-1]:
+        record.unlink()
+    assert values_of(table) == [1, 2, 3, 11]
