@@ -7,10 +7,13 @@ Expressions with a term per period are written as SQL text. That takes one call
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SUMS_PER_STEP = 8
+
 
 def array_of(template: str, items: Iterable[object]) -> Column:
     """An array with the SQL `template` filled in for each item, such as `array_of("avg({0})", columns)`."""
@@ -57,13 +60,19 @@ def lifetime(later_rates: Column | str) -> Column:
     return F.aggregate(later_rates, F.lit(1.0), lambda total, rate: total + rate)
 
 
-def running_totals(curve: Column | str) -> Column:
-    """The sum up to and including each period, counting null as 0."""
-    return F.aggregate(
-        curve,
-        F.array().cast("array<double>"),
-        lambda totals, value: F.array_append(totals, or_zero(F.try_element_at(totals, F.lit(-1))) + or_zero(value)),
-    )
+def with_running_totals(frame: DataFrame, name: str, curve: str, length: int) -> DataFrame:
+    """Add an array `name` of the sums up to and including each period of a curve, counting null as 0.
+
+    Each step carries on from the last sum of the step before, so the work grows in proportion to the length.
+    """
+    columns, steps = frame.columns, []
+    for start in range(0, length, _SUMS_PER_STEP):
+        carried = f"{steps[-1]}[{_SUMS_PER_STEP - 1}]" if steps else "0D"
+        terms = (f"coalesce({curve}[{index}], 0D)" for index in range(start, min(start + _SUMS_PER_STEP, length)))
+        _, *sums = accumulate(terms, "{} + {}".format, initial=carried)
+        steps.append(f"_sums_from_{start}")
+        frame = frame.withColumn(steps[-1], pack(sums))
+    return frame.select(*columns, F.concat(*steps).alias(name))
 
 
 def final_rate_label(period: Column) -> Column:

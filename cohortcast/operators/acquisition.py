@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.config import COHORT_KEYS
-from cohortcast.functions.curves import or_zero, ratio_or_zero, running_totals
+from cohortcast.functions.curves import or_zero, ratio_or_zero, with_running_totals
 from cohortcast.functions.keys import all_known
 from cohortcast.operators.forecasting import Forecast
 from cohortcast.operators.periods import Blocks
@@ -97,9 +97,10 @@ def top_advertisers(weekly_value: DataFrame, places: int = 3) -> DataFrame:
 def payback_periods(forecast: Forecast, costs: DataFrame, prices: Sequence[float]) -> DataFrame:
     """Per cohort and price paid for a subscriber: the first period by which net earnings cover it, if any does."""
     keys = [*forecast.scope, *COHORT_KEYS]
-    earnings = F.transform(running_totals("prediction"), lambda total: total * F.col("payout") / F.col("volume"))
+    earnings = F.transform("totals", lambda total: total * F.col("payout") / F.col("volume"))
     curves = Blocks(forecast.cadence.horizon).to_curves(cohort_blocks(forecast), keys, "prediction")
-    cohorts = curves.join(segment_value(forecast, costs), keys).withColumn("earnings", earnings)
+    summed = with_running_totals(curves, "totals", "prediction", forecast.cadence.horizon)
+    cohorts = summed.join(segment_value(forecast, costs), keys).withColumn("earnings", earnings)
     is_covered = F.transform("earnings", lambda earned: earned >= F.col("price") - _PRICE_TOLERANCE)
     priced = for_each(cohorts, "price", prices).withColumn("reached", F.array_position(is_covered, True).cast("int"))
     return priced.select(

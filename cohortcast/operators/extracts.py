@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import Cadence
 from cohortcast.functions.calendar import first_scoring_day, period_on, period_start, whole_weeks
-from cohortcast.functions.curves import array_of, pack, running_totals
+from cohortcast.functions.curves import array_of, pack, with_running_totals
 from cohortcast.functions.keys import all_known
 from cohortcast.functions.payments import shifted_payments
 from cohortcast.operators.periods import by_period
@@ -25,7 +25,7 @@ def _replace_payments(frame: DataFrame, columns: list[str], cadence: Cadence, te
     return frame.selectExpr(*(payments.get(column, f"`{column}`") for column in columns))
 
 
-def known_as_of(subscribers: DataFrame, cadence: Cadence, as_of: date) -> DataFrame:
+def known_as_of(subscribers: DataFrame, cadence: Cadence, as_of: date | Column) -> DataFrame:
     """The subscribers who had joined by `as_of`, with null for the periods that had not begun by then."""
     joined = subscribers.where(F.col("joined_date") <= as_of)
     begun = joined.withColumn("_begun", period_on(F.lit(as_of), F.col("joined_date"), cadence))
@@ -63,9 +63,10 @@ def with_age_in_weeks(subscribers: DataFrame, today: date, name: str = "age") ->
 
 def payments_long(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
     """One row per subscriber row and period, with the period's first day and the revenue up to it. No shuffle."""
-    amounts = pack(cadence.payment_columns)
     keys = ["tracking_id", cadence.vintage_column]
-    rows = by_period(subscribers, [*keys, "joined_date"], amount=amounts, amount_to_date=running_totals(amounts))
+    curves = subscribers.select(*keys, "joined_date", pack(cadence.payment_columns).alias("amounts"))
+    summed = with_running_totals(curves, "totals", "amounts", cadence.horizon)
+    rows = by_period(summed, [*keys, "joined_date"], amount="amounts", amount_to_date="totals")
     return rows.select(
         *keys,
         F.element_at(array_of("'{0}'", cadence.payment_columns), F.col("period")).alias("period_label"),

@@ -26,6 +26,7 @@ from cohortcast.operators.quality import repeated_ids
 from cohortcast.operators.relational import Lookup, for_each
 from cohortcast.runtime import materialize
 
+CURVE_COLUMNS = ("curve", "curve_total")
 # For `selectExpr` on rows with a curve: 1 plus the sum of the final rates.
 FINAL_LIFETIME = "if(units * curve[0] = 0, 1D, try_divide(curve_total, curve[0])) AS lifetime"
 
@@ -36,16 +37,19 @@ def segment_keys(model: DataFrame, *others: str) -> list[str]:
 
 
 def match_sources(segments: DataFrame, model: DataFrame, priors: DataFrame | None, cadence: Cadence) -> DataFrame:
-    """Add `sources`: the rates and weights of the prior (index 0) and of each depth, null where there are none."""
+    """Add `sources`: the rates and weights of the prior (index 0) and of each depth, null where there are none.
+
+    Priors have a column per period, or arrays `rates` and `weights` as a model has. They may share the model's scope.
+    """
     scope, levels = model_scope(model), model_levels(model)
     if priors is None:
         matched = segments.withColumn("source0", F.lit(None))
     else:
-        prior = F.struct(
-            array_of("coalesce({0}, 0D)", cadence.rate_columns).alias("rates"),
-            array_of("coalesce({0}, 0D)", cadence.weight_columns).alias("weights"),
-        )
-        matched = segments.join(priors.select("region", prior.alias("source0")), "region", "left")
+        if "rates" not in priors.columns:
+            wide = {"rates": cadence.rate_columns, "weights": cadence.weight_columns}
+            priors = priors.withColumns({name: array_of("coalesce({0}, 0D)", wide[name]) for name in wide})
+        keys = [key for key in (*scope, "region") if key in priors.columns]
+        matched = segments.join(priors.select(*keys, F.struct("rates", "weights").alias("source0")), keys, "left")
     for depth in range(1, len(levels) + 1):
         keys = [*scope, *levels[:depth]]
         source = F.struct("rates", "weights").alias(f"source{depth}")
@@ -105,6 +109,7 @@ class ScoringSet:
         grain: The finest keys that reports will group by; they must include the region and the model's levels.
         scope: Columns that separate independent sets, such as backtest folds. Ids pool only within a set.
         keep_rows: Whether `rows` will be read again. If marking them takes a shuffle, they are then computed only once.
+        sums: Further columns to be summed in `groups`.
 
     Attributes:
         rows: The subscribers with `first_amount` (null read as 0), `pooled_id` (null unless the id repeats) and
@@ -119,6 +124,7 @@ class ScoringSet:
         grain: Sequence[str] = SEGMENT_KEYS,
         scope: Sequence[str] = (),
         keep_rows: bool = False,
+        sums: Sequence[str] = (),
     ):
         self.cadence, self.scope = cadence, list(scope)
         first_amount = or_zero(cadence.first_payment)
@@ -141,8 +147,7 @@ class ScoringSet:
         self.groups = materialize(
             self.rows.groupBy(*scope, *grain, "pooled_id").agg(
                 F.count("*").alias("row_count"),
-                F.sum("first_amount").alias("first_amount"),
-                F.sum("units").alias("units"),
+                *(F.sum(name).alias(name) for name in ("first_amount", "units", *sums)),
             )
         )
 
@@ -160,23 +165,30 @@ class Forecast:
     def __init__(self, scoring: ScoringSet, model: DataFrame, priors: DataFrame | None = None):
         self.scoring, self.cadence, self.scope = scoring, scoring.cadence, scoring.scope
         segment = segment_keys(model, *self.scope)
-        matched = match_sources(scoring.groups.select(*segment).distinct(), model, priors, self.cadence)
-        blends = blend_sources(matched, self.cadence).drop("sources")
-        self._segments = Lookup(self._with_curve(blends, blended_curve()), segment)
-        self._pooled = Lookup(self._pool(), [*self.scope, "pooled_id"])
+        segments = scoring.groups.groupBy(*segment).agg(
+            F.sum("row_count").alias("segment_rows"), F.count("pooled_id").alias("pools")
+        )
+        blends = blend_sources(match_sources(segments, model, priors, self.cadence), self.cadence)
+        # Only pooling needs the sums behind a curve, so segments without a repeated id do not keep them.
+        sums = {name: F.when(F.col("pools") > 0, F.col(name)) for name in ("weight", "weighted_rate")}
+        curves = self._with_curve(blends, blended_curve()).withColumns(sums).drop("sources", "pools")
+        self._segments = Lookup(curves, segment, row_counts="segment_rows")
+        self._pooled = Lookup(self._pool(), [*self.scope, "pooled_id"], row_counts="id_rows")
 
     @staticmethod
     def _with_curve(frame: DataFrame, curve: Column) -> DataFrame:
         return frame.withColumn("curve", curve).withColumn("curve_total", curve_total("curve"))
 
     def _pool(self) -> DataFrame:
-        repeats = self._segments.join_to(self.scoring.groups.where(F.col("pooled_id").isNotNull()), "inner")
+        pooled_groups = self.scoring.groups.where(F.col("pooled_id").isNotNull())
+        repeats = self._segments.only("weight", "weighted_rate").join_to(pooled_groups, "inner")
         keys, blocks = [*self.scope, "pooled_id"], Blocks(self.cadence.horizon - 1)
         later = "try_divide(sum(first_amount * get(weighted_rate, {0})), sum(row_count * get(weight, {0})))"
         sums = (
             blocks.split(repeats)
             .groupBy(*keys, "block")
             .agg(
+                F.sum("row_count").alias("id_rows"),
                 (F.sum("first_amount") / F.sum("row_count")).alias("first"),
                 blocks.of_curves(f"coalesce({later}, 0D)").alias("later"),
             )
@@ -184,19 +196,25 @@ class Forecast:
         pooled = blocks.to_curves(sums, keys, "later")
         return self._with_curve(pooled, F.array_prepend("later", F.col("first"))).drop("first", "later")
 
-    def attach(self, frame: DataFrame) -> DataFrame:
-        """Add `curve` and its sum `curve_total` to rows or groups of the scoring set."""
+    def attach(self, frame: DataFrame, columns: Sequence[str] = CURVE_COLUMNS) -> DataFrame:
+        """Add `curve` and its sum `curve_total`, or one of them, to rows or groups of the scoring set."""
         is_pooled = F.col("pooled_id").isNotNull()
-        single = self._segments.join_to(frame.where(~is_pooled), "inner").drop("weight", "weighted_rate")
-        return single.unionByName(self._pooled.join_to(frame.where(is_pooled), "inner"))
+        single = self._segments.only(*columns).join_to(frame.where(~is_pooled), "inner")
+        return single.unionByName(self._pooled.only(*columns).join_to(frame.where(is_pooled), "inner"))
 
     def groups(self) -> DataFrame:
-        """The scoring set's groups with their curves, and `value`: their forecasts summed over rows and periods."""
-        return self.attach(self.scoring.groups).withColumn("value", F.col("units") * F.col("curve_total"))
+        """The scoring set's groups with their `curve`."""
+        return self.attach(self.scoring.groups, ["curve"])
+
+    def values(self) -> DataFrame:
+        """The scoring set's groups with their `value`: their forecasts summed over rows and periods."""
+        totals = self.attach(self.scoring.groups, ["curve_total"])
+        return totals.withColumn("value", F.col("units") * F.col("curve_total"))
 
     def _ids(self) -> DataFrame:
-        columns = [*self.scope, "tracking_id", "units", "curve", "curve_total"]
-        single = self._segments.join_to(self.scoring.rows.where(F.col("pooled_id").isNull()), "inner")
+        columns = [*self.scope, "tracking_id", "units", *CURVE_COLUMNS]
+        unpooled = self.scoring.rows.where(F.col("pooled_id").isNull())
+        single = self._segments.only(*CURVE_COLUMNS).join_to(unpooled, "inner")
         pooled = self._pooled.table.withColumns({"tracking_id": F.col("pooled_id"), "units": F.lit(1.0)})
         return single.select(*columns).unionByName(pooled.select(*columns))
 

@@ -27,7 +27,8 @@ def repeated_ids(subscribers: DataFrame, scope: Sequence[str] = ()) -> Lookup:
     Only the ids are shuffled for this. Callers then spend costlier work, such as comparing whole rows, on these alone.
     """
     keys = [*scope, "tracking_id"]
-    return Lookup(subscribers.groupBy(*keys).agg(F.count("*").alias("id_rows")).where("id_rows > 1"), keys)
+    counted = subscribers.groupBy(*keys).agg(F.count("*").alias("id_rows"))
+    return Lookup(counted.where("id_rows > 1"), keys, row_counts="id_rows")
 
 
 def require_unique(rows: DataFrame, key: str) -> None:

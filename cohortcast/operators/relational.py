@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+import copy
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ BROADCAST_SETTING = "spark.cohortcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 # Beyond that size, only the keys with at least this share of the rows are broadcast: 1 / share of them at most.
 HOT_KEY_SHARE = 0.001
+# So few rows burden no task, whatever their share.
+HOT_KEY_MIN_ROWS = 100
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,20 +68,49 @@ class Lookup:
     The table is computed once and measured. If it is small it is broadcast, and the other side is not shuffled at
     all. If not, the rows are split: those of the few hot keys stay where they are and get just these keys' part of the
     table broadcast, and only the evenly spread rest is shuffled. Null is a key value like any other.
+
+    Args:
+        row_counts: A column that tells how many rows each key has. Without it, hot keys take a pass over the rows.
+        store: How the table is computed once.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = materialize(table)
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        row_counts: str | None = None,
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ):
+        self.table = store(table)
         self.keys = list(keys)
-        size = self.table.selectExpr(f"sum({' + '.join(map(_bytes_of, table.schema))})").first()[0] or 0
-        self.is_small = size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
+        self._counts = self.table.selectExpr(self._key_hash, f"`{row_counts}` AS rows") if row_counts else None
+        sizes = self.table.selectExpr(*(f"coalesce(sum({_bytes_of(column)}), 0)" for column in table.schema)).first()
+        self._bytes = dict(zip(table.columns, sizes))
+
+    @property
+    def is_small(self) -> bool:
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return sum(self._bytes[name] for name in self.table.columns) <= int(limit)
+
+    def only(self, *columns: str) -> Lookup:
+        """The same keys with fewer columns, which may be small where the whole table is not."""
+        narrowed = copy.copy(self)
+        narrowed.table = self.table.select(*self.keys, *columns)
+        return narrowed
+
+    @cached_property
+    def _counted_hot_hashes(self) -> list[int]:
+        total = self._counts.agg(F.sum("rows")).first()[0] or 0
+        hot = self._counts.where(F.col("rows") > max(total * HOT_KEY_SHARE, HOT_KEY_MIN_ROWS))
+        return [value for value, _ in hot.collect()]
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` with this table: left, inner, left_semi or left_anti."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
-        hot_hashes = _frequent_values(rows, key_hash)
+        key_hash = self._key_hash
+        hot_hashes = _frequent_values(rows, key_hash) if self._counts is None else self._counted_hot_hashes
         # The hint keeps Spark from broadcasting the table after all, on an estimate that is too low.
         whole = self.table.hint("merge")
         if not hot_hashes:
@@ -92,4 +124,4 @@ def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
     """The values that hold at least `HOT_KEY_SHARE` of the rows, from one pass with a sketch of bounded size."""
     most = int(1 / HOT_KEY_SHARE)
     total, top = rows.selectExpr("count(*)", f"approx_top_k({expression}, {most}, {10 * most})").first()
-    return [value for value, count in top if count > max(total * HOT_KEY_SHARE, 1)]
+    return [value for value, count in top if count > max(total * HOT_KEY_SHARE, HOT_KEY_MIN_ROWS)]

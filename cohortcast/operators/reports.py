@@ -6,15 +6,17 @@ Totals leave out rows with a null cohort key; `value_reconciliation` accounts fo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import CATALOG_KEYS, COHORT_KEYS, DEFAULT_MODEL_NAME, LEVELS, SEGMENT_KEYS, Cadence
 from cohortcast.functions.calendar import month_key, period_start, periods_begun
-from cohortcast.functions.curves import final_rate_label, or_zero, pack, running_totals
+from cohortcast.functions.curves import curve_total, final_rate_label, or_zero, pack, with_running_totals
 from cohortcast.functions.keys import all_known
+from cohortcast.functions.payments import total_paid
 from cohortcast.operators.forecasting import FINAL_LIFETIME, Forecast, final_rates
 from cohortcast.operators.payouts import with_payout
 from cohortcast.operators.periods import Blocks, by_period
@@ -23,13 +25,24 @@ from cohortcast.runtime import materialize
 
 # The grain that a scoring set needs for `revenue_outlook`.
 OUTLOOK_GRAIN = (*SEGMENT_KEYS, "joined_date")
+# The grain and the sums that it needs for `restated_value`, of subscribers `with_actuals`.
+RESTATEMENT_GRAIN, RESTATEMENT_SUMS = (*COHORT_KEYS, "observed"), ("collected",)
+
+
+def _of_smallest_id(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per group, the `value` of the smallest tracking id, as `chosen`.
+
+    Spark can take the minimum of text only by sorting. Led by a hash of the keys, that sort compares one number.
+    """
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return grouped.agg(F.min_by(value, "tracking_id").alias("chosen")).drop("_hash")
 
 
 def curve_catalog(forecast: Forecast) -> DataFrame:
     """One curve per vintage, segment and product: the final rates and lifetime of its smallest tracking id."""
     keys = [*forecast.scope, *CATALOG_KEYS]
-    smallest = F.min_by(F.struct("tracking_id", "pooled_id", "units"), "tracking_id").alias("chosen")
-    chosen = materialize(forecast.scoring.rows.groupBy(*keys).agg(smallest).select(*keys, "chosen.*"))
+    smallest = _of_smallest_id(forecast.scoring.rows, keys, F.struct("tracking_id", "pooled_id", "units"))
+    chosen = materialize(smallest.select(*keys, "chosen.*"))
     return forecast.attach(chosen).selectExpr(*keys, "tracking_id", *final_rates(forecast.cadence), FINAL_LIFETIME)
 
 
@@ -39,14 +52,11 @@ def published_curves(catalog: DataFrame, cadence: Cadence) -> DataFrame:
     Curves without revenue in period 2 are dropped first. Each cohort then keeps the curve of its smallest id.
     `lifetime` is the running sum of `rates`, and null for a cohort with a null key.
     """
-    curves = (
-        catalog.where(F.col(cadence.final_rate_columns[0]) != 0)
-        .groupBy(*COHORT_KEYS)
-        .agg(F.min_by(pack(["1D", *cadence.final_rate_columns]), "tracking_id").alias("curve"))
-    )
+    alive = catalog.where(F.col(cadence.final_rate_columns[0]) != 0)
     # Sorting whole curves orders their points too, at a fraction of the rows.
-    running = F.when(all_known(COHORT_KEYS), running_totals("curve"))
-    points = by_period(curves.orderBy(*COHORT_KEYS), COHORT_KEYS, rates="curve", lifetime=running)
+    curves = _of_smallest_id(alive, COHORT_KEYS, pack(["1D", *cadence.final_rate_columns])).orderBy(*COHORT_KEYS)
+    summed = with_running_totals(curves, "running", "chosen", cadence.horizon)
+    points = by_period(summed, COHORT_KEYS, rates="chosen", lifetime=F.when(all_known(COHORT_KEYS), F.col("running")))
     return points.select(*COHORT_KEYS, final_rate_label(F.col("period")).alias("period_label"), "rates", "lifetime")
 
 
@@ -77,18 +87,54 @@ def segment_value(forecast: Forecast, costs: DataFrame | None, model_version: st
     """Per cohort: first-year revenue (`amount`), distinct subscribers (`volume`) and `payout` (0 without costs)."""
     # Rows that are not pooled have an id of their own, so only the pooled ids need a distinct count.
     volume = or_zero(F.sum(F.when(F.col("pooled_id").isNull(), F.col("row_count")))) + F.count_distinct("pooled_id")
-    keyed = forecast.groups().where(all_known(COHORT_KEYS))
+    keyed = forecast.values().where(all_known(COHORT_KEYS))
     cohorts = keyed.groupBy(*forecast.scope, *COHORT_KEYS).agg(F.sum("value").alias("amount"), volume.alias("volume"))
     priced = cohorts.withColumn("payout", F.lit(0.0)) if costs is None else _payouts(forecast, costs).join_to(cohorts)
     version = F.lit(model_version).alias("model_version")
     return priced.select(*forecast.scope, *COHORT_KEYS, "amount", version, "volume", "payout")
 
 
+def with_actuals(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
+    """Add what each row has `collected`, and `observed`: a digit per period, 1 where its payment is known."""
+    digits = ", ".join(f"if({name} IS NULL, '0', '1')" for name in cadence.payment_columns)
+    return subscribers.withColumns({"collected": total_paid(cadence), "observed": F.expr(f"concat({digits})")})
+
+
+def restated_value(forecast: Forecast, costs: DataFrame | None) -> DataFrame:
+    """Per cohort: its first-year value and ceiling once known payments, zeros and refunds included, replace forecasts.
+
+    `forecast_to_date` is what had been forecast for the periods in `collected`, and `remaining` is the forecast for all
+    others. Rows that have observed the same periods are summed before they meet their curve.
+    """
+
+    def forecast_where(digit: str) -> Column:
+        chosen = F.filter("curve", lambda _, index: F.substr("observed", index + 1, F.lit(1)) == digit)
+        return F.sum(F.col("units") * curve_total(chosen))
+
+    keys = [*forecast.scope, *COHORT_KEYS]
+    parts = (
+        forecast.groups()
+        .groupBy(*keys)
+        .agg(
+            F.sum("collected").alias("collected"),
+            forecast_where("1").alias("forecast_to_date"),
+            forecast_where("0").alias("remaining"),
+        )
+    )
+    return parts.join(segment_value(forecast, costs), keys).selectExpr(
+        *keys,
+        *("volume", "collected", "forecast_to_date", "remaining"),
+        "collected + remaining AS restated_amount",
+        "amount * payout / volume AS maxcpa",
+        "(collected + remaining) * payout / volume AS restated_maxcpa",
+    )
+
+
 def value_reconciliation(forecast: Forecast) -> DataFrame:
     """Per vintage: the value that reports show, that they lose to null keys, and that they count more than once."""
     is_keyed = all_known(COHORT_KEYS)
     groups = (
-        forecast.groups()
+        forecast.values()
         .groupBy(*forecast.scope, *COHORT_KEYS, "pooled_id")
         .agg(F.sum("row_count").alias("row_count"), F.sum("value").alias("value"))
     )

@@ -27,9 +27,8 @@ _PARSERS = {schemas.INTEGER: parse_integer, schemas.NUMBER: parse_decimal, schem
 
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file: its cadence, where each column stands (from 1, or 0 if absent), and any fault of the header."""
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header")
-    )
+    firsts = Lookup(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")), ["file_name", "line_no"])
+    headers = firsts.join_to(lines, "left_semi").withColumnsRenamed({"line_no": "header_line", "line_text": "header"})
     cadence = F.when(F.array_contains("names", WEEKLY.vintage_column), WEEKLY.name).otherwise(MONTHLY.name)
     payment_name = F.concat(F.lit(r"\A"), "cadence", F.lit(r"[0-9]{2}\z"))
 
@@ -37,7 +36,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         return F.array_position("names", F.concat(F.lit("joined_"), "cadence") if field == "vintage" else field)
 
     named = (
-        headers.withColumn("names", split_fields(F.lower("header")))
+        headers.distinct()
+        .withColumn("names", split_fields(F.lower("header")))
         .withColumn("cadence", cadence)
         .withColumn("payment_names", F.array_distinct(F.filter("names", lambda name: F.rlike(name, payment_name))))
         .withColumn("periods", F.transform("payment_names", lambda name: F.right(name, F.lit(2)).cast("int")))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast import schemas
 from cohortcast.config import COHORT_KEYS, SERVED_CADENCES, Cadence
 from cohortcast.functions.calendar import fold_days, last_sunday
 from cohortcast.operators.forecasting import Forecast, ScoringSet
@@ -46,12 +47,24 @@ def both_cadences(spark: SparkSession, report: Callable[[Cadence], DataFrame]) -
     return with_cadence(dict(zip(SERVED_CADENCES, run_each(spark, report, SERVED_CADENCES))))
 
 
-def forecast_everyone(warehouse: Warehouse, cadence: Cadence, grain: Sequence[str] = COHORT_KEYS) -> Forecast:
-    """Train on all of a cadence's subscribers and forecast them all."""
+def forecast_everyone(
+    warehouse: Warehouse, cadence: Cadence, grain: Sequence[str] = COHORT_KEYS, keep_rows: bool = False
+) -> Forecast:
+    """Train on all of a cadence's subscribers and forecast them all. Reports on single rows should `keep_rows`."""
+    columns = dict.fromkeys([*schemas.scoring_extract(cadence).names, *(key for key in grain if key != "vintage")])
+
+    def prepare(subscribers: DataFrame) -> ScoringSet:
+        return ScoringSet(subscribers.select(*columns), cadence, grain, keep_rows=keep_rows)
+
+    return forecast_scored(warehouse, cadence, prepare)
+
+
+def forecast_scored(warehouse: Warehouse, cadence: Cadence, prepare: Callable[[DataFrame], ScoringSet]) -> Forecast:
+    """Train on all of a cadence's subscribers while `prepare` makes a scoring set of them."""
     subscribers = warehouse.subscribers(cadence)
     scoring, model, priors = run_all(
         warehouse.spark,
-        lambda: ScoringSet(subscribers, cadence, grain),
+        lambda: prepare(subscribers),
         lambda: materialize(train_curves(subscribers, cadence)),
         lambda: warehouse.priors(cadence),
     )

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.config import MONTHLY, SEGMENT_KEYS, SERVED_CADENCES, WEEKLY, Cadence
 from cohortcast.operators import acquisition, diagnostics, reports
+from cohortcast.operators.forecasting import ScoringSet
 from cohortcast.operators.payouts import payout_coverage
 from cohortcast.operators.training import train_curves
 from cohortcast.plans.modelling import ForecastOutputs, predict, score_files, train, write_acquisition_report
-from cohortcast.queries.common import DATA_END, both_cadences, forecast_everyone, leading, open_warehouse, with_cadence
+from cohortcast.queries.common import (
+    DATA_END,
+    both_cadences,
+    forecast_everyone,
+    forecast_scored,
+    leading,
+    open_warehouse,
+    with_cadence,
+)
 from cohortcast.runtime import fresh_folder, materialize, run_each
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.warehouse import Warehouse
@@ -24,7 +33,7 @@ def _segment_value(warehouse: Warehouse, cadence: Cadence) -> DataFrame:
 
 def forecast_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekly subscriber's 52 forecast payments and their rates, from the weekly model and the priors."""
-    return forecast_everyone(open_warehouse(spark, data_dir), WEEKLY, SEGMENT_KEYS).wide()
+    return forecast_everyone(open_warehouse(spark, data_dir), WEEKLY, SEGMENT_KEYS, keep_rows=True).wide()
 
 
 def forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +41,8 @@ def forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "forecast")
     subscribers = warehouse.subscribers(MONTHLY)
     train(subscribers, f"{folder}/models", MONTHLY)
-    return predict(subscribers, folder, f"{folder}/models", MONTHLY, priors=warehouse.priors(MONTHLY)).wide()
+    predict(subscribers, folder, f"{folder}/models", MONTHLY, priors=warehouse.priors(MONTHLY))
+    return ForecastOutputs(spark, folder, MONTHLY).forecast.read()
 
 
 def score_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +61,8 @@ def curve_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "catalog")
 
     def write(cadence: Cadence) -> DataFrame:
-        catalog = reports.curve_catalog(forecast_everyone(warehouse, cadence, SEGMENT_KEYS))
-        ForecastOutputs(spark, folder, cadence).catalog.replace(catalog)
+        forecast = forecast_everyone(warehouse, cadence, SEGMENT_KEYS, keep_rows=True)
+        catalog = ForecastOutputs(spark, folder, cadence).catalog.replace(reports.curve_catalog(forecast))
         second, *between, last = cadence.final_rate_columns
         return catalog.drop(*between).withColumnsRenamed({second: "second_rate", last: "last_rate"})
 
@@ -64,7 +74,8 @@ def published_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "curves")
 
     def write(cadence: Cadence) -> DataFrame:
-        return ForecastOutputs(spark, folder, cadence).write_curves(forecast_everyone(warehouse, cadence, SEGMENT_KEYS))
+        forecast = forecast_everyone(warehouse, cadence, SEGMENT_KEYS, keep_rows=True)
+        return ForecastOutputs(spark, folder, cadence).write_curves(forecast)
 
     return both_cadences(spark, write)
 
@@ -91,6 +102,20 @@ def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_cadences(spark, write)
 
 
+def restate_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each cohort's first-year value and ceiling hold up when the payments that have come in replace forecasts."""
+    warehouse = open_warehouse(spark, data_dir)
+
+    def restate(cadence: Cadence) -> DataFrame:
+        def prepare(subscribers: DataFrame) -> ScoringSet:
+            rows = reports.with_actuals(subscribers, cadence)
+            return ScoringSet(rows, cadence, reports.RESTATEMENT_GRAIN, sums=reports.RESTATEMENT_SUMS)
+
+        return reports.restated_value(forecast_scored(warehouse, cadence, prepare), warehouse.costs())
+
+    return both_cadences(spark, restate)
+
+
 def value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vintage, the forecast value that reports lose to null keys or count twice through repeated ids."""
     warehouse = open_warehouse(spark, data_dir)

@@ -172,3 +172,16 @@ SELECT joined_week, {SEGMENT}, coalesce(ids, 0) AS volume, joins, volume / nulli
        CASE WHEN joins IS NULL THEN 'no_signups' WHEN volume = 0 THEN 'no_subscribers'
             WHEN volume > joins THEN 'more_billed_than_joined' ELSE 'ok' END AS status
 FROM billed FULL JOIN reported USING (joined_week, {SEGMENT}) WHERE {sql.none_null(SEGMENT)}"""
+
+RESTATE_COHORT_VALUE = sql.both_cadences(
+    lambda cadence: f"""
+    WITH carried AS MATERIALIZED ({_everyone(cadence)}),
+    parts AS (
+        SELECT {COHORT}, coalesce(sum(payment), 0) AS collected,
+               coalesce(sum(amount) FILTER (payment IS NOT NULL), 0) AS forecast_to_date,
+               coalesce(sum(amount) FILTER (payment IS NULL), 0) AS remaining
+        FROM carried GROUP BY {COHORT})
+    SELECT {COHORT}, volume, collected, forecast_to_date, remaining, collected + remaining AS restated_amount,
+           amount * payout / volume AS maxcpa, restated_amount * payout / volume AS restated_maxcpa
+    FROM parts JOIN ({segment_value("FROM carried")}) USING ({COHORT})"""
+)

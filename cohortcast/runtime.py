@@ -78,6 +78,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def tabulate(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose real size Spark then knows.
+
+    A checkpoint keeps the size estimated for its plan, which each join multiplies. Loops of joins need this instead.
+    """
+    path = fresh_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for all items at once, so that one's short stages fill the cores that another leaves idle.
 
