@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +12,9 @@ from cohortcast.functions.keys import all_known
 from cohortcast.functions.payments import total_paid
 from cohortcast.runtime import materialize
 
+# About this many rows are resampled as one matrix.
+_CHUNK_ROWS = 4096
+
 
 def lifetime_intervals(
     subscribers: DataFrame, cadence: Cadence, coverage: float = 0.9, resamples: int = 500, seed: int = 0
@@ -23,7 +23,8 @@ def lifetime_intervals(
 
     Only subscribers with a positive first payment and a complete first year count. This is the Poisson bootstrap: each
     row enters a resample Poisson(1) times, which needs no view of the other rows. Equal rows are counted first and
-    draw Poisson(count) together. A row's values seed its draws, so retries and partitioning change nothing.
+    draw Poisson(count) together. Rows are dealt into chunks by their values, and a chunk's number seeds its draws, so
+    retries and partitioning change nothing.
     """
     first = F.col(cadence.first_payment)
     values = materialize(
@@ -32,19 +33,19 @@ def lifetime_intervals(
         .agg(F.count("*").alias("copies"))
     )
 
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sums = defaultdict(lambda: np.zeros((2, resamples)))
-            for row in batch.itertuples():
-                draws = np.random.default_rng(abs(row.seed)).poisson(row.copies, resamples)
-                sums[row.country] += np.outer((row.first, row.total), draws)
-            rows = [(country, *both) for country, both in sums.items()]
-            yield pd.DataFrame(rows, columns=["country", "first", "total"])
+    def resample(chunk: pd.DataFrame) -> pd.DataFrame:
+        chunk = chunk.sort_values(["country", "first", "total"])
+        generator = np.random.default_rng([seed, chunk["chunk"].iloc[0]])
+        draws = generator.poisson(chunk[["copies"]].to_numpy(), (len(chunk), resamples))
+        countries, starts = np.unique(chunk["country"], return_index=True)
+        sums = {name: list(np.add.reduceat(chunk[[name]].to_numpy() * draws, starts)) for name in ("first", "total")}
+        return pd.DataFrame({"country": countries, **sums})
 
-    tail = (1 - coverage) / 2
+    tail, chunks = (1 - coverage) / 2, values.count() // _CHUNK_ROWS + 1
     bounds = (
-        values.withColumn("seed", F.xxhash64(F.lit(seed), "country", "first", "total"))
-        .mapInPandas(resample, "country string, first array<double>, total array<double>")
+        values.withColumn("chunk", F.pmod(F.xxhash64("country", "first", "total"), F.lit(chunks)))
+        .groupBy("chunk")
+        .applyInPandas(resample, "country string, first array<double>, total array<double>")
         .select("country", F.posexplode(F.arrays_zip("first", "total")).alias("resample", "sums"))
         .groupBy("country", "resample")
         .agg(F.try_divide(F.sum("sums.total"), F.sum("sums.first")).alias("ratio"))

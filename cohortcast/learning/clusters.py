@@ -12,18 +12,26 @@ from cohortcast.functions.curves import array_of, curve_total, lifetime
 from cohortcast.functions.keys import all_known
 from cohortcast.runtime import materialize
 
-_STARTS = 5
 
+def _with_distances(assigned: DataFrame, length: int) -> DataFrame:
+    """Add `distance`: the squared distance from each curve to the mean curve of its cluster."""
+    # One row per family.
+    centres = assigned.groupBy("cluster").agg(array_of("avg(curve[{0}])", range(length)).alias("centre"))
+    squares = F.zip_with("curve", "centre", lambda rate, mean: (rate - mean) * (rate - mean))
+    return assigned.join(F.broadcast(centres), "cluster").withColumn("distance", curve_total(squares)).drop("centre")
 
-def _with_clusters(curves: DataFrame, families: int, seed: int) -> DataFrame:
-    """Add `cluster`. Now and then k-means leaves a family empty; then it is started again from other centres."""
-    if curves.isEmpty():
-        return curves.withColumn("cluster", F.lit(0))
-    for start in range(_STARTS):
-        model = KMeans(k=families, seed=seed + start, predictionCol="cluster").fit(curves)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+
+def reseeded(assigned: DataFrame, families: int, length: int) -> DataFrame:
+    """Give each empty family the curve that fits its own family worst, for as long as a family has curves to spare."""
+    used = {row.cluster for row in assigned.select("cluster").distinct().collect()}
+    for empty in sorted(set(range(families)) - used):
+        mixed = assigned.groupBy("cluster").agg(F.count_distinct("curve").alias("kinds")).where("kinds > 1")
+        candidates = _with_distances(assigned, length).join(F.broadcast(mixed), "cluster")
+        if not (worst := candidates.orderBy(F.desc("distance"), "curve").first()):
             break
-    return model.transform(curves)
+        moved = F.when(F.col("curve") == F.lit(worst.curve), empty).otherwise(F.col("cluster"))
+        assigned = assigned.withColumn("cluster", moved)
+    return assigned
 
 
 def cluster_curves(subscribers: DataFrame, cadence: Cadence, families: int = 5, seed: int = 0) -> DataFrame:
@@ -39,10 +47,10 @@ def cluster_curves(subscribers: DataFrame, cadence: Cadence, families: int = 5,
         .agg(F.count("*").alias("subscribers"), curve.alias("curve"))
         .withColumn("features", array_to_vector(F.col("curve")))
     )
-    assigned = _with_clusters(curves, families, seed)
-    # One row per family.
-    centres = assigned.groupBy("cluster").agg(array_of("avg(curve[{0}])", range(len(later))).alias("centre"))
-    squares = F.zip_with("curve", "centre", lambda rate, mean: (rate - mean) * (rate - mean))
-    return assigned.join(F.broadcast(centres), "cluster").select(
-        *LEVELS, "subscribers", lifetime("curve").alias("lifetime"), "cluster", curve_total(squares).alias("distance")
+    if curves.isEmpty():
+        assigned = curves.withColumn("cluster", F.lit(0))
+    else:
+        assigned = KMeans(k=families, seed=seed, predictionCol="cluster").fit(curves).transform(curves)
+    return _with_distances(reseeded(assigned, families, len(later)), len(later)).select(
+        *LEVELS, "subscribers", lifetime("curve").alias("lifetime"), "cluster", "distance"
     )

@@ -5,10 +5,13 @@ that around its country's, that around its region's, and that around the expert'
 (its *spread*) and the sampling noise are estimated by the method of moments. Evidence is then summed up the hierarchy
 and beliefs are passed back down, which gives the Gaussian posterior for those variances. A segment leans on its own
 data as far as its siblings really differ, compared with its noise.
+
+`scope` names columns, such as a backtest fold, that keep several fits apart within one plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from statistics import NormalDist
 
@@ -19,7 +22,7 @@ from cohortcast.config import LEVELS, SEGMENT_KEYS, Cadence
 from cohortcast.functions.curves import curve_total, fill_periods, or_zero, pack, scaled, unpack
 from cohortcast.functions.keys import all_known
 from cohortcast.operators.actuals import observed_rates, prior_points
-from cohortcast.operators.backtesting import fold_errors, prepare_folds
+from cohortcast.operators.backtesting import FOLD, fold_errors, prepare_folds
 from cohortcast.operators.extracts import known_as_of
 from cohortcast.operators.relational import for_each, join_null_safe, stack
 from cohortcast.runtime import materialize, run_all, run_each
@@ -36,17 +39,20 @@ _UNKNOWN_SPREAD = 0.05**2
 _SMALLEST_VARIANCE = 1e-5
 
 
-def _with_variance(nodes: DataFrame, moments: DataFrame, name: str, unknown: float = _UNKNOWN_SPREAD) -> DataFrame:
+def _with_variance(
+    nodes: DataFrame, moments: DataFrame, name: str, scope: Sequence[str], unknown: float = _UNKNOWN_SPREAD
+) -> DataFrame:
     """Add a variance per period: the summed `excess` of the moments over their summed `capacity`."""
     sums = [F.sum(column).alias(column) for column in ("excess", "capacity")]
-    nearby = for_each(moments.groupBy("period").agg(*sums), "offset", range(-_NEIGHBOURS, _NEIGHBOURS + 1))
-    pooled = nearby.groupBy((F.col("period") + F.col("offset")).alias("period")).agg(*sums)
+    nearby = for_each(moments.groupBy(*scope, "period").agg(*sums), "offset", range(-_NEIGHBOURS, _NEIGHBOURS + 1))
+    pooled = nearby.groupBy(*scope, (F.col("period") + F.col("offset")).alias("period")).agg(*sums)
     variance = F.greatest(F.coalesce(F.try_divide("excess", "capacity"), F.lit(unknown)), F.lit(_SMALLEST_VARIANCE))
-    # One row per period.
-    return materialize(nodes.join(F.broadcast(pooled), "period", "left").select(*nodes.columns, variance.alias(name)))
+    # One row per period and scope.
+    joined = nodes.join(F.broadcast(pooled), [*scope, "period"], "left")
+    return materialize(joined.select(*nodes.columns, variance.alias(name)))
 
 
-def _segment_evidence(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
+def _segment_evidence(subscribers: DataFrame, cadence: Cadence, scope: Sequence[str]) -> DataFrame:
     """Per finest segment and period: its `own_rate` and, from how its cohorts scatter, that rate's `variance`.
 
     Both are null where the segment has no evidence.
@@ -56,14 +62,14 @@ def _segment_evidence(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
     # A country that changed region belongs, with all its history, to the region of its newest subscribers.
     regions = (
         rows.where(all_known(["region"]))
-        .groupBy("country", "region")
+        .groupBy(*scope, "country", "region")
         .agg(F.struct(F.max(vintage), F.count("*"), "region").alias("recency"))
-        .groupBy("country")
+        .groupBy(*scope, "country")
         .agg(F.max_by("region", "recency").alias("region"))
     )
     segments = materialize(
-        observed_rates(rows, cadence, [*LEVELS, vintage])
-        .groupBy(*LEVELS, "period")
+        observed_rates(rows, cadence, [*scope, *LEVELS, vintage])
+        .groupBy(*scope, *LEVELS, "period")
         .agg(
             F.expr("sum(observed) AS observed"),
             F.expr("count(paid) - 1 AS capacity"),
@@ -73,17 +79,18 @@ def _segment_evidence(subscribers: DataFrame, cadence: Cadence) -> DataFrame:
             F.expr("sum(try_divide(paid * first_paid, observed)) AS products"),
             F.expr("sum(try_divide(first_paid * first_paid, observed)) AS first_squares"),
         )
-        .join(regions, "country", "left")
+        .join(regions, [*scope, "country"], "left")
     )
     squares = F.expr("paid_squares - 2 * own_rate * products + pow(own_rate, 2) * first_squares")
     residuals = squares / F.col("mean_first") ** 2
-    nodes = segments.select(*SEGMENT_KEYS, "period", "observed", "own_rate")
+    nodes = segments.select(*scope, *SEGMENT_KEYS, "period", "observed", "own_rate")
     has_evidence = F.col("own_rate").isNotNull()
-    noisy = _with_variance(nodes, segments.where(has_evidence).withColumn("excess", residuals), "noise", _UNKNOWN_NOISE)
+    moments = segments.where(has_evidence).withColumn("excess", residuals)
+    noisy = _with_variance(nodes, moments, "noise", scope, _UNKNOWN_NOISE)
     return noisy.withColumn("variance", F.when(has_evidence, F.try_divide("noise", "observed"))).drop("noise")
 
 
-def _with_sibling_spread(nodes: DataFrame, parent: list[str]) -> DataFrame:
+def _with_sibling_spread(nodes: DataFrame, parent: list[str], scope: Sequence[str]) -> DataFrame:
     """Add `spread`: how much more siblings differ than their noise explains (DerSimonian-Laird)."""
     scatter = "sum(own_rate * own_rate / variance) - pow(sum(own_rate / variance), 2) / sum(1 / variance)"
     siblings = nodes.where(F.col("variance").isNotNull())
@@ -91,7 +98,7 @@ def _with_sibling_spread(nodes: DataFrame, parent: list[str]) -> DataFrame:
         F.expr(f"{scatter} - (count(*) - 1) AS excess"),
         F.expr("if(count(*) > 1, sum(1 / variance) - sum(pow(variance, -2)) / sum(1 / variance), 0D) AS capacity"),
     )
-    return _with_variance(nodes, moments, "spread")
+    return _with_variance(nodes, moments, "spread", scope)
 
 
 def _parent_evidence(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -103,12 +110,13 @@ def _parent_evidence(nodes: DataFrame, parent: list[str]) -> DataFrame:
     )
 
 
-def _anchor_regions(regions: DataFrame, priors: DataFrame, cadence: Cadence) -> DataFrame:
+def _anchor_regions(regions: DataFrame, priors: DataFrame, cadence: Cadence, scope: Sequence[str]) -> DataFrame:
     """Give regions their prior as parent, or else the mean of all regions. `spread` is how far those proved off."""
-    # One row per period.
-    overall = regions.groupBy("period").agg(F.avg("own_rate").alias("overall"), F.avg("variance").alias("doubt"))
+    keys = [*scope, "period"]
+    # One row per period and scope.
+    overall = regions.groupBy(*keys).agg(F.avg("own_rate").alias("overall"), F.avg("variance").alias("doubt"))
     anchored = (
-        regions.join(F.broadcast(overall), "period")
+        regions.join(F.broadcast(overall), keys)
         .join(prior_points(priors, cadence), ["region", "period"], "left")
         .selectExpr(
             *regions.columns,
@@ -118,8 +126,8 @@ def _anchor_regions(regions: DataFrame, priors: DataFrame, cadence: Cadence) ->
         )
     )
     seen = anchored.where(F.col("variance").isNotNull())
-    moments = seen.selectExpr("period", "pow(own_rate - parent_rate, 2) - variance AS excess", "1D AS capacity")
-    return _with_variance(anchored, moments, "spread")
+    moments = seen.selectExpr(*keys, "pow(own_rate - parent_rate, 2) - variance AS excess", "1D AS capacity")
+    return _with_variance(anchored, moments, "spread", scope)
 
 
 def _posterior(nodes: DataFrame) -> DataFrame:
@@ -135,20 +143,22 @@ def _posterior(nodes: DataFrame) -> DataFrame:
     )
 
 
-def credible_curves(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, coverage: float = 0.9) -> DataFrame:
+def credible_curves(
+    subscribers: DataFrame, priors: DataFrame, cadence: Cadence, coverage: float = 0.9, scope: Sequence[str] = ()
+) -> DataFrame:
     """Per region (depth 0), country, operator and advertiser, and each period from 2 on.
 
     Columns: `observed` rows, the `own_rate` they show if any, the blended `rate` between `lower_bound` and
     `upper_bound`, and the share of that rate that comes from each source; the shares add up to 1. Rows with a null
-    operator or advertiser inform the levels above it.
+    operator or advertiser inform the levels above it. A band stops at 0 unless refunds make the rate itself negative.
     """
-    parents = {depth: [*SEGMENT_KEYS[:depth], "period"] for depth in range(1, len(SEGMENT_KEYS))}
-    evidence, nodes = _segment_evidence(subscribers, cadence), {}
+    parents = {depth: [*scope, *SEGMENT_KEYS[:depth], "period"] for depth in range(1, len(SEGMENT_KEYS))}
+    evidence, nodes = _segment_evidence(subscribers, cadence, scope), {}
     for depth in reversed(parents):
-        nodes[depth] = _with_sibling_spread(evidence, parents[depth])
+        nodes[depth] = _with_sibling_spread(evidence, parents[depth], scope)
         evidence = _parent_evidence(nodes[depth], parents[depth])
 
-    beliefs = [_posterior(_anchor_regions(evidence, priors, cadence))]
+    beliefs = [_posterior(_anchor_regions(evidence, priors, cadence, scope))]
     for depth, parent in parents.items():
         above = beliefs[-1].selectExpr(
             *parent, "rate AS parent_rate", "rate_variance AS parent_variance", "shares AS parent_shares"
@@ -158,11 +168,12 @@ def credible_curves(subscribers: DataFrame, priors: DataFrame, cadence: Cadence,
     margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt("rate_variance")
     return stack(
         level.where(all_known(LEVELS[:depth] or ["region"])).select(
+            *scope,
             F.lit(depth).alias("depth"),
             *SEGMENT_KEYS[: depth + 1],
             *(F.lit(None).cast("string").alias(key) for key in LEVELS[depth:]),
             *("period", "observed", "own_rate", "rate"),
-            (F.col("rate") - margin).alias("lower_bound"),
+            F.greatest(F.col("rate") - margin, F.when(F.col("rate") >= 0, 0.0)).alias("lower_bound"),
             (F.col("rate") + margin).alias("upper_bound"),
             *(or_zero(F.get("shares", index)).alias(f"{source}_share") for index, source in enumerate(SOURCES)),
         )
@@ -170,7 +181,7 @@ def credible_curves(subscribers: DataFrame, priors: DataFrame, cadence: Cadence,
     )
 
 
-def learned_model(curves: DataFrame, cadence: Cadence) -> tuple[DataFrame, DataFrame]:
+def learned_model(curves: DataFrame, cadence: Cadence, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """`credible_curves` as a model and priors, which forecasts and reports can use in place of the trained ones.
 
     A blended rate is a weighted mean of the own rates above it. With the region's curve as a prior of weight 1, and
@@ -182,21 +193,27 @@ def learned_model(curves: DataFrame, cadence: Cadence) -> tuple[DataFrame, DataF
     rate = F.when(is_region, F.col("rate")).otherwise(or_zero("own_rate"))
     weight = F.when(is_region, 1.0).otherwise(own_share / (F.col("prior_share") + F.col("region_share")))
     packed = materialize(
-        curves.groupBy("depth", *SEGMENT_KEYS)
+        curves.groupBy(*scope, "depth", *SEGMENT_KEYS)
         .agg(F.collect_list(F.struct("period", rate.alias("rate"), weight.alias("weight"))).alias("points"))
         .withColumn("points", fill_periods("points", cadence.later_periods, ["rate", "weight"]))
-        .selectExpr("depth", *SEGMENT_KEYS, "points.rate AS rates", "points.weight AS weights")
+        .selectExpr(*scope, "depth", *SEGMENT_KEYS, "points.rate AS rates", "points.weight AS weights")
     )
     wide = [*unpack("rates", cadence.rate_columns), *unpack("weights", cadence.weight_columns)]
-    return packed.where(~is_region).drop("region"), packed.where(is_region).selectExpr("region", *wide)
+    return packed.where(~is_region).drop("region"), packed.where(is_region).selectExpr(*scope, "region", *wide)
+
+
+def fold_curves(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, days: Sequence[date]) -> DataFrame:
+    """The `credible_curves` that would have been learned as of each day, from what was known then."""
+    known = known_as_of(for_each(subscribers, "as_of", days), cadence, F.col("as_of"))
+    return credible_curves(known, priors, cadence, scope=FOLD)
 
 
-def compare_weightings(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, as_of: date) -> DataFrame:
-    """The backtest error as of a past day of the 'fixed' level weights and of the 'learned' curves."""
+def compare_weightings(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, days: Sequence[date]) -> DataFrame:
+    """Per fold, the backtest error of the 'fixed' level weights and of the 'learned' curves."""
     (scoring, fixed), learned = run_all(
         subscribers.sparkSession,
-        lambda: prepare_folds(subscribers, cadence, [as_of]),
-        lambda: learned_model(credible_curves(known_as_of(subscribers, cadence, as_of), priors, cadence), cadence),
+        lambda: prepare_folds(subscribers, cadence, days),
+        lambda: learned_model(fold_curves(subscribers, priors, cadence, days), cadence, FOLD),
     )
     candidates = {"fixed": (fixed, priors), "learned": learned}
 

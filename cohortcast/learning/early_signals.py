@@ -1,12 +1,14 @@
 """What a weekly subscriber's first four payments tell about the rest of the year: lapse risk and first-year value.
 
-Both models are ridge regressions on the pattern of those payments and on hashed segment attributes. Hashing keeps
-the model the same size however many advertisers there are, and null or unseen values need no special path. Rows with
-equal inputs and outcome are merged into one weighted example before MLlib iterates over them.
+Both models are ridge regressions on the pattern of those payments and on hashed segment attributes. With hashing,
+null or unseen values need no special path, and no list of advertisers is gathered in one place. Rows with equal inputs
+and outcome are merged into one weighted example before MLlib iterates over them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -25,14 +27,26 @@ EARLY_WEEKS = WEEKLY.payment_columns[:4]
 NEXT_WEEKS = WEEKLY.payment_columns[4:8]
 
 _ATTRIBUTES = ("pid", "periodicity", "region", "country", "network_operator", "advertiser")
-_HASH_BUCKETS = 1 << 14
 # Payment patterns matter far more than any one segment. Scaling their indicators up loosens the penalty on them.
 _PATTERN_SCALE = 4.0
 # Ridge penalties: the larger, the more subscribers a segment needs before it gets an effect of its own.
 _RISK_PENALTY = 40.0
 _VALUE_PENALTY = 150.0
-# Further passes only refine the effects of rare segments, and no longer change the error on new subscribers.
-_PASSES = 30
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted.
+
+    Attributes:
+        buckets_per_value: Hash buckets for each distinct attribute value, so about one value in this many shares one.
+        max_buckets: MLlib holds a coefficient per bucket on every executor. Beyond this many, values share more.
+        passes: The most passes over the examples. Later ones only refine the effects of rare segments.
+    """
+
+    buckets_per_value: int = 16
+    max_buckets: int = 1 << 22
+    passes: int = 30
 
 
 def _features() -> dict[str, Column]:
@@ -48,16 +62,19 @@ def _features() -> dict[str, Column]:
 
 
 def _fit(
-    rows: DataFrame, label: Column, regression: LinearRegression | LogisticRegression, penalty: float
+    rows: DataFrame, label: Column, regression: LinearRegression | LogisticRegression, penalty: float, fitting: Fitting
 ) -> PipelineModel:
     features = _features()
     examples = rows.withColumns(features).groupBy(*features, label.cast("double").alias("label")).count()
     # Two featherweight examples keep the fit defined when there are no rows, or only one outcome.
     anchors = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.001D AS count")
     examples = materialize(examples.unionByName(anchors, allowMissingColumns=True))
-    subscribers = examples.agg(F.sum("count")).first()[0]
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression.setParams(weightCol="count", standardization=False, regParam=penalty / subscribers, maxIter=_PASSES)
+    distinct = (F.approx_count_distinct(f"_{name}", 0.15) for name in _ATTRIBUTES)
+    subscribers, values = examples.agg(F.sum("count"), sum(distinct) + len(features)).first()
+    buckets = min(1 << (values * fitting.buckets_per_value).bit_length(), fitting.max_buckets)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=buckets)
+    regression.setParams(weightCol="count", standardization=False, regParam=penalty / subscribers)
+    regression.setMaxIter(fitting.passes)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
@@ -67,8 +84,8 @@ def with_lapse(subscribers: DataFrame) -> DataFrame:
     return known.withColumn("lapsed", F.greatest(*NEXT_WEEKS) <= 0)
 
 
-def fit_lapse_risk(labelled: DataFrame) -> PipelineModel:
-    return _fit(labelled, F.col("lapsed"), LogisticRegression(), _RISK_PENALTY)
+def fit_lapse_risk(labelled: DataFrame, fitting: Fitting = Fitting()) -> PipelineModel:
+    return _fit(labelled, F.col("lapsed"), LogisticRegression(), _RISK_PENALTY, fitting)
 
 
 def score_lapse_risk(model: PipelineModel, subscribers: DataFrame) -> DataFrame:
@@ -91,16 +108,16 @@ def _price() -> Column:
     return F.when(F.col("price_point") > 0, F.col("price_point")).otherwise(F.greatest(F.lit(0.0), *EARLY_WEEKS))
 
 
-def fit_first_year_value(labelled: DataFrame) -> PipelineModel:
+def fit_first_year_value(labelled: DataFrame, fitting: Fitting = Fitting()) -> PipelineModel:
     """Learn how many more times the price a subscriber pays, which carries over between cheap and dear plans."""
     further_payments = (F.col("actual_value") - _early_value()) / _price()
-    return _fit(labelled.where(_price() > 0), further_payments, LinearRegression(), _VALUE_PENALTY)
+    return _fit(labelled.where(_price() > 0), further_payments, LinearRegression(), _VALUE_PENALTY, fitting)
 
 
 def score_first_year_value(model: PipelineModel, subscribers: DataFrame) -> DataFrame:
-    """Add `predicted_value`: the early payments plus those that the model still expects."""
+    """Add `predicted_value`: the early payments plus those that the model still expects. It is never negative."""
     scored = model.transform(subscribers.withColumns(_features()))
-    value = _early_value() + _price() * F.col("prediction")
+    value = F.greatest(_early_value() + _price() * F.greatest("prediction", F.lit(0.0)), F.lit(0.0))
     return scored.select(*subscribers.columns, value.alias("predicted_value"))
 
 

@@ -1,178 +1,161 @@
 """A proportional-hazards model of cancelling: a base rate times a factor each for country, advertiser and plan.
 
-This is a Poisson regression with a ridge penalty. Advertisers grow with the business, beyond what MLlib's generalized
-linear models accept, so their effects never leave the executors: given the few *shared* effects (base, countries and
-plans), each advertiser's own effect is a problem in one unknown. Newton's method runs on the shared effects alone,
-with one pass over the aggregated advertisers per step.
+This is a Poisson regression with a ridge penalty. A factor may have any number of values, so all effects stay in
+DataFrames. Given the other factors, each effect of one factor is a problem in one unknown, solved from a grouped sum
+over the cells. A *sweep* does so for each factor in turn. Where factors overlap, as with an advertiser of one country,
+sweeps alone would crawl, so each starts from the mix of the last few results whose changes cancel best (Anderson
+acceleration). Only the inner products of those changes are collected.
+
+The base rate is carried in the effects: each factor is penalised around its own mean, and the means add up to the base.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.curves import or_zero
-from cohortcast.operators.relational import join_null_safe, stack
-from cohortcast.runtime import materialize
-
-SHARED_FACTORS = ("country", "periodicity")
-# The shared effects are one vector that travels with every task, like the coefficients of an MLlib model.
-MAX_SHARED_EFFECTS = 200_000
-# Up to this many, their curvature is summed as a matrix. Beyond it, each step takes several passes instead.
-MAX_DENSE_EFFECTS = 1000
-_MAX_STEPS = 100
-_TOLERANCE = 1e-4
-_EFFECTS = "factor string, factor_value string, subscriptions bigint, cancelled bigint"
-
-
-def _advertiser_effects(advertisers: pd.DataFrame, shared: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each advertiser's best effect; then per cell its advertiser, its shared slots and its expected cancellations."""
-    owners = np.repeat(np.arange(len(advertisers)), advertisers["days"].map(len))
-    slots = np.concatenate(advertisers["slots"].to_numpy()).reshape(len(owners), -1)
-    unadjusted = np.concatenate(advertisers["days"].to_numpy()) * np.exp(shared[slots].sum(axis=1))
-    totals, cancelled = np.bincount(owners, unadjusted), advertisers["cancelled"].to_numpy()
+from cohortcast.functions.curves import array_of, curve_total, or_zero
+from cohortcast.operators.relational import Lookup, stack
+from cohortcast.runtime import materialize, run_each, tabulate
+
+FACTORS = ("advertiser", "country", "periodicity")
+# How many sweeps are mixed.
+_MEMORY = 12
+# The slope of the objective at which the fit stops. The penalty keeps the error of every effect below that slope.
+_TOLERANCE = 1e-3
+_MAX_SWEEPS = 500
+_NEWTON_STEPS = 40
+
+
+def _best_effect(mean: float) -> Column:
+    """The effect at which the `cancelled` exceed those expected from the `exposure` by just its penalty."""
+    cancelled, exposure = F.col("cancelled"), F.col("exposure")
+
+    def step(effect: Column, _: Column) -> Column:
+        expected = exposure * F.exp(effect)
+        return effect + (cancelled - expected - (effect - mean)) / (expected + 1)
+
     # Starting above the root, Newton's method descends to it without overshooting.
-    effects = np.maximum(np.log((cancelled + 1) / totals), 0)
-    for _ in range(_MAX_STEPS):
-        expected = totals * np.exp(effects)
-        effects += (cancelled - expected - effects) / (expected + 1)
-    return effects, owners, slots, unadjusted * np.exp(effects[owners])
-
-
-def _sum_over(advertisers: DataFrame, terms_of: Callable[[pd.DataFrame], np.ndarray], length: int) -> np.ndarray:
-    """The sum of one vector per batch of advertisers, added up by Spark."""
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for terms in map(terms_of, batches):
-            yield pd.DataFrame({"position": np.flatnonzero(terms), "term": terms[terms != 0]})
-
-    sums = np.zeros(length)
-    partials = advertisers.mapInPandas(partial_sums, "position bigint, term double")
-    for position, total in partials.groupBy("position").sum("term").collect():
-        sums[position] = total
-    return sums
-
-
-def _per_slot(slots: np.ndarray, per_cell: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(slots.ravel(), np.repeat(per_cell, slots.shape[1]), size)
-
-
-def _newton_sums(advertisers: DataFrame, shared: np.ndarray) -> tuple[float, np.ndarray, np.ndarray | None]:
-    """The advertisers' part of the objective, the cancellations expected per slot and, if small, the curvature."""
-    size = len(shared)
-    is_dense = size <= MAX_DENSE_EFFECTS
-
-    def terms_of(batch: pd.DataFrame) -> np.ndarray:
-        effects, owners, slots, expected = _advertiser_effects(batch, shared)
-        objective = batch["cancelled"].to_numpy() @ effects - expected.sum() - effects @ effects / 2
-        terms = np.append(objective, _per_slot(slots, expected, size))
-        if not is_dense:
-            return terms
-        by_slot, curvature = np.zeros((len(batch), size)), np.zeros((size, size))
-        np.add.at(by_slot, (owners[:, None], slots), expected[:, None])
-        np.add.at(curvature, (slots[:, :, None], slots[:, None, :]), expected[:, None, None])
-        return np.append(terms, curvature - by_slot.T @ (by_slot / (by_slot[:, :1] + 1)))
-
-    sums = _sum_over(advertisers, terms_of, 1 + size + is_dense * size * size)
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size) if is_dense else None
-
-
-def _curvature_times(advertisers: DataFrame, shared: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    def terms_of(batch: pd.DataFrame) -> np.ndarray:
-        _, owners, slots, expected = _advertiser_effects(batch, shared)
-        shifts = direction[slots].sum(axis=1)
-        absorbed = np.bincount(owners, expected * shifts) / (np.bincount(owners, expected) + 1)
-        return _per_slot(slots, expected * (shifts - absorbed[owners]), len(shared))
-
-    return _sum_over(advertisers, terms_of, len(shared))
-
-
-def _conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve `times(x) = target` without the matrix, preconditioned by an estimate of its diagonal."""
-    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
-    error = first_error = residual @ direction
-    for _ in range(_MAX_STEPS):
-        if error <= first_error * _TOLERANCE**2:
-            break
-        product = times(direction)
-        length = error / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    return solution
-
-
-def _fit_shared(advertisers: DataFrame, cancelled: np.ndarray, days: int) -> np.ndarray:
-    """The shared effects at the optimum. `cancelled` counts per slot; slot 0 is the base, which has no penalty."""
-    penalized = np.arange(len(cancelled)) > 0
-    if cancelled[0] == 0:
-        return np.where(penalized, 0, -np.inf)
-    shared, step = np.where(penalized, 0, np.log(cancelled[0] / days)), np.zeros(len(cancelled))
-    best = -np.inf
-
-    def penalized_curvature_times(direction: np.ndarray) -> np.ndarray:
-        return _curvature_times(advertisers, shared, direction) + penalized * direction
-
-    for _ in range(_MAX_STEPS):
-        trial = shared + step
-        objective, expected, curvature = _newton_sums(advertisers, trial)
-        objective += cancelled @ trial - trial[penalized] @ trial[penalized] / 2
-        if objective >= best:
-            shared, best = trial, objective
-            slope = cancelled - expected - penalized * shared
-            if curvature is None:
-                step = _conjugate_gradients(penalized_curvature_times, slope, expected + penalized)
-            else:
-                step = np.linalg.solve(curvature + np.diag(penalized), slope)
+    start = F.greatest(F.log((cancelled + 1) / exposure), F.lit(mean))
+    return F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), start, step)
+
+
+class _Effects:
+    """One factor's values, each with its last `results` and the `changes` that led to them, newest first."""
+
+    def __init__(self, factor: str, table: DataFrame):
+        self.factor, self.lookup = factor, Lookup(table, [factor], row_counts="cells", store=tabulate)
+
+    def mixed(self, mix: np.ndarray) -> Column:
+        shares = F.lit(mix.tolist())
+        return curve_total(F.zip_with(f"{self.factor}_results", shares, lambda result, share: result * share))
+
+    def refitted(self, exposed: DataFrame, mean: float, mix: np.ndarray) -> _Effects:
+        """Solve for every value, given the cells with the `exposure` that the other factors leave them."""
+        results = f"{self.factor}_results"
+        exposures = exposed.groupBy(self.factor).agg(F.sum("exposure").alias("exposure"))
+        solved = self.lookup.join_to(exposures, "inner").withColumn("effect", _best_effect(mean))
+        latest = {results: F.col("effect"), "changes": F.col("effect") - self.mixed(mix)}
+        kept = {name: F.slice(F.array_prepend(name, value), 1, _MEMORY) for name, value in latest.items()}
+        return _Effects(self.factor, solved.withColumns(kept).drop("exposure", "effect"))
+
+
+def _sweep(cells: DataFrame, effects: list[_Effects], means: Mapping[str, float], mix: np.ndarray) -> list[_Effects]:
+    swept: list[_Effects] = []
+    for place, own in enumerate(effects):
+        exposed, others = cells, []
+        for other in (*swept, *effects[place + 1 :]):
+            exposed = other.lookup.only(f"{other.factor}_results").join_to(exposed, "inner")
+            others.append(other.mixed(np.ones(1) if other in swept else mix))
+        exposed = exposed.withColumn("exposure", F.col("days") * F.exp(sum(others)))
+        swept.append(own.refitted(exposed, means[own.factor], mix))
+    return swept
+
+
+def _stacked(effects: list[_Effects]) -> DataFrame:
+    return stack(
+        own.lookup.table.withColumnsRenamed({own.factor: "factor_value", f"{own.factor}_results": "results"}).select(
+            F.lit(own.factor).alias("factor"), "*"
+        )
+        for own in effects
+    )
+
+
+def _progress(effects: list[_Effects], sweeps: int) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
+    """The slope that is left, the inner products of the last sweeps' changes, and each factor's mean after each."""
+    rows = (
+        _stacked(effects)
+        .select("*", F.posexplode(F.slice("changes", 1, sweeps)).alias("age", "change"))
+        .groupBy("factor", "age")
+        .agg(
+            array_of("sum((cancelled + 1) * change * get(changes, {0}))", range(_MEMORY)).alias("products"),
+            F.expr("avg(results[age]) AS mean"),
+            # Changes in the last digits of a number are rounding, however many cancellations stand behind it.
+            F.expr("sum(pow((cancelled + 1) * greatest(abs(change) - 1e-12, 0), 2)) AS slopes"),
+        )
+        .collect()
+    )
+    by_factor = {factor: sorted(row for row in rows if row.factor == factor) for factor in FACTORS}
+    products = sum(np.array([row.products[:sweeps] for row in own]) for own in by_factor.values())
+    means = {factor: np.array([row.mean for row in own]) for factor, own in by_factor.items()}
+    return math.sqrt(sum(own[0].slopes for own in by_factor.values())), products, means
+
+
+def _best_mix(products: np.ndarray) -> np.ndarray:
+    """Shares that add up to 1 and make the mixed change smallest."""
+    scale = 1 / np.sqrt(np.diag(products))
+    shares = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale)
+    return shares / shares.sum()
+
+
+def _fit(cells: DataFrame, effects: list[_Effects], start: float) -> tuple[list[_Effects], dict[str, float]]:
+    """The effects at the optimum, and each factor's mean."""
+    means, mix, remembered = dict.fromkeys(FACTORS, start), np.ones(1), 0
+    for _ in range(_MAX_SWEEPS):
+        effects, remembered = _sweep(cells, effects, means, mix), min(remembered + 1, _MEMORY)
+        slope, products, past_means = _progress(effects, remembered)
+        if slope < _TOLERANCE:
+            return effects, {factor: float(past[0]) for factor, past in past_means.items()}
+        sizes = np.diag(products)
+        if sizes[0] > 100 * sizes.min():
+            # The mix overshot. Go back to the best result, and forget the others.
+            mix, remembered = np.eye(remembered)[sizes.argmin()], 0
         else:
-            step /= 2
-        if np.abs(step).max() < _TOLERANCE:
-            return shared + step
-    raise RuntimeError(f"the hazard model did not converge in {_MAX_STEPS} steps")
+            mix = _best_mix(products)
+        means = {factor: float(past @ mix) for factor, past in past_means.items()}
+    raise RuntimeError(f"the hazard model did not converge in {_MAX_SWEEPS} sweeps")
 
 
 def cancellation_hazard(terms: DataFrame) -> DataFrame:
     """Per factor and value, its `multiplier` of the daily rate of cancelling; the row 'base' has the base rate."""
     cells = materialize(
-        terms.groupBy("advertiser", *SHARED_FACTORS).agg(
+        terms.groupBy(*FACTORS).agg(
             F.count("*").alias("subscriptions"),
             F.count_if("is_cancelled").alias("cancelled"),
             F.sum("days").alias("days"),
         )
     )
     counts = [or_zero(F.sum(name)).alias(name) for name in ("subscriptions", "cancelled")]
-    base = cells.agg(*counts, F.sum("days").alias("days")).first()
-    values = stack(
-        cells.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("factor_value")).agg(*counts)
-        for factor in SHARED_FACTORS
-    ).take(MAX_SHARED_EFFECTS + 1)
-    if len(values) > MAX_SHARED_EFFECTS:
-        raise ValueError(f"more than {MAX_SHARED_EFFECTS} countries and plans; these columns hold something else")
-    rows = [("base", None, base.subscriptions, base.cancelled), *values]
-    slots = terms.sparkSession.createDataFrame([(*row, slot) for slot, row in enumerate(rows)], f"{_EFFECTS}, slot int")
-
-    for factor in SHARED_FACTORS:
-        own = slots.where(F.col("factor") == factor).selectExpr(f"factor_value AS {factor}", f"slot AS {factor}_slot")
-        cells = join_null_safe(cells, F.broadcast(own), [factor])
-    cell = F.struct(F.array(F.lit(0), *(f"{factor}_slot" for factor in SHARED_FACTORS)).alias("slots"), "days")
-    # An advertiser has at most one cell per country and plan.
-    advertisers = materialize(
-        cells.groupBy(F.col("advertiser").alias("factor_value"))
-        .agg(*counts, F.collect_list(cell).alias("cells"))
-        .selectExpr("factor_value", "subscriptions", "cancelled", "flatten(cells.slots) AS slots", "cells.days AS days")
+    cancelled, days = cells.agg(F.sum("cancelled"), F.sum("days")).first()
+    start = math.log(cancelled / days) / len(FACTORS) if cancelled else 0.0
+
+    def unfitted(factor: str) -> _Effects:
+        values = cells.groupBy(factor).agg(*counts, F.count("*").alias("cells"))
+        return _Effects(factor, values.withColumns({f"{factor}_results": F.lit([start]), "changes": F.lit([0.0])}))
+
+    effects, means = run_each(terms.sparkSession, unfitted, FACTORS), dict.fromkeys(FACTORS, start)
+    if cancelled:
+        effects, means = _fit(cells.select(*FACTORS, "days"), effects, start)
+    own_mean = F.coalesce(*(F.when(F.col("factor") == factor, mean) for factor, mean in means.items()))
+    base = cells.agg(*counts).select(
+        F.lit("base").alias("factor"),
+        F.lit(None).cast("string").alias("factor_value"),
+        "*",
+        F.lit(math.exp(sum(means.values())) if cancelled else 0.0).alias("multiplier"),
     )
-    shared = _fit_shared(advertisers, np.array([cancelled for *_, cancelled in rows]), base.days)
-
-    def multipliers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            effects = _advertiser_effects(batch, shared)[0] if base.cancelled else 0.0
-            yield batch.drop(columns=["slots", "days"]).assign(factor="advertiser", multiplier=np.exp(effects))
-
-    fitted = slots.withColumn("multiplier", F.get(F.lit(np.exp(shared)), "slot")).drop("slot")
-    return fitted.unionByName(advertisers.mapInPandas(multipliers, f"{_EFFECTS}, multiplier double"))
+    fitted = _stacked(effects).withColumn("multiplier", F.exp(F.col("results")[0] - own_mean))
+    return base.unionByName(fitted.select(*base.columns))

@@ -117,6 +117,6 @@ def learn_hierarchical_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_weight_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the hierarchical curves forecast better than the fixed weights, on the fold with the most actuals."""
+    """Whether the hierarchical curves forecast better than the fixed weights, in each of the four folds."""
     warehouse = open_warehouse(spark, data_dir)
-    return compare_weightings(warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY), WEEKLY, min(BACKTEST_DAYS))
+    return compare_weightings(warehouse.subscribers(WEEKLY), warehouse.priors(WEEKLY), WEEKLY, BACKTEST_DAYS)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import LEVELS, MONTHLY, SEGMENT_KEYS, WEEKLY, ModelSpec
-from cohortcast.learning.credibility import SOURCES, credible_curves, learned_model
+from cohortcast.learning.credibility import SOURCES, credible_curves, fold_curves, learned_model
 from cohortcast.operators.actuals import observed_rates
+from cohortcast.operators.backtesting import of_fold
+from cohortcast.operators.extracts import known_as_of
 from cohortcast.operators.forecasting import blend_sources, blended_curve, match_sources
 from cohortcast.operators.training import train_curves
 from cohortcast.queries.estimates import learned_weight_backtest
+from cohortcast.queries.runs import estimator_comparison
 from cohortcast.runtime import materialize
 from cohortcast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, subscriber, subscribers
@@ -75,6 +78,7 @@ def test_odd_tables_give_finite_bands_for_unique_segments(spark, odd_tables):
     assert set(fitted.depth) == {0, 1, 2, 3}
     assert not fitted.duplicated(["depth", "region", *LEVELS, "period"]).any()
     assert ((fitted.lower_bound < fitted.rate) & (fitted.rate < fitted.upper_bound)).all()
+    assert (fitted.lower_bound[fitted.rate >= 0] >= 0).all()
 
 
 def test_a_new_advertiser_gets_its_operators_whole_curve_with_a_wider_band(spark):
@@ -112,7 +116,18 @@ def test_the_ordinary_blend_of_the_learned_model_gives_the_learned_rates(spark,
     assert_same_rows(blends.select(*SEGMENT_KEYS, "period", blended.alias("rate")), points)
 
 
-def test_learned_curves_win_the_backtest(spark, sample_tables):
-    fixed, learned = learned_weight_backtest(spark, sample_tables).orderBy("weighting").collect()
-    assert (learned.buckets, learned.actual) == (fixed.buckets, fixed.actual)
-    assert learned.weighted_error < fixed.weighted_error
+def test_learned_curves_win_every_fold_of_the_backtest_of_the_fixed_weights(spark, sample_tables):
+    errors = materialize(learned_weight_backtest(spark, sample_tables)).orderBy("as_of")
+    fixed, learned = (errors.where(F.col("weighting") == name).drop("weighting") for name in ("fixed", "learned"))
+    assert_same_rows(fixed, estimator_comparison(spark, sample_tables).where("estimator = 'chained'").drop("estimator"))
+    assert errors.count() == 8
+    for old, new in zip(fixed.collect(), learned.collect(), strict=True):
+        assert (new.buckets, new.actual) == pytest.approx((old.buckets, old.actual))
+        assert new.weighted_error < old.weighted_error
+
+
+def test_later_payments_do_not_change_a_folds_curves(spark, sample_tables):
+    warehouse, day = Warehouse(spark, sample_tables), date(2020, 10, 30)
+    rows, priors = warehouse.subscribers(MONTHLY), warehouse.priors(MONTHLY)
+    among_others = of_fold(fold_curves(rows, priors, MONTHLY, [date(2021, 3, 14), day]), day)
+    assert_same_rows(among_others, credible_curves(known_as_of(rows, MONTHLY, day), priors, MONTHLY))

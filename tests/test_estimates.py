@@ -9,6 +9,8 @@ import pytest
 
 from cohortcast import schemas
 from cohortcast.config import LEVELS, MONTHLY, WEEKLY
+from cohortcast.learning.bootstrap import lifetime_intervals
+from cohortcast.learning.clusters import reseeded
 from cohortcast.learning.early_signals import (
     fit_first_year_value,
     fit_lapse_risk,
@@ -98,6 +100,17 @@ def test_lifetime_intervals_agree_with_the_normal_approximation(spark, tables):
             assert (fit.lower_bound, fit.upper_bound) == pytest.approx(normal, abs=0.5 * error)
 
 
+def test_lifetime_intervals_hold_and_repeat_when_all_amounts_differ(spark):
+    later = (f"pmod(xxhash64(id), 1000) / 997 AS {week}" for week in WEEKS[1:])
+    rows = spark.range(12_000).selectExpr("string(id % 2) AS country", "1 + id / 1e4 AS week01", *later)
+    fitted = lifetime_intervals(rows, WEEKLY)
+    assert_same_rows(lifetime_intervals(rows.repartition(7), WEEKLY), fitted)
+    for fit, group in matched_groups(fitted.toPandas(), rows.toPandas(), ["country"]):
+        error = np.linalg.norm(group[WEEKS].sum(axis=1) - fit.lifetime * group.week01) / group.week01.sum()
+        normal = (fit.lifetime - 1.645 * error, fit.lifetime + 1.645 * error)
+        assert (fit.lower_bound, fit.upper_bound) == pytest.approx(normal, abs=0.5 * error)
+
+
 def test_no_point_of_a_grid_beats_the_fitted_decay(spark, tables):
     paired = ", ".join(WEEKS[1:])
     points = table(
@@ -118,6 +131,17 @@ def test_no_point_of_a_grid_beats_the_fitted_decay(spark, tables):
         assert fit.loss <= losses.min() + 1e-10
 
 
+def test_lifetime_intervals_hold_and_repeat_when_all_amounts_differ(spark):
+    later = (f"pmod(xxhash64(id), 1000) / 997 AS {week}" for week in WEEKS[1:])
+    rows = spark.range(12_000).selectExpr("string(id % 2) AS country", "1 + id / 1e4 AS week01", *later)
+    fitted = lifetime_intervals(rows, WEEKLY)
+    assert_same_rows(lifetime_intervals(rows.repartition(7), WEEKLY), fitted)
+    for fit, group in matched_groups(fitted.toPandas(), rows.toPandas(), ["country"]):
+        error = np.linalg.norm(group[WEEKS].sum(axis=1) - fit.lifetime * group.week01) / group.week01.sum()
+        normal = (fit.lifetime - 1.645 * error, fit.lifetime + 1.645 * error)
+        assert (fit.lower_bound, fit.upper_bound) == pytest.approx(normal, abs=0.5 * error)
+
+
 def test_no_point_of_a_grid_beats_the_fitted_beta_geometric(spark, tables):
     has_cancellation = "bool_or(is_cancelled) OVER (PARTITION BY country, periodicity)"
     terms = table(tables, f"FROM ({SUBSCRIPTION_TERMS}) QUALIFY {has_cancellation}")
@@ -189,10 +213,20 @@ def test_cancellation_hazard_equals_a_dense_newton_fit(spark, tables):
     np.testing.assert_array_equal(fitted[["subscriptions", "cancelled"]].T, [x.sum(axis=0), terms.is_cancelled @ x])
 
 
-def test_the_hazard_is_the_same_without_a_dense_curvature(spark, odd_tables, monkeypatch):
-    dense = rows_of(estimates.learn_cancellation_hazard(spark, odd_tables))
-    monkeypatch.setattr("cohortcast.learning.hazard.MAX_DENSE_EFFECTS", 0)
-    assert rows_of(estimates.learn_cancellation_hazard(spark, odd_tables)) == [pytest.approx(row) for row in dense]
+def test_the_hazard_reaches_its_optimum_with_thousands_of_countries_that_own_their_advertisers(spark):
+    terms = spark.range(30_000).selectExpr(
+        "string(id % 1500) AS country",
+        "string(id % 3000) AS advertiser",
+        "string(id % 7) AS periodicity",
+        "pmod(xxhash64(id), 10) <= id % 5 AS is_cancelled",
+        "1 + id % 90 AS days",
+    )
+    fitted, rows = cancellation_hazard(terms).toPandas().groupby("factor"), terms.toPandas()
+    effects = {factor: np.log(own.set_index("factor_value").multiplier) for factor, own in fitted}
+    base = effects.pop("base").item()
+    surplus = rows.is_cancelled - rows.days * np.exp(base + sum(rows[name].map(effects[name]) for name in effects))
+    for factor, effect in effects.items():
+        assert (surplus.groupby(rows[factor]).sum() - effect).abs().max() < 0.01
 
 
 def test_without_a_cancellation_the_hazard_is_zero(spark):
@@ -216,6 +250,13 @@ def test_clusters_are_tighter_than_bands_of_lifetime(spark, tables):
     assert fitted.distance.sum() < distances((fitted.lifetime.rank(method="first") - 1) * 5 // len(fitted)).sum()
 
 
+def test_an_empty_family_takes_the_curve_that_fits_worst_with_all_its_equals(spark):
+    rows = [([rate], 0) for rate in (0.0, 0.0, 0.1, 0.9, 0.9)]
+    curves = spark.createDataFrame(rows, "curve array<double>, cluster int")
+    assert rows_of(reseeded(curves, families=2, length=1), "cluster", "curve")[3:] == [(1, [0.9])] * 2
+    assert reseeded(curves, families=5, length=1).select("cluster").distinct().count() == 3
+
+
 def test_lapse_risk_beats_looking_at_the_last_payment(spark, sample_tables):
     rows = table(sample_tables, "FROM weekly_subscribers").dropna(subset=WEEKS[:8])
     lapsed, trains = rows[WEEKS[4:8]].max(axis=1) <= 0, rows.joined_date < str(estimates.RISK_TRAINED_BEFORE)
@@ -226,7 +267,13 @@ def test_lapse_risk_beats_looking_at_the_last_payment(spark, sample_tables):
 
 
 def test_first_year_value_beats_a_multiple_of_the_first_payment(spark, sample_tables):
-    scored = result(estimates.learn_first_year_value, spark, sample_tables)
+    rows = table(sample_tables, "FROM weekly_subscribers WHERE week52 IS NOT NULL")
+    actual, trains = rows[WEEKS].sum(axis=1), rows.joined_date < str(estimates.VALUE_TRAINED_BEFORE)
+    multiples = rows.week01.fillna(0) * actual[trains].sum() / rows.week01[trains].sum()
+    expected = rows.assign(actual_value=actual, baseline_value=multiples)[~trains]
+    scored, values = result(estimates.learn_first_year_value, spark, sample_tables), ["actual_value", "baseline_value"]
+    np.testing.assert_allclose(*(own.groupby("tracking_id")[values].sum() for own in (scored, expected)), atol=1e-9)
+    assert scored.predicted_value.min() >= 0
     learned = np.linalg.norm(scored.predicted_value - scored.actual_value)
     baseline = np.linalg.norm(scored.baseline_value - scored.actual_value)
     assert learned < 0.9 * baseline
