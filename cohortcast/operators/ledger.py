@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast import schemas
-from cohortcast.config import DAILY, DEFAULT_SPEC, Cadence, ModelSpec
+from cohortcast.config import DAILY, DEFAULT_SPEC, MONTHLY, Cadence, ModelSpec
 from cohortcast.functions.calendar import month_key, period_on, periods_begun, vintage_key, whole_weeks
 from cohortcast.functions.curves import fill_periods, or_zero, unpack
 from cohortcast.operators.relational import at_each_depth
@@ -27,6 +27,18 @@ def is_payment() -> Column:
     return F.col("amount") > 0
 
 
+def plans_of(subscriptions: DataFrame, cadence: Cadence) -> DataFrame:
+    """The subscriptions that a cadence reports on, whatever the case of their labels.
+
+    Daily and monthly reports take the plans so labelled. Weekly ones take all but the monthly plans: daily charges sum
+    to weeks, and so do those of a plan without a label. Every subscription is thus in either of the two extracts.
+    """
+    label = F.upper("periodicity")
+    if cadence in (DAILY, MONTHLY):
+        return subscriptions.where(label == cadence.name.upper())
+    return subscriptions.where(~label.eqNullSafe("MONTH"))
+
+
 def tracked_charges(charges: DataFrame) -> DataFrame:
     """The charges with a tracking id, known or not, reduced to the columns that accounts are made of."""
     tracked = charges.where(F.col("tracking_id").isNotNull())
@@ -40,13 +52,19 @@ def distinct_charges(charges: DataFrame, *columns: str) -> DataFrame:
 
 def account_totals(charges: DataFrame) -> DataFrame:
     """Per tracking id, the totals of distinct tracked charges, in a form that `combine_accounts` can add up."""
+    # Time and id as one number, whose minimum Spark takes in a hash table, where a struct would need a sort.
+    micros = "cast(cast(charged_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * 1000000 AS decimal(18, 0))"
+    order = F.expr(f"{micros} * {1 << 64}BD + charge_id")
+    paid_at = F.when(is_payment(), F.col("charged_at"))
     single = charges.select(
         "tracking_id",
         F.lit(1).alias("attempts"),
         F.when(is_payment(), 1).otherwise(0).alias("payments"),
         or_zero("amount").alias("net_amount"),
-        F.when(is_payment(), F.struct("charged_at", "charge_id", "amount")).alias("first_payment"),
-        F.when(is_payment(), F.col("charged_at")).alias("last_paid_at"),
+        F.when(is_payment(), order).alias("first_order"),
+        paid_at.alias("first_paid_at"),
+        F.col("amount").alias("first_amount"),
+        paid_at.alias("last_paid_at"),
         month_key(F.col("received_at")).alias("last_active_month"),
     )
     return combine_accounts(single)
@@ -55,7 +73,8 @@ def account_totals(charges: DataFrame) -> DataFrame:
 def combine_accounts(totals: DataFrame) -> DataFrame:
     return totals.groupBy("tracking_id").agg(
         *(F.sum(name).alias(name) for name in ("attempts", "payments", "net_amount")),
-        F.min("first_payment").alias("first_payment"),
+        *(F.min(name).alias(name) for name in ("first_order", "first_paid_at")),
+        F.min_by("first_amount", "first_order").alias("first_amount"),
         *(F.max(name).alias(name) for name in ("last_paid_at", "last_active_month")),
     )
 
@@ -63,9 +82,9 @@ def combine_accounts(totals: DataFrame) -> DataFrame:
 def account_statement(totals: DataFrame) -> DataFrame:
     return totals.select(
         *("tracking_id", "attempts", "payments", "net_amount"),
-        F.to_date("first_payment.charged_at").alias("first_paid_on"),
+        F.to_date("first_paid_at").alias("first_paid_on"),
         F.to_date("last_paid_at").alias("last_paid_on"),
-        F.col("first_payment.amount").alias("first_amount"),
+        "first_amount",
     )
 
 

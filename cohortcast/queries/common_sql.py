@@ -130,6 +130,8 @@ def model(
 
 
 def priors(cadence: Cadence) -> str:
+    if cadence == DAILY:
+        return "FROM daily_priors"
     return f"""
     SELECT region, unnest(range(2, {cadence.horizon + 1}))::INT AS period,
            unnest([{", ".join(cadence.rate_columns)}]) AS rate, unnest([{", ".join(cadence.weight_columns)}]) AS weight
@@ -148,7 +150,7 @@ def sources(rows: str, curves: str, cadence: Cadence) -> str:
     UNION ALL
     SELECT scored.*, 'region' AS source, period, coalesce(rate, 0) AS rate, coalesce(weight, 0) AS weight
     FROM scored JOIN ({priors(cadence)}) USING (region)"""
-    return f"WITH scored AS ({rows}), curves AS ({curves}) {trained} {'' if cadence == DAILY else regional}"
+    return f"WITH scored AS ({rows}), curves AS ({curves}) {trained} {regional}"
 
 
 def forecast(rows: str, curves: str, cadence: Cadence, key: str = "tracking_id") -> str:

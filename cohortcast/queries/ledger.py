@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortcast.config import COHORT_KEYS, DAILY, WEEKLY
+from cohortcast.config import DAILY, MONTHLY, WEEKLY, Cadence
 from cohortcast.operators import ledger, reports
-from cohortcast.operators.forecasting import Forecast, ScoringSet
+from cohortcast.operators.billing_audit import audit_billing
+from cohortcast.operators.daily_value import forecast_daily_plans
 from cohortcast.operators.models import model_points
 from cohortcast.plans.accounts import AccountBook
-from cohortcast.queries.common import AS_OF, DATA_END, open_warehouse
-from cohortcast.runtime import fresh_folder, materialize, run_all
-
-# The plans that a weekly extract holds; daily charges are summed to weeks.
-WEEKLY_PLANS = ("WEEK", "DAY")
+from cohortcast.queries.common import AS_OF, DATA_END, RUN_DATE, open_warehouse
+from cohortcast.runtime import fresh_folder
+from cohortcast.sources.warehouse import Warehouse
 
 
 def ledger_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +22,25 @@ def ledger_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.read()
 
 
+def _extract(warehouse: Warehouse, cadence: Cadence) -> DataFrame:
+    plans = ledger.plans_of(warehouse.subscriptions(), cadence)
+    return ledger.ledger_extract(plans, warehouse.charges(), cadence, AS_OF)
+
+
 def ledger_weekly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weekly training extract built from the ledger's weekly and daily plans, as known on the as-of day."""
+    """A weekly training extract of every paying ledger subscription that is not monthly, as known on the as-of day."""
+    return _extract(open_warehouse(spark, data_dir), WEEKLY)
+
+
+def ledger_monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly training extract of the paying ledger subscriptions that the weekly extract leaves out."""
+    return _extract(open_warehouse(spark, data_dir), MONTHLY)
+
+
+def ledger_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription's periods that were never attempted, unpaid or overcharged, and money taken outside them."""
     warehouse = open_warehouse(spark, data_dir)
-    plans = warehouse.subscriptions().where(F.col("periodicity").isin(*WEEKLY_PLANS))
-    return ledger.ledger_extract(plans, warehouse.charges(), WEEKLY, AS_OF)
+    return audit_billing(warehouse.subscriptions(), warehouse.charges(), before=RUN_DATE)
 
 
 def train_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +52,9 @@ def train_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-year revenue, subscribers and revenue share of daily subscriptions, per day of joining and segment."""
     warehouse = open_warehouse(spark, data_dir)
-    plans, charges = warehouse.subscriptions().where(F.col("periodicity") == "DAY"), warehouse.charges()
-    scoring, model = run_all(
-        spark,
-        lambda: ScoringSet(materialize(ledger.first_payments(plans, charges, DAILY, DATA_END)), DAILY, COHORT_KEYS),
-        lambda: materialize(ledger.train_daily_curves(plans, charges, DATA_END)),
-    )
-    return reports.segment_value(Forecast(scoring, model), warehouse.costs())
+    plans = ledger.plans_of(warehouse.subscriptions(), DAILY)
+    forecast = forecast_daily_plans(plans, warehouse.charges(), warehouse.daily_prior_points(), DATA_END)
+    return reports.segment_value(forecast, warehouse.costs())
 
 
 def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:

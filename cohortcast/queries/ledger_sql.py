@@ -1,9 +1,9 @@
 """The results of `cohortcast.queries.ledger` in DuckDB SQL."""
 
-from cohortcast.config import DAILY, WEEKLY
+from cohortcast.config import DAILY, LEVELS, MONTHLY, WEEKLY, Cadence
 from cohortcast.queries import common_sql as sql
-from cohortcast.queries.common import AS_OF, DATA_END
-from cohortcast.queries.common_sql import ATTRIBUTES, COHORT, TEXT_KEYS
+from cohortcast.queries.common import AS_OF, DATA_END, RUN_DATE
+from cohortcast.queries.common_sql import ATTRIBUTES, COHORT, SEGMENT, TEXT_KEYS
 from cohortcast.queries.forecasts_sql import segment_value
 
 DISTINCT_CHARGES = "(SELECT DISTINCT * FROM ledger_charges)"
@@ -16,18 +16,46 @@ SELECT tracking_id, count(*) AS attempts, count(*) FILTER (amount > 0) AS paymen
        first(amount ORDER BY charged_at, charge_id) FILTER (amount > 0) AS first_amount
 FROM {DISTINCT_CHARGES} WHERE tracking_id IS NOT NULL GROUP BY tracking_id"""
 
-_WEEK_SUMS = ", ".join(
-    f"""if(joined_date + {7 * (week - 1)} > DATE '{AS_OF}', NULL,
-           coalesce(sum(amount) FILTER (floor((charged_at::DATE - joined_date) / 7) = {week - 1}), 0))
-        AS week{week:02d}"""
-    for week in WEEKLY.periods
-)
 
-LEDGER_WEEKLY_EXTRACT = f"""
-SELECT tracking_id, joined_date, yearweek(joined_date) AS joined_week, {ATTRIBUTES}, {_WEEK_SUMS}
-FROM (SELECT *, joined_at::DATE AS joined_date FROM ledger_subscriptions) JOIN {_AMOUNTS} USING (tracking_id)
-WHERE periodicity IN ('WEEK', 'DAY') AND greatest(joined_at, charged_at, received_at)::DATE <= DATE '{AS_OF}'
-GROUP BY tracking_id, joined_date, {ATTRIBUTES} HAVING max(amount) > 0"""
+def _extract(cadence: Cadence, plans: str, vintage: str) -> str:
+    starts = [sql.period_start(cadence, str(period)) for period in range(1, cadence.horizon + 2)]
+    sums = ", ".join(
+        f"""if({start} > DATE '{AS_OF}', NULL,
+               coalesce(sum(amount) FILTER (charged_at >= {start} AND charged_at < {end}), 0)) AS {name}"""
+        for name, start, end in zip(cadence.payment_columns, starts, starts[1:])
+    )
+    return f"""
+    SELECT tracking_id, joined_date, {vintage} AS {cadence.vintage_column}, {ATTRIBUTES}, {sums}
+    FROM (SELECT *, joined_at::DATE AS joined_date FROM ledger_subscriptions) JOIN {_AMOUNTS} USING (tracking_id)
+    WHERE {plans} AND greatest(joined_at, charged_at, received_at)::DATE <= DATE '{AS_OF}'
+    GROUP BY tracking_id, joined_date, {ATTRIBUTES} HAVING max(amount) > 0"""
+
+
+LEDGER_WEEKLY_EXTRACT = _extract(WEEKLY, "upper(periodicity) IS DISTINCT FROM 'MONTH'", "yearweek(joined_date)")
+LEDGER_MONTHLY_EXTRACT = _extract(MONTHLY, "upper(periodicity) = 'MONTH'", "strftime(joined_date, '%Y%m')::BIGINT")
+
+LEDGER_BILLING_AUDIT = f"""
+WITH made AS (
+    SELECT tracking_id, charged_at, coalesce(amount, 0) AS amount FROM {_AMOUNTS} WHERE charged_at < DATE '{RUN_DATE}'),
+steps AS (
+    SELECT *, unnest(range(greatest(DATE '{RUN_DATE}' - joined_at::DATE, 0)))::INT AS elapsed,
+           CASE upper(periodicity) WHEN 'DAY' THEN to_days(1) WHEN 'WEEK' THEN to_days(7) WHEN 'MONTH' THEN to_months(1)
+           END AS step
+    FROM ledger_subscriptions),
+due AS (
+    SELECT tracking_id, price_point, joined_at + step * elapsed AS begins, joined_at + step * (elapsed + 1) AS ends
+    FROM steps WHERE begins < DATE '{RUN_DATE}' AND (cancelled_at IS NULL OR begins < cancelled_at)),
+periods AS (
+    SELECT due.tracking_id, sum(amount) AS amount
+    FROM due LEFT JOIN made ON due.tracking_id = made.tracking_id AND charged_at >= begins AND charged_at < ends
+    GROUP BY due.tracking_id, begins)
+SELECT tracking_id, count(periods.tracking_id) AS due_periods, due_periods - count(amount) AS unattempted_periods,
+       count(*) FILTER (amount <= 1e-6) AS unpaid_periods,
+       count(*) FILTER (amount > price_point + 1e-6) AS overcharged_periods, due_periods * price_point AS due_amount,
+       coalesce(sum(amount), 0) AS collected, coalesce(total, 0) - collected AS outside_amount
+FROM ledger_subscriptions LEFT JOIN periods USING (tracking_id)
+LEFT JOIN (SELECT tracking_id, sum(amount) AS total FROM made GROUP BY ALL) USING (tracking_id)
+GROUP BY tracking_id, price_point, total"""
 
 _DAILY_SUBSCRIBERS = f"""
 WITH days AS (
@@ -40,9 +68,29 @@ FROM days LEFT JOIN charged USING (tracking_id, day) GROUP BY tracking_id, {COHO
 
 TRAIN_DAILY_MODEL = sql.model(_DAILY_SUBSCRIBERS, DAILY)
 
+_DAYS_FROM_FIRST_PAYMENT = f"""
+WITH charged AS (
+    SELECT tracking_id, charged_at::DATE AS day, sum(amount) AS net, sum(amount) FILTER (amount > 0) AS paid
+    FROM {_AMOUNTS} WHERE charged_at::DATE <= DATE '{DATA_END}' GROUP BY ALL),
+days AS (
+    SELECT tracking_id, {TEXT_KEYS}, strftime(joined_at, '%Y%m%d')::BIGINT AS vintage, opened,
+           opened + unnest(range(365))::INT AS day
+    FROM ledger_subscriptions
+    JOIN (SELECT tracking_id, min(day) AS opened FROM charged WHERE paid > 0 GROUP BY ALL) USING (tracking_id)
+    WHERE upper(periodicity) = 'DAY')
+SELECT tracking_id, {COHORT},
+       list(if(day > DATE '{DATA_END}', NULL, if(day = opened, paid, coalesce(net, 0))) ORDER BY day) AS payments
+FROM days LEFT JOIN charged USING (tracking_id, day) GROUP BY tracking_id, {COHORT}"""
+
+_POOLED_DAILY_CURVES = f"""
+SELECT {len(LEVELS)} - bit_count(grouping({SEGMENT})) AS depth, {SEGMENT}, period,
+       sum(payment) / sum(first_payment) AS rate, count(*) * pow(10, depth) AS weight
+FROM ({sql.payments("FROM daily_plans")}) WHERE period >= 2 AND payment IS NOT NULL
+GROUP BY period, ROLLUP ({SEGMENT})"""
+
 DAILY_SEGMENT_VALUE = f"""
-SELECT * REPLACE (strftime(vintage, '%Y%m%d')::BIGINT AS vintage)
-FROM ({segment_value(sql.carried(_DAILY_SUBSCRIBERS, TRAIN_DAILY_MODEL, DAILY))})"""
+WITH daily_plans AS MATERIALIZED ({_DAYS_FROM_FIRST_PAYMENT})
+FROM ({segment_value(sql.carried("FROM daily_plans", _POOLED_DAILY_CURVES, DAILY))})"""
 
 SUBSCRIPTION_TERMS = f"""
 SELECT *, coalesce(cancelled_at::DATE <= DATE '{DATA_END}', false) AS is_cancelled,

@@ -49,6 +49,7 @@ ATTRIBUTES = {
     "price_point": NUMBER,
 }
 
+PRIOR_POINTS = _schema(region=TEXT, period=INTEGER, rate=NUMBER, weight=NUMBER)
 EXTRACT_LINES = _schema(file_name=TEXT, line_no=INTEGER, line_text=TEXT)
 COSTS = _schema(network_operator=TEXT, advertiser=TEXT, country=TEXT, payout=NUMBER)
 COST_DELIVERIES = StructType([StructField("delivered_on", DATE), *COSTS])
@@ -113,6 +114,12 @@ def _conversion(name: str, found: DataType, wanted: DataType) -> str | None:
     return None
 
 
+def with_those_present(schema: StructType, optional: Iterable[StructField], columns: Iterable[str]) -> StructType:
+    """`schema` and those of the `optional` columns that are among `columns`, ignoring case."""
+    present = {name.lower() for name in columns} - set(schema.names)
+    return StructType([*schema, *(column for column in optional if column.name in present)])
+
+
 def conform(frame: DataFrame, schema: StructType, keep: Iterable[str] = ()) -> DataFrame:
     """Select the declared columns by name, ignoring case and order, plus any other columns in `keep`.
 

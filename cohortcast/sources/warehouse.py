@@ -24,9 +24,13 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
+    def raw(self, table: str) -> DataFrame:
+        """A table with all its columns, unchecked."""
+        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         try:
-            return schemas.conform(self.spark.read.parquet(f"{self.folder}/{table}.parquet"), schema)
+            return schemas.conform(self.raw(table), schema)
         except schemas.SchemaError as error:
             raise schemas.SchemaError(f"{table}: {error}") from None
 
@@ -36,8 +40,14 @@ class Warehouse:
 
     def priors(self, cadence: Cadence) -> DataFrame:
         """The experts' curve and weights per region. Priors are optional: without the table there are no rows."""
-        table, schema = f"{_TABLE_PREFIX[cadence.name]}_priors", schemas.priors(cadence)
-        if f"{table}.parquet" in Folder(self.spark, self.folder).names():
+        return self._read_priors(f"{_TABLE_PREFIX[cadence.name]}_priors", schemas.priors(cadence))
+
+    def daily_prior_points(self) -> DataFrame:
+        """The priors for daily plans, which come as a row per region and period."""
+        return self._read_priors("daily_priors", schemas.PRIOR_POINTS)
+
+    def _read_priors(self, table: str, schema: StructType) -> DataFrame:
+        if Folder(self.spark, self.folder).holds(f"{table}.parquet"):
             return self._read(table, schema)
         log.warning("%s has no %s, so forecasts have no regional source", self.folder, table)
         return schemas.no_rows(self.spark, schema)

@@ -7,15 +7,12 @@ be null often is, and text includes empty strings, quotes, separators and line b
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
-from cohortcast import schemas
 from cohortcast.config import MONTHLY, WEEKLY, Cadence
-from tests.support import arrow_table, subscriber
+from tests.support import subscriber, write_tables
 
 LAST_DAY = date(2021, 3, 19)
 AMOUNTS = [2.0, 2.0, 2.0, 2.0, 1.0, 4.0, 0.0, 0.0, -2.0, None]
@@ -127,18 +124,24 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         for _ in range(300)
     ]
     tables = {
-        "weekly_subscribers": (schemas.training_extract(WEEKLY), _subscribers(rng, WEEKLY)),
-        "monthly_subscribers": (schemas.training_extract(MONTHLY), _subscribers(rng, MONTHLY)),
-        "weekly_priors": (schemas.priors(WEEKLY), _priors(rng, WEEKLY)),
-        "monthly_priors": (schemas.priors(MONTHLY), _priors(rng, MONTHLY)),
-        "payout_costs": (schemas.COST_DELIVERIES, costs + costs[:5]),
-        "signup_counts": (schemas.SIGNUP_COUNTS, signups),
-        "curve_loads": (schemas.CURVE_LOADS, ({"line_id": at, **line} for at, line in enumerate(_curve_lines(rng)))),
-        "ledger_subscriptions": (schemas.SUBSCRIPTIONS, subscriptions),
-        "ledger_charges": (schemas.CHARGES, _charges(rng, subscriptions)),
-        "extract_lines": (schemas.EXTRACT_LINES, _extract_lines(rng)),
+        "weekly_subscribers": _subscribers(rng, WEEKLY),
+        "monthly_subscribers": _subscribers(rng, MONTHLY),
+        "weekly_priors": _priors(rng, WEEKLY),
+        "monthly_priors": _priors(rng, MONTHLY),
+        "payout_costs": costs + costs[:5],
+        "signup_counts": signups,
+        "curve_loads": ({"line_id": at, **line} for at, line in enumerate(_curve_lines(rng))),
+        "ledger_subscriptions": subscriptions,
+        "ledger_charges": _charges(rng, subscriptions),
+        "extract_lines": _extract_lines(rng),
+        "daily_priors": (
+            {"region": "R1", "period": period, "rate": rng.choice(PAYOUTS), "weight": rng.choice([900.0, None])}
+            for period in range(2, 200)
+        ),
     }
-    for name, (schema, rows) in tables.items():
-        shuffled = list(rows)
-        rng.shuffle(shuffled)
-        pq.write_table(arrow_table(schema, shuffled), folder / f"{name}.parquet")
+
+    def shuffled(rows: Iterable[dict]) -> list[dict]:
+        rng.shuffle(rows := list(rows))
+        return rows
+
+    write_tables(folder, **{name: shuffled(rows) for name, rows in tables.items()})

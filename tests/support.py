@@ -12,13 +12,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortcast import schemas
-from cohortcast.config import WEEKLY, Cadence
+from cohortcast.config import MONTHLY, WEEKLY, Cadence
 from cohortcast.sources.filesystem import Folder
 
 ATTRIBUTES = {
@@ -32,11 +33,31 @@ ATTRIBUTES = {
     "price_point": 1.0,
 }
 
+TABLES = {
+    "weekly_subscribers": schemas.training_extract(WEEKLY),
+    "monthly_subscribers": schemas.training_extract(MONTHLY),
+    "weekly_priors": schemas.priors(WEEKLY),
+    "monthly_priors": schemas.priors(MONTHLY),
+    "daily_priors": schemas.PRIOR_POINTS,
+    "payout_costs": schemas.COST_DELIVERIES,
+    "signup_counts": schemas.SIGNUP_COUNTS,
+    "curve_loads": schemas.CURVE_LOADS,
+    "ledger_subscriptions": schemas.SUBSCRIPTIONS,
+    "ledger_charges": schemas.CHARGES,
+    "extract_lines": schemas.EXTRACT_LINES,
+}
+
 
 def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> None:
+    """Write all input tables; those that are not given are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
+
+
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> DataFrame:
     """Rows given as dictionaries; columns that a row leaves out are null."""
     return spark.createDataFrame(arrow_table(schema, rows), schema)
@@ -58,8 +79,10 @@ def subscribers(spark: SparkSession, cadence: Cadence, rows: Iterable[Mapping])
     return frame(spark, schemas.training_extract(cadence), rows)
 
 
-def subscription(tracking_id: str, joined_at: str, **others) -> dict:
-    return {"tracking_id": tracking_id, "joined_at": datetime.fromisoformat(joined_at), **ATTRIBUTES, **others}
+def subscription(tracking_id: str, joined_at: str, cancelled_at: str | None = None, **others) -> dict:
+    times = {"joined_at": joined_at, "cancelled_at": cancelled_at}
+    known = {name: datetime.fromisoformat(time) for name, time in times.items() if time}
+    return {"tracking_id": tracking_id, **known, **ATTRIBUTES, **others}
 
 
 def charge(charge_id: int, tracking_id: str | None, at: str, amount: float | None, received: str | None = None) -> dict:

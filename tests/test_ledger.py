@@ -1,11 +1,15 @@
 from datetime import date
+from pathlib import Path
+
+import pytest
 
 from cohortcast import schemas
 from cohortcast.config import DAILY, WEEKLY
 from cohortcast.operators.ledger import first_payments, ledger_extract, train_daily_curves
 from cohortcast.operators.models import model_points
 from cohortcast.operators.training import train_curves
-from tests.support import assert_same_rows, charge, frame, rows_of, subscription
+from cohortcast.queries.ledger import daily_segment_value, ledger_monthly_extract, ledger_weekly_extract
+from tests.support import assert_same_rows, charge, connect, frame, rows_of, subscription, write_tables
 
 AS_OF = date(2021, 1, 10)
 SUBSCRIPTIONS = [subscription(f"day {day}", f"2021-01-{day:02d} 12:00", periodicity="DAY") for day in (1, 2, 5, 7, 10)]
@@ -46,3 +50,30 @@ def test_the_first_payment_is_unknown_for_those_who_join_after_the_last_known_da
     ledger = frame(spark, schemas.SUBSCRIPTIONS, SUBSCRIPTIONS[:2]), frame(spark, schemas.CHARGES, CHARGES)
     scoring = first_payments(*ledger, DAILY, date(2021, 1, 1))
     assert rows_of(scoring, "joined_day", "day01") == [(20210101, 2.0), (20210102, None)]
+
+
+def test_every_paying_subscription_is_in_exactly_one_extract_whatever_its_label(spark, tmp_path):
+    labels = ["WEEK", "week", "DAY", "day", None, "unheard of", "MONTH", "month"]
+    write_tables(
+        tmp_path,
+        ledger_subscriptions=[subscription(str(at), "2021-01-01", periodicity=plan) for at, plan in enumerate(labels)],
+        ledger_charges=[charge(at, str(at), "2021-01-02", 1.0) for at in range(len(labels))],
+    )
+    extracts = (extract(spark, str(tmp_path)) for extract in (ledger_weekly_extract, ledger_monthly_extract))
+    found = [[labels[int(at)] for (at,) in rows_of(rows, "tracking_id")] for rows in extracts]
+    assert found == [labels[:6], labels[6:]]
+
+
+def test_daily_cohorts_with_a_complete_year_are_valued_near_what_the_ledger_collected(spark, sample_tables):
+    tables = str(Path(sample_tables).with_name("sf0.1"))
+    payers, collected = connect(tables).sql(
+        """
+        SELECT count(DISTINCT tracking_id) FILTER (amount > 0 AND charged_at < '2021-03-17'),
+               sum(amount) FILTER (joined_at < '2020-03-18' AND charged_at::DATE - joined_at::DATE BETWEEN 0 AND 364)
+        FROM ledger_subscriptions plans JOIN (SELECT DISTINCT * FROM ledger_charges) USING (tracking_id)
+        WHERE periodicity ILIKE 'day' AND region || country || plans.network_operator || advertiser IS NOT NULL"""
+    ).fetchall()[0]
+    values = daily_segment_value(spark, tables).toPandas()
+    assert values.volume.sum() == payers
+    assert values.amount.min() > 0
+    assert values.amount[values.vintage < 20200318].sum() == pytest.approx(collected, rel=0.2)

@@ -7,8 +7,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from cohortcast.cli import reports
 from cohortcast.config import WEEKLY
 from cohortcast.operators.extracts import recent_joiners
+from cohortcast.operators.ledger import account_totals
 from cohortcast.operators.relational import Lookup, join_null_safe
 from cohortcast.operators.training import cell_totals
 from cohortcast.runtime import materialize, shared_folder, tune
@@ -41,12 +43,43 @@ def test_a_hot_key_is_not_gathered_in_one_task(lopsided, large_lookups):
     assert max(row.hot for row in per_task.collect()) == 10_000 / 40
 
 
+def test_hot_keys_can_come_from_counts_in_the_table(lopsided, large_lookups):
+    rows, _ = lopsided
+    joined = materialize(Lookup(rows.groupBy("key").count(), ["key"], row_counts="count").join_to(rows, "inner"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("key")).alias("hot"))
+    assert (joined.count(), max(row.hot for row in per_task.collect())) == (30_000, 10_000 / 40)
+
+
+@pytest.mark.parametrize("name", ["forecast_weekly", "curve_catalog"])
+def test_a_large_forecast_reads_the_subscribers_three_times(spark, sample_tables, large_lookups, monkeypatch, name):
+    """Once to train, once to count the ids, and once to join by id."""
+    subscribers, rows_read = Warehouse.subscribers, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def watched(warehouse, cadence):
+        rows = subscribers(warehouse, cadence)
+        return rows.mapInArrow(counted, rows.schema) if cadence == WEEKLY else rows
+
+    monkeypatch.setattr(Warehouse, "subscribers", watched)
+    reports()[name](spark, sample_tables).write.format("noop").mode("append").save()
+    assert rows_read.value == 3 * subscribers(Warehouse(spark, sample_tables), WEEKLY).count()
+
+
+def test_accounts_are_summed_without_sorting_the_charges(spark, sample_tables, capsys):
+    assert "Sort" not in plan_of(account_totals(Warehouse(spark, sample_tables).charges()), capsys)
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     def lookup(length):
         return Lookup(spark.range(1000).withColumn("curve", F.array_repeat(F.lit(0.0), length)), ["id"])
 
     assert lookup(52).is_small
     assert not lookup(10_000).is_small
+    assert lookup(10_000).only().is_small
 
 
 def test_training_scans_once_and_sums_before_its_only_shuffle_of_subscribers(spark, sample_tables, capsys):
