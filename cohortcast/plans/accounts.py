@@ -23,9 +23,9 @@ class ChargeJournal:
         self.table = StoredTable(spark, f"{folder}/journal", partition_by=["received_month"])
 
     def admit(self, charges: DataFrame, batch: str) -> DataFrame:
-        """Record and return a batch's unseen charges. Offering a batch again returns the same charges again."""
+        """Record and return a batch's unseen charges, less their bulky `reply`. A batch offered again gets the same."""
         if not self.table.holds(batch):
-            dated = charges.withColumn("received_month", month_key(F.col("received_at")))
+            dated = charges.drop("reply").withColumn("received_month", month_key(F.col("received_at")))
             unseen = dated.distinct()
             if months := self.table.partitions_of(dated):
                 # Looking the journal up in the batch spares it a shuffle whenever the batch is small.
@@ -55,9 +55,9 @@ class AccountBook:
         """Merge a named batch. Offering a batch again, under any name, changes nothing."""
         self._journal.admit(tracked_charges(charges), batch)
         for unposted in self._journal.table.batches()[len(self._accounts.batches()) :]:
-            changes = account_totals(self._journal.admitted(unposted))
-            touched = self._accounts.partitions_of(self._accounts.read().join(changes, "tracking_id", "left_semi"))
-            self._accounts.merge(changes, combine_accounts, unposted, touched)
+            changes = Lookup(account_totals(self._journal.admitted(unposted)), ["tracking_id"])
+            touched = self._accounts.partitions_of(changes.only().join_to(self._accounts.read(), "left_semi"))
+            self._accounts.merge(changes.table, combine_accounts, unposted, touched)
 
     def merge_quarters(self, charges: DataFrame) -> None:
         """Merge charges as one batch per calendar quarter of receipt, in order.

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import LEVELS, WEEKLY
-from cohortcast.functions.calendar import month_key, period_on, week_key
+from cohortcast.functions.calendar import month_key, period_on, period_start, week_key
 from cohortcast.functions.curves import or_zero
 from cohortcast.operators.ledger import is_payment, paying_days, tracked_charges, unite_spells
 from cohortcast.operators.relational import Lookup
 from cohortcast.plans.accounts import ChargeJournal
-from cohortcast.runtime import materialize
+from cohortcast.runtime import materialize, run_all
 from cohortcast.sources.stored import Partition, StoredTable
 from cohortcast.streaming.job import StreamJob
 
@@ -47,6 +47,11 @@ def _add_up(table: StoredTable, figures: DataFrame, keys: Sequence[str], batch:
     table.merge(summed(figures), summed, batch)
 
 
+def _set_aside(table: StoredTable, charges: DataFrame, offered: DataFrame, batch: str) -> None:
+    """Append some unseen charges to a side output, each once and whole, as it was offered."""
+    table.append(Lookup(charges.select("charge_id"), ["charge_id"]).join_to(offered, "left_semi").distinct(), batch)
+
+
 class ChargeJob(StreamJob):
     """A job that is handed each charge once, however often and however late it arrives."""
 
@@ -56,45 +61,50 @@ class ChargeJob(StreamJob):
         self._tables.append(self._journal.table)
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        self.post(self._journal.admit(rows, batch), batch)
+        self.post(self._journal.admit(rows, batch), rows, batch)
 
     @abstractmethod
-    def post(self, rows: DataFrame, batch: str) -> None:
-        """Apply a batch's unseen charges to the stored tables."""
+    def post(self, rows: DataFrame, offered: DataFrame, batch: str) -> None:
+        """Apply a batch's unseen charges to the stored tables. `offered` is the whole batch, with every column."""
 
 
 class CohortRevenue(ChargeJob):
     """Attempts, payments and revenue per weekly cohort and period of its first year.
 
-    Charges that match no subscription go to `quarantine`.
+    Charges that match no subscription go to `quarantine`. The totals are partitioned by the calendar week in which a
+    period begins, so the current charges of all cohorts together rewrite only the last two partitions.
     """
 
     def __init__(self, charges: DataFrame, folder: str, subscriptions: DataFrame):
         super().__init__(charges, folder)
         joined = F.to_date("joined_at").alias("joined_date")
         self._cohorts = subscriptions.select("tracking_id", joined, "country", "network_operator")
-        self.totals = self._table("totals", "joined_year")
+        self.totals = self._table("totals", "billing_week")
         self.quarantine = self._table("quarantine")
 
-    def post(self, rows: DataFrame, batch: str) -> None:
+    def post(self, rows: DataFrame, offered: DataFrame, batch: str) -> None:
         charged = self._cohorts.join(rows.select("tracking_id").distinct(), "tracking_id", "left_semi")
         cohorts = Lookup(charged, ["tracking_id"])
-        self.quarantine.append(cohorts.join_to(rows, "left_anti"), batch)
-
         joined = F.col("joined_date")
-        figures = cohorts.join_to(rows.drop("network_operator"), "inner").select(
-            F.extract(F.lit("YEAROFWEEK"), joined).alias("joined_year"),
+        period = period_on(F.to_date("charged_at"), joined, WEEKLY)
+        matched = cohorts.join_to(rows.drop("network_operator"), "inner").where(period.between(1, WEEKLY.horizon))
+        figures = matched.select(
+            week_key(period_start(joined, period, WEEKLY)).alias("billing_week"),
             week_key(joined).alias("joined_week"),
             "country",
             "network_operator",
-            period_on(F.to_date("charged_at"), joined, WEEKLY).alias("period"),
+            period.alias("period"),
             *_collection_figures(F.lit(True)),
         )
-        keys = ["joined_year", "joined_week", "country", "network_operator", "period"]
-        _add_up(self.totals, figures.where(F.col("period").between(1, WEEKLY.horizon)), keys, batch)
+        keys = ["billing_week", "joined_week", "country", "network_operator", "period"]
+        run_all(
+            self.spark,
+            lambda: _set_aside(self.quarantine, cohorts.join_to(rows, "left_anti"), offered, batch),
+            lambda: _add_up(self.totals, figures, keys, batch),
+        )
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("joined_year")
+        return self.totals.read().drop("billing_week")
 
 
 class OperatorBilling(ChargeJob):
@@ -106,20 +116,23 @@ class OperatorBilling(ChargeJob):
     def __init__(self, charges: DataFrame, folder: str, grace: timedelta = timedelta(days=7)):
         super().__init__(charges, folder)
         self._grace = grace
-        self.days = self._table("days", "charged_year")
+        self.days = self._table("days", "charged_week")
         self.late = self._table("late")
 
-    def post(self, rows: DataFrame, batch: str) -> None:
+    def post(self, rows: DataFrame, offered: DataFrame, batch: str) -> None:
         is_late = F.col("received_at") > F.col("charged_at") + F.lit(self._grace)
-        self.late.append(rows.where(is_late), batch)
         figures = rows.select(
-            F.year("charged_at").alias("charged_year"),
+            week_key(F.to_date("charged_at")).alias("charged_week"),
             "network_operator",
             F.to_date("charged_at").alias("charged_on"),
             *_collection_figures(~is_late),
             is_late.cast("long").alias("late_charges"),
         )
-        _add_up(self.days, figures, ["charged_year", "network_operator", "charged_on"], batch)
+        run_all(
+            self.spark,
+            lambda: _set_aside(self.late, rows.where(is_late), offered.where(is_late), batch),
+            lambda: _add_up(self.days, figures, ["charged_week", "network_operator", "charged_on"], batch),
+        )
 
     def result(self) -> DataFrame:
         return self.days.read().select(
@@ -139,7 +152,7 @@ class PaymentSpells(ChargeJob):
         self._max_gap = max_gap
         self.spells = self._table("spells", "last_paid_month")
 
-    def post(self, rows: DataFrame, batch: str) -> None:
+    def post(self, rows: DataFrame, offered: DataFrame, batch: str) -> None:
         def by_month(spells: DataFrame) -> DataFrame:
             return spells.withColumn("last_paid_month", month_key(F.col("last_paid_at")))
 

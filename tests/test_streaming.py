@@ -9,7 +9,9 @@ from cohortcast.config import MONTHLY
 from cohortcast.operators.models import model_points
 from cohortcast.operators.training import train_curves
 from cohortcast.plans.modelling import train
+from cohortcast.runtime import run_all
 from cohortcast.sources.model_store import ModelStore
+from cohortcast.sources.stored import StoredTable
 from cohortcast.streaming.charges import CohortRevenue, InitialBilling, OperatorBilling, PaymentSpells
 from cohortcast.streaming.job import Inbox
 from cohortcast.streaming.subscribers import ModelUpdates, SubscriberScores
@@ -57,6 +59,22 @@ def test_operator_billing_sets_aside_charges_reported_over_a_week_late(spark, fo
     assert rows_of(job.late.read(), "charge_id") == [(1,)]
 
 
+def test_a_batch_of_one_charge_rewrites_one_week_and_replies_reach_only_the_side_outputs(spark, folder, inbox):
+    stream, deliver = inbox(schemas.CHARGES)
+    members = frame(spark, schemas.SUBSCRIPTIONS, [subscription("a", "2021-01-04")])
+    revenue, billing = CohortRevenue(stream, f"{folder}/revenue", members), OperatorBilling(stream, f"{folder}/billing")
+    stray = {**charge(9, "untracked", "2021-01-05", 1.0, received="2021-02-01"), "reply": "a made-up reply"}
+    history = [stray, stray, *(charge(month, "a", f"2021-0{month}-05", 1.0) for month in (1, 2, 3))]
+    for charges in (history, [charge(4, "a", "2021-03-06", 1.0)]):
+        deliver(*charges)
+        run_all(spark, revenue.catch_up, billing.catch_up)
+    for table in (revenue.totals, billing.days):
+        weeks = {path[-6:]: path.split("/")[-2] for path in table.data_folders()}
+        assert weeks == {"202101": "version=1", "202105": "version=1", "202109": "version=2"}
+    assert rows_of(revenue.quarantine.read(), "reply") == rows_of(billing.late.read(), "reply") == [(stray["reply"],)]
+    assert "reply" not in StoredTable.find(spark, f"{folder}/revenue/journal").read().columns
+
+
 def test_a_batch_that_is_offered_again_after_its_commit_changes_nothing(spark, folder, inbox):
     class KilledAfterWriting(OperatorBilling):
         def update(self, rows, batch):
