@@ -1,6 +1,7 @@
 """Subscription lifetime-value jobs.
 
-Inputs may be Parquet, text with a header, a table that another job stored, or 'table:NAME' from Spark's catalog.
+Inputs may be Parquet, text with a header and semicolons or commas, a table that another job stored, or 'table:NAME'
+from Spark's catalog.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ from cohortcast.plans.modelling import (
 )
 from cohortcast.plans.refresh import RunInputs, refresh, serving_folder
 from cohortcast.plans.serving import CostTable, CurveTables
-from cohortcast.plans.staging import Extracts, check_files, import_lines
+from cohortcast.plans.staging import Extracts, check_files, import_lines, unify_advertisers
 from cohortcast.queries import estimates, extracts, forecasts, ledger, models, publishing, runs, streams
 from cohortcast.runtime import build_session
-from cohortcast.sources.files import read_input, read_raw_lines
+from cohortcast.sources.files import read_costs, read_input, read_raw_lines
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.warehouse import Warehouse
 from cohortcast.streaming.charges import CohortRevenue, InitialBilling, OperatorBilling, PaymentSpells
@@ -62,13 +63,18 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _costs(spark: SparkSession, source: str | None) -> DataFrame | None:
-    return read_input(spark, source, schemas.COSTS, separator=",") if source else None
+    return read_costs(spark, source) if source else None
 
 
 def _priors(spark: SparkSession, source: str | None, cadence: Cadence) -> DataFrame | None:
     return read_input(spark, source, schemas.priors(cadence)) if source else None
 
 
+def _training_input(spark: SparkSession, args: argparse.Namespace, spec: ModelSpec) -> DataFrame:
+    declared = schemas.training_extract(args.cadence)
+    return read_input(spark, args.input, training_columns(args.cadence, spec), keep=spec.levels, optional=declared)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the training and scoring extracts of a run as gzip text."""
     subscribers = read_input(spark, args.input, schemas.training_extract(args.cadence))
@@ -87,13 +93,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         shift_late_bills=args.shift_late_bills,
         age_column=args.age_column,
     )
-    subscribers = read_input(spark, args.input, training_columns(args.cadence, spec), keep=spec.levels)
-    train(subscribers, args.model_folder, args.cadence, args.model_name, args.run_week, spec)
+    train(_training_input(spark, args, spec), args.model_folder, args.cadence, args.model_name, args.run_week, spec)
 
 
 def _train_learned(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train curves whose blend weights are learned from the data, and store them with their own priors."""
-    subscribers = read_input(spark, args.input, training_columns(args.cadence, DEFAULT_SPEC), keep=["region"])
+    subscribers = _training_input(spark, args, DEFAULT_SPEC)
     store = ModelStore(spark, args.model_folder, args.model_version)
     train_learned(subscribers, _priors(spark, args.priors, args.cadence), store, args.cadence, args.run_week)
     print(f"predict with --priors {store.priors(args.cadence, args.run_week).path}")
@@ -119,7 +124,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 def _acquisition(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the weekly segment values that predict wrote into acquisition ceilings at four levels."""
     weekly_value = ForecastOutputs(spark, args.forecasts, WEEKLY).segment_value.read()
-    write_acquisition_report(weekly_value, read_input(spark, args.signups, schemas.SIGNUP_COUNTS, ","), args.output)
+    write_acquisition_report(weekly_value, read_input(spark, args.signups, schemas.SIGNUP_COUNTS), args.output)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,15 +135,27 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         CostTable(spark, serving_folder(args.output)).load(_costs(spark, args.costs))
 
 
+def _load_costs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a delivery of revenue shares to the cost table, and store how it moved each segment's share."""
+    moves = CostTable(spark, serving_folder(args.output)).import_delivery(args.input)
+    StoredTable(spark, f"{args.output}/cost_moves").replace(moves)
+
+
+def _unify_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write copies of the input tables in which every advertiser has one spelling."""
+    unify_advertisers(Warehouse(spark, args.tables), args.output)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run, or finish, the whole weekly job."""
-    refresh(RunInputs.from_warehouse(Warehouse(spark, args.tables)), args.run_date, args.output, args.model_name)
+    inputs = RunInputs.from_warehouse(Warehouse(spark, args.tables))
+    refresh(inputs, args.run_date, args.output, args.model_name, args.redo)
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain and forecast at past as-of days, four weeks apart."""
     inputs = RunInputs.from_warehouse(Warehouse(spark, args.tables), with_costs=False)
-    backtest(inputs, args.top_day, args.weeks, args.output, args.model_name)
+    backtest(inputs, args.top_day, args.weeks, args.output, args.model_name, args.redo)
 
 
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -226,7 +243,7 @@ _ARGUMENTS = {
     "tables": {"help": "the folder with the input tables"},
     "files": {"help": "a folder or pattern of raw extract files"},
     "forecasts": {"help": "the output folder of predict"},
-    "signups": {"help": "sign-up counts; as text, separated by commas"},
+    "signups": {"help": "sign-up counts"},
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "signup_inbox": {"help": "the folder in which Parquet files of sign-ups arrive"},
     "subscriptions": {"help": "the ledger's subscriptions"},
@@ -250,7 +267,8 @@ _ARGUMENTS = {
     "--weekly-priors": {"help": "regional curves for weekly files"},
     "--monthly-priors": {"help": "regional curves for monthly files"},
     "--every": {"help": "keep running with a batch per interval, such as '15 minutes'; by default catch up and stop"},
-    "--costs": {"help": "revenue shares; as text, separated by commas"},
+    "--costs": {"help": "revenue shares"},
+    "--redo": {"action": "store_true", "help": "run finished work afresh, as after correcting the input"},
 }
 
 _COMMANDS = {
@@ -267,8 +285,10 @@ _COMMANDS = {
     ),
     "acquisition": (_acquisition, "forecasts signups output"),
     "publish": (_publish, "forecasts output cadence --costs"),
-    "refresh": (_refresh, "tables output --run-date --model-name"),
-    "backtest": (_backtest, "tables output top_day weeks --model-name"),
+    "load-costs": (_load_costs, "input output"),
+    "unify-names": (_unify_names, "tables output"),
+    "refresh": (_refresh, "tables output --run-date --model-name --redo"),
+    "backtest": (_backtest, "tables output top_day weeks --model-name --redo"),
     "import-files": (_import_files, "files output"),
     "score-files": (_score_files, "files output model_folder --model-name --run-week --weekly-priors --monthly-priors"),
     "merge-charges": (_merge_charges, "input output"),

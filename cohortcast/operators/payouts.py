@@ -50,3 +50,21 @@ def payout_coverage(subscriber_tables: Iterable[DataFrame], costs: DataFrame) ->
     """Every fully keyed subscriber segment with its rows, its payout and the tier that supplied it."""
     rows = stack(table.select(*LEVELS) for table in subscriber_tables).where(all_known(LEVELS))
     return with_payout(rows.groupBy(*LEVELS).agg(F.count("*").alias("subscriber_rows")), costs)
+
+
+def payout_moves(delivery: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per segment of a delivery: its `records`, the `added_rows` of the cost table, and the mean payouts stored.
+
+    Null is a key value of its own here, and a mean without a payout is null.
+    """
+    parts = {"delivery": delivery, "before": before, "after": after}
+    return (
+        stack(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+        .groupBy(*PAYOUT_TIERS[0])
+        .agg(
+            F.expr("count_if(part = 'delivery') AS records"),
+            F.expr("count_if(part = 'after') - count_if(part = 'before') AS added_rows"),
+            *(F.expr(f"avg(if(part = '{part}', payout, NULL)) AS payout_{part}") for part in ("before", "after")),
+        )
+        .where("records > 0")
+    )

@@ -28,12 +28,12 @@ from cohortcast.sources.stored import StoredTable
 
 
 def backtest(
-    inputs: RunInputs, top_day: date, weeks: int, output: str, model_name: str = DEFAULT_MODEL_NAME
+    inputs: RunInputs, top_day: date, weeks: int, output: str, model_name: str = DEFAULT_MODEL_NAME, redo: bool = False
 ) -> DataFrame:
     """Complete the folds that go back `weeks` from `top_day`, and return all their period totals as read back.
 
-    The folds that are still missing are computed together; finished ones are left alone. Nothing is published, and
-    the models of real runs in the same output folder are not touched.
+    The folds that are still missing are computed together. Finished ones are left alone unless `redo` marks them as
+    outdated, which a restart remembers. Nothing is published, and the models of real runs are not touched.
     """
     spark, days = inputs.spark, fold_days(top_day, weeks)
     if not days:
@@ -43,8 +43,14 @@ def backtest(
     def totals(day: date, cadence: Cadence) -> StoredTable:
         return ForecastOutputs(spark, f"{output}/backtests/folds/{model_name}/{day}", cadence).period_totals
 
+    def outdated_mark(table: StoredTable) -> str:
+        return f"_outdated/{table.commits()}.json"
+
+    def is_finished(table: StoredTable) -> bool:
+        return table.exists() and not Folder(spark, table.path).holds(outdated_mark(table))
+
     def complete(cadence: Cadence) -> None:
-        missing = [day for day in days if not totals(day, cadence).exists()]
+        missing = [day for day in days if not is_finished(totals(day, cadence))]
         if not missing:
             return
         subscribers = schemas.conform(inputs.subscribers[cadence], schemas.training_extract(cadence))
@@ -57,6 +63,9 @@ def backtest(
 
         run_each(spark, store_fold, missing)
 
+    if redo:
+        for table in filter(is_finished, [totals(day, cadence) for cadence in inputs.subscribers for day in days]):
+            Folder(spark, table.path).write_record(outdated_mark(table), {"top_day": top_day.isoformat()})
     run_each(spark, complete, inputs.subscribers)
     return stack(
         totals(day, cadence).read().select(F.lit(day).alias("as_of"), F.lit(cadence.name).alias("cadence"), "*")

@@ -59,6 +59,13 @@ def training_columns(cadence: Cadence, spec: ModelSpec) -> StructType:
     return declared.add(spec.age_column, schemas.INTEGER) if spec.age_column else declared
 
 
+def _checked_for_training(subscribers: DataFrame, cadence: Cadence, spec: ModelSpec) -> DataFrame:
+    """Hold every declared column that is there to its type, also those that training does not need."""
+    declared = schemas.training_extract(cadence)
+    present = schemas.with_those_present(training_columns(cadence, spec), declared, subscribers.columns)
+    return schemas.conform(subscribers, present, keep=spec.levels)
+
+
 def train(
     subscribers: DataFrame,
     model_folder: str,
@@ -68,7 +75,7 @@ def train(
     spec: ModelSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Check the input's columns, train a model, store it and return it as read back."""
-    checked = schemas.conform(subscribers, training_columns(cadence, spec), keep=spec.levels)
+    checked = _checked_for_training(subscribers, cadence, spec)
     store = ModelStore(subscribers.sparkSession, model_folder, model_name)
     return store.save(train_curves(checked, cadence, spec), cadence, run_week)
 
@@ -77,7 +84,7 @@ def train_learned(
     subscribers: DataFrame, priors: DataFrame | None, store: ModelStore, cadence: Cadence, run_week: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Store a model whose weights are learned from the data, and the priors to `predict` with. Returns both."""
-    checked = schemas.conform(subscribers, training_columns(cadence, DEFAULT_SPEC), keep=["region"])
+    checked = _checked_for_training(subscribers, cadence, DEFAULT_SPEC)
     experts = schemas.no_rows(store.spark, schemas.priors(cadence)) if priors is None else priors
     model, regional = learned_model(credible_curves(checked, experts, cadence), cadence)
     regional = store.priors(cadence, run_week).replace(regional)

@@ -4,7 +4,7 @@ Under the output folder:
 
     models/<model name>/<run week>/<cadence>     the trained curves
     runs/<model name>/<run week>/<cadence>/...   extracts, forecast, catalog, curves, period totals, segment value
-    runs/<model name>/<run week>/_stages         a record for each finished stage
+    runs/<model name>/<run week>/_stages         a record for each finished stage, and for each redo
     serving/curves/<cadence>/{current,history}   the published curves
     serving/costs                                the distinct revenue shares
 """
@@ -70,7 +70,18 @@ class WeeklyRun:
         self._inputs, self._output, self._model_name = inputs, output, model_name
         self._spark = inputs.spark
         self._folder = f"{output}/runs/{model_name}/{self.run_week}"
-        self._stages = Folder(self._spark, f"{self._folder}/_stages")
+        self._redos = Folder(self._spark, f"{self._folder}/_stages/redos")
+        self._attempt = sum(name.endswith(".json") for name in self._redos.names())
+
+    @property
+    def _stages(self) -> Folder:
+        path = f"{self._redos.path}/{self._attempt}" if self._attempt else f"{self._folder}/_stages"
+        return Folder(self._spark, path)
+
+    def start_over(self) -> None:
+        """From now on no stage counts as finished, also after a restart. Outputs stay until they are replaced."""
+        self._redos.write_record(f"{self._attempt + 1}.json", {"run_date": self.run_date.isoformat()})
+        self._attempt += 1
 
     def outputs(self, cadence: Cadence) -> ForecastOutputs:
         return ForecastOutputs(self._spark, self._folder, cadence)
@@ -129,9 +140,17 @@ class WeeklyRun:
         log.info("run %s: %s finished in %.1f s", self.run_week, name, seconds)
 
 
-def refresh(inputs: RunInputs, run_date: date, output: str, model_name: str = DEFAULT_MODEL_NAME) -> WeeklyRun:
-    """Run, or finish, the weekly job as of the last Sunday before `run_date`. A failed stage stops it there."""
+def refresh(
+    inputs: RunInputs, run_date: date, output: str, model_name: str = DEFAULT_MODEL_NAME, redo: bool = False
+) -> WeeklyRun:
+    """Run, or finish, the weekly job as of the last Sunday before `run_date`. A failed stage stops it there.
+
+    With `redo`, as after correcting the input, every stage runs afresh and replaces that week's outputs. The curves
+    that were served stay readable until the new ones are published, and then remain in the history.
+    """
     run = WeeklyRun(inputs, run_date, output, model_name)
+    if redo:
+        run.start_over()
     run.prepare()
     run.publish()
     run.load_costs()

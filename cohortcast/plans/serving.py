@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import COHORT_KEYS, Cadence
 from cohortcast.functions.curves import label_period
 from cohortcast.operators.deliveries import POINT, last_loaded
+from cohortcast.operators.payouts import payout_moves
 from cohortcast.runtime import materialize
+from cohortcast.sources.files import read_costs
 from cohortcast.sources.stored import StoredTable
 
 
@@ -43,6 +46,20 @@ class CurveTables:
         """Add the points that the history lacks. Only the history of their vintages is read."""
         self.history.append_unseen(schemas.conform(points, schemas.CURVE_POINTS), batch)
 
+    def published_ranges(self) -> DataFrame:
+        """Every point in the history: the value now served, if any, and its `lowest_rate` and `highest_rate` ever."""
+        served = self.current.read().withColumns({"served_rate": F.col("rates"), "served_lifetime": F.col("lifetime")})
+        return (
+            served.unionByName(self.history.read(), allowMissingColumns=True)
+            .groupBy(*COHORT_KEYS, "period_label")
+            .agg(
+                F.max("served_rate").alias("rates"),
+                F.max("served_lifetime").alias("lifetime"),
+                F.min("rates").alias("lowest_rate"),
+                F.max("rates").alias("highest_rate"),
+            )
+        )
+
     def _archive_current(self) -> None:
         if publication := self.current.commits():
             self.archive(self.current.read(), batch=f"publication-{publication}")
@@ -67,11 +84,18 @@ class CostTable:
     """The distinct revenue shares of all deliveries."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._table = StoredTable(spark, f"{folder}/costs", schema=schemas.COSTS)
 
     def load(self, costs: DataFrame) -> None:
         """Append a delivery. Loading it again, or in another order, gives the same table."""
         self._table.append_unseen(schemas.conform(costs, schemas.COSTS))
 
+    def import_delivery(self, source: str) -> DataFrame:
+        """Load a delivery from where `read_costs` finds it, and return its `payout_moves`."""
+        delivery, before = materialize(read_costs(self._spark, source)), self.read()
+        self.load(delivery)
+        return payout_moves(delivery, before, self.read())
+
     def read(self) -> DataFrame:
         return self._table.read()

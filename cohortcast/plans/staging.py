@@ -11,10 +11,15 @@ from cohortcast.config import SERVED_CADENCES, Cadence
 from cohortcast.functions.calendar import last_sunday
 from cohortcast.operators import staged_lines
 from cohortcast.operators.extracts import known_as_of, recent_joiners, require_identity
+from cohortcast.operators.names import spelling_families, with_unified_names
 from cohortcast.operators.quality import make_ids_unique
+from cohortcast.operators.relational import Lookup
 from cohortcast.runtime import materialize, run_each
 from cohortcast.sources.formats import GZIP_EXTRACT, FileFormat
 from cohortcast.sources.stored import StoredTable
+from cohortcast.sources.warehouse import Warehouse
+
+_TABLES_WITH_ADVERTISERS = ("weekly_subscribers", "monthly_subscribers", "payout_costs", "signup_counts")
 
 
 class Extracts:
@@ -65,3 +70,17 @@ def quarantine_repeated_ids(subscribers: DataFrame, folder: str, cadence: Cadenc
     outputs = {"clean": cleanup.clean, "quarantine": cleanup.quarantine}
     _store_all(subscribers.sparkSession, f"{folder}/{cadence.name}", outputs)
     return cleanup.report
+
+
+def unify_advertisers(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Store the mapping `advertiser_names` from each spelling to its unified name, and return it as read back.
+
+    The four tables that name advertisers are copied beside it, under their own names, with nothing else changed.
+    """
+    families = spelling_families(map(warehouse.subscribers, SERVED_CADENCES), warehouse.costs(), warehouse.signups())
+    mapping = StoredTable(warehouse.spark, f"{folder}/advertiser_names").replace(families)
+    rows = "subscriber_rows + cost_rows + signup_rows AS spelling_rows"
+    names = Lookup(mapping.selectExpr("advertiser", "unified_name", rows), ["advertiser"], row_counts="spelling_rows")
+    copies = {table: with_unified_names(warehouse.raw(table), names) for table in _TABLES_WITH_ADVERTISERS}
+    _store_all(warehouse.spark, folder, copies)
+    return mapping

@@ -10,6 +10,7 @@ from cohortcast.config import MONTHLY, WEEKLY, Cadence
 from cohortcast.functions.calendar import first_scoring_day, week_of
 from cohortcast.functions.payments import known_periods, total_paid
 from cohortcast.operators import extracts, quality
+from cohortcast.operators.outages import find_outages
 from cohortcast.plans import staging
 from cohortcast.queries.common import AS_OF, RUN_DATE, both_cadences, open_warehouse
 from cohortcast.runtime import fresh_folder
@@ -93,3 +94,13 @@ def repeated_id_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_cadences(
         spark, lambda cadence: staging.quarantine_repeated_ids(warehouse.subscribers(cadence), folder, cadence)
     )
+
+
+def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar weeks in which an operator's collections collapsed, which training would mistake for churn."""
+    return find_outages(open_warehouse(spark, data_dir).subscribers(WEEKLY))
+
+
+def unify_advertiser_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables with one spelling per advertiser, and show which spellings were taken for the same name."""
+    return staging.unify_advertisers(open_warehouse(spark, data_dir), fresh_folder(spark, "unified-names"))

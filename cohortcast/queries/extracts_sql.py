@@ -124,3 +124,34 @@ REPEATED_ID_QUARANTINE = sql.both_cadences(
            max(joined_date) AS last_joined, if(versions = 1, 'collapsed', 'quarantined') AS action
     FROM ({sql.subscribers(cadence)}) subscriber GROUP BY tracking_id HAVING count(*) > 1"""
 )
+
+COLLECTION_OUTAGES = f"""
+WITH weeks AS (
+    SELECT country, network_operator, date_trunc('week', {sql.period_start(WEEKLY)})::DATE AS week_start,
+           count(*) AS renewals, count(*) FILTER (payments[period] > 0) AS paid, avg(payments[period - 1]) AS usual
+    FROM (SELECT *, unnest(range(2, 53)) AS period FROM ({sql.subscribers(WEEKLY)}))
+    WHERE {sql.none_null("country, network_operator")} AND payments[period] IS NOT NULL AND payments[period - 1] > 0
+    GROUP BY ALL),
+compared AS (
+    SELECT *, renewals * sum(paid) OVER earlier AS due, sum(renewals) OVER earlier AS base FROM weeks
+    WINDOW earlier AS (
+        PARTITION BY country, network_operator ORDER BY week_start
+        RANGE BETWEEN INTERVAL 56 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING))
+SELECT country, network_operator, week_start, renewals, paid, due / base AS expected,
+       coalesce(due >= 10 * base AND 2 * paid * base < due, false) AS outage,
+       if(outage, (expected - paid) * usual, 0) AS lost_revenue
+FROM compared"""
+
+UNIFY_ADVERTISER_NAMES = """
+WITH named AS (
+    SELECT *, nfc_normalize(lower(trim(advertiser, ' '))) AS family FROM (
+        SELECT advertiser, advertiser_id, 'subscriber' AS kind FROM weekly_subscribers
+        UNION ALL SELECT advertiser, advertiser_id, 'subscriber' FROM monthly_subscribers
+        UNION ALL SELECT advertiser, NULL, 'cost' FROM payout_costs
+        UNION ALL SELECT advertiser, NULL, 'signup' FROM signup_counts)
+    WHERE advertiser IS NOT NULL)
+SELECT advertiser, first(advertiser) OVER (PARTITION BY family ORDER BY count(*) DESC, advertiser) AS unified_name,
+       count(*) FILTER (kind = 'subscriber') AS subscriber_rows, count(*) FILTER (kind = 'cost') AS cost_rows,
+       count(*) FILTER (kind = 'signup') AS signup_rows, family_ids
+FROM named JOIN (SELECT family, count(DISTINCT advertiser_id) AS family_ids FROM named GROUP BY family) USING (family)
+GROUP BY advertiser, family, family_ids"""

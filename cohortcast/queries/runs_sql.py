@@ -54,8 +54,10 @@ WEEKLY_REFRESH = sql.both_cadences(
     FROM ({segment_value(_run(cadence, AS_OF))})"""
 )
 
+REFRESHED_CURVES = sql.both_cadences(lambda cadence: published_curves(_run(cadence, AS_OF)))
+
 REFRESH_RESTART = f"""
-WITH new_curves AS ({sql.both_cadences(lambda cadence: published_curves(_run(cadence, AS_OF)))})
+WITH new_curves AS ({REFRESHED_CURVES})
 SELECT 'current' AS store, * FROM new_curves
 UNION ALL
 SELECT 'history', * FROM (FROM new_curves UNION ({ARCHIVE_CURVE_HISTORY}) UNION ({PUBLISH_CURVE_TABLES}))"""

@@ -15,41 +15,66 @@ from cohortcast.sources.filesystem import Folder
 from cohortcast.sources.formats import delimited
 from cohortcast.sources.stored import StoredTable
 
+_PARQUET_MARK = b"PAR1"
+
 
 def read_input(
-    spark: SparkSession, source: str, schema: StructType, separator: str = ";", keep: Iterable[str] = ()
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    separator: str | None = None,
+    keep: Iterable[str] = (),
+    optional: Iterable[StructField] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Any input, held to `schema`: 'table:NAME' from the catalog, a table that a job here stored, Parquet or text.
 
-    NaN, which other tools write for a missing number, is read as null; it would otherwise spread through every sum.
+    Parquet is told from text by the content of a file, so folders may be partitioned and named in any way. `optional`
+    columns are held to their types if they are there. NaN, which other tools write for a missing number, is read as
+    null; it would otherwise spread through every sum. See `read_delimited` for the other arguments.
     """
     if source.startswith("table:"):
         rows = spark.table(source.removeprefix("table:"))
     elif stored := StoredTable.find(spark, source):
         rows = stored.read()
-    elif any(name.endswith(".parquet") for name in [source.rstrip("/"), *Folder(spark, source).names()]):
+    elif Folder(spark, source).first_bytes(len(_PARQUET_MARK)) == _PARQUET_MARK:
         rows = spark.read.parquet(source)
     else:
-        rows = read_delimited(spark, source, schema, separator, keep)
+        rows = read_delimited(spark, source, StructType([*optional, *schema]), separator, multiline)
+    schema = schemas.with_those_present(schema, optional, rows.columns)
     numbers = [column.name for column in schema if column.dataType == schemas.NUMBER]
     return schemas.conform(rows, schema, keep).withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in numbers})
 
 
+def read_costs(spark: SparkSession, source: str) -> DataFrame:
+    """A delivery of revenue shares. As text it may be separated by semicolons or commas, and keeps names exactly."""
+    return read_input(spark, source, schemas.COSTS, multiline=True)
+
+
 def read_delimited(
-    spark: SparkSession, path: str | list[str], schema: StructType, separator: str = ";", keep: Iterable[str] = ()
+    spark: SparkSession, path: str, types: StructType, separator: str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Text files with one record per line and a common header, bound to `schema` by name in any order and case.
+    """Text files with a common header. Columns get their `types` by name, in any order and case; others stay text.
+
+    A value of the wrong type, or a file with another header, fails the job that reads the rows, even if it has no use
+    for that column. Use `read_raw_lines` to set bad lines aside instead.
 
-    A missing column raises at once. A value of the wrong type, or a file with another header, fails the job that
-    reads it. Use `read_raw_lines` to set bad lines aside instead.
+    Args:
+        separator: By default a semicolon or a comma, whichever the header holds more often.
+        multiline: Allow line breaks inside quotes. Each file is then read by one task.
     """
-    # Others' files can be of any size and end their lines in any way, so they are split at every line break.
-    options = {**delimited(separator).read_options, "multiLine": "false"}
-    del options["lineSep"]
-    types = {column.name: column.dataType for column in schema}
-    header = spark.read.options(**options).csv(path).columns
-    in_file_order = StructType([StructField(name, types.get(name.lower(), schemas.TEXT)) for name in header])
-    return schemas.conform(spark.read.options(**options).schema(in_file_order).csv(path), schema, keep)
+    header = "".join(spark.read.text(path, lineSep="\n").first() or ())
+    options = dict(delimited(separator or max(";,", key=header.count)).read_options, multiLine=str(multiline))
+    if not multiline or header.endswith("\r"):
+        # Left to itself, the reader accepts any kind of line end.
+        del options["lineSep"]
+    declared = {column.name: column.dataType for column in types}
+    names = spark.read.options(**options).csv(path).columns
+    in_file_order = StructType([StructField(name, declared.get(name.lower(), schemas.TEXT)) for name in names])
+    rows = spark.read.options(**options).schema(in_file_order).csv(path)
+    # Spark parses only the columns that a job uses. This condition always holds, but uses every typed column.
+    typed = [f"`{column.name}`" for column in in_file_order if column.dataType != schemas.TEXT]
+    return rows.where(F.pmod(F.xxhash64(F.lit(0), *typed), F.lit(1)) == 0)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -38,6 +38,22 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of one data file at or below this path, which may be a pattern; empty if there is none."""
+        pending = list(self._files.globStatus(self._to_path(self.path)) or [])
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                children = self._files.listStatus(entry.getPath())
+                pending += [child for child in children if not child.getPath().getName().startswith(("_", "."))]
+            elif entry.getLen():
+                stream = self._files.open(entry.getPath())
+                try:
+                    return bytes(stream.readNBytes(count))
+                finally:
+                    stream.close()
+        return b""
+
     def read_record(self, name: str) -> dict[str, Any]:
         stream = self._files.open(self._locate(name))
         try:

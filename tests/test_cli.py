@@ -3,10 +3,13 @@ import pytest
 from cohortcast import schemas
 from cohortcast.cli import main
 from cohortcast.config import MONTHLY
+from cohortcast.operators.models import model_points
+from cohortcast.operators.training import train_curves
 from cohortcast.plans.modelling import ForecastOutputs
+from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.stored import StoredTable
 from cohortcast.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of
+from tests.support import ATTRIBUTES, assert_same_rows, rows_of, subscriber, write_tables
 
 
 def run(command):
@@ -76,3 +79,57 @@ def test_a_model_with_learned_weights_forecasts_like_any_other(spark, folder, sa
     actual = spark.read.parquet(source).where("month01 + month02 IS NOT NULL")
     predicted, paid = (rows.selectExpr("sum(month02) / sum(month01)").first()[0] for rows in (forecast, actual))
     assert predicted == pytest.approx(paid, rel=0.05)
+
+
+@pytest.mark.parametrize("column", ["pid", "advertiser_id", "price_point"])
+def test_a_wrong_value_stops_training_even_in_a_column_that_it_does_not_use(spark, tmp_path, column):
+    good = subscriber(MONTHLY, "a", "2021-01-01", [1] * 12)
+    # The second row is deliberately corrupted.
+    lines = [good, good.values(), {**good, column: "abc"}.values()]
+    (tmp_path / "input.csv").write_text("".join(";".join(map(str, line)) + "\n" for line in lines))
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        run(f"train {tmp_path}/input.csv {tmp_path}/models month")
+    spark.read.csv(f"{tmp_path}/input.csv", sep=";", header=True, inferSchema=True).write.parquet(f"{tmp_path}/typed")
+    with pytest.raises(schemas.SchemaError, match=f"{column} is string"):
+        run(f"train {tmp_path}/typed {tmp_path}/models month")
+    assert not list(tmp_path.rglob("_commits"))
+
+
+def test_partitioned_parquet_is_read(spark, folder, sample_tables):
+    rows = Warehouse(spark, sample_tables).subscribers(MONTHLY)
+    rows.write.partitionBy("region", "periodicity").parquet(f"{folder}/input")
+    run(f"train {folder}/input {folder}/models month")
+    stored = ModelStore(spark, f"{folder}/models").load(MONTHLY)
+    assert_same_rows(model_points(stored), model_points(train_curves(rows, MONTHLY)))
+
+
+def test_costs_load_alike_from_semicolons_and_commas(spark, tmp_path):
+    files = {
+        "first.csv": b'network_operator;advertiser;country;Payout\no1;" a,""b"";";NA;0.5\n;;NA;\n;;NA;\n',
+        "second.csv": b'network_operator,advertiser,country,Payout\r\no1," a,""b"";",NA,0.25\r\n,,NA,\r\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+        run(f"load-costs {tmp_path}/{name} {tmp_path}")
+    assert rows_of(StoredTable(spark, f"{tmp_path}/cost_moves").read()) == [
+        (None, None, "NA", 1, 0, None, None),
+        ("o1", ' a,"b";', "NA", 1, 1, 0.5, 0.375),
+    ]
+
+
+def test_unifying_names_changes_nothing_else(spark, tmp_path):
+    spellings = ["Caf\u00e9", "CAF\u00c9 ", "Cafe\u0301", "Cafe", None]
+    rows = [subscriber(MONTHLY, str(at), "2021-01-01", [at], advertiser=name) for at, name in enumerate(spellings)]
+    rows[2]["advertiser_id"] = 2
+    write_tables(tmp_path, monthly_subscribers=rows, payout_costs=[{**ATTRIBUTES, "advertiser": spellings[0]}])
+    run(f"unify-names {tmp_path} {tmp_path}/unified")
+    tables = ("advertiser_names", "monthly_subscribers")
+    mapping, copy = (StoredTable(spark, f"{tmp_path}/unified/{name}").read() for name in tables)
+    assert rows_of(mapping) == [
+        (spellings[1], spellings[0], 1, 0, 0, 2),
+        ("Cafe", "Cafe", 1, 0, 0, 1),
+        (spellings[2], spellings[0], 1, 0, 0, 2),
+        (spellings[0], spellings[0], 1, 1, 0, 2),
+    ]
+    original = Warehouse(spark, str(tmp_path)).subscribers(MONTHLY)
+    assert_same_rows(copy, original.replace(spellings[1:3], spellings[0], "advertiser"))

@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.config import MONTHLY, WEEKLY, ModelSpec
@@ -35,6 +36,18 @@ def inputs(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def monthly(inputs):
+    return replace(inputs, subscribers={MONTHLY: inputs.subscribers[MONTHLY]})
+
+
+@pytest.fixture(scope="module")
+def faulty_monthly(monthly):
+    """The same input, deliberately corrupted."""
+    doubled = monthly.subscribers[MONTHLY].withColumn("month02", F.col("month02") * 2)
+    return replace(monthly, subscribers={MONTHLY: doubled})
+
+
 def files_in(folder):
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -68,8 +81,36 @@ def test_a_failure_in_one_cadence_publishes_neither(spark, folder, inputs):
     assert not Path(serving_folder(folder)).exists()
 
 
-def test_a_restarted_backtest_completes_the_missing_folds_only(spark, folder, inputs):
-    monthly = replace(inputs, subscribers={MONTHLY: inputs.subscribers[MONTHLY]})
+def test_a_redo_serves_the_corrected_curves_and_history_keeps_both(spark, folder, monthly, faulty_monthly):
+    tables = CurveTables(spark, serving_folder(folder), MONTHLY)
+    refresh(faulty_monthly, RUN_DATE, folder)
+    wrong = tables.current.read()
+    with stopping_before("month/segment_value"):
+        refresh(monthly, RUN_DATE, folder, redo=True)
+    assert_same_rows(tables.current.read(), wrong)
+
+    before = files_in(folder)
+    redone, single = refresh(monthly, RUN_DATE, folder), WeeklyRun(monthly, RUN_DATE, f"{folder}/single")
+    assert not any({"training", "models"} & set(path.parts) for path in files_in(folder) - before)
+    single.prepare()
+    right = single.outputs(MONTHLY).curves.read()
+    assert not wrong.subtract(right).isEmpty()
+    assert_same_rows(tables.current.read(), right)
+    assert_same_rows(tables.history.read(), wrong.union(tables.current.read()).distinct())
+    assert_same_rows(*(run.outputs(MONTHLY).segment_value.read() for run in (redone, single)))
+    assert CostTable(spark, serving_folder(folder)).read().count() == len(COSTS)
+
+
+def test_a_redone_backtest_replaces_finished_folds_even_across_a_stop(spark, folder, monthly, faulty_monthly):
+    wrong = backtest(faulty_monthly, AS_OF, 3, folder)
+    with stopping_before("period_totals"):
+        backtest(monthly, AS_OF, 3, folder, redo=True)
+    resumed = backtest(monthly, AS_OF, 3, folder)
+    assert not wrong.subtract(resumed).isEmpty()
+    assert_same_rows(resumed, backtest(monthly, AS_OF, 3, f"{folder}/single"))
+
+
+def test_a_restarted_backtest_completes_the_missing_folds_only(spark, folder, monthly):
     with stopping_before(f"{AS_OF}/month/period_totals"):
         backtest(monthly, AS_OF, 11, f"{folder}/stopped")
     before = files_in(folder)
