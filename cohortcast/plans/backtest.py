@@ -23,6 +23,7 @@ from cohortcast.operators.reports import period_totals
 from cohortcast.plans.modelling import ForecastOutputs
 from cohortcast.plans.refresh import RunInputs
 from cohortcast.runtime import run_each
+from cohortcast.sources.filesystem import Folder
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.stored import StoredTable
 
@@ -43,11 +44,11 @@ def backtest(
     def totals(day: date, cadence: Cadence) -> StoredTable:
         return ForecastOutputs(spark, f"{output}/backtests/folds/{model_name}/{day}", cadence).period_totals
 
-    def outdated_mark(table: StoredTable) -> str:
-        return f"_outdated/{table.commits()}.json"
+    def outdated(table: StoredTable) -> Folder:
+        return Folder(spark, f"{table.path}/_outdated")
 
     def is_finished(table: StoredTable) -> bool:
-        return table.exists() and not Folder(spark, table.path).holds(outdated_mark(table))
+        return table.exists() and not outdated(table).holds(f"{table.commits()}.json")
 
     def complete(cadence: Cadence) -> None:
         missing = [day for day in days if not is_finished(totals(day, cadence))]
@@ -65,7 +66,7 @@ def backtest(
 
     if redo:
         for table in filter(is_finished, [totals(day, cadence) for cadence in inputs.subscribers for day in days]):
-            Folder(spark, table.path).write_record(outdated_mark(table), {"top_day": top_day.isoformat()})
+            outdated(table).write_record(f"{table.commits()}.json", {"top_day": top_day.isoformat()})
     run_each(spark, complete, inputs.subscribers)
     return stack(
         totals(day, cadence).read().select(F.lit(day).alias("as_of"), F.lit(cadence.name).alias("cadence"), "*")
