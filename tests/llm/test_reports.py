@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cohortcast.llm import queries, queries_sql
+from cohortcast.llm.__main__ import main
 from tests.support import assert_same_rows, connect, rows_of
 
 
@@ -63,7 +64,8 @@ def test_the_mix_meets_every_target_to_half_a_document(spark, sample_tables):
     assert ((sources.taken - sources.target).abs() <= sources.largest / 2).all()
 
 
-def test_shards_are_numbered_without_gaps_and_grow_only_into_the_new_one(spark, sample_tables):
-    placed = queries.document_shards(spark, sample_tables).toPandas()
+def test_shards_are_numbered_without_gaps_and_grow_only_into_the_new_one(spark, sample_tables, folder):
+    main(["document_shards", sample_tables, f"{folder}/report"])
+    placed = spark.read.parquet(f"{folder}/report").toPandas()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
     assert set(placed.grown_shard[placed.grown_shard != placed.shard]) == {queries.SHARDS}
