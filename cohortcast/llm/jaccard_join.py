@@ -110,7 +110,7 @@ class _Join:
         suspects = work.table(self._suspects(classes))
         work.discard(classes)
 
-        once = texts.join(suspects, ["id", "version"]).dropDuplicates(["id", "version"])
+        once = sieved(texts, suspects, _ROW).join(suspects, _ROW).dropDuplicates(_ROW)
         sets = work.table(once.withColumn("set", fragmented("text", similarity)).select("node", "size", "set.*"))
         self._segments = sets.select("node", "size", F.posexplode("segments").alias("fragment", "shingles"))
         self._sketches = sets.select("node", "size", "sketch")
@@ -233,9 +233,10 @@ class _Join:
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that reach the threshold."""
         pairs = self._work.table(pairs.select("left", "right"))
-        left = join_spread(pairs, self._segments.toDF("left", "left_size", "fragment", "ours"), ["left"], ["right"])
-        right = self._segments.toDF("right", "right_size", "fragment", "theirs")
-        partial = join_spread(left, right, ["right", "fragment"], ["left"]).selectExpr(
+        left = sieved(self._segments.toDF("left", "left_size", "fragment", "ours"), pairs, ["left"])
+        right = sieved(self._segments.toDF("right", "right_size", "fragment", "theirs"), pairs, ["right"])
+        halves = join_spread(pairs, left, ["left"], ["right"])
+        partial = join_spread(halves, right, ["right", "fragment"], ["left"]).selectExpr(
             "left", "right", "left_size + right_size AS total_size", "size(array_intersect(ours, theirs)) AS overlap"
         )
         summed = partial.groupBy("left", "right", "total_size").agg(F.sum("overlap").alias("overlap"))
