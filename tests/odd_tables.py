@@ -70,7 +70,8 @@ def _subscriptions(rng: random.Random) -> Iterator[dict]:
     for number in range(160):
         joined = datetime.fromisoformat(f"{_day(rng)} {rng.choice(['00:00:00', '02:30:00.75', '23:59:59'])}")
         cancelled = rng.choice([None, joined + timedelta(days=rng.choice([-2, 0, 6, 7, 20, 90, 400]))])
-        yield {"tracking_id": f"s{number}", "joined_at": joined, "cancelled_at": cancelled, **_attributes(rng)}
+        row = {"tracking_id": f"s{number}", "joined_at": joined, "cancelled_at": cancelled, **_attributes(rng)}
+        yield {**row, "periodicity": {3: "MONTH", 7: "month", 11: "day"}.get(number % 12, row["periodicity"])}
 
 
 def _charges(rng: random.Random, subscriptions: list[dict]) -> Iterator[dict]:
