@@ -24,7 +24,7 @@ from cohortcast.operators.models import model_levels, model_scope
 from cohortcast.operators.periods import Blocks
 from cohortcast.operators.quality import repeated_ids
 from cohortcast.operators.relational import Lookup, for_each
-from cohortcast.runtime import materialize
+from cohortcast.runtime import materialize, run_each
 
 CURVE_COLUMNS = ("curve", "curve_total")
 # For `selectExpr` on rows with a curve: 1 plus the sum of the final rates.
@@ -42,18 +42,24 @@ def match_sources(segments: DataFrame, model: DataFrame, priors: DataFrame | Non
     Priors have a column per period, or arrays `rates` and `weights` as a model has. They may share the model's scope.
     """
     scope, levels = model_scope(model), model_levels(model)
-    if priors is None:
-        matched = segments.withColumn("source0", F.lit(None))
-    else:
+    depths = range(1, len(levels) + 1)
+    sources = {depth: (model.where(F.col("depth") == depth), [*scope, *levels[:depth]]) for depth in depths}
+    if priors is not None:
         if "rates" not in priors.columns:
             wide = {"rates": cadence.rate_columns, "weights": cadence.weight_columns}
             priors = priors.withColumns({name: array_of("coalesce({0}, 0D)", wide[name]) for name in wide})
-        keys = [key for key in (*scope, "region") if key in priors.columns]
-        matched = segments.join(priors.select(*keys, F.struct("rates", "weights").alias("source0")), keys, "left")
-    for depth in range(1, len(levels) + 1):
-        keys = [*scope, *levels[:depth]]
-        source = F.struct("rates", "weights").alias(f"source{depth}")
-        matched = matched.join(model.where(F.col("depth") == depth).select(*keys, source), keys, "left")
+        sources[0] = (priors, [key for key in (*scope, "region") if key in priors.columns])
+
+    def keyed(depth: int) -> tuple[DataFrame, list[str]]:
+        curves, keys = sources[depth]
+        return curves.where(all_known(keys)).select(*keys, F.struct("rates", "weights").alias(f"source{depth}")), keys
+
+    # A region or country can hold most of the segments, whereas the deepest level has about one curve for each.
+    matched = segments.join(*keyed(len(levels)), "left")
+    for lookup in run_each(model.sparkSession, lambda depth: Lookup(*keyed(depth)), sources.keys() - {len(levels)}):
+        matched = lookup.join_to(matched if lookup.is_small else materialize(matched))
+    if priors is None:
+        matched = matched.withColumn("source0", F.lit(None))
     return matched.select(*segments.columns, array_of("source{0}", range(len(levels) + 1)).alias("sources"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortcast.config import LEVELS
 from cohortcast.functions.curves import or_zero
 from cohortcast.functions.keys import all_known
-from cohortcast.operators.relational import stack
+from cohortcast.operators.relational import Lookup, stack
 from cohortcast.runtime import materialize
 
 # The keys that cost rows must share with a segment, from the most to the least specific tier.
@@ -20,8 +20,7 @@ PAYOUT_TIERS = (("network_operator", "advertiser", "country"), ("advertiser", "c
 def with_payout(segments: DataFrame, costs: DataFrame) -> DataFrame:
     """Add `payout`, the mean over the raw cost rows of the first `tier` that has any, and their number.
 
-    Without a match the payout and `observations` are 0 and the tier is null. A null key matches nothing. Both sides
-    are aggregates, so Spark is left to broadcast a tier if it measures small.
+    Without a match the payout and `observations` are 0 and the tier is null. A null key matches nothing.
     """
     totals = materialize(
         costs.where(F.col("payout").isNotNull())
@@ -36,7 +35,12 @@ def with_payout(segments: DataFrame, costs: DataFrame) -> DataFrame:
             (F.sum("total") / F.sum("observations")).alias("payout"),
         )
         matches.append(f"tier{tier}")
-        matched = matched.join(totals.groupBy(*keys).agg(match.alias(matches[-1])), list(keys), "left")
+        means = totals.where(all_known(keys)).groupBy(*keys).agg(match.alias(matches[-1]))
+        if "advertiser" in keys:
+            matched = matched.join(means, list(keys), "left")
+        else:
+            # Unlike an advertiser, one country can hold most of the segments.
+            matched = Lookup(means, keys).join_to(matched)
     best = F.coalesce(*matches)
     return matched.select(
         *segments.columns,

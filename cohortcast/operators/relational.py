@@ -51,14 +51,17 @@ def at_each_depth(frame: DataFrame, levels: Sequence[str], keep_null_keys: bool
     return repeated.withColumns(used_keys)
 
 
-def _bytes_of(column: StructField) -> str:
-    """SQL for the space that a value takes in a row, for text, fixed-width values and arrays of the latter."""
+def _bytes_of(column: StructField, parent: str = "") -> str:
+    """SQL for the space that a value takes in a row: text, fixed-width values, arrays of those, and structs."""
+    name = f"{parent}`{column.name}`"
     if isinstance(column.dataType, StringType):
-        return f"coalesce(octet_length(`{column.name}`), 0) + 8L"
+        return f"coalesce(octet_length({name}), 0) + 8L"
     if isinstance(column.dataType, ArrayType):
         element = column.dataType.elementType
         words = len(element) + 2 if isinstance(element, StructType) else 1
-        return f"coalesce(array_size(`{column.name}`), 0) * {8 * words}L + 8L"
+        return f"coalesce(array_size({name}), 0) * {8 * words}L + 8L"
+    if isinstance(column.dataType, StructType):
+        return " + ".join(["16L", *(_bytes_of(field, f"{name}.") for field in column.dataType)])
     return "8L"
 
 
