@@ -19,6 +19,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.001
 # So few rows burden no task, whatever their share.
 HOT_KEY_MIN_ROWS = 100
+# A Bloom filter has at most this many 64-bit words, however many keys it is made of.
+SIEVE_WORDS = 1 << 20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +34,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are in the table, and few others, without moving any. It spares a join most of its shuffle.
+
+    This is a blocked Bloom filter. With tens of millions of keys it lets more and more other rows through.
+    """
+    return rows.join(*_sieve(table, keys), "left_semi")
+
+
+def sieved_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `sieved` leaves. None of them has its keys in the table."""
+    return rows.join(*_sieve(table, keys), "left_anti")
+
+
+def _sieve(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which a row passes one."""
+    hashed = key_hash(keys)
+    word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
+    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(sieve), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of some columns."""
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
 def for_each(frame: DataFrame, name: str, values: Iterable[object]) -> DataFrame:
     """Repeat every row for each of a few constants, such as backtest folds or candidate settings."""
     return frame.withColumn(name, F.explode(F.array(*map(F.lit, values))))
@@ -86,8 +115,7 @@ class Lookup:
     ):
         self.table = store(table)
         self.keys = list(keys)
-        self._key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
-        self._counts = self.table.selectExpr(self._key_hash, f"`{row_counts}` AS rows") if row_counts else None
+        self._counts = self.table.selectExpr(key_hash(keys), f"`{row_counts}` AS rows") if row_counts else None
         sizes = self.table.selectExpr(*(f"coalesce(sum({_bytes_of(column)}), 0)" for column in table.schema)).first()
         self._bytes = dict(zip(table.columns, sizes))
 
@@ -112,13 +140,13 @@ class Lookup:
         """Join `rows` with this table: left, inner, left_semi or left_anti."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        key_hash = self._key_hash
-        hot_hashes = _frequent_values(rows, key_hash) if self._counts is None else self._counted_hot_hashes
+        hashed = key_hash(self.keys)
+        hot_hashes = _frequent_values(rows, hashed) if self._counts is None else self._counted_hot_hashes
         # The hint keeps Spark from broadcasting the table after all, on an estimate that is too low.
         whole = self.table.hint("merge")
         if not hot_hashes:
             return join_null_safe(rows, whole, self.keys, how)
-        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
+        is_hot = F.expr(f"{hashed} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
         hot = join_null_safe(rows.where(is_hot), F.broadcast(self.table.where(is_hot)), self.keys, how)
         return hot.unionByName(join_null_safe(rows.where(~is_hot), whole, self.keys, how))
 

@@ -20,7 +20,7 @@ from cohortcast.functions.payments import total_paid
 from cohortcast.operators.forecasting import FINAL_LIFETIME, Forecast, final_rates
 from cohortcast.operators.payouts import with_payout
 from cohortcast.operators.periods import Blocks, by_period
-from cohortcast.operators.relational import Lookup
+from cohortcast.operators.relational import Lookup, sieved
 from cohortcast.runtime import materialize
 
 # The grain that a scoring set needs for `revenue_outlook`.
@@ -38,10 +38,17 @@ def _of_smallest_id(rows: DataFrame, keys: Sequence[str], value: Column) -> Data
     return grouped.agg(F.min_by(value, "tracking_id").alias("chosen")).drop("_hash")
 
 
+def _contenders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Little more than the rows whose id starts like the smallest of their group, found without sorting any."""
+    led = rows.withColumn("id_start", F.expr("bigint(conv(hex(rpad(binary(tracking_id), 7)), 16, 10))"))
+    return sieved(led, led.groupBy(*keys).agg(F.min("id_start").alias("id_start")), [*keys, "id_start"])
+
+
 def curve_catalog(forecast: Forecast) -> DataFrame:
     """One curve per vintage, segment and product: the final rates and lifetime of its smallest tracking id."""
     keys = [*forecast.scope, *CATALOG_KEYS]
-    smallest = _of_smallest_id(forecast.scoring.rows, keys, F.struct("tracking_id", "pooled_id", "units"))
+    contenders = _contenders(forecast.scoring.rows, keys)
+    smallest = _of_smallest_id(contenders, keys, F.struct("tracking_id", "pooled_id", "units"))
     chosen = materialize(smallest.select(*keys, "chosen.*"))
     return forecast.attach(chosen).selectExpr(*keys, "tracking_id", *final_rates(forecast.cadence), FINAL_LIFETIME)
 

@@ -11,7 +11,7 @@ from cohortcast.cli import reports
 from cohortcast.config import WEEKLY
 from cohortcast.operators.extracts import recent_joiners
 from cohortcast.operators.ledger import account_totals
-from cohortcast.operators.relational import Lookup, join_null_safe
+from cohortcast.operators.relational import Lookup, join_null_safe, sieved, sieved_out
 from cohortcast.operators.training import cell_totals
 from cohortcast.runtime import materialize, shared_folder, tune
 from cohortcast.sources.warehouse import Warehouse
@@ -73,6 +73,13 @@ def test_accounts_are_summed_without_sorting_the_charges(spark, sample_tables, c
     assert "Sort" not in plan_of(account_totals(Warehouse(spark, sample_tables).charges()), capsys)
 
 
+def test_a_sieve_keeps_every_match_and_few_others(spark):
+    rows, table = spark.range(100_000), spark.range(0, 100_000, 100)
+    kept = {row.id for row in sieved(rows, table, ["id"]).collect()}
+    assert kept >= set(range(0, 100_000, 100))
+    assert 100_000 - sieved_out(rows, table, ["id"]).count() == len(kept) < 1010
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     def lookup(length):
         return Lookup(spark.range(1000).withColumn("curve", F.array_repeat(F.lit(0.0), length)), ["id"])
