@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.relational import join_spread, packed, sieved, sieved_out, unpacked
+from cohortcast.llm.relational import join_spread, packed, unpacked
 from cohortcast.llm.workspace import stored
+from cohortcast.operators.relational import sieved, sieved_out
 
 # English words that are read as numbers.
 NUMBER_WORDS = """

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortcast.llm.relational import join_spread, sieved
+from cohortcast.llm.relational import join_spread
 from cohortcast.llm.texts import SPACE_CLASS
 from cohortcast.llm.workspace import Workspace, settings, stored
+from cohortcast.operators.relational import sieved
 from cohortcast.sources.stored import StoredTable
 
 _STATE_SETTINGS = {

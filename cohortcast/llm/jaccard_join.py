@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
-from cohortcast.llm.relational import join_spread, packed, sieved, sieved_out, unpacked
+from cohortcast.llm.relational import join_spread, packed, unpacked
 from cohortcast.llm.shingle_sets import SKETCH_WORDS, Similarity, fragmented, profile
 from cohortcast.llm.workspace import Workspace, stored
-from cohortcast.operators.relational import stack
+from cohortcast.operators.relational import sieved, sieved_out, stack
 
 # A shingle in more nodes than this is crowded, and its nodes are not simply paired with each other.
 _CROWD = 8

@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.workspace import Workspace
-from cohortcast.operators.relational import join_null_safe
+from cohortcast.operators.relational import join_null_safe, key_hash
 
 # A join splits its heaviest keys into parts of at least this many rows. No other key can hold over 1/HOT_KEYS of them.
 HOT_KEYS = 2000
 ROWS_PER_PART = 128
-# A Bloom filter has at most this many 64-bit words, however many keys it is made of.
-SIEVE_WORDS = 1 << 20
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -36,32 +34,6 @@ def unit_interval(*values: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
 
 
-def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose keys are in the table, and few others, without moving any. It spares a join most of its shuffle.
-
-    This is a blocked Bloom filter. With tens of millions of keys it lets more and more other rows through.
-    """
-    return rows.join(*_sieve(table, keys), "left_semi")
-
-
-def sieved_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that `sieved` leaves. None of them has its keys in the table."""
-    return rows.join(*_sieve(table, keys), "left_anti")
-
-
-def _sieve(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The words of the filter, and the condition on which a row passes one."""
-    hashed = _key_hash(keys)
-    word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
-    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return F.broadcast(sieve), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-
-
 def join_spread(
     rows: DataFrame,
     table: DataFrame,
@@ -75,7 +47,7 @@ def join_spread(
     The rows of a heavy key are dealt over several tasks by their `spread_by` columns, and each gets the key's table
     rows. `counts` names a column of the table that holds the number of rows per key; otherwise they are counted.
     """
-    hashed = _key_hash(keys)
+    hashed = key_hash(keys)
     sizes = table.select(*keys, F.col(counts).alias("count")) if counts else rows.groupBy(*keys).count()
     heavy = sizes.where(F.col("count") > 2 * ROWS_PER_PART).selectExpr(hashed, "count")
     hot = heavy.orderBy(F.desc("count")).limit(HOT_KEYS).collect()

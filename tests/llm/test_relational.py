@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
-from cohortcast.llm.relational import join_spread, sieved, with_preceding_total
+from cohortcast.llm.relational import join_spread, with_preceding_total
 from cohortcast.llm.workspace import Workspace, settings, stored
 from cohortcast.operators.relational import join_null_safe
 from tests.support import assert_same_rows, rows_of
@@ -31,12 +31,6 @@ def test_a_spread_join_equals_a_plain_one_and_splits_the_hot_key(spark, lopsided
         assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1500,)
 
 
-def test_a_sieve_keeps_every_match_and_few_others(spark):
-    kept = {key for (key,) in rows_of(sieved(spark.range(100_000), spark.range(0, 100_000, 100), ["id"]))}
-    assert kept >= set(range(0, 100_000, 100))
-    assert len(kept) < 1010
-
-
 def test_preceding_totals_carry_across_ranges(spark, lopsided):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     with settings(spark, MANY_TASKS), Workspace(spark, "test") as work:
