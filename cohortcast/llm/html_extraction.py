@@ -28,6 +28,8 @@ _GAINS = {"element": 20.0, "name": 3.0, "headline": 4.0}
 _BOX_LEAK = 0.1
 # The headline may stand this many blocks before the article's first.
 _HEADLINE_REACH = 3
+# On a page without a headline, a form with more characters than this is taken to wrap the whole page.
+_LONGEST_FORM = 500
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.4) -> DataFrame:
@@ -104,11 +106,12 @@ class _PathTree:
         """Whether a path is marked as furniture, and is not just a wrapper around the article or its headline."""
         if path.tag not in FURNITURE and not path.traits.is_furniture:
             return False
-        if path in self._landmarks and "element" in self._signs[path.parent]:
+        if path in self._landmarks and self._signs[path.parent] & {"element", "name"}:
             return False
         holds_most = 2 * self._chars[path] > self._chars[self._paths[0]]
         if path.tag == "form":
-            return not (holds_most and (path in self._landmarks or not self._landmarks and self._chars[path] > 500))
+            is_page = path in self._landmarks if self._landmarks else self._chars[path] > _LONGEST_FORM
+            return not (holds_most and is_page)
         return path.tag in FURNITURE or not (holds_most and path in self._landmarks)
 
     def _is_open(self, path: TagPath) -> bool:

@@ -22,8 +22,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>The Paper</h1></header><nav>{MENU}</nav><main><article><header><h1>Flood</h1></header>
         {BODY}<footer>{NOTICE}</footer></article><aside><p>{COMMENT}</p></aside></main><footer>{NOTICE}</footer>""",
     "named boxes": f"""<div id="menu">{MENU}</div><div class="cookieBar"><p>{NOTICE}</p></div>
-        <div class="page has-sidebar"><div class="post"><h1>Flood</h1><div class="text">{BODY}</div></div>
-        <div class="sidebar"><p>{COMMENT}</p></div></div>""",
+        <div class="page has-sidebar"><div class="post"><div class="post-header"><h1>Flood</h1></div>
+        <div class="text">{BODY}</div></div><div class="sidebar"><p>{COMMENT}</p></div></div>""",
     "meaningless names": f"""<div class="a1">{MENU}</div><div class="b2"><p>{NOTICE}</p></div>
         <div class="c3"><h1>Flood</h1>{BODY}<div class="d4">Buy boots, now.</div></div>
         <div class="e5">{NOTICE}</div>""",
