@@ -42,10 +42,11 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> Da
     `shard` or `slot` are replaced, and an empty table stays empty. A shard is numbered by as many tasks as it needs.
     """
     keyed = packed(records, shard=shard_of(F.col(key), shards), key=F.col(key).cast("string"))
-    order = ["shard", F.xxhash64("key"), "key"]
-    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Where one key holds very many records, their origin lets the ranges cut between them.
+    order = ["shard", F.xxhash64("key"), "key", "origin"]
+    ranged = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    numbered = stored(numbered.drop("key"), "shard-slots")
+    numbered = stored(numbered.drop("key", "origin"), "shard-slots")
 
     # The ranges cut the shards in order, so this table has fewer rows than there are ranges and shards together.
     parts = numbered.groupBy("shard", "range").agg(F.count("*").alias("records"), F.min("serial").alias("first"))
