@@ -18,7 +18,7 @@ from cohortcast.config import LEVELS, WEEKLY
 from cohortcast.functions.calendar import month_key, period_on, period_start, week_key
 from cohortcast.functions.curves import or_zero
 from cohortcast.operators.ledger import is_payment, paying_days, tracked_charges, unite_spells
-from cohortcast.operators.relational import Lookup
+from cohortcast.operators.relational import Lookup, sieved
 from cohortcast.plans.accounts import ChargeJournal
 from cohortcast.runtime import materialize, run_all
 from cohortcast.sources.stored import Partition, StoredTable
@@ -78,13 +78,13 @@ class CohortRevenue(ChargeJob):
     def __init__(self, charges: DataFrame, folder: str, subscriptions: DataFrame):
         super().__init__(charges, folder)
         joined = F.to_date("joined_at").alias("joined_date")
-        self._cohorts = subscriptions.select("tracking_id", joined, "country", "network_operator")
+        known = subscriptions.where(F.col("tracking_id").isNotNull())
+        self._cohorts = known.select("tracking_id", joined, "country", "network_operator")
         self.totals = self._table("totals", "billing_week")
         self.quarantine = self._table("quarantine")
 
     def post(self, rows: DataFrame, offered: DataFrame, batch: str) -> None:
-        charged = self._cohorts.join(rows.select("tracking_id").distinct(), "tracking_id", "left_semi")
-        cohorts = Lookup(charged, ["tracking_id"])
+        cohorts = Lookup(sieved(self._cohorts, rows, ["tracking_id"]), ["tracking_id"])
         joined = F.col("joined_date")
         period = period_on(F.to_date("charged_at"), joined, WEEKLY)
         matched = cohorts.join_to(rows.drop("network_operator"), "inner").where(period.between(1, WEEKLY.horizon))
