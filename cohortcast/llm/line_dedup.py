@@ -23,6 +23,8 @@ from cohortcast.operators.relational import stack
 from cohortcast.runtime import fresh_folder
 from cohortcast.sources.filesystem import Folder
 
+# A key and a hash of the text tell rows apart even where keys repeat.
+_ROW = ["id", "version"]
 _SPACES = " \t\n\v\f\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Each bucket of a run is one sorted file, and this lets the merge join rely on it.
@@ -48,6 +50,13 @@ class LineLayout:
             raise ValueError("a level must take at least two runs")
 
 
+def _hash(line: Column) -> Column:
+    """128 bits that stand for a line with A-Z lower-cased. `lower` is much faster, but right only for ASCII."""
+    is_ascii = F.length(line) == F.octet_length(line)
+    folded = F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, _CAPITALS, _CAPITALS.lower()))
+    return F.unhex(F.substring(F.sha2(folded, 256), 1, 32))
+
+
 class LineIndex:
     """The lines seen so far, in a folder. An existing index keeps the layout that it was created with.
 
@@ -78,27 +87,22 @@ class LineIndex:
         A null text is one empty line. Rows that share an integer key are one document, and rows without a key neither
         lose nor claim lines. A batch may be empty. Offering a batch again returns the same rows and changes nothing.
         """
-        rows = packed(documents, id=F.col(self._key).cast("long"))
+        rows = packed(documents, id=F.col(self._key).cast("long"), version=F.xxhash64(self._text))
         if batch not in self._state["batches"]:
             self._record(batch, rows)
         path = f"{self._folder.path}/{self._state['batches'][batch]}"
-        return self._without(rows, self._spark.read.schema("id long, lost array<binary>").parquet(path))
+        return self._without(rows, self._spark.read.schema("id long, version long, lost array<int>").parquet(path))
 
     def _lines(self) -> Column:
         return F.split(F.coalesce(F.col("row")[self._text], F.lit("")), "\n")
 
-    def _hash(self, line: Column) -> Column:
-        """128 bits that stand for a line, or null if it is too short to be removed."""
-        stripped = F.btrim(line, F.lit(_SPACES))
-        is_ascii = F.length(stripped) == F.octet_length(stripped)
-        folded = F.when(is_ascii, F.lower(stripped)).otherwise(F.translate(stripped, _CAPITALS, _CAPITALS.lower()))
-        return F.when(F.length(stripped) >= self._layout.min_chars, F.unhex(F.substring(F.sha2(folded, 256), 1, 32)))
-
     def _record(self, batch: str, rows: DataFrame) -> None:
         losses = f"losses-{uuid.uuid4().hex}"
         with Workspace(self._spark, "lines") as work, settings(self._spark, _MERGE_SETTINGS):
-            hashes = F.array_distinct(F.array_compact(F.transform(self._lines(), self._hash)))
-            held = work.table(rows.where("id IS NOT NULL").select("id", F.explode(hashes).alias("hash")))
+            lines = rows.where("id IS NOT NULL").select(*_ROW, F.posexplode(self._lines()).alias("place", "line"))
+            stripped = lines.withColumn("line", F.btrim("line", F.lit(_SPACES)))
+            removable = stripped.where(F.length("line") >= self._layout.min_chars)
+            held = work.table(removable.select(*_ROW, "place", _hash(F.col("line")).alias("hash")))
             unseen = held.groupBy("hash").agg(F.min("id").alias("id")).repartition(self._layout.buckets, "hash")
             for level in self._state["levels"]:
                 for run in level:
@@ -106,7 +110,8 @@ class LineIndex:
             new_run = self._write_run(unseen)
             # Joining on the holder as well as the hash spreads even a line that every document has.
             lost = held.join(self._read_run(new_run, bucketed=False), ["hash", "id"], "left_anti")
-            lost.groupBy("id").agg(F.collect_set("hash").alias("lost")).write.parquet(f"{self._folder.path}/{losses}")
+            per_row = lost.groupBy(*_ROW).agg(F.collect_set("place").alias("lost"))
+            per_row.write.parquet(f"{self._folder.path}/{losses}")
             levels = self._compacted(new_run)
         state = {**self._state, "levels": levels, "batches": {**self._state["batches"], batch: losses}}
         self._folder.write_record(f"_batches/{len(state['batches']):08d}.json", state)
@@ -124,8 +129,9 @@ class LineIndex:
 
     def _without(self, rows: DataFrame, losses: DataFrame) -> DataFrame:
         # The losses grow with the batch, and their files are far smaller than they are, so they are never broadcast.
-        rows = rows.join(losses.hint("merge"), "id", "left").withColumn("lines", self._lines())
-        kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("lost", self._hash(line)), F.lit(False)))
+        rows = rows.join(losses.hint("merge"), _ROW, "left").withColumn("lines", self._lines())
+        places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
+        kept = F.transform(places, lambda place: F.col("lines")[place])
         return unpacked(
             rows.withColumn("kept", F.when(F.isnull("lost"), F.col("lines")).otherwise(kept)),
             **{self._text: F.array_join("kept", "\n")},
