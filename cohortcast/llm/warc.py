@@ -1,8 +1,9 @@
 """Writing and reading WARC 1.1 archives in which a repeated payload is stored once.
 
 Only headers are grouped by payload digest, to elect the capture that is stored as the `response`. The other captures
-become `revisit` records that point to it. Every record is a gzip member of its own, as archive tools expect. Files go
-through Spark's readers and its commit protocol, so any Hadoop file system works and a retried task leaves no trace.
+become `revisit` records that point to it, and payloads that occur once are written from where they lie. Every record is
+a gzip member of its own, as archive tools expect. Files go through Spark's readers and its commit protocol, so any
+Hadoop file system works and a retried task leaves no trace.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.relational import join_spread
 from cohortcast.llm.workspace import RELEASE_SHUFFLES, Workspace, settings, stored
+from cohortcast.operators.relational import sieved, sieved_out
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The columns of a record that come straight from a header field. The last is an extension field of this library.
@@ -82,7 +84,9 @@ def write_archives(
         eligible = rows.where(F.octet_length("payload") >= min_revisit_bytes)
         groups = eligible.groupBy("content").agg(F.min("header").alias("original"), F.count("*").alias("captures"))
         shared = work.table(groups.where("captures > 1"))
-        planned = join_spread(rows, shared, ["content"], ["header"], "left", counts="captures").drop("captures")
+        repeated, unique = sieved(rows, shared, ["content"]), sieved_out(rows, shared, ["content"])
+        elected = join_spread(repeated, shared, ["content"], ["header"], "left", counts="captures").drop("captures")
+        planned = elected.unionByName(unique, allowMissingColumns=True)
         members = planned.mapInArrow(to_members, "member binary").select(F.col("member").cast("string"))
         members.write.text(path, compression="none", lineSep="\0")
     _name_archives(spark, path)
