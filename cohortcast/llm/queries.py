@@ -23,9 +23,13 @@ MIX = Mix(weights=(1, 2, 3), share=1.0, max_epochs=3)
 SHARDS = 40
 # What a record takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table. Unless the session's owner has chosen otherwise, its texts will reach Python in small batches."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
