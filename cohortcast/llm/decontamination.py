@@ -4,6 +4,9 @@ Both sides are reduced to templates, in which such words are typed *slots*: "Tom
 read "<name> ran <number> <unit>". Every window of a document's template is hash-joined with the benchmark's windows.
 Matches at about the same offset make up an *occurrence*, whose slots are then checked: a question with new parameters
 replaces each value in the same way throughout, and text that merely has the same shape does not.
+
+A *stock* phrase, such as "which of the following is the", stands in many items and very many documents. It is too short
+to be a leak by itself, so it is matched only between a document and an item that share some other window as well.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.relational import join_spread, packed, unpacked
-from cohortcast.llm.workspace import stored
-from cohortcast.operators.relational import sieved, sieved_out
+from cohortcast.llm.workspace import Workspace, stored
+from cohortcast.operators.relational import join_null_safe, sieved, sieved_out
 
 # English words that are read as numbers.
 NUMBER_WORDS = """
@@ -45,6 +48,10 @@ _TOKEN = r"[0-9]+(?:[.,:/][0-9]+)*|[\p{L}\p{M}\p{N}]+"
 # A token is held as the hash of its lower-case form, with its kind in the two lowest bits.
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _KIND_BITS = 3
+# The kinds up to which tokens are slots, in the forms under which an item's window is keyed.
+_FORMS = (_NAME, _UNIT, _LITERAL)
+# A window that stands in more places of the benchmark than this is common.
+_COMMON = 8
 
 
 @dataclass(frozen=True)
@@ -79,13 +86,14 @@ def find_occurrences(
 
     The columns are the key, `item_id`, the `first_token` of the stretch counted from 0, `copied_tokens`, `coverage`,
     `changed_slots`, `consistency` and `is_leak`. Null, empty and very short texts match nothing, on either side.
-    Repeated rows add nothing, and other columns are not read.
+    Repeated rows add nothing, and other columns are not read. A document that shares nothing but a stock phrase with
+    an item cannot leak it, and gets no row for it.
     """
     items = _item_windows(benchmark, rule)
     windows = _windows(documents, F.col(key), text, rule)
     keyed = sieved(windows.withColumn("window", _window_key(rule)), items, ["window"])
     suspects = stored(keyed.select("id", "start", "window", _window_tokens(rule).alias("tokens")), "suspect-windows")
-    matches = join_spread(suspects, items, ["window"], ["id"])
+    matches = _matches(suspects, items)
 
     by_offset = Window.partitionBy("id", "item").orderBy("offset")
     is_new = F.coalesce(F.col("offset") - F.lag("offset").over(by_offset) > rule.max_drift, F.lit(True))
@@ -191,7 +199,7 @@ def _window_key(rule: LeakRule, last_slot: int = _NAME) -> Column:
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The benchmark's windows. Each is also keyed as it would be in a copy whose capitals no longer show the names."""
     items = benchmark.select("item_id", "text").distinct()
-    keys = F.array_distinct(F.array(*(_window_key(rule, last_slot) for last_slot in (_NAME, _UNIT, _LITERAL))))
+    keys = F.array_distinct(F.array(*(_window_key(rule, last_slot) for last_slot in _FORMS)))
     windows = _windows(items, _identity("item_id", "text"), "text", rule).select(
         F.col("id").alias("item"),
         F.array_size("codes").alias("item_size"),
@@ -199,7 +207,32 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         _window_tokens(rule).alias("item_tokens"),
         F.explode(keys).alias("window"),
     )
-    return stored(windows, "benchmark-windows")
+    with Workspace(benchmark.sparkSession, "benchmark") as work:
+        return stored(_with_stock_phrases(work.table(windows), rule), "benchmark-windows")
+
+
+def _with_stock_phrases(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add `is_stock`: true for an item's commonest windows, as long as together they cover too little for a leak."""
+    common = windows.groupBy("window").agg(F.count("*").alias("holders")).where(F.col("holders") > _COMMON)
+    counted = join_spread(windows, common, ["window"], ["item"], "left", counts="holders")
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("holders"), "item_start", "window")
+    # Any more windows than these cover enough tokens for a leak.
+    may_fit = F.row_number().over(commonest_first) <= len(_FORMS) * rule.min_copied
+    places = F.sequence("item_start", F.col("item_start") + rule.window - 1)
+    placed = counted.withColumn("places", F.when(F.isnotnull("holders") & may_fit, places))
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(commonest_first))))
+    is_harmless = (covered < rule.min_copied) & (covered / F.col("item_size") < rule.min_coverage)
+    return placed.select(*windows.columns, (F.isnotnull("places") & is_harmless).alias("is_stock"))
+
+
+def _matches(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of equal windows. Stock windows are looked up only for documents and items that others have paired."""
+    leads, stock = join_spread(suspects, items.where("NOT is_stock"), ["window"], ["id"]), items.where("is_stock")
+    if stock.isEmpty():
+        return leads
+    leads = stored(leads, "window-matches")
+    wanted = join_spread(leads.select("id", "item").distinct(), stock, ["item"], ["id"])
+    return leads.unionByName(join_null_safe(wanted, suspects, ["id", "window"]))
 
 
 def _judged(matches: DataFrame, rule: LeakRule) -> DataFrame:

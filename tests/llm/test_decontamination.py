@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortcast.llm import decontamination
 from cohortcast.llm.decontamination import decontaminate, find_occurrences, flag_contamination
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -55,6 +56,22 @@ def test_rows_are_judged_by_their_own_text_whatever_their_keys_and_columns(spark
     assert_clashing_columns_survive(kept)
 
 
+def test_a_stock_phrase_pairs_nothing_by_itself_and_costs_no_leak(spark, monkeypatch):
+    stock = "which of the following is the most likely cause of"
+    items = [(key, f"{stock} {prose(key, 20)}") for key in range(30)] + [(30, f"{stock} rain")]
+    texts = [(key, f"{prose(key, 9)} which of the following is the best") for key in range(100, 140)]
+    texts += [(1, items[1][1]), (None, f"{stock} {prose(2, 3)}"), (3, f"{stock} {prose(3, 2)}")]
+    tables = documents(spark, texts), documents(spark, items, ITEMS)
+
+    found = find_occurrences(*tables).checkpoint()
+    assert found.where("doc_id >= 100").isEmpty()
+    assert rows_of(found.where("is_leak"), "doc_id", "item_id") == [(None, 2), (None, 30), (1, 1), (1, 30), (3, 30)]
+    monkeypatch.setattr(decontamination, "_COMMON", len(items))
+    all_pairs = find_occurrences(*tables).checkpoint()
+    assert all_pairs.count() == len(texts) * len(items)
+    assert rows_of(all_pairs.where("is_leak")) == rows_of(found.where("is_leak"))
+
+
 def test_either_table_may_be_empty(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).isEmpty()
     assert decontaminate(documents(spark, [(1, QUESTION)]), documents(spark, [], ITEMS)).count() == 1
