@@ -1,9 +1,9 @@
 """Writing and reading WARC 1.1 archives in which a repeated payload is stored once.
 
 Only headers are grouped by payload digest, to elect the capture that is stored as the `response`. The other captures
-become `revisit` records that point to it, and payloads that occur once are written from where they lie. Every record is
-a gzip member of its own, as archive tools expect. Files go through Spark's readers and its commit protocol, so any
-Hadoop file system works and a retried task leaves no trace.
+become `revisit` records, written from their headers alone. Payloads that occur once are written from where they lie.
+Every record is a gzip member of its own, as archive tools expect. Files go through Spark's readers and its commit
+protocol, so any Hadoop file system works and a retried task leaves no trace.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import quote
@@ -37,7 +38,9 @@ _FIELD_OF = {
     "refers_to_record": "warc-refers-to",
     "capture_id": "capture-id",
 }
+_CAPTURE = ["content", "header"]
 _URI_MARKS = "!#$%&'()*+,/:;=?@[]"
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 8 << 20
 _GZIP = zlib.MAX_WBITS | 16
 
@@ -49,59 +52,77 @@ def write_archives(
     url: str = "url",
     payload: str = "html",
     date: str | None = None,
+    http_headers: str | None = None,
     min_revisit_bytes: int = 0,
     content_type: str = "text/html; charset=utf-8",
     compression_level: int = 3,
 ) -> None:
     """Write one record with fresh headers per capture into `*.warc.gz` files in a new folder.
 
-    Among equal payloads of at least `min_revisit_bytes`, the capture with the smallest key is the response, null keys
-    last, and the others revisit it. Payloads are compared by SHA-256, since SHA-1 collisions can be forged.
+    Among equal payloads of at least `min_revisit_bytes`, the earliest capture is the response and the others revisit
+    it. Ties go to the smallest key, null last. Payloads are compared by SHA-256, since SHA-1 collisions can be forged.
 
     The payload is text, stored as UTF-8, or binary; null counts as empty. `date` names a column of ISO 8601 text, and
-    defaults to the time of the call. A null URL becomes `about:blank`, and characters that no URI may hold are
+    defaults to the time of the call. `http_headers` names a column with the server's status line and headers, and
+    defaults to a plain "200 OK". A null URL becomes `about:blank`, and characters that no URI may hold are
     percent-encoded. Repeated rows give repeated records. Other columns are not read, and an empty table gives a folder
     without records.
     """
     spark, now = captures.sparkSession, F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     header = F.struct(
+        (F.coalesce(date, now) if date else now).alias("date"),
         F.isnull(key).alias("unnamed"),
         F.col(key).alias("key"),
         F.coalesce(url, F.lit("about:blank")).alias("url"),
-        (F.coalesce(date, now) if date else now).alias("date"),
     )
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
-    rows = captures.select(header.alias("header"), body.alias("payload"), F.sha2(body, 256).alias("content"))
+    rows = captures.select(
+        header.alias("header"),
+        (F.col(http_headers) if http_headers else F.lit(None)).cast("binary").alias("http"),
+        body.alias("payload"),
+        F.octet_length(body).alias("size"),
+        F.unhex(F.sha1(body)).alias("digest"),
+        F.unhex(F.sha2(body, 256)).alias("content"),
+    )
 
     def to_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 512):
-                records = (_record(content_type=content_type, **row) for row in batch.slice(start, 512).to_pylist())
+                records = (_record(row, content_type) for row in batch.slice(start, 512).to_pylist())
                 members = [_member_less_last_byte(record, compression_level) for record in records]
                 yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
     with Workspace(spark, "archive") as work, settings(spark, RELEASE_SHUFFLES):
-        eligible = rows.where(F.octet_length("payload") >= min_revisit_bytes)
-        groups = eligible.groupBy("content").agg(F.min("header").alias("original"), F.count("*").alias("captures"))
-        shared = work.table(groups.where("captures > 1"))
-        repeated, unique = sieved(rows, shared, ["content"]), sieved_out(rows, shared, ["content"])
-        elected = join_spread(repeated, shared, ["content"], ["header"], "left", counts="captures").drop("captures")
-        planned = elected.unionByName(unique, allowMissingColumns=True)
+        planned = _elected(rows, min_revisit_bytes, work)
         members = planned.mapInArrow(to_members, "member binary").select(F.col("member").cast("string"))
         members.write.text(path, compression="none", lineSep="\0")
     _name_archives(spark, path)
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the `*.warc` and `*.warc.gz` files in a folder. A task holds one compressed file at a time.
+def merge_archives(spark: SparkSession, sources: Sequence[str], path: str, min_revisit_bytes: int = 0) -> DataFrame:
+    """Rewrite the archives of several crawls into a new folder, where each payload is stored once across them all.
+
+    Revisits are resolved first, also against another crawl's response. Every capture keeps its URL, date and HTTP
+    headers, and gets fresh WARC headers from `write_archives`. The result lists the records that were not carried over:
+    revisits whose response is in none of the sources, and records that are no captures, such as requests.
+    """
+    records = resolve_revisits(read_archives(spark, sources))
+    is_capture = F.expr("record_type IN ('response', 'revisit') AND payload IS NOT NULL").eqNullSafe(True)
+    columns = {"key": "capture_id", "payload": "payload", "date": "date", "http_headers": "http_headers"}
+    write_archives(records.where(is_capture), path, min_revisit_bytes=min_revisit_bytes, **columns)
+    return records.where(~is_capture)
+
+
+def read_archives(spark: SparkSession, folders: str | Sequence[str], payloads: bool = True) -> DataFrame:
+    """One row per record of the `*.warc` and `*.warc.gz` files in some folders. A task holds one packed file at a time.
 
     The columns are `record_id`, `record_type`, `url`, `date`, `refers_to_record`, `capture_id`, `payload_digest` (bare
-    base32 SHA-1), `payload_bytes` and, unless left out, `payload`. The last two are null for revisits. A response's
-    digest is computed from its payload. A cut or malformed file fails the job.
+    base32 SHA-1), `payload_bytes` and, unless left out, `payload` and `http_headers`. A revisit's payload and size are
+    null. A response's digest is computed from its payload. A cut or malformed file fails the job.
     """
     schema = pa.schema(
         [*((name, pa.string()) for name in (*_FIELD_OF, "payload_digest")), ("payload_bytes", pa.int64())]
-        + [("payload", pa.binary())] * payloads
+        + [("payload", pa.binary()), ("http_headers", pa.binary())] * payloads
     )
 
     def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +135,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    paths = [folders] if isinstance(folders, str) else list(folders)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(paths)
     columns = ", ".join(f"{field.name} {'long' if field.type == pa.int64() else field.type}" for field in schema)
     return files.select("content").mapInArrow(to_rows, columns)
 
@@ -153,25 +175,42 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved.drop("of", "revisits"), allowMissingColumns=True)
 
 
+def _elected(rows: DataFrame, min_revisit_bytes: int, work: Workspace) -> DataFrame:
+    """The responses with their `payload`, and the revisits with the header of their `original` instead."""
+    headers = work.table(rows.drop("payload"))
+    eligible = headers.where(F.col("size") >= min_revisit_bytes)
+    groups = eligible.groupBy("content").agg(F.min("header").alias("original"), F.count("*").alias("captures"))
+    shared = work.table(groups.where("captures > 1"))
+    judged = join_spread(sieved(headers, shared, ["content"]), shared, ["content"], ["header"], "left", "captures")
+    judged = work.table(judged.drop("captures"))
+
+    is_revisit = (F.col("original") != F.col("header")).eqNullSafe(True)
+    holders = judged.where(~is_revisit).select(*_CAPTURE).distinct()
+    fetched = sieved(sieved(rows, shared, ["content"]), holders, _CAPTURE).join(holders, _CAPTURE, "left_semi")
+    responses = sieved_out(rows, shared, ["content"]).unionByName(fetched)
+    return responses.unionByName(judged.where(is_revisit), allowMissingColumns=True)
+
+
 def _sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record_id(header: Mapping[str, Any], content: str) -> str:
+def _record_id(header: Mapping[str, Any], content: bytes) -> str:
     """An id that follows from the capture, so that a revisit can name a response that another task writes."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr((*header.values(), content)))}>"
 
 
-def _record(content: str, header: dict, original: dict | None, payload: bytes, content_type: str) -> bytes:
-    is_revisit = original not in (None, header)
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if is_revisit else http + payload
+def _record(capture: Mapping[str, Any], content_type: str) -> bytes:
+    header, original, content = capture["header"], capture["original"], capture["content"]
+    is_revisit = original is not None
+    plain = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\nContent-Length: {capture['size']}"
+    block = (capture["http"] or plain.encode()) + b"\r\n\r\n" + (b"" if is_revisit else capture["payload"])
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(header, content),
         "WARC-Date": header["date"],
         "WARC-Target-URI": quote(header["url"], _URI_MARKS),
-        "WARC-Payload-Digest": f"sha1:{_sha1(payload)}",
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(capture['digest']).decode()}",
         "WARC-Block-Digest": f"sha1:{_sha1(block)}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -229,10 +268,16 @@ def _parse(content: pa.Buffer) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
+def _split_http(message: bytes) -> tuple[bytes, bytes]:
+    """An HTTP message's headers and body. Some servers end their lines with a bare line feed."""
+    gap = _BLANK_LINE.search(message)
+    return (message[: gap.start()], message[gap.end() :]) if gap else (message.rstrip(b"\r\n"), b"")
+
+
 def _row(fields: Mapping[str, str], block: bytes) -> dict[str, Any]:
-    row = {column: fields.get(name) for column, name in _FIELD_OF.items()}
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http_headers, payload = _split_http(block) if is_http else (None, block)
+    row = {column: fields.get(name) for column, name in _FIELD_OF.items()} | {"http_headers": http_headers}
     if row["record_type"] == "revisit":
         return {**row, "payload_digest": fields.get("warc-payload-digest", "").rpartition(":")[2].upper() or None}
-    is_http = fields.get("content-type", "").startswith("application/http")
-    payload = block.partition(b"\r\n\r\n")[2] if is_http else block
     return {**row, "payload_digest": _sha1(payload), "payload_bytes": len(payload), "payload": payload}

@@ -6,7 +6,7 @@ import zlib
 
 import pytest
 
-from cohortcast.llm.warc import read_archives, resolve_revisits, write_archives
+from cohortcast.llm.warc import merge_archives, read_archives, resolve_revisits, write_archives
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -57,6 +57,36 @@ def test_small_payloads_stay_responses_and_huge_ones_survive(spark, folder):
     ]
 
 
+def test_merged_crawls_store_a_payload_once_and_keep_each_capture_as_it_was(spark, tmp_path):
+    missing = b"HTTP/1.1 404 Not Found\r\nServer: test"
+    rows = [(1, "u", "gone", "2020-03-01T00:00:00Z", missing), (2, "v", "new", "2020-03-01T00:00:00Z", None)]
+    crawl = documents(spark, rows, f"{PAGES}, fetched string, reply binary")
+    write_archives(crawl, f"{tmp_path}/march", date="fetched", http_headers="reply")
+    # Another tool's crawl, made up for this test: an older response with bare line feeds, a revisit of a payload that
+    # only the first crawl holds, a revisit of one that none holds, and a request.
+    digest = base64.b32encode(hashlib.sha1(b"new").digest()).decode()
+    foreign = [
+        ("response", "2020-01", "Content-Type: application/http", "HTTP/1.0 410 Gone\n\ngone"),
+        ("revisit", "2020-04", f"WARC-Payload-Digest: sha1:{digest}", ""),
+        ("revisit", "2020-05", "WARC-Payload-Digest: sha1:X", ""),
+        ("request", "2020-06", "Content-Type: application/http", "GET / HTTP/1.1\r\n\r\n"),
+    ]
+    layout = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Date: {}-01T00:00:00Z\r\n{}\r\nContent-Length: {size}\r\n\r\n{}\r\n\r\n"
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other/a.warc").write_bytes("".join(layout.format(*own, size=len(own[3])) for own in foreign).encode())
+
+    left_out = merge_archives(spark, [f"{tmp_path}/march", f"{tmp_path}/other"], f"{tmp_path}/merged")
+    assert rows_of(left_out.selectExpr("record_type", "left(date, 7)")) == [foreign[3][:2], foreign[2][:2]]
+    merged = resolve_revisits(read_archives(spark, f"{tmp_path}/merged"))
+    plain = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 3"
+    assert rows_of(merged.selectExpr("left(date, 7)", "record_type", "payload", "http_headers")) == [
+        ("2020-01", "response", b"gone", b"HTTP/1.0 410 Gone"),
+        ("2020-03", "response", b"new", plain),
+        ("2020-03", "revisit", b"gone", missing),
+        ("2020-04", "revisit", b"new", plain),
+    ]
+
+
 def test_an_empty_table_gives_no_records(spark, folder):
     write_archives(documents(spark, [], PAGES), f"{folder}/warc")
     assert resolve_revisits(read_archives(spark, f"{folder}/warc")).isEmpty()
