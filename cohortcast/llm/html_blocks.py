@@ -1,4 +1,4 @@
-"""Cutting a web page into blocks of text, each filed under its root-to-leaf tag path."""
+"""Cutting a web page into blocks of text, and the tree of block-level elements that holds them."""
 
 from __future__ import annotations
 
@@ -28,13 +28,15 @@ _ENDS["tr"] = {"td", "th", "tr"}
 # Words in classes, ids and roles by which sites mark their furniture, and their articles.
 FURNITURE_WORDS = frozenset(
     """
-    ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
+    reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
 ARTICLE_WORDS = frozenset("article content entry intro lead main para paragraph post quote standfirst story".split())
+# Classes such as "has-sidebar" or "tag-social" tell what an element comes with or is about, and not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)[-_]\S*|(?<![a-zA-Z])(?:has|no|with|without)[-_A-Z]\S*")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -45,8 +47,6 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?(?:>|\Z)|\Z", re.IGNORECAS
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Unnamed boxes down to this depth lay out the page, so each has a path of its own.
-_LAYOUT_DEPTH = 2
 
 
 class Traits(NamedTuple):
@@ -59,10 +59,15 @@ class Traits(NamedTuple):
     is_link: bool = False
 
     @classmethod
-    def of(cls, attributes: str) -> Traits:
+    def of(cls, tag: str, attributes: str) -> Traits:
         values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+        if tag in HEADINGS:
+            # A heading's id is an anchor made from its own words.
+            values.pop("id", None)
         labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {part.lower() for part in _NAME_PARTS.findall(labels)}
+        words = {part.lower() for part in _NAME_PARTS.findall(_QUALIFIER.sub("", labels))}
+        if tag in ("tr", "th"):
+            words.discard("header")
         return cls(
             name=values.get("class") or values.get("id") or values.get("role", ""),
             is_furniture=not words.isdisjoint(FURNITURE_WORDS),
@@ -72,48 +77,60 @@ class Traits(NamedTuple):
         )
 
 
-@dataclass(eq=False)
-class TagPath:
-    """A sequence of block-level tags from the root, with the totals of the blocks that end it."""
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block-level element and what it holds at any depth. Headings count neither as prose nor as links."""
 
     tag: str = ""
     traits: Traits = Traits()
-    parent: TagPath | None = field(default=None, repr=False)
-    depth: int = 0
-    elements: int = 0
-    blocks: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    marks: int = 0
+    parent: Element | None = field(default=None, repr=False)
+    first_block: Block | None = field(default=None, repr=False)
+    has_headline: bool = False
+    prose_blocks: int = 0
+    link_blocks: int = 0
+
+
+class Block(NamedTuple):
+    """A run of text between block-level tags."""
+
+    element: Element
+    text: str
+    link_chars: int
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_chars >= len(self.text)
 
 
 class _Open(NamedTuple):
     """An element that has not ended yet. `block` is the place in the stack of the nearest block-level one."""
 
     tag: str
-    path: TagPath
+    element: Element
     block: int
     in_link: bool
     is_muted: bool
 
 
-class Page:
-    """A page's `blocks` of text with their paths in page order, and all `paths` with parents before children.
+class Outline:
+    """A page's `blocks` of text and its block-level `elements`, both in page order. The first element is the root.
 
     Broken markup is mended as far as it matters for text: missing end tags are implied, and stray ones are ignored.
     """
 
-    def __init__(self, html: str, punctuation: re.Pattern[str]):
-        self.paths = [TagPath()]
-        self.blocks: list[tuple[TagPath, str]] = []
-        self._punctuation = punctuation
-        self._known: dict[tuple, TagPath] = {}
-        self._stack = [_Open("", self.paths[0], 0, False, False)]
+    def __init__(self, html: str):
+        self.elements = [Element()]
+        self.blocks: list[Block] = []
+        self._stack = [_Open("", self.elements[0], 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._after_break = False
         self._read(html)
+        for element in reversed(self.elements[1:]):
+            element.parent.has_headline |= element.has_headline
+            element.parent.prose_blocks += element.prose_blocks
+            element.parent.link_blocks += element.link_blocks
 
     def _read(self, html: str) -> None:
         position = 0
@@ -131,7 +148,7 @@ class Page:
             elif tag in RAW_TEXT and not attributes.endswith("/"):
                 position = _RAW_END[tag].search(html, position).end()
             elif tag in _BLOCKS or tag == "a" or not attributes.endswith("/"):
-                self._start(tag, Traits.of(attributes) if attributes else Traits())
+                self._start(tag, Traits.of(tag, attributes) if attributes else Traits())
         self._text(html[position:])
         self._flush()
 
@@ -155,18 +172,19 @@ class Page:
         if tag in _BLOCKS:
             self._flush()
             ends = _ENDS.get(tag, ())
-            while (inner := self._stack[-1].path.tag) == "p" or inner in HEADINGS or inner in ends:
+            while (inner := self._stack[-1].element.tag) == "p" or inner in HEADINGS or inner in ends:
                 self._close(self._stack[-1].block)
             top = self._stack[-1]
-            path = self._step(top.path, tag, traits)
-            path.elements += 1
-            self._stack.append(_Open(tag, path, len(self._stack), top.in_link, top.is_muted or traits.is_hidden))
+            self.elements.append(element := Element(tag, traits, top.element))
+            self._stack.append(_Open(tag, element, len(self._stack), top.in_link, top.is_muted or traits.is_hidden))
         else:
             if tag == "a":
                 self._end(tag)
             top = self._stack[-1]
-            is_muted = top.is_muted or traits.is_hidden or traits.is_furniture or tag in CONTROLS
-            self._stack.append(_Open(tag, top.path, top.block, top.in_link or traits.is_link, is_muted))
+            # In headings and listings, names such as "comment" are anchors and syntax colours.
+            is_literal = top.element.tag in HEADINGS or self._open_tags["pre"] or self._open_tags["code"]
+            is_muted = top.is_muted or traits.is_hidden or tag in CONTROLS or (traits.is_furniture and not is_literal)
+            self._stack.append(_Open(tag, top.element, top.block, top.in_link or traits.is_link, is_muted))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -183,24 +201,21 @@ class Page:
         while len(self._stack) > place:
             self._open_tags[self._stack.pop().tag] -= 1
 
-    def _step(self, parent: TagPath, tag: str, traits: Traits) -> TagPath:
-        is_single = tag in BOXES and tag != "section" and not traits.name and parent.depth < _LAYOUT_DEPTH
-        key = (parent, tag, traits, len(self.paths) if is_single else 0)
-        if key not in self._known:
-            self._known[key] = TagPath(tag, traits, parent, parent.depth + (tag in BOXES))
-            self.paths.append(self._known[key])
-        return self._known[key]
+    def _add(self, block: Block) -> None:
+        self.blocks.append(block)
+        element = block.element
+        if element.tag in HEADINGS:
+            element.has_headline = element.tag == "h1"
+        elif block.is_link:
+            element.link_blocks += 1
+        else:
+            element.prose_blocks += 1
+        while element and not element.first_block:
+            element.first_block, element = block, element.parent
 
     def _flush(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            path = self._stack[-1].path
-            if path.tag not in TEXT_BLOCKS:
-                path = self._step(path, "#text", Traits())
-            path.blocks += 1
-            path.chars += len(text)
-            path.link_chars += min(self._link_chars, len(text))
-            path.marks += len(self._punctuation.findall(text))
-            self.blocks.append((path, text))
+            self._add(Block(self._stack[-1].element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 

@@ -9,7 +9,6 @@ They are then fused, and the blocks of all paths that reach a share of the best
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Callable
 
@@ -17,10 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.html_blocks import BOXES, FURNITURE, HEADINGS, Page, TagPath
-
-# Marks that end or divide a sentence in Latin, Arabic, Indic and East Asian scripts.
-PUNCTUATION = re.compile("[.,;:!?…،؛؟।。、，；：！？]")
+from cohortcast.llm.html_blocks import BOXES, FURNITURE, HEADINGS
+from cohortcast.llm.tag_paths import Page, TagPath
 
 # How much more text counts inside an article element, inside a box named like an article, and beside the headline.
 _GAINS = {"element": 20.0, "name": 3.0, "headline": 4.0}
@@ -50,7 +47,7 @@ def main_text(html: str, threshold: float = 0.4) -> str:
 
     Character references are decoded, and white space within a block becomes one space.
     """
-    page = Page(html, PUNCTUATION)
+    page = Page(html)
     tree = _PathTree(page.paths)
     length = tree.smoothed(lambda path: path.chars - path.link_chars)
     punctuation = tree.smoothed(lambda path: path.marks + 1)
@@ -87,11 +84,16 @@ class _PathTree:
                 self._landmarks.update((path, path.parent))
 
         self._headed = {path.parent for path in paths if path.tag == "h1" and not path.link_chars} - {root}
+        self._titled = {path.parent for path in paths if path.tag in HEADINGS}
         self._signs: dict[TagPath, frozenset[str]] = {root: frozenset()}
         self.gain = {root: 1.0}
         for path in paths[1:]:
-            is_named = path.tag == "main" or path.traits.is_article
-            own = {"element": path.tag == "article", "name": is_named, "headline": path in self._headed}
+            are_teasers = path.traits.is_link and path.elements > 1
+            own = {
+                "element": path.tag == "article" and not are_teasers,
+                "name": (path.tag == "main" or path.traits.is_article) and not are_teasers,
+                "headline": path in self._headed,
+            }
             signs = self._signs[path] = self._signs[path.parent].union(filter(own.get, own))
             counts = self.gain[path.parent] and not self._is_furniture(path)
             self.gain[path] = math.prod(map(_GAINS.get, signs)) if counts else 0.0
@@ -108,6 +110,8 @@ class _PathTree:
             return False
         if path in self._landmarks and self._signs[path.parent] & {"element", "name"}:
             return False
+        if path.tag == "header" and path in self._titled and "element" in self._signs[path.parent]:
+            return False
         holds_most = 2 * self._chars[path] > self._chars[self._paths[0]]
         if path.tag == "form":
             is_page = path in self._landmarks if self._landmarks else self._chars[path] > _LONGEST_FORM

@@ -16,6 +16,7 @@ ARTICLE = "\n".join(["Flood", FIRST, "Damage", SECOND, "One mill", "Two barns",
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News, views, and more.</a></ul>'
 NOTICE = "We use cookies, as everyone does. By reading on, you agree."
 COMMENT = "I was there, and I must say, it was worse than this. Truly, much worse, whatever they say."
+TEASER = f'<article><h3><a href="/next">Drought</a></h3><p>{COMMENT}</p></article>'
 SCRAPS = [*"<>/&;=\"' a.", "<p>", "</p>", "<div", "<li>", "<td>", "<!--", "<script>", "<a href>"]
 
 LAYOUTS = {
@@ -39,6 +40,18 @@ LAYOUTS = {
         <div><p>End.</p></div></div><div class="b2"><p>{NOTICE}</p></div>""",
     "no boxes": f'<div class="a1"><p>{NOTICE}</p></div>{MENU.replace("ul", "ol")}<h1>Flood</h1>{BODY}',
     "form around all": f"<form><div>{MENU}</div><div><h1>Flood</h1>{BODY}</div></form>",
+    "qualifying classes": f"""<div class="layout with-sidebar"><article class="post tag-social"><h1>Flood</h1>{BODY}
+        </article></div><div id="comments">{f"<p>{COMMENT}</p>" * 9}</div>""",
+    "second-rank headline": f"""<header><h1>The Paper</h1></header><div class="page has-sidebar">
+        <article><header><h2>Flood</h2></header>{BODY}</article><div class="sidebar"><p>{COMMENT}</p></div></div>""",
+    "teasers": f'<div class="a1"><h1>Flood</h1>{BODY}</div><div class="b2">{TEASER * 3}</div>',
+    "teasers beside the article": f"<main><article><h1>Flood</h1>{BODY}</article>{TEASER * 3}</main>",
+    "titled comments": f"""<div class="x1"><h1>Flood</h1>{BODY}</div>
+        <div class="x2"><h3>90 Comments</h3>{f"<div><b>Reader</b><p>{COMMENT * 3}</p></div>" * 90}</div>""",
+    "titled inserts": f"""<article><h1>Flood</h1>{BODY}<div><h3>Read on</h3>{MENU}</div>
+        <section><header><h2>Kommentare (1)</h2></header><p>{COMMENT}</p></section></article>""",
+    "deep boxes": f"<div><div><div><div>{MENU}</div><div><h1>Flood</h1>{BODY}</div><div><p>{NOTICE}</p></div>",
+    "deep table": f'<div id="a"><div id="b"><table><tr><td>{MENU}<td><h1>Flood</h1>{BODY}<td><p>{NOTICE}</table>',
     "clutter inside": f"""<article><h1>Flood</h1><div class="ad-slot"><p>{NOTICE}</p></div>
         <script>x="<p>no</p>"</script>
         {BODY}<p hidden>{NOTICE}</p><button>Share</button><!-- <p>{NOTICE}</p> --><div>{MENU}</div></article>""",
@@ -56,6 +69,12 @@ def test_references_are_decoded_and_inline_markup_joins_up():
     assert main_text(page) == "Fish & chips A<p>, 1 < 2 and on.\nUnclosed\nParted"
 
 
+def test_anchors_table_heads_and_syntax_colours_are_not_taken_for_furniture():
+    page = f"""<article><h2 id="search-and-rescue">Rescue</h2><p>{FIRST}<h2><span id="Social_life">Life</span></h2>
+        <table><tr class="header"><th>Depth<tr><td>2 m</table><pre>x = 1 <span class="comment"># one</span></pre>"""
+    assert main_text(page).split("\n") == ["Rescue", FIRST, "Life", "Depth", "2 m", "x = 1 # one"]
+
+
 def test_a_one_word_article_beats_a_longer_notice():
     assert main_text(f"<div>{NOTICE}</div><article><h1>Hi</h1><p>Hi</p></article>") == "Hi\nHi"
 
