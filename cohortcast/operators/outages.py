@@ -1,4 +1,4 @@
-"""Finding the calendar weeks in which an operator failed to collect from all its cohorts at once."""
+"""Finding the calendar weeks in which an operator failed to collect from all its cohorts, and training around them."""
 
 from __future__ import annotations
 
@@ -11,10 +11,15 @@ from cohortcast.config import WEEKLY
 from cohortcast.functions.curves import pack
 from cohortcast.functions.keys import all_known
 from cohortcast.operators.periods import Blocks
+from cohortcast.operators.relational import Lookup
 
 OPERATOR = ("country", "network_operator")
 
 
+def _joined_monday() -> Column:
+    return F.date_sub("joined_date", F.weekday("joined_date"))
+
+
 def weekly_renewals(subscribers: DataFrame) -> DataFrame:
     """Per operator and calendar week: the `renewals` that fell due, how many were `paid`, and the money `at_stake`.
 
@@ -24,7 +29,7 @@ def weekly_renewals(subscribers: DataFrame) -> DataFrame:
     keys, blocks = [*OPERATOR, "joined_monday"], Blocks(WEEKLY.horizon - 1)
     rows = subscribers.where(all_known(OPERATOR)).select(
         *OPERATOR,
-        F.date_sub("joined_date", F.weekday("joined_date")).alias("joined_monday"),
+        _joined_monday().alias("joined_monday"),
         pack(WEEKLY.payment_columns).alias("payments"),
     )
     previous, payment = "get(payments, {0})", "get(payments, {0} + 1)"
@@ -70,3 +75,18 @@ def find_outages(
         .withColumn("lost_revenue", F.expr("if(outage, (expected - paid) * at_stake / renewals, 0D)"))
         .select(*OPERATOR, "week_start", "renewals", "paid", "expected", "outage", "lost_revenue")
     )
+
+
+def mask_outages(subscribers: DataFrame, outages: DataFrame) -> DataFrame:
+    """Weekly subscribers with the payments made unknown that fell due in an `outage` week of their operator.
+
+    Training then learns those periods from the cohorts that reached them in other weeks. First payments stay, since
+    they decide who counts as a subscriber. No row is added or lost.
+    """
+    weeks = outages.where("outage").groupBy(*OPERATOR).agg(F.collect_set("week_start").alias("_outages"))
+    marked = Lookup(weeks, OPERATOR).join_to(subscribers)
+    masked = {
+        name: F.when(F.array_contains("_outages", F.date_add(_joined_monday(), 7 * week)), None).otherwise(F.col(name))
+        for week, name in enumerate(WEEKLY.payment_columns[1:], start=1)
+    }
+    return marked.withColumns(masked).drop("_outages")

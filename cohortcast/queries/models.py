@@ -9,6 +9,7 @@ from cohortcast.functions.calendar import week_of
 from cohortcast.operators import actuals, diagnostics, models
 from cohortcast.operators.backtesting import fold_models, of_fold
 from cohortcast.operators.extracts import with_age_in_weeks
+from cohortcast.operators.outages import find_outages, mask_outages
 from cohortcast.operators.training import train_curves
 from cohortcast.plans.modelling import train
 from cohortcast.queries.common import AS_OF, BACKTEST_TOP_DAY, RUN_DATE, open_warehouse
@@ -45,6 +46,15 @@ def train_late_bill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_store(subscribers, WEEKLY, ModelSpec(shift_late_bills=True))
 
 
+def train_without_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly curves that leave out the weeks in which an operator failed to collect, so these do not look like churn.
+
+    The estimator is the direct one, since a chain would end at the gap.
+    """
+    subscribers = open_warehouse(spark, data_dir).subscribers(WEEKLY)
+    return _train_and_store(mask_outages(subscribers, find_outages(subscribers)), WEEKLY, ModelSpec(estimator="direct"))
+
+
 def train_supplied_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly curves by each row's true age at the run date, keeping segments that no longer recruit."""
     aged = with_age_in_weeks(open_warehouse(spark, data_dir).subscribers(WEEKLY), RUN_DATE)

@@ -4,6 +4,7 @@ from cohortcast.config import MONTHLY, WEEKLY
 from cohortcast.queries import common_sql as sql
 from cohortcast.queries.common import AS_OF, BACKTEST_TOP_DAY, RUN_DATE
 from cohortcast.queries.common_sql import SEGMENT
+from cohortcast.queries.extracts_sql import COLLECTION_OUTAGES
 
 _WEEKLY, _MONTHLY = sql.subscribers(WEEKLY), sql.subscribers(MONTHLY)
 
@@ -16,6 +17,15 @@ TRAIN_SUPPLIED_AGE_MODEL = sql.model(
 )
 TRAIN_CUSTOM_LEVELS = sql.model(_MONTHLY, MONTHLY, levels=("country", "pid", "advertiser_id"), multiplier="depth")
 
+_WITHOUT_OUTAGES = f"""
+SELECT * EXCLUDE (outages) REPLACE ([
+    if(t > 1 AND list_contains(outages, date_trunc('week', {sql.period_start(WEEKLY, "t")})::DATE), NULL, paid)
+    FOR paid, t IN payments] AS payments)
+FROM ({_WEEKLY}) LEFT JOIN (
+    SELECT country, network_operator, list(week_start) AS outages FROM ({COLLECTION_OUTAGES}) WHERE outage GROUP BY ALL
+) USING (country, network_operator)"""
+TRAIN_WITHOUT_OUTAGES = sql.model(_WITHOUT_OUTAGES, WEEKLY, estimator="direct")
+
 MODEL_WIDE_EXPORT = f"""
 SELECT ['country', 'country+network_operator', 'country+network_operator+advertiser'][depth] AS level_name, {SEGMENT},
        {", ".join(f"max(weight) FILTER (period = {t}) AS weight{t:02d}" for t in MONTHLY.later_periods)},

@@ -373,6 +373,19 @@ def test_collection_outages(report):
     ]
 
 
+def test_train_without_outages(report):
+    # Everyone renews at half the first payment, but nothing is collected in the week of 25 January.
+    cohorts = {"01-04": [2, 1, 1, 0, 1], "01-11": [2, 1, 0, 1], "01-18": [2, 0, 1], "02-15": [2, 1], "03-01": [2]}
+    rows = [weekly("id", f"2021-{joined}", payments) for joined, payments in cohorts.items() for _ in range(20)]
+
+    def country_rates(name):
+        points = report(name, {"weekly_subscribers": rows}, "depth period rate")
+        return [rate for depth, period, rate in points if depth == 1 and period <= 4]
+
+    assert country_rates("train_without_outages") == [0.5, 0.5, 0.5]
+    assert all(rate < 0.5 for rate in country_rates("train_direct_model"))
+
+
 def test_ledger_billing_audit(report):
     ledger = {
         "ledger_subscriptions": [
