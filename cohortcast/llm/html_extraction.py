@@ -62,12 +62,13 @@ def _readable(content: bytes | None) -> str:
 
 
 def _headline(page: Page, tree: _PathTree, chosen: list[int]) -> list[int]:
-    """The headline, if it stands just outside the box that holds the article."""
+    """The headline, if it stands just outside the box that holds the article. One of a lower rank must touch it."""
     if not chosen or any(page.blocks[place][0].tag == "h1" for place in chosen):
         return []
-    nearby = range(max(chosen[0] - _HEADLINE_REACH, 0), chosen[0])
-    paths = {place: page.blocks[place][0] for place in nearby}
-    return [place for place, path in paths.items() if path.tag == "h1" and tree.gain[path] and not path.link_chars][-1:]
+    nearby = {place: page.blocks[place][0] for place in range(max(chosen[0] - _HEADLINE_REACH, 0), chosen[0])}
+    tags = {place: path.tag for place, path in nearby.items() if tree.gain[path] and not path.link_chars}
+    touching = [chosen[0] - 1] if tags.get(chosen[0] - 1) in HEADINGS else []
+    return [place for place, tag in tags.items() if tag == "h1"][-1:] or touching
 
 
 class _PathTree:
@@ -101,7 +102,9 @@ class _PathTree:
         # Some sites write every paragraph as a box of its own that holds nothing but text.
         bare = [path.parent for path in paths if path.tag == "#text" and self._chars[path] == self._chars[path.parent]]
         plain = [box for box in bare if box.depth > 1 and not box.traits.name]
-        siblings = Counter(box.parent for box in plain)
+        siblings: Counter[TagPath] = Counter()
+        for box in plain:
+            siblings[box.parent] += box.elements
         self._paragraph_boxes = {box for box in plain if siblings[box.parent] > 2}
 
     def _is_furniture(self, path: TagPath) -> bool:
@@ -135,7 +138,8 @@ class _PathTree:
         paragraphs: Counter[TagPath] = Counter()
         for path in reversed(self._paths[1:]):
             if path.blocks and path not in link_lists:
-                pooled[path] += self.gain[path] * total(path) / (path.blocks * max(path.parent.elements, 1)) ** 0.25
+                holder = path.parent.parent if path.parent in self._paragraph_boxes else path.parent
+                pooled[path] += self.gain[path] * total(path) / (path.blocks * max(holder.elements, 1)) ** 0.25
             pooled[path.parent] += pooled[path] if self._is_open(path) else _BOX_LEAK * pooled[path]
             paragraphs[path.parent] += pooled[path] if path.tag == "p" else paragraphs[path]
         smooth = dict(pooled)

@@ -17,8 +17,8 @@ FURNITURE_TITLES = frozenset(
         "publicité, comentarios, publicidad"
     ).split(", ")
 )
-# Unnamed boxes down to this depth, or level with the one that holds a headline and its text, are regions of the page.
-# Each region has a path of its own.
+# A region of the page has a path of its own. Regions are the unnamed boxes at the top, those level with the one that
+# holds a headline and its text, and down to this depth those beside a menu.
 _LAYOUT_DEPTH = 2
 _REGIONS = BOXES - {"section"}
 
@@ -45,12 +45,17 @@ class Page:
         self.paths = [TagPath()]
         self._known: dict[tuple, TagPath] = {}
         outline = Outline(html)
-        path_of = {outline.elements[0]: self.paths[0]}
+        root = outline.elements[0]
+        path_of = {root: self.paths[0]}
         frames = {element.parent for element in outline.elements if element.has_headline and element.prose_blocks > 1}
         for element in outline.elements[1:]:
             parent, traits = path_of[element.parent], _traits(element)
+            if _wraps(element, root):
+                path_of[element] = parent
+                continue
             is_unnamed = element.tag in _REGIONS and not traits.name and not traits.is_link
-            is_region = is_unnamed and (parent.depth < _LAYOUT_DEPTH or element.parent in frames)
+            in_layout = parent.depth < (_LAYOUT_DEPTH if _holds_menu(element.parent) else 1)
+            is_region = is_unnamed and (in_layout or element.parent in frames)
             path = path_of[element] = self._step(parent, element.tag, traits, is_single=is_region)
             path.elements += 1
         self.blocks = [(self._file(block, path_of[block.element]), block.text) for block in outline.blocks]
@@ -72,6 +77,18 @@ class Page:
         return path
 
 
+def _holds_menu(element: Element) -> bool:
+    return element.link_blocks > 1
+
+
+def _wraps(element: Element, root: Element) -> bool:
+    """Whether a box merely surrounds the whole page, menus included. It adds no step to a path."""
+    holds_all = (element.prose_blocks, element.link_blocks) == (root.prose_blocks, root.link_blocks)
+    if element.tag != "div" or element.traits.is_furniture or not holds_all or not _holds_menu(root):
+        return False
+    return element.first_block.element.tag != "h1"
+
+
 def _traits(element: Element) -> Traits:
     """An element's traits, with what a box gives away by its title and its links where its name says nothing.
 
@@ -83,7 +100,7 @@ def _traits(element: Element) -> Traits:
         return element.traits
     is_own_title = element in (title.element.parent, _beyond_header(title.element.parent))
     is_titled = is_own_title and title.text.strip("0123456789():. ").lower() in FURNITURE_TITLES
-    if is_titled or (element.link_blocks > 1 and not element.prose_blocks):
+    if is_titled or (_holds_menu(element) and not element.prose_blocks):
         return element.traits._replace(is_furniture=True)
     return element.traits._replace(is_link=element.tag == "article" and title.is_link)
 

@@ -17,7 +17,7 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News, views, and more.</
 NOTICE = "We use cookies, as everyone does. By reading on, you agree."
 COMMENT = "I was there, and I must say, it was worse than this. Truly, much worse, whatever they say."
 TEASER = f'<article><h3><a href="/next">Drought</a></h3><p>{COMMENT}</p></article>'
-SCRAPS = [*"<>/&;=\"' a.", "<p>", "</p>", "<div", "<li>", "<td>", "<!--", "<script>", "<a href>"]
+SCRAPS = [*"<>/&;=\"' a.", "<p>", "</p>", "<div", "<li>", "<td>", "<!--", "<script>", "<a href>", "<div>", "<h2>"]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Paper</h1></header><nav>{MENU}</nav><main><article><header><h1>Flood</h1></header>
@@ -52,6 +52,9 @@ LAYOUTS = {
         <section><header><h2>Kommentare (1)</h2></header><p>{COMMENT}</p></section></article>""",
     "deep boxes": f"<div><div><div><div>{MENU}</div><div><h1>Flood</h1>{BODY}</div><div><p>{NOTICE}</p></div>",
     "deep table": f'<div id="a"><div id="b"><table><tr><td>{MENU}<td><h1>Flood</h1>{BODY}<td><p>{NOTICE}</table>',
+    "wrapped page": f"<div><div>{MENU}<div><h2>Flood</h2><div>{BODY}</div></div><div><p>{NOTICE}</p></div>",
+    "parts below an outer headline": f"""<div>{MENU}</div><h1>Flood</h1>
+        <div class="a1"><div>{BODY.removesuffix("<p>End.</p>")}</div><div><p>End.</p></div></div>""",
     "clutter inside": f"""<article><h1>Flood</h1><div class="ad-slot"><p>{NOTICE}</p></div>
         <script>x="<p>no</p>"</script>
         {BODY}<p hidden>{NOTICE}</p><button>Share</button><!-- <p>{NOTICE}</p> --><div>{MENU}</div></article>""",
