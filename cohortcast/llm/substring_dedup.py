@@ -79,7 +79,9 @@ def _repeats(texts: DataFrame, window: int, anchors: Sequence[int], crowd: int,
     crowded = distinct.where("owner IS NULL")
     if not crowded.isEmpty():
         copies = crowded.where("copies > 1").select(*_NAME, F.lit(0), F.octet_length("content"))
-        spans = spans.union(copies).union(_repeats(crowded.select(*_NAME, "content"), window, anchors[1:], crowd, work))
+        deeper = _repeats(crowded.select(*_NAME, "content"), window, anchors[1:], crowd, work)
+        # Every copy of a region gets all of its spans below. Merged first, a region with copies has just one.
+        spans = spans.union(_runs(deeper.union(copies)))
     spans = work.table(spans).withColumnsRenamed(dict(zip(_NAME, name)))
     placed = join_spread(regions.select(*_NAME, *name, "first"), spans, list(name), [*_NAME, "first"])
     repeats = work.table(placed.selectExpr(*_NAME, "first + start AS start", "first + stop AS stop"))
@@ -163,13 +165,18 @@ def _search_shard(regions: list[dict], window: int) -> pa.RecordBatch:
     return pa.record_batch({**names, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Each text's spans as one sorted array `removed`, with those that touch or overlap made one."""
+def _runs(spans: DataFrame) -> DataFrame:
+    """Each text's spans, with those that touch or overlap made one."""
     in_text = Window.partitionBy(*_NAME).orderBy("start")
     reach = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.withColumn("opens", F.col("start") > reach).withColumn("run", F.count_if("opens").over(in_text))
     runs = numbered.groupBy(*_NAME, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return runs.groupBy(*_NAME).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
+    return runs.drop("run")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each text's `_runs` as one sorted array `removed`."""
+    return _runs(spans).groupBy(*_NAME).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
 
 
 def _without(content: Column, spans: str) -> Column:

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortcast.llm import substring_dedup
 from cohortcast.llm.minimizers import Anchoring
+from cohortcast.llm.relational import join_spread
 from cohortcast.llm.run_index import RunLengthIndex
 from cohortcast.llm.substring_dedup import remove_repeated_passages
 from cohortcast.llm.texts import bounds_of
@@ -75,5 +77,22 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, length, crowd):
     assert_clashing_columns_survive(cleaned)
 
 
+def test_each_copy_of_a_common_region_gets_one_span(spark, monkeypatch):
+    most_spans = []
+
+    def watched(rows, table, keys, spread_by, **options):
+        joined = join_spread(rows, table, keys, spread_by, **options)
+        if "start" in table.columns:
+            most_spans.extend(row["count"] for row in joined.groupBy(*spread_by).count().collect())
+        return joined
+
+    monkeypatch.setattr(substring_dedup, "join_spread", watched)
+    passage = prose(1, 40)
+    texts = [passage[start:] for start in range(0, 60, 3)] * 5
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)), min_bytes=100, crowd=30)
+    assert {row.text for row in cleaned.collect()} == {""}
+    assert max(most_spans) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
