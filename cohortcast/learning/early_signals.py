@@ -21,6 +21,7 @@ from cohortcast.config import WEEKLY
 from cohortcast.functions.curves import or_zero, ratio_or_zero
 from cohortcast.functions.keys import all_known
 from cohortcast.functions.payments import total_paid
+from cohortcast.learning.used_buckets import UsedBuckets
 from cohortcast.runtime import materialize
 
 EARLY_WEEKS = WEEKLY.payment_columns[:4]
@@ -32,6 +33,8 @@ _PATTERN_SCALE = 4.0
 # Ridge penalties: the larger, the more subscribers a segment needs before it gets an effect of its own.
 _RISK_PENALTY = 40.0
 _VALUE_PENALTY = 150.0
+# Up to this many buckets, the empty ones cost less than leaving them out.
+_FEW_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Fitting:
 
     Attributes:
         buckets_per_value: Hash buckets for each distinct attribute value, so about one value in this many shares one.
-        max_buckets: MLlib holds a coefficient per bucket on every executor. Beyond this many, values share more.
+        max_buckets: MLlib holds a coefficient per used bucket on every executor. Beyond this many, values share more.
         passes: The most passes over the examples. Later ones only refine the effects of rare segments.
     """
 
@@ -75,7 +78,15 @@ def _fit(
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=buckets)
     regression.setParams(weightCol="count", standardization=False, regParam=penalty / subscribers)
     regression.setMaxIter(fitting.passes)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    if buckets <= _FEW_BUCKETS:
+        return Pipeline(stages=[hasher, regression]).fit(examples)
+    if regression.hasParam("solver"):
+        # For short vectors MLlib would choose the normal equations, which send a number per pair of buckets.
+        regression.setSolver("l-bfgs")
+    narrowing = UsedBuckets.of(hasher.transform(examples))
+    # MLlib reads its input more than once before it starts to iterate.
+    narrowed = materialize(narrowing.transform(hasher.transform(examples).select("features", "label", "count")))
+    return PipelineModel([hasher, narrowing, regression.fit(narrowed)])
 
 
 def with_lapse(subscribers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from cohortcast import schemas
 from cohortcast.config import LEVELS, MONTHLY, WEEKLY
+from cohortcast.learning import early_signals
 from cohortcast.learning.bootstrap import lifetime_intervals
 from cohortcast.learning.clusters import reseeded
 from cohortcast.learning.early_signals import (
@@ -288,3 +289,19 @@ def test_early_signals_score_strangers_even_after_poor_training(spark, training_
     values = score_first_year_value(fit_first_year_value(with_first_year_value(known)), strangers)
     assert [0 <= risk <= 1 for (risk,) in rows_of(risks, "risk")] == [True, True]
     assert np.isfinite(rows_of(values, "predicted_value")).all()
+
+
+def test_empty_hash_buckets_are_not_fitted_and_change_no_risk(spark, monkeypatch):
+    def member(number, advertiser):
+        payments = [1] * (1 + number % 7) + [0] * 7
+        return subscriber(WEEKLY, f"s{number}", "2019-01-01", payments, advertiser=advertiser)
+
+    known = [member(number, f"a{number % 300}") for number in range(900)]
+    labelled = with_lapse(subscribers(spark, WEEKLY, known))
+    scored = subscribers(spark, WEEKLY, [*known, member(900, "unseen"), {"tracking_id": "all null"}])
+    narrow = fit_lapse_risk(labelled)
+    assert narrow.stages[-1].numFeatures < 2 * 300 + 30
+
+    monkeypatch.setattr(early_signals, "_FEW_BUCKETS", 1 << 30)
+    risks = (score_lapse_risk(model, scored) for model in (narrow, fit_lapse_risk(labelled)))
+    assert_same_rows(*(own.select("tracking_id", "risk") for own in risks))
