@@ -20,20 +20,26 @@ from cohortcast.operators.quality import require_unique
 from cohortcast.operators.relational import Lookup
 from cohortcast.operators.training import train_curves
 from cohortcast.runtime import materialize, run_all, run_each
-from cohortcast.sources.formats import COMMA_TEXT, SEMICOLON_TEXT
+from cohortcast.sources.formats import COMMA_TEXT, GZIP_SEMICOLON_TEXT, SEMICOLON_TEXT
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.stored import StoredTable
 
 
 class ForecastOutputs:
-    """A cadence's forecast and the reports on it, each a text table of its own under `<folder>/<cadence>`."""
+    """A cadence's forecast and the reports on it, each a text table of its own under `<folder>/<cadence>`.
 
-    def __init__(self, spark: SparkSession, folder: str, cadence: Cadence):
+    Args:
+        gzip_curves: Compress the files of the catalog and the curves. Curves repeat their keys on every period's line,
+            so for many vintages their plain text is far larger than the subscribers that they come from.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, cadence: Cadence, gzip_curves: bool = False):
         self._spark, self._cadence = spark, cadence
         base = f"{folder}/{cadence.name}"
+        curve_text = GZIP_SEMICOLON_TEXT if gzip_curves else SEMICOLON_TEXT
         self.forecast = StoredTable(spark, f"{base}/forecast", SEMICOLON_TEXT)
-        self.catalog = StoredTable(spark, f"{base}/catalog", SEMICOLON_TEXT)
-        self.curves = StoredTable(spark, f"{base}/curves", SEMICOLON_TEXT)
+        self.catalog = StoredTable(spark, f"{base}/catalog", curve_text)
+        self.curves = StoredTable(spark, f"{base}/curves", curve_text)
         self.period_totals = StoredTable(spark, f"{base}/period_totals", COMMA_TEXT)
         self.segment_value = StoredTable(spark, f"{base}/segment_value", COMMA_TEXT)
 

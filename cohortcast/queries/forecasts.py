@@ -70,12 +70,12 @@ def curve_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the catalog and, from it, long curves with a running lifetime for the serving tables."""
+    """Write the catalog and, from it, long curves with a running lifetime for the serving tables, as gzip text."""
     warehouse, folder = open_warehouse(spark, data_dir), fresh_folder(spark, "curves")
 
     def write(cadence: Cadence) -> DataFrame:
         forecast = forecast_everyone(warehouse, cadence, SEGMENT_KEYS, keep_rows=True)
-        return ForecastOutputs(spark, folder, cadence).write_curves(forecast)
+        return ForecastOutputs(spark, folder, cadence, gzip_curves=True).write_curves(forecast)
 
     return both_cadences(spark, write)
 

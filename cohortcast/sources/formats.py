@@ -21,8 +21,11 @@ class FileFormat:
         return frame.write.format(self.name).options(**self.write_options)
 
 
-def delimited(separator: str, compression: str = "none") -> FileFormat:
-    """Text with a header, in which every string survives exactly and a value of the wrong type fails the read."""
+def delimited(separator: str, compression: str = "none", fast: bool = False) -> FileFormat:
+    """Text with a header, in which every string survives exactly and a value of the wrong type fails the read.
+
+    With `fast`, gzip runs at its quickest level, which makes the files a little larger.
+    """
     layout = {"sep": separator, "header": "true", "escape": '"'}
     return FileFormat(
         "csv",
@@ -39,6 +42,7 @@ def delimited(separator: str, compression: str = "none") -> FileFormat:
         write_options={
             **layout,
             "compression": compression,
+            **({"zlib.compress.level": "BEST_SPEED"} if fast else {}),
             "maxRecordsPerFile": "1000000",
             "lineSep": "\n",
             "ignoreLeadingWhiteSpace": "false",
@@ -49,5 +53,6 @@ def delimited(separator: str, compression: str = "none") -> FileFormat:
 
 PARQUET = FileFormat("parquet")
 SEMICOLON_TEXT = delimited(";")
+GZIP_SEMICOLON_TEXT = delimited(";", compression="gzip", fast=True)
 COMMA_TEXT = delimited(",")
 GZIP_EXTRACT = delimited(";", compression="gzip")

@@ -1,3 +1,4 @@
+import gzip
 from pathlib import Path
 
 import pytest
@@ -80,6 +81,18 @@ def test_curves_are_written_in_order_with_a_running_lifetime(spark, folder, fore
     assert [float(point[-1]) for point in points[:12]] == pytest.approx([1, 1.215389, 1.515631] + [1.619279] * 9)
 
 
+def test_gzip_curves_hold_the_same_lines_in_a_fraction_of_the_space(spark, folder, forecast):
+    plain = ForecastOutputs(spark, f"{folder}/plain", MONTHLY)
+    packed = ForecastOutputs(spark, f"{folder}/packed", MONTHLY, gzip_curves=True)
+    assert_same_rows(packed.write_curves(forecast), plain.write_curves(forecast))
+    text, compressed = (
+        b"".join(file.read_bytes() for file in sorted(Path(outputs.curves.data_folders()[0]).glob("part-*")))
+        for outputs in (plain, packed)
+    )
+    assert gzip.decompress(compressed) == text
+    assert len(compressed) < len(text) / 2
+
+
 def test_a_cohort_whose_smallest_id_paid_nothing_is_not_published(forecast_of):
     catalog = reports.curve_catalog(forecast_of([*SCORING, subscriber(MONTHLY, "p0", "2021-05-05", [0])]))
     assert ("p0", 1) in rows_of(catalog, "tracking_id", "lifetime")
