@@ -1,7 +1,8 @@
 """Training and forecasting as of past days, and measuring the errors.
 
 A *fold* is an as-of day. It trains on what was known then and scores the subscribers of the four weeks up to it. All
-folds run in one plan with `as_of` in every key, so more folds do not mean more scans of the subscribers.
+folds run in one plan with `as_of` in every key, so more folds do not mean more scans of the subscribers. They do
+multiply the groups that a task holds, so the folds are computed in `small_tasks`.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from cohortcast.operators.periods import by_period
 from cohortcast.operators.relational import for_each, stack
 from cohortcast.operators.training import aged_cells, cell_means, cell_totals, fit_curves
 from cohortcast.runtime import materialize, run_all
+from cohortcast.task_sizes import small_tasks
 
 FOLD = ("as_of",)
 
@@ -51,14 +53,16 @@ def fold_cells(
 ) -> DataFrame:
     """Every fold's aged cells, from the payments that were known on its day."""
     totals = _fold_totals(subscribers, cadence, days, spec)
-    return aged_cells(cell_means(totals, cadence, spec, FOLD), cadence, spec, FOLD)
+    with small_tasks(subscribers, len(days)):
+        return aged_cells(cell_means(totals, cadence, spec, FOLD), cadence, spec, FOLD)
 
 
 def fold_models(
     subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The model that a run would have trained as of each day."""
-    return materialize(fit_curves(fold_cells(subscribers, cadence, days, spec), cadence, spec, FOLD))
+    with small_tasks(subscribers, len(days)):
+        return materialize(fit_curves(fold_cells(subscribers, cadence, days, spec), cadence, spec, FOLD))
 
 
 def of_fold(frame: DataFrame, day: date) -> DataFrame:
@@ -87,11 +91,12 @@ def prepare_folds(
     spec: ModelSpec = DEFAULT_SPEC,
 ) -> tuple[ScoringSet, DataFrame]:
     """The folds' scoring set and their models, computed side by side."""
-    scoring, models = run_all(
-        subscribers.sparkSession,
-        lambda: fold_scoring(subscribers, cadence, days, grain),
-        lambda: fold_models(subscribers, cadence, days, spec),
-    )
+    with small_tasks(subscribers, len(days)):
+        scoring, models = run_all(
+            subscribers.sparkSession,
+            lambda: fold_scoring(subscribers, cadence, days, grain),
+            lambda: fold_models(subscribers, cadence, days, spec),
+        )
     return scoring, models
 
 
@@ -199,16 +204,17 @@ def compare_estimators(
     subscribers: DataFrame, priors: DataFrame | None, cadence: Cadence, days: Sequence[date]
 ) -> DataFrame:
     """Per fold, the error of the 'chained' and 'direct' estimators and of training on shifted 'late_bill' payments."""
-    scoring, cells, late_bill = run_all(
-        subscribers.sparkSession,
-        lambda: fold_scoring(subscribers, cadence, days),
-        lambda: fold_cells(subscribers, cadence, days),
-        lambda: fold_models(subscribers, cadence, days, ModelSpec(shift_late_bills=True)),
-    )
-    models = {name: fit_curves(cells, cadence, ModelSpec(estimator=name), FOLD) for name in ESTIMATORS}
-    models["late_bill"] = late_bill
-    tagged = materialize(stack(model.withColumn("estimator", F.lit(name)) for name, model in models.items()))
-    return fold_errors(scoring, tagged, priors, "estimator", list(models))
+    with small_tasks(subscribers, len(days)):
+        scoring, cells, late_bill = run_all(
+            subscribers.sparkSession,
+            lambda: fold_scoring(subscribers, cadence, days),
+            lambda: fold_cells(subscribers, cadence, days),
+            lambda: fold_models(subscribers, cadence, days, ModelSpec(shift_late_bills=True)),
+        )
+        models = {name: fit_curves(cells, cadence, ModelSpec(estimator=name), FOLD) for name in ESTIMATORS}
+        models["late_bill"] = late_bill
+        tagged = materialize(stack(model.withColumn("estimator", F.lit(name)) for name, model in models.items()))
+        return materialize(fold_errors(scoring, tagged, priors, "estimator", list(models)))
 
 
 def rank_weight_bases(
