@@ -26,6 +26,7 @@ from cohortcast.operators.backtesting import FOLD, fold_errors, prepare_folds
 from cohortcast.operators.extracts import known_as_of
 from cohortcast.operators.relational import for_each, join_null_safe, stack
 from cohortcast.runtime import materialize, run_all, run_each
+from cohortcast.task_sizes import small_tasks
 
 SOURCES = ("prior", *SEGMENT_KEYS)
 
@@ -68,7 +69,7 @@ def _segment_evidence(subscribers: DataFrame, cadence: Cadence, scope: Sequence[
         .agg(F.max_by("region", "recency").alias("region"))
     )
     segments = materialize(
-        observed_rates(rows, cadence, [*scope, *LEVELS, vintage])
+        observed_rates(rows, cadence, [*scope, *LEVELS, vintage], together=[*scope, *LEVELS])
         .groupBy(*scope, *LEVELS, "period")
         .agg(
             F.expr("sum(observed) AS observed"),
@@ -205,19 +206,21 @@ def learned_model(curves: DataFrame, cadence: Cadence, scope: Sequence[str] = ()
 def fold_curves(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, days: Sequence[date]) -> DataFrame:
     """The `credible_curves` that would have been learned as of each day, from what was known then."""
     known = known_as_of(for_each(subscribers, "as_of", days), cadence, F.col("as_of"))
-    return credible_curves(known, priors, cadence, scope=FOLD)
+    with small_tasks(subscribers, len(days)):
+        return credible_curves(known, priors, cadence, scope=FOLD)
 
 
 def compare_weightings(subscribers: DataFrame, priors: DataFrame, cadence: Cadence, days: Sequence[date]) -> DataFrame:
     """Per fold, the backtest error of the 'fixed' level weights and of the 'learned' curves."""
-    (scoring, fixed), learned = run_all(
-        subscribers.sparkSession,
-        lambda: prepare_folds(subscribers, cadence, days),
-        lambda: learned_model(fold_curves(subscribers, priors, cadence, days), cadence, FOLD),
-    )
-    candidates = {"fixed": (fixed, priors), "learned": learned}
+    with small_tasks(subscribers, len(days)):
+        (scoring, fixed), learned = run_all(
+            subscribers.sparkSession,
+            lambda: prepare_folds(subscribers, cadence, days),
+            lambda: learned_model(fold_curves(subscribers, priors, cadence, days), cadence, FOLD),
+        )
+        candidates = {"fixed": (fixed, priors), "learned": learned}
 
-    def errors(name: str) -> DataFrame:
-        return fold_errors(scoring, *candidates[name], "weighting", [name])
+        def errors(name: str) -> DataFrame:
+            return materialize(fold_errors(scoring, *candidates[name], "weighting", [name]))
 
-    return stack(run_each(subscribers.sparkSession, errors, candidates))
+        return stack(run_each(subscribers.sparkSession, errors, candidates))

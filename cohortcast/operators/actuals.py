@@ -35,10 +35,15 @@ def cohort_triangle(
     )
 
 
-def observed_rates(subscribers: DataFrame, cadence: Cadence, keys: Sequence[str]) -> DataFrame:
+def observed_rates(
+    subscribers: DataFrame, cadence: Cadence, keys: Sequence[str], together: Sequence[str] = ()
+) -> DataFrame:
     """Per group and period from 2 on, over the rows whose first payment and that period's are both known.
 
     `observed` counts them, `paid` and `first_paid` sum the two payments, and `rate` is their ratio (null if undefined).
+
+    Groups that agree in the keys `together` move to one task before they become a row per period. Summing by those keys
+    then shuffles nothing, and each task holds the sums of its own keys instead of nearly all.
     """
     first, blocks = cadence.first_payment, Blocks(cadence.horizon - 1)
     later = F.when(F.col(first).isNotNull(), pack(cadence.payment_columns[1:]))
@@ -51,6 +56,8 @@ def observed_rates(subscribers: DataFrame, cadence: Cadence, keys: Sequence[str]
             blocks.of_curves(f"sum(if(get(later, {{0}}) IS NULL, NULL, {first}))").alias("first_paid"),
         )
     )
+    if together:
+        totals = totals.repartition(*together)
     points = blocks.to_points(totals, keys, ["observed", "paid", "first_paid"], first=2)
     return points.withColumn("rate", F.try_divide("paid", "first_paid"))
 

@@ -131,3 +131,17 @@ def test_later_payments_do_not_change_a_folds_curves(spark, sample_tables):
     rows, priors = warehouse.subscribers(MONTHLY), warehouse.priors(MONTHLY)
     among_others = of_fold(fold_curves(rows, priors, MONTHLY, [date(2021, 3, 14), day]), day)
     assert_same_rows(among_others, credible_curves(known_as_of(rows, MONTHLY, day), priors, MONTHLY))
+
+
+def test_a_segments_cohorts_meet_in_one_task_before_they_become_periods(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = subscribers(
+        session,
+        MONTHLY,
+        [subscriber(MONTHLY, f"s{n}", date(2020, 1 + n % 12, 5), [2, 1], advertiser=f"a{n % 7}") for n in range(84)],
+    )
+    keys = [*LEVELS, MONTHLY.vintage_column]
+    gathered = materialize(observed_rates(rows, MONTHLY, keys, together=LEVELS))
+    assert gathered.select("advertiser", F.spark_partition_id()).distinct().count() == 7
+    assert_same_rows(gathered, observed_rates(rows, MONTHLY, keys))
