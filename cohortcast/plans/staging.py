@@ -40,10 +40,15 @@ class Extracts:
         return self.training.replace(require_identity(known_as_of(checked, self.cadence, as_of), self.cadence))
 
     def stage_scoring(self, subscribers: DataFrame, run_date: date) -> DataFrame:
-        """Stage the subscribers of the last four whole weeks before a run, and return them as read back."""
+        """Stage the subscribers of the last four whole weeks before a run, and return them as read back.
+
+        The newest subscribers tend to lie in a few files of the input, and each later becomes a line of a hundred
+        numbers. They are dealt over a file per core, or a single task would have to write nearly the whole forecast.
+        """
         checked = schemas.conform(subscribers, schemas.scoring_extract(self.cadence), keep=["joined_date"])
         recent = recent_joiners(checked, self.cadence, last_sunday(run_date))
-        return self.scoring.replace(require_identity(recent, self.cadence))
+        cores = subscribers.sparkSession.sparkContext.defaultParallelism
+        return self.scoring.replace(require_identity(recent, self.cadence).repartition(cores))
 
 
 def _store_all(spark: SparkSession, folder: str, outputs: dict[str, DataFrame]) -> None:

@@ -14,9 +14,11 @@ from cohortcast.operators.training import train_curves
 from cohortcast.plans.backtest import backtest
 from cohortcast.plans.refresh import RunInputs, WeeklyRun, model_folder, refresh, serving_folder
 from cohortcast.plans.serving import CostTable, CurveTables
+from cohortcast.plans.staging import Extracts
+from cohortcast.sources.formats import PARQUET
 from cohortcast.sources.model_store import ModelStore
 from cohortcast.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, stopping_before, subscriber, subscribers
+from tests.support import assert_same_rows, frame, rows_of, stopping_before, subscriber, subscribers
 from tests.worked_example import COSTS, PRIORS, SCORING, TRAINING
 
 RUN_DATE = date(2021, 5, 12)
@@ -72,6 +74,16 @@ def test_a_run_that_stopped_while_publishing_is_finished_by_starting_it_again(sp
     assert files_in(folder) == finished
 
 
+def test_new_subscribers_from_one_input_partition_are_scored_by_all_cores(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [subscriber(WEEKLY, f"s{number}", "2021-05-04", [4]) for number in range(50 * cores)]
+    staged = Extracts(spark, folder, WEEKLY, PARQUET).stage_scoring(
+        subscribers(spark, WEEKLY, rows).coalesce(1), RUN_DATE
+    )
+    assert rows_of(staged, "tracking_id") == sorted((row["tracking_id"],) for row in rows)
+    assert rows_of(staged.groupBy(F.spark_partition_id()).count(), "count") == [(50,)] * cores
+
+
 def test_a_failure_in_one_cadence_publishes_neither(spark, folder, inputs):
     faulty = replace(inputs, subscribers={**inputs.subscribers, WEEKLY: inputs.subscribers[WEEKLY].drop("week07")})
     with pytest.raises(schemas.SchemaError):
