backtest_accuracy: shuffle totals before repeating them per fold

Symptom: A backtest shuffled 83 MB for about 5 MB of subscribers (sf0.1).
Evidence: Cell totals were repeated for every fold and depth and then shuffled twice, to average them (35 MB) and to join their blocks (24 MB). Unrepeated, they are 6 MB.
Fix: Partition the totals once, then repeat, average and join them in place. Countries and operators get totals already summed over advertisers, so a large country does not land in one task, and the partition count follows the number of groups. All backtests share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 1364 s, shuffle 3.59 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 256 -> 173 MB; at 6 GB of input CPU 5285 -> 4892 s, shuffle 21.59 -> 10.52 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.38 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 388 -> 388 MB; with hot keys, at 1 GB of input CPU 1357 -> 1354 s, shuffle 3.34 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 256 -> 173 MB.

@@ -2,7 +2,8 @@
 
 A *fold* is an as-of day. It trains on what was known then and scores the subscribers of the four weeks up to it. All
 folds run in one plan with `as_of` in every key, so more folds do not mean more scans of the subscribers. They do
-multiply the groups that a task holds, so the folds are computed in `small_tasks`.
+multiply the groups that a task holds, so the folds are computed in `small_tasks`. Cell totals are shuffled before
+they are repeated for the folds, and then stay where they are until each cell's curve is complete.
 """
 
 from __future__ import annotations
@@ -19,13 +20,35 @@ from cohortcast.functions.curves import array_of, pack
 from cohortcast.functions.payments import shifted_payments
 from cohortcast.operators.forecasting import Forecast, ScoringSet
 from cohortcast.operators.models import reweighted
-from cohortcast.operators.periods import by_period
+from cohortcast.operators.periods import Blocks, by_period
 from cohortcast.operators.relational import for_each, stack
 from cohortcast.operators.training import aged_cells, cell_means, cell_totals, fit_curves
 from cohortcast.runtime import materialize, run_all
-from cohortcast.task_sizes import small_tasks
+from cohortcast.task_sizes import partitions_for, small_tasks
 
 FOLD = ("as_of",)
+_FAMILY = ("family", "rolled_up")
+
+
+def _in_families(totals: DataFrame, cadence: Cadence, spec: ModelSpec, partitions: int) -> DataFrame:
+    """Partition the totals by `family` and vintage, so that a cell's blocks and folds need no further shuffle.
+
+    The deepest cells are made of the totals as they are. The others are made of a copy that is `rolled_up` over the
+    deepest level, so a family does not grow with a country's advertisers or subscribers.
+    """
+    blocks, top, deepest = Blocks(cadence.horizon), spec.levels[0], spec.levels[-1]
+    ages = [F.min("age").alias("age")] if spec.age_column else []
+    keys = totals.drop(deepest, "paid", "observed", *(["age"] if ages else [])).columns
+    coarser = totals.groupBy(*keys).agg(
+        blocks.of_blocks("sum(get(paid, {0}))").alias("paid"),
+        blocks.of_blocks("sum(get(observed, {0}))").alias("observed"),
+        F.lit(True).alias("rolled_up"),
+        *ages,
+    )
+    both = totals.withColumn("rolled_up", F.lit(False)).unionByName(coarser, allowMissingColumns=True)
+    family = F.xxhash64(top, deepest)
+    # Without a number, Spark would merge the partitions by their size before the folds have multiplied it.
+    return both.repartition(partitions, family, "vintage").withColumn("family", family)
 
 
 def _fold_totals(subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec) -> DataFrame:
@@ -36,25 +59,30 @@ def _fold_totals(subscribers: DataFrame, cadence: Cadence, days: Sequence[date],
 
     def per_fold(totals: DataFrame) -> DataFrame:
         folds = totals.select("*", F.posexplode_outer("begun_by_fold").alias("fold", "begun"))
-        return folds.where("begun > 0").withColumn("as_of", F.get(F.lit(list(days)), "fold"))
+        folds = folds.where("begun > 0").withColumn("as_of", F.get(F.lit(list(days)), "fold"))
+        if spec.shift_late_bills:
+            return folds.where("begun = cut")
+        known = F.greatest(F.col("begun") - F.col("block"), F.lit(0))
+        return folds.withColumns({sums: F.slice(sums, 1, known) for sums in ("paid", "observed")})
 
     if spec.shift_late_bills:
         # Here the rows themselves must be cut first, or payments from a fold's future would shift into its past.
         cuts = rows.withColumn("cut", F.explode_outer(F.array_remove(F.array_distinct("begun_by_fold"), 0)))
         totals = cell_totals(cuts, cadence, spec, ["begun_by_fold", "cut"], shifted_payments(cadence, F.col("cut")))
-        return per_fold(totals).where("begun = cut")
-    known = F.greatest(F.col("begun") - F.col("block"), F.lit(0))
-    totals = per_fold(cell_totals(rows, cadence, spec, ["begun_by_fold"]))
-    return totals.withColumns({sums: F.slice(sums, 1, known) for sums in ("paid", "observed")})
+    else:
+        totals = cell_totals(rows, cadence, spec, ["begun_by_fold"])
+    totals = materialize(totals)
+    return per_fold(_in_families(totals, cadence, spec, partitions_for(per_fold(totals))))
 
 
 def fold_cells(
     subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Every fold's aged cells, from the payments that were known on its day."""
-    totals = _fold_totals(subscribers, cadence, days, spec)
     with small_tasks(subscribers, len(days)):
-        return aged_cells(cell_means(totals, cadence, spec, FOLD), cadence, spec, FOLD)
+        means = cell_means(_fold_totals(subscribers, cadence, days, spec), cadence, spec, [*_FAMILY, *FOLD])
+        cells = means.where(F.col("rolled_up") | (F.col("depth") == len(spec.levels))).drop(*_FAMILY)
+        return aged_cells(cells, cadence, spec, FOLD)
 
 
 def fold_models(

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 TASK_BYTES = 8 << 20
 # A shuffle starts with a partition for at most this many multiplied rows. Spark merges those that turn out small.
 ROWS_PER_PARTITION = 400_000
+# A task that sums blocks of periods holds about a kilobyte for each group, and gets about this many at most.
+GROUPS_PER_PARTITION = 100_000
 
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -50,11 +52,19 @@ def small_tasks(rows: DataFrame, copies: int) -> Iterator[None]:
                 _apply(spark, _replaced.pop(spark))
 
 
+def partitions_for(groups: DataFrame) -> int:
+    """How many partitions it takes to aggregate into these rows; never fewer than any shuffle starts with."""
+    return max(_initial_partitions(groups.sparkSession), math.ceil(groups.count() / GROUPS_PER_PARTITION))
+
+
+def _initial_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _settings_for(spark: SparkSession, rows: int) -> dict[str, str]:
     """Where the session's owner asks for even smaller tasks, that holds."""
     sizes = {name: min(_bytes(spark.conf.get(name, str(TASK_BYTES))), TASK_BYTES) for name in _SIZES}
-    usual = int(spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes[_PARTITIONS] = max(usual, math.ceil(rows / ROWS_PER_PARTITION))
+    sizes[_PARTITIONS] = max(_initial_partitions(spark), math.ceil(rows / ROWS_PER_PARTITION))
     return {name: str(size) for name, size in sizes.items()}
 
 

@@ -26,6 +26,17 @@ def test_more_subscribers_in_the_folds_mean_more_tasks(spark, monkeypatch):
     assert (tasks(150), tasks(300)) == (6, 12)
 
 
+def test_more_cells_of_as_many_subscribers_mean_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(task_sizes, "GROUPS_PER_PARTITION", 20)
+
+    def tasks(count):
+        rows = [subscriber(MONTHLY, f"s{n}", "2020-01-05", [2, 1, 1], advertiser=f"a{n % count}") for n in range(100)]
+        cells = fold_cells(subscribers(spark, MONTHLY, rows), MONTHLY, [date(2020, 3, 8), date(2020, 4, 5)])
+        return cells.rdd.getNumPartitions()
+
+    assert (tasks(50), tasks(100)) == (5, 10)
+
+
 def test_smaller_sizes_hold_and_settings_return_after_the_last_block_even_if_it_fails(spark):
     session = spark.newSession()
     session.conf.set(SPLIT, "1MB")
