estimator_comparison: stop shuffling unpaid late-bill blocks

Symptom: Comparing the estimators wrote 826 MB and read 871 MB of shuffle for 46 MB of subscribers (ten times sf0.1).
Evidence: Late-bill training moved all four blocks of periods for every cell and cut, 1.87 million rows in its first shuffle, although shifted payments end in zeros and every block has the same counts.
Fix: Drop blocks beyond the cut before summing, and other later blocks without revenue right after it. Once the totals are in place, the first block supplies their counts and zeros, so the means stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1941 -> 1760 s, shuffle 8.16 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 256 -> 185 MB; at 6 GB of input CPU 9211 -> 6650 s, shuffle 51.21 -> 24.46 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 365 -> 294 MB; with hot keys, at 1 GB of input CPU 2375 -> 1499 s, shuffle 7.65 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 256 -> 185 MB.

@@ -51,6 +51,25 @@ def _in_families(totals: DataFrame, cadence: Cadence, spec: ModelSpec, partition
     return both.repartition(partitions, family, "vintage").withColumn("family", family)
 
 
+def _without_unpaid_blocks(totals: DataFrame, cadence: Cadence) -> DataFrame:
+    """Of the totals of shifted payments, the first block and the later ones with revenue.
+
+    Shifted payments end in zeros and are never null, so the first block's counts stand for those of all blocks.
+    """
+    is_first, zeros = F.col("block") == 0, Blocks(cadence.horizon).of_blocks("0D")
+    # Nothing is paid beyond the cut, which is known before the subscribers are summed.
+    kept = totals.where("block < cut").where(is_first | (F.col("paid") != zeros))
+    return kept.withColumn("observed", F.when(is_first, F.col("observed")))
+
+
+def _with_unpaid_blocks(totals: DataFrame, cadence: Cadence) -> DataFrame:
+    """Make up for `_without_unpaid_blocks`: each first block gives the later ones its counts, and no revenue."""
+    blocks = Blocks(cadence.horizon)
+    spread = blocks.split(totals.withColumnRenamed("block", "paid_block")).where("paid_block IN (0, block)")
+    paid = F.when(F.col("block") == F.col("paid_block"), F.col("paid")).otherwise(blocks.of_blocks("0D"))
+    return spread.withColumn("paid", paid).drop("paid_block")
+
+
 def _fold_totals(subscribers: DataFrame, cadence: Cadence, days: Sequence[date], spec: ModelSpec) -> DataFrame:
     """Cell totals per fold. Rows that had begun equally many periods at each of the days are summed together, once."""
     joined = F.col("joined_date")
@@ -61,7 +80,7 @@ def _fold_totals(subscribers: DataFrame, cadence: Cadence, days: Sequence[date],
         folds = totals.select("*", F.posexplode_outer("begun_by_fold").alias("fold", "begun"))
         folds = folds.where("begun > 0").withColumn("as_of", F.get(F.lit(list(days)), "fold"))
         if spec.shift_late_bills:
-            return folds.where("begun = cut")
+            return _with_unpaid_blocks(folds.where("begun = cut"), cadence)
         known = F.greatest(F.col("begun") - F.col("block"), F.lit(0))
         return folds.withColumns({sums: F.slice(sums, 1, known) for sums in ("paid", "observed")})
 
@@ -69,6 +88,7 @@ def _fold_totals(subscribers: DataFrame, cadence: Cadence, days: Sequence[date],
         # Here the rows themselves must be cut first, or payments from a fold's future would shift into its past.
         cuts = rows.withColumn("cut", F.explode_outer(F.array_remove(F.array_distinct("begun_by_fold"), 0)))
         totals = cell_totals(cuts, cadence, spec, ["begun_by_fold", "cut"], shifted_payments(cadence, F.col("cut")))
+        totals = _without_unpaid_blocks(totals, cadence)
     else:
         totals = cell_totals(rows, cadence, spec, ["begun_by_fold"])
     totals = materialize(totals)

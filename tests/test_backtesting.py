@@ -1,10 +1,11 @@
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.config import LEVELS, MONTHLY, WEEKLY, ModelSpec
-from cohortcast.operators import training
+from cohortcast.operators import backtesting, training
 from cohortcast.operators.backtesting import fold_cells
 from cohortcast.operators.extracts import known_as_of
 from cohortcast.operators.periods import by_period
@@ -68,6 +69,15 @@ def test_totals_are_not_shuffled_once_they_are_repeated_for_the_folds(spark, mon
     assert "Exchange" not in after_repeating
 
 
+def test_late_bill_totals_are_moved_without_their_unpaid_blocks(spark):
+    lengths = {"never": 0, "short": 3, "long": 20}
+    rows = [subscriber(WEEKLY, name, "2019-11-04", [0, 1] * paid, advertiser=name) for name, paid in lengths.items()]
+    with patch.object(backtesting, "materialize", wraps=materialize) as stored:
+        fold_cells(subscribers(spark, WEEKLY, rows), WEEKLY, DAYS, ModelSpec(shift_late_bills=True))
+    (totals,) = stored.call_args.args
+    assert rows_of(totals, "advertiser", "block") == [("long", 0), ("long", 13), ("never", 0), ("short", 0)]
+
+
 def test_the_advertisers_of_one_operator_and_vintage_are_spread_over_the_tasks(spark):
     rows = [subscriber(MONTHLY, f"s{n}", "2020-09-15", [2, 1], advertiser=f"a{n}") for n in range(400)]
     cells = fold_cells(subscribers(spark, MONTHLY, rows), MONTHLY, DAYS).where(F.col("depth") == len(LEVELS))
