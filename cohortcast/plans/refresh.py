@@ -24,7 +24,7 @@ from cohortcast.functions.calendar import last_sunday, week_of
 from cohortcast.plans.modelling import ForecastOutputs, predict, train
 from cohortcast.plans.serving import CostTable, CurveTables
 from cohortcast.plans.staging import Extracts
-from cohortcast.runtime import run_all, run_each
+from cohortcast.runtime import run_each
 from cohortcast.sources.filesystem import Folder
 from cohortcast.sources.formats import PARQUET
 from cohortcast.sources.warehouse import Warehouse
@@ -111,11 +111,9 @@ class WeeklyRun:
         model = (model_folder(self._output), cadence, self._model_name, self.run_week)
 
         def extract() -> None:
-            run_all(
-                self._spark,
-                lambda: extracts.stage_training(subscribers, self.as_of),
-                lambda: extracts.stage_scoring(subscribers, self.run_date),
-            )
+            # The training extract holds the new subscribers and their first payments too, so the input is read once.
+            known = extracts.stage_training(subscribers, self.as_of)
+            extracts.stage_scoring(known, self.run_date)
 
         def forecast() -> None:
             result = predict(extracts.scoring.read(), self._folder, *model, priors=priors)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from cohortcast.operators.deliveries import POINT, last_loaded
 from cohortcast.operators.payouts import payout_moves
 from cohortcast.runtime import materialize
 from cohortcast.sources.files import read_costs
-from cohortcast.sources.stored import StoredTable
+from cohortcast.sources.stored import Partition, StoredTable
 
 
 def delivery_days(deliveries: DataFrame, day_column: str) -> list[date]:
@@ -37,14 +38,14 @@ class CurveTables:
 
         Until the new table is complete, readers see the previous one. After a stop, publishing again finishes the job.
         """
-        self._archive_current()
+        self._archive_current(self.current.read())
         checked = materialize(schemas.conform(points, schemas.CURVE_POINTS))
         self.current.replace(checked.orderBy(*COHORT_KEYS, label_period("period_label")))
-        self._archive_current()
+        self._archive_current(checked)
 
-    def archive(self, points: DataFrame, batch: str | None = None) -> None:
-        """Add the points that the history lacks. Only the history of their vintages is read."""
-        self.history.append_unseen(schemas.conform(points, schemas.CURVE_POINTS), batch)
+    def archive(self, points: DataFrame, batch: str | None = None, vintages: Iterable[Partition] | None = None) -> None:
+        """Add the points that the history lacks. Only the history of their `vintages` is read; give them if known."""
+        self.history.append_unseen(schemas.conform(points, schemas.CURVE_POINTS), batch, vintages)
 
     def published_ranges(self) -> DataFrame:
         """Every point in the history: the value now served, if any, and its `lowest_rate` and `highest_rate` ever."""
@@ -60,9 +61,10 @@ class CurveTables:
             )
         )
 
-    def _archive_current(self) -> None:
+    def _archive_current(self, points: DataFrame) -> None:
+        """Archive the `points` that the current table holds, once per publication. Its record lists their vintages."""
         if publication := self.current.commits():
-            self.archive(self.current.read(), batch=f"publication-{publication}")
+            self.archive(points, f"publication-{publication}", self.current.partitions())
 
 
 class LatestCurves:

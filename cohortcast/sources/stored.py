@@ -152,13 +152,20 @@ class StoredTable:
         if batch not in head.batches:
             self._commit(head, self._clustered(rows), head.folders, batch)
 
-    def append_unseen(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add the distinct rows that the table does not hold yet. Values compare exactly, and null equals null."""
+    def append_unseen(
+        self, rows: DataFrame, batch: str | None = None, partitions: Iterable[tuple] | None = None
+    ) -> None:
+        """Add the distinct rows that the table does not hold yet. Values compare exactly, and null equals null.
+
+        Giving the `partitions` that the rows fall in saves the pass over them that finds these.
+        """
         if batch is not None and self.holds(batch):
             return
         unseen = rows.distinct()
         if self.exists():
-            unseen = unseen.subtract(self.read(self.partitions_of(rows) if self._partition_by else None))
+            if partitions is None and self._partition_by:
+                partitions = self.partitions_of(rows)
+            unseen = unseen.subtract(self.read(partitions))
         self.append(unseen, batch)
 
     def merge(

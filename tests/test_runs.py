@@ -84,6 +84,30 @@ def test_new_subscribers_from_one_input_partition_are_scored_by_all_cores(spark,
     assert rows_of(staged.groupBy(F.spark_partition_id()).count(), "count") == [(50,)] * cores
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_both_extracts_are_staged_from_one_pass_over_the_subscribers(spark, folder, copies):
+    # Made up for the test: the edges of the scoring window, and missing keys, payments and dates.
+    rows = copies * [
+        subscriber(MONTHLY, "too old", "2021-04-11", [1, 1]),
+        subscriber(MONTHLY, "first day", "2021-04-12", [None, 2], country=None, advertiser=""),
+        subscriber(MONTHLY, "last day", AS_OF, [3, 3], advertiser=None),
+        subscriber(MONTHLY, "too new", "2021-05-10", [4]),
+        subscriber(MONTHLY, "no date", AS_OF, [5], joined_date=None),
+    ]
+    source, rows_read = subscribers(spark, MONTHLY, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with stopping_before("models/final-curves/202118/month"):
+        refresh(RunInputs({MONTHLY: source.mapInArrow(counted, source.schema)}), RUN_DATE, folder)
+    staged = Extracts(spark, f"{folder}/runs/final-curves/202118", MONTHLY, PARQUET).scoring.read()
+    assert_same_rows(staged, Extracts(spark, f"{folder}/direct", MONTHLY, PARQUET).stage_scoring(source, RUN_DATE))
+    assert (staged.count(), rows_read.value) == (2 * copies, len(rows))
+
+
 def test_a_failure_in_one_cadence_publishes_neither(spark, folder, inputs):
     faulty = replace(inputs, subscribers={**inputs.subscribers, WEEKLY: inputs.subscribers[WEEKLY].drop("week07")})
     with pytest.raises(schemas.SchemaError):

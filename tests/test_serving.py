@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import patch
 
 from cohortcast import schemas
 from cohortcast.config import MONTHLY, WEEKLY
@@ -22,6 +23,27 @@ def test_publishing_replaces_the_current_table_and_history_keeps_each_value_once
     assert CurveTables(spark, folder, MONTHLY).current.read().isEmpty()
 
 
+def test_archiving_a_publication_reads_only_the_history_of_its_vintages(spark, folder):
+    tables = CurveTables(spark, folder, WEEKLY)
+    tables.publish(points(spark, {1: 0.5, 2: 0.4}))
+    with (
+        patch.object(tables.history, "partitions_of", wraps=tables.history.partitions_of) as search,
+        patch.object(tables.history, "append", wraps=tables.history.append) as append,
+    ):
+        tables.publish(points(spark, {1: 0.6, 3: 0.3}))
+    files = append.call_args.args[0].inputFiles()
+    assert files and all("/history/version=1/vintage=1/" in path for path in files)
+    search.assert_not_called()
+
+
+def test_repeated_points_null_rates_and_empty_loads_are_archived_once(spark, folder):
+    tables, once = CurveTables(spark, folder, WEEKLY), points(spark, {1: None, 2: 0.4}, advertiser="")
+    for load in (points(spark, {}), once.union(once), points(spark, {}), once.union(once)):
+        tables.publish(load)
+        assert rows_of(tables.current.read()) == rows_of(load)
+    assert rows_of(tables.history.read()) == rows_of(once)
+
+
 def test_a_failed_load_leaves_the_previous_table(spark, folder):
     tables = CurveTables(spark, folder, WEEKLY)
     tables.publish(points(spark, {1: 0.5}))
